@@ -9,11 +9,14 @@ PRICE_TOLERANCE = 1e-6
 
 def attributes_to_map(entries: Column) -> Column:
     """``[{id, value_name}]`` as a map. The last repeated id wins, null ids go and null values stay."""
+    ids = entries["id"]
 
     def is_last_of_its_id(entry: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(entries["id"]), entry["id"]) == F.size(entries) - index
+        return F.array_position(F.reverse(ids), entry["id"]) == F.size(entries) - index
 
-    return F.map_from_entries(F.filter(entries, is_last_of_its_id))
+    # Spark interprets lambdas, so the usual list without null or repeated ids goes round the filter.
+    is_clean = F.size(F.array_except(ids, F.array(F.lit(None)))) == F.size(entries)
+    return F.map_from_entries(F.when(is_clean, entries).otherwise(F.filter(entries, is_last_of_its_id)))
 
 
 def fence_bounds(centre: Column, deviation: Column, width: float) -> tuple[Column, Column]:

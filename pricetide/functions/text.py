@@ -22,12 +22,9 @@ def distinct_keywords(keywords: Column | str) -> Column:
     return F.transform(F.array_distinct(F.array_compact(keywords)), checked)
 
 
-def keyword_patterns(keywords: Column | str) -> Column:
-    """The fewest patterns that match what the keywords match: usually a single alternation."""
-    keywords = distinct_keywords(keywords)
-    separate = F.filter(keywords, lambda keyword: keyword.rlike(_NOT_COMBINABLE))
-    plain = F.array_except(keywords, separate)
-    return F.when(F.size(plain) > 0, F.array_prepend(separate, F.array_join(plain, "|"))).otherwise(separate)
+def must_match_alone(keyword: Column) -> Column:
+    """Whether the keyword could mean something else as one branch of an alternation."""
+    return keyword.rlike(_NOT_COMBINABLE)
 
 
 def title_matches(title: Column | str, pattern: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from pricetide.operators.pages import page_listings, response_headers, search_metadata, usable_pages, with_bodies
 from pricetide.schemas import FLAT_LISTING, SEARCH_DAY
-from pricetide.session import checkpoint
+from pricetide.session import checkpoint, together
 from pricetide.sinks.loading import quarantine, replace_keys
 from pricetide.sinks.warehouse import Warehouse
 
@@ -22,12 +22,19 @@ def write_snapshots(warehouse: Warehouse, kind: str, rows: DataFrame, search_day
 def extract_listings(responses: DataFrame, warehouse: Warehouse, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Quarantine unusable responses and snapshot the rest. Returns the flat listings and their searches' metadata."""
     headers = checkpoint(response_headers(responses))
-    pages = usable_pages(headers)
-    metadata = search_metadata(pages)
-    listings = checkpoint(page_listings(pages, responses, strict).select(*FLAT_LISTING))
-
-    quarantine(warehouse["response_quarantine"], with_bodies(headers.where("reason IS NOT NULL"), responses))
-    write_snapshots(warehouse, "raw", with_bodies(pages, responses), pages)
-    write_snapshots(warehouse, "metadata", metadata)
-    write_snapshots(warehouse, "selected", listings, metadata)
+    pages = checkpoint(usable_pages(headers))
+    metadata, unusable = search_metadata(pages), headers.where("reason IS NOT NULL")
+
+    def select_listings() -> DataFrame:
+        selected = checkpoint(page_listings(pages, responses, strict).select(*FLAT_LISTING))
+        write_snapshots(warehouse, "selected", selected, metadata)
+        return selected
+
+    listings, *_ = together(
+        warehouse.spark,
+        select_listings,
+        lambda: write_snapshots(warehouse, "raw", with_bodies(pages, responses), pages),
+        lambda: write_snapshots(warehouse, "metadata", metadata),
+        lambda: quarantine(warehouse["response_quarantine"], with_bodies(unusable, responses)),
+    )
     return listings, metadata

@@ -13,7 +13,7 @@ from pricetide.operators.keys import union_all
 from pricetide.operators.skew import Skew
 from pricetide.operators.summary import summarise_prices
 from pricetide.schemas import SEARCH_DAY
-from pricetide.session import checkpoint
+from pricetide.session import checkpoint, together
 from pricetide.sinks.loading import append_new_dates, guarded_append, is_among
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.sources.watchlist import read_watchlist
@@ -40,11 +40,13 @@ def run_price_history(
     skew = Skew.measure(listings, SEARCH_DAY)
     products = checkpoint(clean_listings(listings, watchlist, rules, skew))
     violations = count_violations(products, PRODUCT_CONTRACT.checks(), by=("search_date",))
-
-    write_snapshots(warehouse, "filtered", products, metadata)
-    append_new_dates(warehouse["product_violations"], violations)
-    append_new_dates(warehouse["products"], products)
-    append_new_dates(warehouse["summary"], summarise_prices(products, skew))
+    together(
+        warehouse.spark,
+        lambda: write_snapshots(warehouse, "filtered", products, metadata),
+        lambda: append_new_dates(warehouse["product_violations"], violations),
+        lambda: append_new_dates(warehouse["products"], products),
+        lambda: append_new_dates(warehouse["summary"], summarise_prices(products, skew)),
+    )
 
 
 def backfill_price_history(
@@ -66,8 +68,12 @@ def backfill_price_history(
         listings = listings.where(F.col("search_date") <= last_date)
     skew = Skew.measure(listings, SEARCH_DAY)
     products = checkpoint(clean_listings(listings, watchlist, rules, skew))
-    summary = checkpoint(summarise_prices(products, skew))
-    return union_all(_offer_by_date(warehouse, "products", products), _offer_by_date(warehouse, "summary", summary))
+    reports = together(
+        warehouse.spark,
+        lambda: _offer_by_date(warehouse, "products", products),
+        lambda: _offer_by_date(warehouse, "summary", checkpoint(summarise_prices(products, skew))),
+    )
+    return union_all(*reports)
 
 
 def _offer_by_date(warehouse: Warehouse, target: str, rows: DataFrame) -> DataFrame:

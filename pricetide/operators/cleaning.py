@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.listing_fields import is_outlier
-from pricetide.functions.text import keyword_patterns, title_matches
+from pricetide.functions.text import distinct_keywords, must_match_alone, title_matches
 from pricetide.operators.group_stats import Stats, median, with_group_stats
 from pricetide.operators.listings import shape_products
 from pricetide.operators.skew import Skew
@@ -42,16 +42,24 @@ DEFAULT_RULES = CleaningRules()
 
 
 def attach_watchlist(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Pair each listing with every entry of identical search, adding its labels and ``patterns``.
+    """Pair each listing with every entry of identical search, adding its labels and keywords.
 
-    The watchlist grows with the data, so Spark decides from its size whether to broadcast it.
+    An entry's keywords become one alternation, ``pattern``, but for the rare ``other_patterns``. The
+    watchlist grows with the data, so Spark decides from its size whether to broadcast it.
     """
-    entries = watchlist.withColumn("patterns", keyword_patterns("keywords")).drop("keywords")
+    entries = (
+        watchlist.withColumn("keywords", distinct_keywords("keywords"))
+        .withColumn("other_patterns", F.filter("keywords", must_match_alone))
+        .withColumn("keywords", F.array_except("keywords", "other_patterns"))
+        .withColumn("pattern", F.expr("CASE WHEN size(keywords) > 0 THEN array_join(keywords, '|') END"))
+        .drop("keywords")
+    )
     return listings.join(entries, "search_terms")
 
 
 def has_keyword() -> Column:
-    return F.coalesce(F.exists("patterns", lambda pattern: title_matches("title", pattern)), F.lit(False))
+    has_other = F.exists("other_patterns", lambda pattern: title_matches("title", pattern))
+    return F.coalesce(title_matches("title", F.col("pattern")) | has_other, F.lit(False))
 
 
 def has_cheap_free_shipping(threshold: float) -> Column:
@@ -105,7 +113,7 @@ def candidate_listings(listings: DataFrame, watchlist: DataFrame, rules: Cleanin
         .transform(drop_interest_free)
         .transform(attach_watchlist, watchlist)
         .transform(exclude_keywords)
-        .drop("patterns")
+        .drop("pattern", "other_patterns")
     )
 
 

@@ -1,9 +1,8 @@
 """Grouped statistics with exact quantiles, for groups of any size.
 
-Spark's exact ``percentile`` holds all of a group's distinct values in one task. That is fine for
-ordinary groups and fatal for hot ones. For those, a mergeable sketch first finds a narrow bracket
-that contains the quantile, and values outside it are moved onto its ends. The quantile is unchanged,
-while a group of n rows is left with a few times sqrt(n) distinct values.
+An exact quantile needs a group's values in order. That is cheap for a group measured to fit in a
+task, and fatal for a hot one. For those, a mergeable sketch first finds a narrow bracket around
+the quantile. Values outside it are only counted, so of n values a few times sqrt(n) are sorted.
 """
 
 import math
@@ -42,11 +41,12 @@ def aggregate(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | N
     quantiles = {name: stat for name, stat in stats.items() if isinstance(stat, Quantile)}
     brackets = None if skew.is_even or not quantiles else as_lookup(_brackets(rows, keys, quantiles, skew))
     if brackets is None:
-        exact = {name: _whole_group_quantile(quantile, quantiles.values()) for name, quantile in quantiles.items()}
+        gather, resolve = _gather_whole, _resolve_whole
     else:
-        rows = join_null_safe(rows, brackets, keys, "left")
-        exact = {name: _bracketed_quantile(quantile, F.col(f"_bracket_{name}")) for name, quantile in quantiles.items()}
-    return rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in {**stats, **exact}.items()))
+        rows, gather, resolve = join_null_safe(rows, brackets, keys, "left"), _gather_bracket, _resolve_bracket
+    gathered = {**stats, **{name: gather(name, quantile) for name, quantile in quantiles.items()}}
+    groups = rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in gathered.items()))
+    return groups.withColumns({name: resolve(name, quantile) for name, quantile in quantiles.items()})
 
 
 def with_group_stats(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | None = None) -> DataFrame:
@@ -68,10 +68,20 @@ def with_group_stats(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: S
     )
 
 
-def _whole_group_quantile(quantile: Quantile, wanted: Iterable[Quantile]) -> Column:
-    """Quantiles of the same column share one aggregate, and so one buffer."""
-    fractions = sorted({other.fraction for other in wanted if other.column == quantile.column})
-    return F.percentile(quantile.column, fractions)[fractions.index(quantile.fraction)]
+def _interpolated(value_at: str, count: str, fraction: float) -> str:
+    """SQL for a quantile of ``count`` values, where ``value_at`` gives the one at zero-based ``{rank}``."""
+    place = f"{fraction}D * ({count} - 1)"
+    below, above = (value_at.format(rank=f"{rounded}({place})") for rounded in ("floor", "ceil"))
+    weight = f"({place} - floor({place}))"
+    return f"if({below} = {above}, {below}, (1 - {weight}) * {below} + {weight} * {above})"
+
+
+def _gather_whole(name: str, quantile: Quantile) -> Column:
+    return F.sort_array(F.collect_list(quantile.column))
+
+
+def _resolve_whole(name: str, quantile: Quantile) -> Column:
+    return F.expr(_interpolated(f"get({name}, int({{rank}}))", f"size({name})", quantile.fraction))
 
 
 def _brackets(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], skew: Skew) -> DataFrame:
@@ -94,12 +104,30 @@ def _brackets(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile
     )
 
 
-def _bracketed_quantile(quantile: Quantile, bracket: Column) -> Column:
-    """The quantile of the clamped values. Exact counts prove that clamping left its neighbours alone."""
-    value, low, high = F.col(quantile.column), bracket[0], bracket[1]
-    clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
-    last_place = F.count(value) - 1
-    place = quantile.fraction * last_place
-    missed = (F.count_if(value < low) > F.floor(place)) | (F.count_if(value > high) > last_place - F.ceil(place))
-    complaint = F.raise_error(f"The sketch of {quantile.column} broke its error bound")
-    return F.when((last_place >= 0) & missed, complaint).otherwise(F.percentile(clamped, quantile.fraction))
+def _gather_bracket(name: str, quantile: Quantile) -> Column:
+    """The sorted values inside the bracket and counts of the rest. Without a bracket, all are inside."""
+    value, bracket = F.col(quantile.column), F.col(f"_bracket_{name}")
+    low, high = bracket[0], bracket[1]
+    inside = F.when(bracket.isNull() | ((value > low) & (value < high)), value)
+    return F.struct(
+        F.sort_array(F.collect_list(inside)).alias("inside"),
+        F.min(low).alias("low"),
+        F.min(high).alias("high"),
+        F.count(value).alias("n"),
+        F.count_if(value <= low).alias("n_to_low"),
+        F.count_if(value < low).alias("n_under"),
+        F.count_if(value > high).alias("n_over"),
+    )
+
+
+def _resolve_bracket(name: str, quantile: Quantile) -> Column:
+    """The counts are exact, so a sketch that broke its error bound fails the job rather than skew the result."""
+    value_at = f"""CASE
+        WHEN {name}.n = 0 THEN NULL
+        WHEN {{rank}} < {name}.n_under OR {{rank}} >= {name}.n - {name}.n_over
+            THEN raise_error('The bracket missed a quantile of {quantile.column}')
+        WHEN {{rank}} < {name}.n_to_low THEN {name}.low
+        WHEN {{rank}} >= {name}.n_to_low + size({name}.inside) THEN {name}.high
+        ELSE get({name}.inside, int({{rank}} - {name}.n_to_low))
+    END"""
+    return F.expr(_interpolated(value_at, f"{name}.n", quantile.fraction))

@@ -1,9 +1,11 @@
 """Session set-up, and intermediate storage that survives the loss of executors."""
 
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +19,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listings compress twentyfold and cost much CPU per byte, so small inputs should still be split.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "256k",
+    # Most groups hold a few dozen prices; sorting a task's input after 128 of them would be wasted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -69,6 +78,16 @@ def save_step(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that one's stragglers do not idle the cluster.
+
+    Returns their results once all have ended, or raises the first one's failure.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
 def local_table(spark: SparkSession, rows: Sequence[Row], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame. Arrow hands them to the JVM, so using them starts no Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in rows], to_arrow_schema(schema)), schema)

@@ -23,18 +23,21 @@ from pyspark.sql import functions as F
 from pricetide.filesystem import Folder
 from pricetide.schemas import Columns, ddl
 
+# The partition column of a table that has only one partition.
+_WHOLE = "rows"
+
 
 @dataclass(frozen=True)
 class Layout:
     """A table's columns and their arrangement in files.
 
     ``partition_by`` is a column with few values, such as a date; if it is not among ``columns``,
-    the SQL expression ``partition_from`` derives it. With ``cluster_by``, the files of a load
-    cover separate ranges of those columns and are sorted by them, so that readers can skip most.
+    the SQL expression ``partition_from`` derives it. Within it, files are sorted by ``cluster_by``,
+    so that Parquet's statistics let a reader of one key skip the rest.
     """
 
     columns: Columns
-    partition_by: str = "part"
+    partition_by: str = _WHOLE
     partition_from: str = "'all'"
     cluster_by: tuple[str, ...] = ()
     format: str = "parquet"
@@ -50,12 +53,9 @@ def write_clustered(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write a new folder in the layout, in files of even size however skewed the keys are."""
     rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.columns.items()))
     rows = rows.withColumn(layout.partition_by, layout.partition)
-    if layout.cluster_by:
-        order = (layout.partition_by, *layout.cluster_by)
-        # The input partition breaks ties, so that the range of one hot key can be cut as well.
-        rows = rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
-    else:
-        rows = rows.hint("rebalance", layout.partition_by)
+    # Rebalancing merges small partitions and splits large ones. A key spreads an unpartitioned table.
+    rows = rows.hint("rebalance", *(layout.cluster_by if layout.partition_by == _WHOLE else [layout.partition_by]))
+    rows = rows.sortWithinPartitions(layout.partition_by, *layout.cluster_by)
     rows.write.format(layout.format).partitionBy(layout.partition_by).save(path)
 
 

@@ -9,7 +9,7 @@ from pricetide.operators.listings import flatten_listings, shape_products
 from pricetide.operators.skew import Skew
 from pricetide.operators.summary import summarise_prices
 from pricetide.schemas import LISTING_KEY, SEARCH_DAY
-from pricetide.session import checkpoint
+from pricetide.session import checkpoint, together
 from pricetide.sinks.loading import replace_keys
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.streaming.runner import start_stream
@@ -27,10 +27,12 @@ def apply_candidates(batch: DataFrame, warehouse: Warehouse, rules: CleaningRule
     candidates = checkpoint(latest_per_key(earlier.unionByName(batch), [*LISTING_KEY, "entry_id"], "price"))
     skew = Skew.measure(candidates, SEARCH_DAY)
     products = checkpoint(drop_price_outliers(candidates, rules.fence_width, skew))
-
-    replace_keys(known, candidates, search_days)
-    replace_keys(warehouse["products"], products, search_days)
-    replace_keys(warehouse["summary"], summarise_prices(products, skew), search_days)
+    together(
+        batch.sparkSession,
+        lambda: replace_keys(known, candidates, search_days),
+        lambda: replace_keys(warehouse["products"], products, search_days),
+        lambda: replace_keys(warehouse["summary"], summarise_prices(products, skew), search_days),
+    )
 
 
 def stream_price_history(
