@@ -20,6 +20,7 @@ from pricetide.operators.cleaning import (
     is_interest_free,
     is_outside_fence,
     keep_new,
+    pair_skew,
 )
 from pricetide.operators.group_stats import aggregate, median, with_group_stats
 from pricetide.operators.skew import Skew
@@ -30,7 +31,7 @@ from pricetide.schemas import SEARCH_DAY
 def price_fences(listings: DataFrame, watchlist: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The outlier bounds of each date and entry, and how many prices lie beyond each."""
     prices = candidate_listings(listings, watchlist, rules).where("price IS NOT NULL")
-    fenced = with_group_stats(prices, FENCE_KEY, fence_stats(), Skew.measure(listings, SEARCH_DAY))
+    fenced = with_group_stats(prices, FENCE_KEY, fence_stats(), pair_skew(listings, watchlist))
     lower, upper = fence_bounds(F.col("fence_median"), F.col("fence_std"), rules.fence_width)
     all_equal = (F.count("*") > 1) & (F.min("price") == F.max("price"))
     return fenced.groupBy("search_date", "entry_id", "search_terms").agg(
@@ -57,7 +58,7 @@ def filter_funnel(listings: DataFrame, watchlist: DataFrame, rules: CleaningRule
         .withColumn("fate", F.coalesce(*(F.when(broken, name) for name, broken in row_rules.items())))
         .withColumn("price", F.when(F.isnull("fate"), F.col("price")))
     )
-    fenced = with_group_stats(judged, FENCE_KEY, fence_stats(), Skew.measure(listings, SEARCH_DAY))
+    fenced = with_group_stats(judged, FENCE_KEY, fence_stats(), pair_skew(listings, watchlist))
     fate = F.coalesce("fate", F.when(is_outside_fence(rules.fence_width), "outlier").otherwise("kept"))
     counts = (F.count_if(F.col("fate") == name).alias(f"n_{name}") for name in (*row_rules, "outlier", "kept"))
     by_entry = fenced.withColumn("fate", fate).groupBy("search_date", "entry_id", "search_terms")
@@ -114,7 +115,7 @@ def rule_sensitivity(
         {f"price_{i}": F.when(~has_cheap_free_shipping(limit), F.col("price")) for i, limit in enumerate(thresholds)}
     )
     fences = {f"{name}_{i}": stat for i in range(len(thresholds)) for name, stat in fence_stats(f"price_{i}").items()}
-    fenced = with_group_stats(rows, FENCE_KEY, fences, Skew.measure(listings, SEARCH_DAY))
+    fenced = with_group_stats(rows, FENCE_KEY, fences, pair_skew(listings, watchlist))
 
     totals, outcomes = [], []
     for i, threshold in enumerate(thresholds):

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.dates import calendar_window
 from pricetide.functions.json_text import parse_payload
-from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, candidate_listings, drop_price_outliers
+from pricetide.operators.cleaning import (
+    DEFAULT_RULES,
+    CleaningRules,
+    candidate_listings,
+    drop_price_outliers,
+    pair_skew,
+)
 from pricetide.operators.group_stats import aggregate, median
 from pricetide.operators.keys import top_per_key
 from pricetide.operators.skew import Skew
@@ -18,7 +24,7 @@ def cheapest_offers(
 ) -> DataFrame:
     """The ``n`` cheapest different comparable listings of each date and search."""
     candidates = candidate_listings(listings, watchlist, rules)
-    comparable = drop_price_outliers(candidates, rules.fence_width, Skew.measure(listings, SEARCH_DAY))
+    comparable = drop_price_outliers(candidates, rules.fence_width, pair_skew(listings, watchlist))
     offers = comparable.where("id IS NOT NULL AND price > 0")
     best_of_id = top_per_key(offers, [*SEARCH_DAY, "id"], ["price", "pos"], 1).drop("place")
     cheapest = top_per_key(best_of_id, SEARCH_DAY, ["price", "pos"], n)
@@ -88,10 +94,13 @@ def perk_premiums(listings: DataFrame) -> DataFrame:
         "interest_free": {"with": new & (rate == 0), "without": new & (rate != 0)},
         "used": {"with": F.col("condition") == "used", "without": new},
     }
-    sides = {
-        f"{side}_{trait}": F.when(belongs, F.col("price")) for trait in traits for side, belongs in traits[trait].items()
+    prices = {
+        f"{side}_{trait}": F.when(belongs, F.col("price"))
+        for trait, sides in traits.items()
+        for side, belongs in sides.items()
     }
-    daily = aggregate(listings.where("price > 0").withColumns(sides), SEARCH_DAY, {name: median(name) for name in sides})
+    medians = {name: median(name) for name in prices}
+    daily = aggregate(listings.where("price > 0").withColumns(prices), SEARCH_DAY, medians)
     ratios = daily.select("search_terms", *((F.col(f"with_{t}") / F.col(f"without_{t}")).alias(t) for t in traits))
     return (
         ratios.unpivot("search_terms", list(traits), "trait", "ratio")

@@ -38,7 +38,8 @@ def watchlist_audit(watchlist: DataFrame, listings: DataFrame) -> DataFrame:
         "no_listings": F.isnull("found"),
     }
     problem = F.explode(F.array_compact(F.array(*(F.when(present, name) for name, present in problems.items()))))
-    return entries.join(checkpoint(facts), "search_terms", "left").select("entry_id", problem.alias("problem"), "search_terms")
+    informed = entries.join(checkpoint(facts), "search_terms", "left")
+    return informed.select("entry_id", problem.alias("problem"), "search_terms")
 
 
 def search_word_coverage(listings: DataFrame) -> DataFrame:

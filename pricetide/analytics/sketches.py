@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.dates import week_start
 from pricetide.functions.listing_fields import is_outlier
-from pricetide.operators.cleaning import DEFAULT_RULES, FENCE_KEY, CleaningRules, candidate_listings, keep_new
-from pricetide.operators.skew import Skew
-from pricetide.schemas import SEARCH_DAY
+from pricetide.operators.cleaning import (
+    DEFAULT_RULES,
+    FENCE_KEY,
+    CleaningRules,
+    candidate_listings,
+    keep_new,
+    pair_skew,
+)
 from pricetide.session import checkpoint
 
 # A quantile sketch of this accuracy is off by at most a 500th of the ranks.
@@ -30,11 +35,16 @@ def approx_price_analysis(listings: DataFrame, watchlist: DataFrame, rules: Clea
         )
     )
     return (
-        Skew.measure(listings, SEARCH_DAY)
+        pair_skew(listings, watchlist)
         .join(prices, fences, FENCE_KEY)
         .where(~is_outlier(F.col("price"), F.col("centre"), F.col("std"), rules.fence_width))
         .groupBy(*FENCE_KEY, "n_prices", "centre")
-        .agg(F.count("*").alias("count"), F.avg("price").alias("mean"), near_median.alias("median"), F.min("price").alias("min"))
+        .agg(
+            F.count("*").alias("count"),
+            F.avg("price").alias("mean"),
+            near_median.alias("median"),
+            F.min("price").alias("min"),
+        )
         .drop("search_terms")
     )
 
@@ -62,11 +72,12 @@ def approx_market_reach(listings: DataFrame) -> DataFrame:
     periods = F.create_map(
         F.lit("day"), "search_date", F.lit("week"), week_start("search_date"), F.lit("all"), F.lit(None)
     )
+    period_start = F.coalesce("period", F.min("search_date")).alias("period_start")
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("listings", "sellers"))
     return (
         daily.select("*", F.explode(periods).alias("level", "period"))
         .groupBy("level", "period")
-        .agg(F.coalesce("period", F.min("search_date")).alias("period_start"), F.sum("n_rows").alias("n_rows"), *estimates)
+        .agg(period_start, F.sum("n_rows").alias("n_rows"), *estimates)
         .drop("period")
     )
 

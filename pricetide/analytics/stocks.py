@@ -173,7 +173,9 @@ def bar_revisions(payloads: DataFrame) -> DataFrame:
     """Each value that differs from the same bar's value in the symbol's previous payload that had it."""
     bars = checkpoint(daily_bars(payloads).withColumnRenamed("date", "bar_date").drop("bar_id"))
     compared = with_previous(bars, BAR_KEY, "payload_id", BAR_VALUES)
-    fields = ", ".join(f"'{name}', double(previous.{name}), double({name}), previous.{name} != {name}" for name in BAR_VALUES)
+    fields = ", ".join(
+        f"'{name}', double(previous.{name}), double({name}), previous.{name} != {name}" for name in BAR_VALUES
+    )
     changes = compared.where("previous IS NOT NULL").selectExpr(
         *BAR_KEY,
         "payload_id",

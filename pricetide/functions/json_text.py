@@ -20,16 +20,18 @@ def is_well_formed(text: Column | str) -> Column:
     return F.from_json(_framed(text), "complete boolean", _STRICT)["complete"].eqNullSafe(True)
 
 
-def parse_payload(text: Column | str, data_type: str) -> Column:
+def parse_payload(text: Column | str, data_type: str, exact_types: bool = False) -> Column:
     """The document as ``data_type``, or null unless it is well-formed and of that kind.
 
-    Unknown members are skipped. Absent members, and members of another type, are null.
+    Unknown members are skipped and absent ones are null. A member of another type is null too,
+    or with ``exact_types`` makes the whole document null.
     """
     parsed = F.from_json(_framed(text), f"document {data_type}, complete boolean, corrupt string", _STRICT)
 
     def document(frame: Column) -> Column:
         # A mistyped member is flagged like a syntax error, so only flagged texts are read again.
-        return F.when(frame["complete"] & (frame["corrupt"].isNull() | is_well_formed(text)), frame["document"])
+        sound = frame["corrupt"].isNull() if exact_types else frame["corrupt"].isNull() | is_well_formed(text)
+        return F.when(frame["complete"] & sound, frame["document"])
 
     return F.transform(F.array(parsed), document)[0]
 

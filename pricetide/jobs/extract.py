@@ -14,7 +14,7 @@ from pricetide.sinks.warehouse import Warehouse
 
 
 def write_snapshots(warehouse: Warehouse, kind: str, rows: DataFrame, search_days: DataFrame | None = None) -> None:
-    """Save the 'raw', 'metadata', 'selected' or 'filtered' snapshots of ``search_days``, by default those in ``rows``."""
+    """Save the raw, metadata, selected or filtered snapshots of ``search_days``, by default those in ``rows``."""
     scope = rows if search_days is None else search_days
     replace_keys(warehouse[f"{kind}_snapshots"], rows, scope.select(*SEARCH_DAY))
 

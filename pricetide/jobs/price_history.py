@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.jobs.extract import extract_listings, write_snapshots
-from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_listings
+from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_listings, pair_skew
 from pricetide.operators.constraints import PRODUCT_CONTRACT, count_violations
 from pricetide.operators.keys import union_all
-from pricetide.operators.skew import Skew
 from pricetide.operators.summary import summarise_prices
-from pricetide.schemas import SEARCH_DAY
 from pricetide.session import checkpoint, together
 from pricetide.sinks.loading import append_new_dates, guarded_append, is_among
 from pricetide.sinks.warehouse import Warehouse
@@ -32,12 +30,13 @@ def run_price_history(
 ) -> None:
     """Take the responses of ``run_dates``, by default all, to snapshots, ``products`` and ``summary``.
 
-    Each table gets only the dates it lacks. Rows that break the product table's declared limits
-    are loaded all the same, and counted in ``product_violations``.
+    Each table is created if missing and gets only the dates it lacks.
+    Rows that break the product table's declared limits are loaded all the same, and counted in
+    ``product_violations``.
     """
     watchlist = read_watchlist(warehouse.spark, watchlist_path)
     listings, metadata = extract_listings(on_run_dates(responses, run_dates), warehouse)
-    skew = Skew.measure(listings, SEARCH_DAY)
+    skew = pair_skew(listings, watchlist)
     products = checkpoint(clean_listings(listings, watchlist, rules, skew))
     violations = count_violations(products, PRODUCT_CONTRACT.checks(), by=("search_date",))
     together(
@@ -66,7 +65,7 @@ def backfill_price_history(
         listings = listings.where(F.col("search_date") >= first_date)
     if last_date:
         listings = listings.where(F.col("search_date") <= last_date)
-    skew = Skew.measure(listings, SEARCH_DAY)
+    skew = pair_skew(listings, watchlist)
     products = checkpoint(clean_listings(listings, watchlist, rules, skew))
     reports = together(
         warehouse.spark,

@@ -51,6 +51,7 @@ def forecast_prices(
     measured = {row.horizon: row.spread for row in horizons}
     spreads = F.lit([measured.get(horizon, _DEFAULT_SPREAD) for horizon in range(1, days + 1)])
 
+    coming_days = F.sequence(F.date_add(F.lit(cutoff), 1), F.date_add(F.lit(cutoff), days))
     gap = F.datediff("forecast_date", "last_date")
     forecast = F.col("last_price") * F.exp(drift * gap)
     widening = F.exp(F.element_at(spreads, F.least(gap, F.lit(days))) * F.col("volatility") * F.sqrt(gap))
@@ -63,7 +64,7 @@ def forecast_prices(
             F.max("volatility").alias("volatility"),
         )
         .where(F.col("n_dates") >= min_dates)
-        .withColumn("forecast_date", F.explode(F.sequence(F.date_add(F.lit(cutoff), 1), F.date_add(F.lit(cutoff), days))))
+        .withColumn("forecast_date", F.explode(coming_days))
         .withColumns({"forecast": forecast, "lower": forecast / widening, "upper": forecast * widening})
         .select("search_terms", "forecast_date", "last_price", "forecast", "lower", "upper")
     )

@@ -58,7 +58,8 @@ def _complete(listings: DataFrame, known: str, missing: str) -> DataFrame:
     """Fill in one part where the other occurs with just one value of it in the search."""
     options = listings.groupBy("search_terms", known).agg(F.min(missing).alias("only"), F.max(missing).alias("last"))
     certain = checkpoint(options.where("only = last").drop("last"))
-    return listings.join(certain, ["search_terms", known], "left").withColumn(missing, F.coalesce(missing, "only")).drop("only")
+    informed = listings.join(certain, ["search_terms", known], "left")
+    return informed.withColumn(missing, F.coalesce(missing, "only")).drop("only")
 
 
 def listing_variants(results: DataFrame, attributes: Mapping[str, str] = IDENTIFYING_ATTRIBUTES) -> DataFrame:
@@ -72,8 +73,9 @@ def listing_variants(results: DataFrame, attributes: Mapping[str, str] = IDENTIF
     stated = checkpoint(_stated_values(listings, attributes))
     vocabulary = checkpoint(stated.groupBy(*_VALUE).agg(F.count("*").alias("popularity")))
     titled = _title_phrases(titles, vocabulary).join(vocabulary, ["search_terms", "value"])
+    evidence = titled.withColumn("titled", F.lit(True)), stated.withColumn("stated", F.lit(True))
     candidates = (
-        union_all(titled.withColumn("titled", F.lit(True)), stated.withColumn("stated", F.lit(True)), titles.drop("title"))
+        union_all(*evidence, titles.select(*_LISTING))
         .groupBy(*_LISTING, "part", "value")
         .agg(*(F.max(name).alias(name) for name in ("titled", "stated", "popularity")))
     )

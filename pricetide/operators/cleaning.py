@@ -57,6 +57,12 @@ def attach_watchlist(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
     return listings.join(entries, "search_terms")
 
 
+def pair_skew(listings: DataFrame, watchlist: DataFrame) -> Skew:
+    """The skew of the pairs, found without forming them: a search counts once for each of its entries."""
+    sizes = listings.groupBy(*SEARCH_DAY).count().join(watchlist, "search_terms")
+    return Skew.measure(sizes, SEARCH_DAY, weight="count")
+
+
 def has_keyword() -> Column:
     has_other = F.exists("other_patterns", lambda pattern: title_matches("title", pattern))
     return F.coalesce(title_matches("title", F.col("pattern")) | has_other, F.lit(False))
@@ -121,5 +127,5 @@ def clean_listings(
     listings: DataFrame, watchlist: DataFrame, rules: CleaningRules = DEFAULT_RULES, skew: Skew | None = None
 ) -> DataFrame:
     """The comparable flat ``listings`` as labelled product rows, one per listing and entry."""
-    skew = skew or Skew.measure(listings, SEARCH_DAY)
+    skew = skew or pair_skew(listings, watchlist)
     return shape_products(drop_price_outliers(candidate_listings(listings, watchlist, rules), rules.fence_width, skew))

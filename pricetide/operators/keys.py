@@ -21,6 +21,11 @@ def latest_per_key(rows: DataFrame, keys: Iterable[str], sequence: str) -> DataF
     return top_per_key(rows, keys, [F.desc(sequence)], 1).drop("place")
 
 
+def one_per_key(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """One row of each key. Should its rows differ, the choice still does not depend on their order."""
+    return top_per_key(rows, keys, [F.xxhash64(*rows.columns)], 1).drop("place")
+
+
 def repeated_keys(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     """The key values held by several rows, with ``n_rows``. Keys with a null part are ignored."""
     keys = list(keys)

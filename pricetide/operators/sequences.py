@@ -1,18 +1,20 @@
 """Look at the previous row of a key that may have any number of rows."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.skew import Skew
+from pricetide.session import checkpoint
 
 
 def with_previous(rows: DataFrame, keys: Iterable[str], sequence: str, columns: Iterable[str]) -> DataFrame:
     """Add ``previous``: a struct of ``sequence`` and ``columns`` from the key's preceding row, or null.
 
-    ``sequence`` is a whole number that is unique within a key. Where keys are hot, it is cut into
-    segments that each fit in a task, and a segment's first row looks back to the one before.
+    ``sequence`` must be unique within a key. If some key is hot, the rows are cut into consecutive
+    segments of even size, and a segment's first row looks back to the last of the one before.
     """
     keys, record = list(keys), F.struct(sequence, *columns)
     skew = Skew.measure(rows, keys)
@@ -20,7 +22,9 @@ def with_previous(rows: DataFrame, keys: Iterable[str], sequence: str, columns:
         return rows.withColumn("previous", F.lag(record).over(Window.partitionBy(*keys).orderBy(sequence)))
 
     segment = [*keys, "_segment"]
-    rows = rows.withColumn("_segment", F.expr(f"{sequence} DIV {skew.limit}"))
+    # The ranges come from a sample, so the segments are saved before anything depends on them.
+    ranges = rows.repartitionByRange(math.ceil(rows.count() / skew.limit), *keys, sequence)
+    rows = checkpoint(ranges.withColumn("_segment", F.spark_partition_id()))
     handovers = (
         rows.groupBy(*segment)
         .agg(F.max(record).alias("_last"))

@@ -52,9 +52,10 @@ class Skew:
     hot_keys: DataFrame | None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Iterable[str]) -> "Skew":
+    def measure(cls, rows: DataFrame, keys: Iterable[str], weight: str | None = None) -> "Skew":
+        """Count each key's rows. With ``weight``, a row stands for as many as that column says."""
         keys, limit = tuple(keys), hot_key_rows(rows.sparkSession)
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_key_rows"))
+        sizes = rows.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("_key_rows"))
         return cls(keys, limit, as_lookup(sizes.where(F.col("_key_rows") > limit)))
 
     @property

@@ -54,6 +54,21 @@ SELECT file_name, pos, c['id'] AS id, c['title'] AS title, c['condition'] AS con
 FROM cells
 """
 
+READ_ARCHIVE_METADATA = f"""
+WITH {_FILES}
+SELECT search_date, search_terms, document ->> 'site_id' AS site_id, document ->> 'query' AS query,
+    (document ->> '$.paging.total')::BIGINT AS total,
+    (document ->> '$.paging.primary_results')::BIGINT AS primary_results,
+    (document ->> '$.paging.offset')::BIGINT AS paging_offset, (document ->> '$.paging.limit')::BIGINT AS paging_limit
+FROM files WHERE kind = 'M' AND document IS NOT NULL
+"""
+
+ARCHIVE_FILE_PROBLEMS = f"""
+WITH {_FILES}
+SELECT file_name, if(kind IS NULL, 'ignored', 'malformed') AS problem
+FROM archive_files LEFT JOIN files USING (file_name) WHERE document IS NULL
+"""
+
 ARCHIVE_INVENTORY = f"""
 WITH {_FILES}, states AS (SELECT *, if(document IS NULL, 'unreadable', 'ok') AS state FROM files)
 SELECT search_date, search_terms,

@@ -6,7 +6,7 @@ from pricetide.analytics import fetching
 from pricetide.jobs import extract, fetch
 from pricetide.jobs.product_table import watched_search_days
 from pricetide.operators import cleaning, pages, summary
-from pricetide.schemas import PAGE_KEY, SEARCH_DAY
+from pricetide.schemas import PAGE_KEY, RESPONSE_KEY, SEARCH_DAY
 from pricetide.session import checkpoint
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.sources.inputs import read_listings, read_table
@@ -16,8 +16,8 @@ from pricetide.sources.transports import ReplayTransport
 def fetch_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every watched search page by page, replaying the logged responses, and list the requests made."""
     log, watchlist = read_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "watchlist")
-    transport = ReplayTransport(log, PAGE_KEY, "fetch_id")
-    landed = fetch.fetch_search_pages(watchlist, pages.response_dates(log), Warehouse.temporary(spark), transport, "MKT")
+    transport, run_dates = ReplayTransport(log, PAGE_KEY, "fetch_id"), pages.response_dates(log)
+    landed = fetch.fetch_search_pages(watchlist, run_dates, Warehouse.temporary(spark), transport, "MKT")
     return fetching.page_answers(landed)
 
 
@@ -27,6 +27,18 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings
 
 
+def planned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The further pages that each search's first page calls for."""
+    headers = pages.response_headers(read_table(spark, data_dir, "search_pages"))
+    return pages.plan_pages(pages.search_metadata(pages.usable_pages(headers)))
+
+
+def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search responses that the jobs quarantine, and why."""
+    headers = pages.response_headers(read_table(spark, data_dir, "search_pages"))
+    return headers.where("reason IS NOT NULL").select(*RESPONSE_KEY, "status", "reason")
+
+
 def metadata_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's paging metadata per date, saved as JSON and read back."""
     warehouse = Warehouse.temporary(spark)

@@ -36,6 +36,20 @@ FROM requests LEFT JOIN answers USING (search_date, search_terms, page_offset)
 
 EXTRACT_LISTINGS = f"WITH {FETCHED_LISTINGS} SELECT search_date, search_terms, pos, {FLAT_COLUMNS} FROM listings"
 
+PLANNED_PAGES = f"""
+WITH {USABLE_PAGES}
+SELECT search_date, search_terms, unnest(generate_series(50, primary_results, 50)) AS page_offset
+FROM first_pages WHERE primary_results > 50
+"""
+
+UNUSABLE_RESPONSES = f"""
+WITH {USABLE_PAGES}
+SELECT search_date, search_terms, page_offset, fetch_id, status,
+    CASE WHEN status IS NULL THEN 'no_answer' WHEN status != 200 THEN 'failed_status'
+        WHEN json_type(document) = 'OBJECT' THEN 'not_a_result_page' ELSE 'malformed_body' END AS reason
+FROM responses WHERE NOT usable
+"""
+
 METADATA_SNAPSHOTS = f"""
 WITH {USABLE_PAGES}
 SELECT search_date, search_terms, fetch_id, document ->> 'site_id' AS site_id, document ->> 'query' AS query,

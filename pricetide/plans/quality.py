@@ -41,7 +41,8 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each listing field is filled on each date."""
-    return profiling.profile_columns(read_listings(spark, data_dir).select("search_date", *FLAT_FIELDS), ["search_date"])
+    fields = read_listings(spark, data_dir).select("search_date", *FLAT_FIELDS)
+    return profiling.profile_columns(fields, ["search_date"])
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,18 @@ SELECT payload_id, symbol, bar_id, v[1]::DOUBLE AS open, v[2]::DOUBLE AS high, v
 FROM valid_bars
 """
 
+REJECTED_BARS = f"""
+WITH {VALID_BARS}
+SELECT payload_id, symbol, bar_id, day AS key,
+    CASE WHEN TRY_CAST(day AS DATE)::VARCHAR IS DISTINCT FROM day THEN 'bad_date'
+        WHEN len(v) = 8 THEN 'bad_number' ELSE 'wrong_value_count' END AS reason
+FROM members ANTI JOIN valid_bars USING (payload_id, bar_id)
+UNION ALL
+SELECT payload_id, symbol, NULL, NULL,
+    CASE WHEN status IS NULL THEN 'no_answer' WHEN status != 200 THEN 'failed' ELSE 'no_series' END
+FROM series WHERE json_type(members) IS DISTINCT FROM 'OBJECT'
+"""
+
 LOAD_DAILY_BARS = f"""
 WITH {LATEST_BARS}
 SELECT * FROM latest_bars

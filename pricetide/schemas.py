@@ -88,6 +88,47 @@ CLEANED_LISTING = {"entry_id": "bigint", "pos": "bigint"} | PRODUCT
 
 PRICE_SUMMARY = SEARCH_DAY | {"count": "bigint", "mean": "double", "median": "double", "min": "double"}
 
+LISTING_PRICE = {"id": "string", "search_date": "date", "price": "double"}
+
+PRICE_VERSION = {
+    "id": "string",
+    "version": "int",
+    "price": "double",
+    "valid_from": "date",
+    "last_seen": "date",
+    "valid_to": "date",
+    "n_dates": "bigint",
+}
+
+LATEST_OFFER = {
+    "id": "string",
+    "last_date": "date",
+    "search_terms": "string",
+    "title": "string",
+    "price": "double",
+    "first_date": "date",
+    "n_sightings": "bigint",
+    "lowest_price": "double",
+}
+
+SELLER = {
+    "seller_id": "string",
+    "seller_nickname": "string",
+    "seller_reputation": "string",
+    "address_state_name": "string",
+    "first_date": "date",
+    "last_date": "date",
+}
+
+FETCH_HEALTH = {
+    "window_start": "timestamp_ntz",
+    "n_responses": "bigint",
+    "n_ok": "bigint",
+    "n_bad_body": "bigint",
+    "n_throttled": "bigint",
+    "n_failed": "bigint",
+}
+
 ARCHIVE_FILE = {"file_name": "string", "content": "string"}
 
 TITLE_LABEL = {"label_id": "bigint", "title": "string", "is_bundle": "boolean", "labelled_on": "date"}

@@ -61,30 +61,28 @@ def mark_duplicate_keys(rows: DataFrame, stored: DataFrame, keys: Iterable[str])
     return rows.join(held, keys, "left").select(*rows.columns, verdict.alias("verdict"))
 
 
-def append_new_keys(table: Table, rows: DataFrame, keys: Iterable[str], aside: Table) -> DataFrame:
-    """Append the rows whose key is complete and not yet stored. Returns all rows with their ``verdict``.
-
-    ``aside`` gets the other rows, in place of those that the previous load refused.
-    """
+def append_new_keys(table: Table, rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Append the rows whose key is complete and not yet stored. Returns all rows with their ``verdict``."""
     keys = list(keys)
-    stored = table.read(table.partitions_of(rows) if table.layout.partition_by in keys else None)
+    stored = table.read(table.partitions_of(rows) if table.layout.date_column in keys else None)
     judged = mark_duplicate_keys(rows, stored, keys)
-    aside.overwrite(judged.where("verdict != 'appended'"))
     table.append(judged.where("verdict = 'appended'"))
     return judged
 
 
-def replace_keys(table: Table, rows: DataFrame, scope: DataFrame, partitions: Collection[str] | None = None) -> None:
+def replace_keys(table: Table, rows: DataFrame, scope: DataFrame, within: Collection[str] | None = None) -> None:
     """Put ``rows`` in place of every stored row that matches a row of ``scope`` in all its columns.
 
-    Only the partitions that ``scope`` falls into are rewritten. Name them in ``partitions`` if
-    they do not follow from its columns.
+    Only the partitions with such rows are rewritten. With ``within``, no others are looked at.
     """
     if table.is_empty:
         table.append(rows)
         return
     scope = checkpoint(scope.distinct())
-    partitions = table.partitions_of(scope) if partitions is None else partitions
+    if within is None and table.layout.date_column in scope.columns:
+        partitions = table.partitions_of(scope)
+    else:
+        partitions = table.partitions_of(table.read(within).join(scope, scope.columns, "semi"))
     untouched = table.read(partitions).join(scope, scope.columns, "anti")
     table.replace_partitions(untouched.unionByName(rows.select(*untouched.columns)), partitions)
 
@@ -98,4 +96,5 @@ def merge(table: Table, rows: DataFrame, resolve: Callable[[DataFrame], DataFram
 
 def quarantine(table: Table, rows: DataFrame) -> None:
     """Keep unusable input for inspection, each row once however often it is offered."""
-    merge(table, rows, lambda offered: offered.distinct())
+    stored = table.read(table.partitions_of(rows))
+    table.append(rows.select(*stored.columns).subtract(stored))

@@ -23,40 +23,45 @@ from pyspark.sql import functions as F
 from pricetide.filesystem import Folder
 from pricetide.schemas import Columns, ddl
 
-# The partition column of a table that has only one partition.
-_WHOLE = "rows"
-
 
 @dataclass(frozen=True)
 class Layout:
     """A table's columns and their arrangement in files.
 
-    ``partition_by`` is a column with few values, such as a date; if it is not among ``columns``,
-    the SQL expression ``partition_from`` derives it. Within it, files are sorted by ``cluster_by``,
-    so that Parquet's statistics let a reader of one key skip the rest.
+    There is a partition for each value of ``date_column``, or for each ``period`` of it, such as
+    'month'; without a date column there is just one. Files are sorted by ``cluster_by``, so that
+    Parquet's statistics let a reader of one key skip the rest.
     """
 
     columns: Columns
-    partition_by: str = _WHOLE
-    partition_from: str = "'all'"
+    date_column: str | None = None
+    period: str | None = None
     cluster_by: tuple[str, ...] = ()
     format: str = "parquet"
 
+    @property
+    def partition_by(self) -> str:
+        """The name in the partitions' folders."""
+        return self.period or self.date_column or "rows"
+
     @property
     def partition(self) -> Column:
-        if self.partition_by in self.columns:
-            return F.col(self.partition_by)
-        return F.expr(self.partition_from).cast("string")
+        """The partition that a row belongs to."""
+        if self.date_column is None:
+            return F.lit("all")
+        return F.trunc(self.date_column, self.period).cast("string") if self.period else F.col(self.date_column)
 
 
 def write_clustered(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write a new folder in the layout, in files of even size however skewed the keys are."""
-    rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.columns.items()))
-    rows = rows.withColumn(layout.partition_by, layout.partition)
-    # Rebalancing merges small partitions and splits large ones. A key spreads an unpartitioned table.
-    rows = rows.hint("rebalance", *(layout.cluster_by if layout.partition_by == _WHOLE else [layout.partition_by]))
-    rows = rows.sortWithinPartitions(layout.partition_by, *layout.cluster_by)
-    rows.write.format(layout.format).partitionBy(layout.partition_by).save(path)
+    typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.columns.items()))
+    (
+        typed.withColumn(layout.partition_by, layout.partition)
+        # Rebalancing merges small partitions and splits large ones, without the sampling pass of a full sort.
+        .hint("rebalance", *([layout.partition_by] if layout.date_column else layout.cluster_by))
+        .sortWithinPartitions(layout.partition_by, *layout.cluster_by)
+        .write.save(path, layout.format, partitionBy=layout.partition_by)
+    )
 
 
 class Table:

@@ -7,27 +7,17 @@ from pricetide.session import scratch_folder
 from pricetide.sinks.table import Layout, Table
 
 _REASON = {"reason": "string"}
-_LISTING_DAY = {"id": "string", "search_date": "date", "price": "double"}
 
 
 def _by_date(columns: schemas.Columns, cluster_by: tuple[str, ...] = (), format: str = "parquet") -> Layout:
     return Layout(columns, "search_date", cluster_by=cluster_by, format=format)
 
 
-def _by_key(columns: schemas.Columns, key: str) -> Layout:
-    return Layout(columns, cluster_by=(key,))
-
-
 LAYOUTS = {
     # The warehouse proper.
     "products": _by_date(schemas.PRODUCT, ("search_terms",)),
     "summary": _by_date(schemas.PRICE_SUMMARY, ("search_terms",)),
-    "bars": Layout(
-        schemas.STORED_BAR | {"payload_id": "bigint"},
-        partition_by="month",
-        partition_from="trunc(bar_date, 'month')",
-        cluster_by=("symbol", "bar_date"),
-    ),
+    "bars": Layout(schemas.STORED_BAR | {"payload_id": "bigint"}, "bar_date", "month", ("symbol", "bar_date")),
     # Answers of the two services, as they were fetched.
     "search_responses": _by_date(schemas.SEARCH_RESPONSE | {"request_path": "string"}),
     "series_payloads": Layout(schemas.SERIES_PAYLOAD | {"request_path": "string", "run_date": "date"}, "run_date"),
@@ -41,7 +31,7 @@ LAYOUTS = {
     "response_quarantine": _by_date(schemas.SEARCH_RESPONSE | _REASON),
     "bar_quarantine": Layout(schemas.PAYLOAD_KEY | {"bar_id": "int", "key": "string", "content": "string"} | _REASON),
     "product_quarantine": _by_date(schemas.CLEANED_LISTING | {"broken_columns": "string", "reasons": "string"}),
-    "refused_products": Layout(schemas.PRODUCT | {"verdict": "string"}),
+    "refused_products": _by_date(schemas.PRODUCT | {"verdict": "string"}),
     "product_violations": _by_date(
         {"search_date": "date", "column_name": "string", "rule": "string", "n_rows": "bigint"}
     ),
@@ -52,58 +42,13 @@ LAYOUTS = {
     "latest_pages": _by_date(schemas.SEARCH_METADATA | {"page_offset": "bigint", "body": "string"}),
     "listings": _by_date(schemas.FLAT_LISTING | {"fetch_id": "bigint"}),
     "candidates": _by_date(schemas.CLEANED_LISTING),
-    "listing_prices": _by_date(_LISTING_DAY),
-    "new_goods_prices": _by_date(_LISTING_DAY),
-    "price_drops": _by_date(_LISTING_DAY | {"previous_date": "date", "previous_price": "double"}),
-    "price_versions": _by_key(
-        {
-            "id": "string",
-            "version": "int",
-            "price": "double",
-            "valid_from": "date",
-            "last_seen": "date",
-            "valid_to": "date",
-            "n_dates": "bigint",
-        },
-        "id",
-    ),
-    "latest_offers": _by_key(
-        {
-            "id": "string",
-            "last_date": "date",
-            "search_terms": "string",
-            "title": "string",
-            "price": "double",
-            "first_date": "date",
-            "n_sightings": "bigint",
-            "lowest_price": "double",
-        },
-        "id",
-    ),
-    "sellers": _by_key(
-        {
-            "seller_id": "string",
-            "seller_nickname": "string",
-            "seller_reputation": "string",
-            "address_state_name": "string",
-            "first_date": "date",
-            "last_date": "date",
-            "precedence": "int",
-        },
-        "seller_id",
-    ),
-    "fetch_health": Layout(
-        {
-            "window_start": "timestamp_ntz",
-            "n_responses": "bigint",
-            "n_ok": "bigint",
-            "n_bad_body": "bigint",
-            "n_throttled": "bigint",
-            "n_failed": "bigint",
-        },
-        partition_by="day",
-        partition_from="to_date(window_start)",
-    ),
+    "listing_prices": _by_date(schemas.LISTING_PRICE),
+    "new_goods_prices": _by_date(schemas.LISTING_PRICE),
+    "price_drops": _by_date(schemas.LISTING_PRICE | {"previous_date": "date", "previous_price": "double"}),
+    "price_versions": Layout(schemas.PRICE_VERSION, "valid_from", "month", ("id", "version")),
+    "latest_offers": Layout(schemas.LATEST_OFFER, "last_date", "week", ("id",)),
+    "sellers": Layout(schemas.SELLER | {"precedence": "int"}, cluster_by=("seller_id",)),
+    "fetch_health": Layout(schemas.FETCH_HEALTH, "window_start", "month", ("window_start",)),
 }
 
 

@@ -18,9 +18,14 @@ INPUT_TABLES = {
 }
 
 
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at ``path``, under the schema of input table ``name``."""
+    return spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, under its declared schema."""
-    return spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(f"{folder}/{name}.parquet")
+    return read_files(spark, f"{folder}/{name}.parquet", name)
 
 
 def read_listings(spark: SparkSession, folder: str) -> DataFrame:

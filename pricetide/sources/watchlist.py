@@ -22,12 +22,12 @@ _IDS_PER_FILE = 10**9
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     """Read one watchlist file, or a long list kept as a folder of them in order of their names.
 
-    A malformed file fails the job: read as empty, it would silently stop products being watched.
+    A malformed or mistyped file fails the job, rather than silently lose products or keywords.
     """
     files = spark.read.text(path, wholetext=True)
     file = F.input_file_name()
     entries = F.coalesce(
-        parse_payload(F.regexp_replace("value", r"\A\uFEFF", ""), _ENTRIES),
+        parse_payload(F.regexp_replace("value", r"\A\uFEFF", ""), _ENTRIES, exact_types=True),
         F.raise_error(F.concat(F.lit("Not a JSON array of watchlist entries: "), F.col("file"))),
     )
     first_id = (F.array_position(F.lit(sorted(files.inputFiles())).cast("array<string>"), file) - 1) * _IDS_PER_FILE + 1

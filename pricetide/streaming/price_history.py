@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, candidate_listings, drop_price_outliers
-from pricetide.operators.keys import latest_per_key
+from pricetide.operators.keys import one_per_key
 from pricetide.operators.listings import flatten_listings, shape_products
 from pricetide.operators.skew import Skew
 from pricetide.operators.summary import summarise_prices
@@ -24,7 +24,7 @@ def apply_candidates(batch: DataFrame, warehouse: Warehouse, rules: CleaningRule
     batch, known = checkpoint(batch), warehouse["candidates"]
     search_days = checkpoint(batch.select(*SEARCH_DAY).distinct())
     earlier = known.read(known.partitions_of(search_days)).join(search_days, list(SEARCH_DAY), "semi")
-    candidates = checkpoint(latest_per_key(earlier.unionByName(batch), [*LISTING_KEY, "entry_id"], "price"))
+    candidates = checkpoint(one_per_key(earlier.unionByName(batch), [*LISTING_KEY, "entry_id"]))
     skew = Skew.measure(candidates, SEARCH_DAY)
     products = checkpoint(drop_price_outliers(candidates, rules.fence_width, skew))
     together(
