@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.json_text import once
 from pricetide.functions.listing_fields import fence_bounds, is_above, is_below, is_outlier
 from pricetide.functions.text import distinct_keywords, distinct_words, title_matches
 from pricetide.operators.cleaning import (
@@ -30,7 +31,7 @@ from pricetide.schemas import SEARCH_DAY
 
 def price_fences(listings: DataFrame, watchlist: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The outlier bounds of each date and entry, and how many prices lie beyond each."""
-    prices = candidate_listings(listings, watchlist, rules).where("price IS NOT NULL")
+    prices = candidate_listings(listings, watchlist, rules).where("price IS NOT NULL").select(*FENCE_KEY, "price")
     fenced = with_group_stats(prices, FENCE_KEY, fence_stats(), pair_skew(listings, watchlist))
     lower, upper = fence_bounds(F.col("fence_median"), F.col("fence_std"), rules.fence_width)
     all_equal = (F.count("*") > 1) & (F.min("price") == F.max("price"))
@@ -73,7 +74,7 @@ def keyword_impact(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
     matches = (
         attach_watchlist(listings, entries)
         .where(has_keyword())
-        .withColumn("matching", F.filter("each_keyword", lambda keyword: title_matches("title", keyword)))
+        .withColumn("matching", once(F.filter("each_keyword", lambda keyword: title_matches("title", keyword))))
         .withColumn("alone", F.size("matching") == 1)
         .withColumn("keyword", F.explode("matching"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.json_text import once
 from pricetide.functions.text import distinct_words, is_valid_regex, normalised_search
 from pricetide.operators.components import connected_components
 from pricetide.operators.constraints import PRODUCT_CONTRACT
@@ -51,7 +52,7 @@ def search_word_coverage(listings: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        titles.withColumn("words", distinct_words("search_terms"))
+        titles.withColumn("words", once(distinct_words("search_terms")))
         .withColumn("has_all", has_all)
         .withColumn("word", F.explode("words"))
         .groupBy("search_terms", "word")

@@ -7,45 +7,57 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.listing_fields import PRICE_TOLERANCE, fence_bounds, is_outlier
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, keep_new
-from pricetide.operators.group_stats import aggregate, median
+from pricetide.operators.group_stats import aggregate_hot, median
 from pricetide.operators.keys import union_all
-from pricetide.operators.skew import Skew
-from pricetide.schemas import SEARCH_DAY
+from pricetide.operators.skew import Skew, as_lookup
+from pricetide.schemas import SEARCH_DAY, ddl
 from pricetide.session import save_step
 
-_OUTCOME = "n_start bigint, n_kept bigint, rounds int, median double, min double, max double"
+_OUTCOME = {
+    "n_start": "bigint",
+    "n_kept": "bigint",
+    "rounds": "int",
+    "median": "double",
+    "min": "double",
+    "max": "double",
+}
 
 
 def iterated_price_fence(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per date and search, what is left of the prices of new goods, and after how many ``rounds``.
 
-    An ordinary group settles inside one task. Only hot groups need a Spark job for every pass.
+    Equal prices are counted first. A group whose different prices fit in a task then settles there,
+    however many rows it has; only the others need Spark jobs for every pass.
     """
     prices = keep_new(listings, rules.condition).where("price IS NOT NULL").select(*SEARCH_DAY, "price")
-    skew = Skew.measure(prices, SEARCH_DAY)
-    ordinary = _settle_in_tasks(skew.ordinary_rows(prices), rules.fence_width)
+    counted = prices.groupBy(*SEARCH_DAY, "price").count()
+    skew = Skew.measure(prices, SEARCH_DAY).refine(counted, SEARCH_DAY)
+    ordinary = _settle_in_tasks(skew.ordinary_rows(counted), rules.fence_width)
     if skew.is_even:
         return ordinary
     return union_all(ordinary, _settle_across_tasks(skew.hot_rows(prices), rules.fence_width, skew))
 
 
-def _settle_in_tasks(prices: DataFrame, width: float) -> DataFrame:
-    def settle(start: np.ndarray) -> tuple:
-        kept, passes = start, 0
+def _settle_in_tasks(counted: DataFrame, width: float) -> DataFrame:
+    def settle(prices: np.ndarray, counts: np.ndarray) -> tuple:
+        n_start, passes = counts.sum(), 0
         while True:
-            centre = (kept[(len(kept) - 1) // 2] + kept[len(kept) // 2]) / 2
-            reach = width * kept.std(ddof=1) if len(kept) > 1 else 0
-            inside = kept[(kept >= centre - reach - PRICE_TOLERANCE) & (kept <= centre + reach + PRICE_TOLERANCE)]
-            if len(inside) == len(kept):
-                return len(start), len(kept), passes, centre, kept[0], kept[-1]
-            kept, passes = inside, passes + 1
+            ranks = counts.cumsum()
+            n = ranks[-1]
+            centre = prices[ranks.searchsorted([(n - 1) // 2, n // 2], side="right")].sum() / 2
+            reach = width * (counts @ (prices - counts @ prices / n) ** 2 / max(n - 1, 1)) ** 0.5
+            inside = abs(prices - centre) <= reach + PRICE_TOLERANCE
+            if inside.all():
+                return n_start, n, passes, centre, prices[0], prices[-1]
+            prices, counts, passes = prices[inside], counts[inside], passes + 1
 
-    @F.pandas_udf(_OUTCOME)
-    def outcome(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(settle, groups), columns=["n_start", "n_kept", "rounds", "median", "min", "max"])
+    @F.pandas_udf(ddl(_OUTCOME))
+    def outcome(prices: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(settle, prices, counts), columns=list(_OUTCOME))
 
-    groups = prices.groupBy(*SEARCH_DAY).agg(F.sort_array(F.collect_list("price")).alias("prices"))
-    return groups.select(*SEARCH_DAY, outcome("prices").alias("outcome")).select(*SEARCH_DAY, "outcome.*")
+    groups = counted.groupBy(*SEARCH_DAY).agg(F.sort_array(F.collect_list(F.struct("price", "count"))).alias("tally"))
+    settled = groups.withColumn("outcome", outcome("tally.price", "tally.count"))
+    return settled.select(*SEARCH_DAY, "outcome.*")
 
 
 def _settle_across_tasks(prices: DataFrame, width: float, skew: Skew) -> DataFrame:
@@ -63,7 +75,7 @@ def _settle_across_tasks(prices: DataFrame, width: float, skew: Skew) -> DataFra
     unsettled = is_outlier(F.col("min"), centre, std, width) | is_outlier(F.col("max"), centre, std, width)
 
     start = {"n_start": F.col("n_kept"), "rounds": F.lit(0)}
-    groups = save_step(aggregate(prices, SEARCH_DAY, stats, skew).withColumns(start))
+    groups = save_step(aggregate_hot(prices, SEARCH_DAY, stats, skew).withColumns(start))
     while not groups.where(unsettled).isEmpty():
         ranges = groups.where(unsettled).select(
             *SEARCH_DAY,
@@ -72,7 +84,7 @@ def _settle_across_tasks(prices: DataFrame, width: float, skew: Skew) -> DataFra
             F.greatest("min", lower - PRICE_TOLERANCE).alias("low"),
             F.least("max", upper + PRICE_TOLERANCE).alias("high"),
         )
-        kept = skew.join(prices, ranges, SEARCH_DAY).where("price BETWEEN low AND high")
-        narrowed = aggregate(kept, [*SEARCH_DAY, *start], stats, skew)
+        kept = prices.join(as_lookup(ranges), list(SEARCH_DAY)).where("price BETWEEN low AND high")
+        narrowed = aggregate_hot(kept, [*SEARCH_DAY, *start], stats, skew)
         groups = save_step(union_all(groups.where(~unsettled), narrowed))
     return groups.drop("std")

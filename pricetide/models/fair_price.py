@@ -65,7 +65,8 @@ def train_fair_prices(listings: DataFrame, folder: ModelFolder, n_features: int
 def predict_fair_prices(listings: DataFrame, folder: ModelFolder) -> DataFrame:
     """Add ``predicted_price`` and the baseline ``search_median`` to the listings of searches the saved model knows."""
     known = (
-        _described(listings)
+        # Scoring costs far more than reading, and recent dates tend to lie in few files.
+        _described(listings.hint("rebalance"))
         .join(folder.load_table("searches"), "search_terms")
         .join(folder.load_table("currencies"), "currency_id", "left")
     )

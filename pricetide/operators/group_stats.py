@@ -1,8 +1,9 @@
 """Grouped statistics with exact quantiles, for groups of any size.
 
 An exact quantile needs a group's values in order. That is cheap for a group measured to fit in a
-task, and fatal for a hot one. For those, a mergeable sketch first finds a narrow bracket around
-the quantile. Values outside it are only counted, so of n values a few times sqrt(n) are sorted.
+task, and fatal for a hot one. For those, a mergeable sketch first finds a narrow bracket around the
+quantile, and values outside it are moved onto its ends. That leaves the quantile as it was, but of
+n values only a few times sqrt(n) different ones, which are counted before they are shuffled.
 """
 
 import math
@@ -13,12 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.skew import Skew, as_lookup, join_null_safe
-from pricetide.session import checkpoint
+from pricetide.session import save_step
 
 
 @dataclass(frozen=True)
 class Quantile:
-    """The exact, linearly interpolated quantile of a column's non-null values."""
+    """The exact, linearly interpolated quantile of a double column's non-null values."""
 
     column: str
     fraction: float
@@ -36,98 +37,111 @@ def aggregate(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | N
 
     ``skew`` may come from the rows' source and from a coarser key; without it the rows are measured.
     """
-    keys = list(keys)
+    keys, quantiles = list(keys), _quantiles_among(stats)
     skew = skew or Skew.measure(rows, keys)
-    quantiles = {name: stat for name, stat in stats.items() if isinstance(stat, Quantile)}
-    brackets = None if skew.is_even or not quantiles else as_lookup(_brackets(rows, keys, quantiles, skew))
-    if brackets is None:
-        gather, resolve = _gather_whole, _resolve_whole
-    else:
-        rows, gather, resolve = join_null_safe(rows, brackets, keys, "left"), _gather_bracket, _resolve_bracket
-    gathered = {**stats, **{name: gather(name, quantile) for name, quantile in quantiles.items()}}
-    groups = rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in gathered.items()))
-    return groups.withColumns({name: resolve(name, quantile) for name, quantile in quantiles.items()})
+    settled = None
+    if quantiles and not skew.is_even:
+        settled = as_lookup(_hot_quantiles(_hot_values(rows, keys, quantiles, skew), keys, quantiles, skew))
+
+    is_ordinary = F.lit(True)
+    if settled is not None:
+        rows, is_ordinary = skew.flagged(rows, "_is_hot"), ~F.col("_is_hot")
+    in_order = {n: F.sort_array(F.collect_list(F.when(is_ordinary, F.col(q.column)))) for n, q in quantiles.items()}
+    groups = rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in {**stats, **in_order}.items()))
+    groups = groups.withColumns({name: _quantile_of_sorted(name, q.fraction) for name, q in quantiles.items()})
+    if settled is None:
+        return groups
+    both = join_null_safe(groups, settled.select(*keys, F.struct(*quantiles).alias("_hot")), keys, "left")
+    return both.withColumns({name: F.coalesce(name, f"_hot.{name}") for name in quantiles}).drop("_hot")
 
 
 def with_group_stats(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | None = None) -> DataFrame:
-    """Every row, with its group's statistics added. The keys must not be null.
+    """Every row, with its group's quantiles and further statistics of the same columns.
 
-    Without hot keys this is a window behind one shuffle, which later steps on the same keys reuse.
-    With them the statistics are aggregated and joined back, and no group passes through one task.
+    Ordinary rows get them from a window, behind one shuffle. The rows of hot keys stay where they
+    are: their groups' statistics are computed apart and joined to them.
     """
-    keys = list(keys)
+    keys, quantiles = list(keys), _quantiles_among(stats)
     skew = skew or Skew.measure(rows, keys)
-    if not skew.is_even:
-        return skew.join(rows, checkpoint(aggregate(rows, keys, stats, skew)), keys, "left")
-    group = Window.partitionBy(*keys)
-    return rows.repartition(*skew.keys).withColumns(
-        {
-            name: (F.percentile(stat.column, stat.fraction) if isinstance(stat, Quantile) else stat).over(group)
-            for name, stat in stats.items()
-        }
-    )
-
-
-def _interpolated(value_at: str, count: str, fraction: float) -> str:
-    """SQL for a quantile of ``count`` values, where ``value_at`` gives the one at zero-based ``{rank}``."""
-    place = f"{fraction}D * ({count} - 1)"
-    below, above = (value_at.format(rank=f"{rounded}({place})") for rounded in ("floor", "ceil"))
+    percentiles = {name: F.percentile(q.column, q.fraction) for name, q in quantiles.items()}
+    windowed = {name: stat.over(Window.partitionBy(*keys)) for name, stat in {**stats, **percentiles}.items()}
+    ordinary = skew.ordinary_rows(rows).repartition(*skew.keys).withColumns(windowed)
+    if skew.is_even:
+        return ordinary
+    saved = _hot_values(rows, keys, quantiles, skew)
+    per_group = as_lookup(aggregate_hot(saved, keys, stats, skew))
+    if per_group is None:
+        return ordinary
+    hot = saved if set(saved.columns) == set(rows.columns) else skew.hot_rows(rows)
+    return ordinary.unionByName(join_null_safe(hot, per_group, keys, "inner"))
+
+
+def aggregate_hot(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew) -> DataFrame:
+    """``aggregate`` for rows that are all of hot keys, and cheap enough to read three times."""
+    keys, quantiles = list(keys), _quantiles_among(stats)
+    others = [stat.alias(name) for name, stat in stats.items() if name not in quantiles]
+    settled = _hot_quantiles(rows, keys, quantiles, skew)
+    return join_null_safe(rows.groupBy(*keys).agg(*others), settled, keys, "inner") if others else settled
+
+
+def _quantiles_among(stats: Stats) -> dict[str, Quantile]:
+    return {name: stat for name, stat in stats.items() if isinstance(stat, Quantile)}
+
+
+def _quantile_of_sorted(array: str, fraction: float) -> Column:
+    place = f"{fraction}D * (size({array}) - 1)"
+    below, above = f"get({array}, int(floor({place})))", f"get({array}, int(ceil({place})))"
     weight = f"({place} - floor({place}))"
-    return f"if({below} = {above}, {below}, (1 - {weight}) * {below} + {weight} * {above})"
-
+    return F.expr(f"if({below} = {above}, {below}, (1 - {weight}) * {below} + {weight} * {above})")
 
-def _gather_whole(name: str, quantile: Quantile) -> Column:
-    return F.sort_array(F.collect_list(quantile.column))
 
+def _hot_values(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], skew: Skew) -> DataFrame:
+    """Save what the passes over the hot keys need, so that they do not repeat the work that led to it."""
+    return save_step(skew.hot_rows(rows).select(*keys, *sorted({q.column for q in quantiles.values()})))
 
-def _resolve_whole(name: str, quantile: Quantile) -> Column:
-    return F.expr(_interpolated(f"get({name}, int({{rank}}))", f"size({name})", quantile.fraction))
 
-
-def _brackets(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], skew: Skew) -> DataFrame:
-    """For each hot group and quantile, two values that enclose the quantile's neighbours."""
+def _brackets(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], largest: int) -> DataFrame:
+    """Per group and quantile, two values that enclose its neighbours. Groups with few values need none."""
     # The sketch grows with its accuracy and the bracket shrinks with it; the square root balances them.
-    accuracy = math.isqrt(skew.largest()) + 1
+    accuracy = math.isqrt(largest) + 1
     # One share each for the sketch's error, its rounding to a rank, and the second neighbour.
     margin = 3 / accuracy
 
     def bracket(quantile: Quantile) -> Column:
-        ends = [max(quantile.fraction - margin, 0.0), min(quantile.fraction + margin, 1.0)]
-        return F.when(F.count(quantile.column) > accuracy, F.percentile_approx(quantile.column, ends, accuracy))
-
-    return (
-        skew.hot_rows(rows)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), *(bracket(q).alias(f"_bracket_{name}") for name, q in quantiles.items()))
-        .where(F.col("_rows") > skew.limit)
-        .drop("_rows")
-    )
+        fractions = [other.fraction for other in quantiles.values() if other.column == quantile.column]
+        ends = [end for fraction in fractions for end in (max(fraction - margin, 0.0), min(fraction + margin, 1.0))]
+        shared_sketch = F.percentile_approx(quantile.column, ends, accuracy)
+        own_ends = F.slice(shared_sketch, 2 * fractions.index(quantile.fraction) + 1, 2)
+        return F.when(F.count(quantile.column) > accuracy, own_ends)
+
+    brackets = F.array(*map(bracket, quantiles.values())).alias("_brackets")
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), brackets)
+    return groups.where(F.col("_rows") > accuracy).drop("_rows")
 
 
-def _gather_bracket(name: str, quantile: Quantile) -> Column:
-    """The sorted values inside the bracket and counts of the rest. Without a bracket, all are inside."""
-    value, bracket = F.col(quantile.column), F.col(f"_bracket_{name}")
+def _hot_quantiles(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], skew: Skew) -> DataFrame:
+    brackets = as_lookup(_brackets(rows, keys, quantiles, skew.largest))
+    if brackets is None:
+        rows = rows.withColumn("_brackets", F.lit(None).cast("array<array<double>>"))
+    else:
+        rows = join_null_safe(rows, brackets, keys, "left")
+    value, bracket = F.col("_value"), F.col("_brackets")[F.col("_quantile")]
     low, high = bracket[0], bracket[1]
-    inside = F.when(bracket.isNull() | ((value > low) & (value < high)), value)
-    return F.struct(
-        F.sort_array(F.collect_list(inside)).alias("inside"),
-        F.min(low).alias("low"),
-        F.min(high).alias("high"),
-        F.count(value).alias("n"),
-        F.count_if(value <= low).alias("n_to_low"),
-        F.count_if(value < low).alias("n_under"),
-        F.count_if(value > high).alias("n_over"),
+    columns = F.array(*(quantile.column for quantile in quantiles.values()))
+    counts = (
+        rows.select(*keys, "_brackets", F.posexplode(columns).alias("_quantile", "_value"))
+        .withColumn("_clamped", F.when(value < low, low).when(value > high, high).otherwise(value))
+        .groupBy(*keys, "_quantile", "_clamped", F.signum(value - F.col("_clamped")).alias("_side"))
+        .agg(F.count("*").alias("_n"))
     )
 
+    def resolve(index: int, quantile: Quantile) -> Column:
+        """The counts are exact, so a sketch that broke its error bound fails the job rather than bend the result."""
+        own = F.when(F.col("_quantile") == index, F.col("_clamped"))
+        under, within, over = (F.sum(F.expr(f"if(_quantile = {index} AND _side = {s}, _n, 0)")) for s in (-1, 0, 1))
+        place = quantile.fraction * (under + within + over - 1)
+        missed = (under + over > 0) & ((F.floor(place) < under) | (F.ceil(place) >= under + within))
+        complaint = F.raise_error(f"The bracket missed a quantile of {quantile.column}")
+        return F.when(missed, complaint).otherwise(F.percentile(own, quantile.fraction, F.col("_n")))
 
-def _resolve_bracket(name: str, quantile: Quantile) -> Column:
-    """The counts are exact, so a sketch that broke its error bound fails the job rather than skew the result."""
-    value_at = f"""CASE
-        WHEN {name}.n = 0 THEN NULL
-        WHEN {{rank}} < {name}.n_under OR {{rank}} >= {name}.n - {name}.n_over
-            THEN raise_error('The bracket missed a quantile of {quantile.column}')
-        WHEN {{rank}} < {name}.n_to_low THEN {name}.low
-        WHEN {{rank}} >= {name}.n_to_low + size({name}.inside) THEN {name}.high
-        ELSE get({name}.inside, int({{rank}} - {name}.n_to_low))
-    END"""
-    return F.expr(_interpolated(value_at, f"{name}.n", quantile.fraction))
+    return counts.groupBy(*keys).agg(*(resolve(i, quantiles[name]).alias(name) for i, name in enumerate(quantiles)))

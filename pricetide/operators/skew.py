@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.session import checkpoint, local_table
@@ -11,6 +13,9 @@ from pricetide.session import checkpoint, local_table
 HOT_KEY_SETTING = "spark.pricetide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
 MAX_BROADCAST_ROWS = 100_000
+_MAX_PUSHED_KEYS = 20
+# Salts are hashed to tasks, so each must be well below a task's share for the load to even out.
+_SALTS_PER_TASK = 16
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -67,28 +72,45 @@ class Skew:
         """The skew of a finer key. The rows are measured only if the coarser key has hot values."""
         return Skew(tuple(keys), self.limit, None) if self.is_even else Skew.measure(self.hot_rows(rows), keys)
 
+    @cached_property
     def largest(self) -> int:
         """An upper bound on the rows of any key."""
         return self.limit if self.is_even else self.hot_keys.agg(F.max("_key_rows")).first()[0]
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.lit(False)) if self.is_even else join_null_safe(rows, self.hot_keys, self.keys, "semi")
+        if self.is_even:
+            return rows.where(F.lit(False))
+        return join_null_safe(rows.where(self._may_be_hot), self.hot_keys, self.keys, "semi")
 
     def ordinary_rows(self, rows: DataFrame) -> DataFrame:
         return rows if self.is_even else join_null_safe(rows, self.hot_keys, self.keys, "anti")
 
-    def join(self, rows: DataFrame, per_key: DataFrame, on: Iterable[str], how: str = "inner") -> DataFrame:
-        """Inner or left join ``rows`` to a table with few rows per key, salting only the hot keys.
+    def flagged(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that says whether the row's key is hot."""
+        if self.is_even:
+            return rows.withColumn(name, F.lit(False))
+        return self._with_key_rows(rows).withColumn(name, F.isnotnull("_key_rows")).drop("_key_rows")
+
+    def join(self, rows: DataFrame, per_key: DataFrame, on: Iterable[str]) -> DataFrame:
+        """Join ``rows`` to a table with few rows per key, salting only the hot keys.
 
         The salt comes from the row's input partition, so it also spreads exact copies, and a
         recomputed task salts its rows as it did before.
         """
         if self.is_even:
-            return rows.join(per_key, list(on), how)
-        n_salts = F.coalesce(F.ceil(F.col("_key_rows") / self.limit), F.lit(1))
+            return rows.join(per_key, list(on))
+        n_salts = F.coalesce(F.ceil(F.col("_key_rows") * _SALTS_PER_TASK / self.limit), F.lit(1))
         spread = self._with_key_rows(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
         copies = self._with_key_rows(per_key).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return spread.drop("_key_rows").join(copies.drop("_key_rows"), [*on, "_salt"], how).drop("_salt")
+        return spread.drop("_key_rows").join(copies.drop("_key_rows"), [*on, "_salt"]).drop("_salt")
 
     def _with_key_rows(self, rows: DataFrame) -> DataFrame:
         return join_null_safe(rows, self.hot_keys, self.keys, "left")
+
+    @cached_property
+    def _may_be_hot(self) -> Column:
+        """A handful of hot keys as a plain condition, with which a scan can skip the files that lack them."""
+        few = self.hot_keys.take(_MAX_PUSHED_KEYS + 1)
+        if len(few) > _MAX_PUSHED_KEYS:
+            return F.lit(True)
+        return reduce(or_, (reduce(and_, (F.col(key).eqNullSafe(row[key]) for key in self.keys)) for row in few))

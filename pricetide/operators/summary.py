@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_listings, pair_skew
+from pricetide.operators.cleaning import (
+    DEFAULT_RULES,
+    FENCE_KEY,
+    CleaningRules,
+    candidate_listings,
+    drop_price_outliers,
+    pair_skew,
+)
 from pricetide.operators.group_stats import Stats, aggregate, median, with_group_stats
 from pricetide.operators.skew import Skew
 from pricetide.schemas import SEARCH_DAY
@@ -27,7 +34,8 @@ def summarise_prices(products: DataFrame, skew: Skew | None = None) -> DataFrame
 def price_analysis(listings: DataFrame, watchlist: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """What each watched product cost on each date, counting only comparable listings."""
     skew = pair_skew(listings, watchlist)
-    return summarise_prices(clean_listings(listings, watchlist, rules, skew), skew)
+    prices = candidate_listings(listings, watchlist, rules).select(*FENCE_KEY, "price")
+    return summarise_prices(drop_price_outliers(prices, rules.fence_width, skew), skew)
 
 
 def daily_prices(products: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ def append_new_keys(table: Table, rows: DataFrame, keys: Iterable[str]) -> DataF
     return judged
 
 
+def read_keys(table: Table, scope: DataFrame) -> DataFrame:
+    """The stored rows that match a row of ``scope``, which must include the table's date."""
+    return table.read(table.partitions_of(scope)).join(scope, scope.columns, "semi")
+
+
 def replace_keys(table: Table, rows: DataFrame, scope: DataFrame, within: Collection[str] | None = None) -> None:
     """Put ``rows`` in place of every stored row that matches a row of ``scope`` in all its columns.
 

@@ -9,8 +9,8 @@ from pricetide.operators.listings import flatten_listings, shape_products
 from pricetide.operators.skew import Skew
 from pricetide.operators.summary import summarise_prices
 from pricetide.schemas import LISTING_KEY, SEARCH_DAY
-from pricetide.session import checkpoint, together
-from pricetide.sinks.loading import replace_keys
+from pricetide.session import checkpoint
+from pricetide.sinks.loading import append_new_keys, read_keys, replace_keys
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.streaming.runner import start_stream
 
@@ -21,18 +21,15 @@ def apply_candidates(batch: DataFrame, warehouse: Warehouse, rules: CleaningRule
     A late row moves the fence, and may so bring back a price that was an outlier before. That is
     why all candidates are kept, not only the survivors.
     """
-    batch, known = checkpoint(batch), warehouse["candidates"]
+    batch, keys = checkpoint(batch), [*LISTING_KEY, "entry_id"]
     search_days = checkpoint(batch.select(*SEARCH_DAY).distinct())
-    earlier = known.read(known.partitions_of(search_days)).join(search_days, list(SEARCH_DAY), "semi")
-    candidates = checkpoint(one_per_key(earlier.unionByName(batch), [*LISTING_KEY, "entry_id"]))
-    skew = Skew.measure(candidates, SEARCH_DAY)
-    products = checkpoint(drop_price_outliers(candidates, rules.fence_width, skew))
-    together(
-        batch.sparkSession,
-        lambda: replace_keys(known, candidates, search_days),
-        lambda: replace_keys(warehouse["products"], products, search_days),
-        lambda: replace_keys(warehouse["summary"], summarise_prices(products, skew), search_days),
-    )
+    candidates, products = warehouse["candidates"], warehouse["products"]
+
+    append_new_keys(candidates, one_per_key(batch, keys), keys)
+    affected = read_keys(candidates, search_days)
+    skew = Skew.measure(affected, SEARCH_DAY)
+    replace_keys(products, drop_price_outliers(affected, rules.fence_width, skew), search_days)
+    replace_keys(warehouse["summary"], summarise_prices(read_keys(products, search_days), skew), search_days)
 
 
 def stream_price_history(

@@ -92,7 +92,7 @@ def test_repeated_entries_count_towards_a_hot_search(hot_above):
     hot_above(5)
     rows = listings(*[result()] * 3)
     assert pair_skew(rows, watchlist()).is_even
-    assert pair_skew(rows, watchlist(entry(), entry())).largest() == 6
+    assert pair_skew(rows, watchlist(entry(), entry())).largest == 6
 
 
 def test_product_rows_hold_json_text_and_a_filled_original_price():

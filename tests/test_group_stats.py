@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pricetide.operators import group_stats, skew
 from pricetide.operators.group_stats import Quantile, aggregate, median, with_group_stats
 from pricetide.operators.sequences import with_previous
+from pricetide.operators.skew import Skew
 from tests.builders import frame, values
 
 FRACTIONS = (0, 0.25, 0.5, 0.9, 1)
@@ -43,29 +44,36 @@ def test_quantiles_are_exact_on_every_path(spark, hot_above, monkeypatch, limit,
         assert quantiles == (pytest.approx(np.quantile(known, FRACTIONS), rel=1e-14) if known else [None] * 5)
 
 
-def test_only_a_sliver_of_a_hot_group_is_gathered(spark, hot_above, monkeypatch):
-    hot_above(1000)
-    monkeypatch.setattr(group_stats, "_resolve_bracket", lambda name, _: F.size(f"{name}.inside"))
+def test_a_bracket_holds_only_a_sliver_of_a_hot_group(spark):
     rows = spark.range(250_000).selectExpr("'hot' AS key", "sin(id) AS x")
-    assert aggregate(rows, ["key"], {"gathered": median("x")}).first().gathered <= 8 * 500
+    ((low, high),) = group_stats._brackets(rows, ["key"], {"m": median("x")}, 250_000).first()["_brackets"]
+    assert rows.where(F.col("x").between(low, high)).count() <= 8 * 500
 
 
 def test_a_wrong_bracket_fails_instead_of_giving_a_wrong_quantile(spark, hot_above, monkeypatch):
     hot_above(10)
-    wrong = frame({"key": "string", "_bracket_m": "array<double>"}, [{"key": "a", "_bracket_m": [80.0, 90.0]}])
+    wrong = frame({"key": "string", "_brackets": "array<array<double>>"}, [{"key": "a", "_brackets": [[80.0, 90.0]]}])
     monkeypatch.setattr(group_stats, "_brackets", lambda *_: wrong)
     with pytest.raises(Exception, match="bracket missed"):
         aggregate(grouped_values({"a": map(float, range(100))}), ["key"], {"m": median("x")}).collect()
 
 
-def test_copies_of_a_hot_key_stay_spread_when_statistics_are_attached(spark, hot_above):
+@pytest.mark.parametrize(
+    "attach",
+    [
+        lambda rows: with_group_stats(rows, ["key"], {"m": median("x")}),
+        lambda rows: Skew.measure(rows, ["key"]).join(rows, rows.groupBy("key").agg(F.max("x").alias("m")), ["key"]),
+    ],
+    ids=["group statistics", "salted join"],
+)
+def test_copies_of_a_hot_key_stay_spread_over_tasks(spark, hot_above, attach):
     hot_above(2000)
     rows = spark.range(0, 60_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id % 500) AS key", "1.0D AS x")
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        attached = with_group_stats(rows, ["key"], {"m": median("x")})
+        attached = attach(rows)
         tasks = attached.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1), F.sum("m")).collect()
     finally:
         for name in settings:
