@@ -105,6 +105,7 @@ def perk_premiums(listings: DataFrame) -> DataFrame:
     return (
         ratios.unpivot("search_terms", list(traits), "trait", "ratio")
         .where("ratio IS NOT NULL")
+        # A group has one ratio per date, so Spark's own median is safe here.
         .groupBy("search_terms", "trait")
         .agg(F.count("*").alias("n_dates"), F.median("ratio").alias("price_ratio"))
     )

@@ -13,6 +13,7 @@ from pricetide.operators.listings import flatten_listings
 from pricetide.plans.catalog import all_plans
 from pricetide.session import build_session
 from pricetide.sinks.database import Database
+from pricetide.sinks.documents import write_document_files
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.sources.archive import read_archive_folder
 from pricetide.sources.inputs import read_files, stream_files
@@ -42,6 +43,7 @@ _ARGUMENTS = {
     "--listings": dict(required=True, help="Parquet files of saved raw results"),
     "--tickers": dict(required=True, help="Parquet files of followed symbols"),
     "--archive": dict(required=True, help="folder of old snapshot files"),
+    "--folder": dict(required=True, help="new folder for the files, as an absolute path or a URI"),
     "--source": dict(required=True, help="folder in which Parquet files arrive"),
     "--every": dict(help="keep running at this interval, such as '5 minutes'; by default stop when caught up"),
     "--date": dict(type=date.fromisoformat, required=True, help="the run's date"),
@@ -125,6 +127,13 @@ def _import_archive(spark: SparkSession, args: Args) -> None:
     imports.import_archive(read_archive_folder(spark, args.archive), Warehouse(spark, args.warehouse))
 
 
+def _export(spark: SparkSession, args: Args) -> None:
+    """Export cleaned listings as files in the old column-oriented format."""
+    inputs, warehouse = _listings_and_watchlist(spark, args), Warehouse(spark, args.warehouse)
+    product_table.export_filtered_files(*inputs, warehouse, _rules(args))
+    write_document_files(warehouse["exported_documents"].read(), args.folder)
+
+
 def _load_database(spark: SparkSession, args: Args) -> None:
     """Copy new dates to a SQL database, as PRICETIDE_DB_USER with PRICETIDE_DB_PASSWORD."""
     user, password = os.environ.get("PRICETIDE_DB_USER"), os.environ.get("PRICETIDE_DB_PASSWORD")
@@ -180,6 +189,7 @@ _COMMANDS = {
     "reprocess": (_reprocess, "--warehouse", *_RULES, "--listings"),
     "repair": (_repair, "--warehouse"),
     "import-archive": (_import_archive, "--warehouse", "--archive"),
+    "export": (_export, "--warehouse", *_RULES, "--listings", "--folder"),
     "load-database": (_load_database, "--warehouse", "--jdbc-url", "--connections", "--table-options"),
     "fetch-series": (_fetch_series, "--warehouse", "--tickers", "--date", "--base-url", "--connections"),
     "bars": (_bars, "--warehouse", "--payloads"),

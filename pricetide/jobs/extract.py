@@ -1,24 +1,15 @@
-"""Turn search responses into flat listings, keeping snapshots of what was seen.
-
-Snapshots are JSON lines, in a folder per date with the search in every record. Saving one replaces
-that date and search only, even when the new snapshot is empty.
-"""
+"""Turn search responses into flat listings, keeping snapshots of what was seen."""
 
 from pyspark.sql import DataFrame
 
 from pricetide.operators.pages import page_listings, response_headers, search_metadata, usable_pages, with_bodies
-from pricetide.schemas import FLAT_LISTING, SEARCH_DAY
+from pricetide.schemas import FLAT_LISTING
 from pricetide.session import checkpoint, together
-from pricetide.sinks.loading import quarantine, replace_keys
+from pricetide.sinks.loading import quarantine
+from pricetide.sinks.snapshots import write_snapshots
 from pricetide.sinks.warehouse import Warehouse
 
 
-def write_snapshots(warehouse: Warehouse, kind: str, rows: DataFrame, search_days: DataFrame | None = None) -> None:
-    """Save the raw, metadata, selected or filtered snapshots of ``search_days``, by default those in ``rows``."""
-    scope = rows if search_days is None else search_days
-    replace_keys(warehouse[f"{kind}_snapshots"], rows, scope.select(*SEARCH_DAY))
-
-
 def extract_listings(responses: DataFrame, warehouse: Warehouse, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Quarantine unusable responses and snapshot the rest. Returns the flat listings and their searches' metadata."""
     headers = checkpoint(response_headers(responses))

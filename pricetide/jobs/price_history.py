@@ -6,13 +6,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.jobs.extract import extract_listings, write_snapshots
+from pricetide.jobs.extract import extract_listings
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_listings, pair_skew
 from pricetide.operators.constraints import PRODUCT_CONTRACT, count_violations
 from pricetide.operators.keys import union_all
 from pricetide.operators.summary import summarise_prices
 from pricetide.session import checkpoint, together
 from pricetide.sinks.loading import append_new_dates, guarded_append, is_among
+from pricetide.sinks.snapshots import write_snapshots
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.sources.watchlist import read_watchlist
 

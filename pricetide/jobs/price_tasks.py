@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pricetide import schemas
-from pricetide.jobs.extract import extract_listings, write_snapshots
+from pricetide.jobs.extract import extract_listings
 from pricetide.jobs.price_history import on_run_dates
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_listings
 from pricetide.operators.summary import summarise_prices
 from pricetide.session import checkpoint
 from pricetide.sinks.loading import guarded_append
+from pricetide.sinks.snapshots import write_snapshots
 from pricetide.sinks.table import Layout, Table
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.sources.watchlist import read_watchlist

@@ -7,7 +7,6 @@ two are tables that are joined, so the part held in memory does not grow with th
 
 import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -59,7 +58,7 @@ def train_fair_prices(listings: DataFrame, folder: ModelFolder, n_features: int
         HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True),
         LinearRegression(weightCol="weight", regParam=0.02, maxIter=20, tol=1e-4),
     ]
-    folder.save_pipeline(Pipeline(stages=stages).fit(checkpoint(examples)))
+    folder.fit_pipeline(stages, examples)
 
 
 def predict_fair_prices(listings: DataFrame, folder: ModelFolder) -> DataFrame:

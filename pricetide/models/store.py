@@ -1,15 +1,21 @@
 """Saved models. Each lives in a new folder of its own, beside the tables and the report that belong to it."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.session import checkpoint
+
 
 class ModelFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
 
-    def save_pipeline(self, model: PipelineModel) -> None:
-        model.save(f"{self.path}/pipeline")
+    def fit_pipeline(self, stages: list[Estimator | Transformer], examples: DataFrame) -> None:
+        """Fit the stages to the examples, which they read many times, and save the result."""
+        examples = checkpoint(examples)
+        if examples.isEmpty():
+            raise ValueError(f"There are no examples to train {self.path} on")
+        Pipeline(stages=stages).fit(examples).save(f"{self.path}/pipeline")
 
     def load_pipeline(self) -> PipelineModel:
         return PipelineModel.load(f"{self.path}/pipeline")

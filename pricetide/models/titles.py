@@ -2,7 +2,6 @@
 
 import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexer
@@ -30,7 +29,7 @@ def train_bundle_model(labels: DataFrame, folder: ModelFolder, n_features: int =
         family="binomial", regParam=1 / max(examples.count(), 1), standardization=False, maxIter=30, tol=1e-4
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
-    folder.save_pipeline(Pipeline(stages=[hashing, classifier]).fit(examples))
+    folder.fit_pipeline([hashing, classifier], examples)
 
 
 def score_bundles(titles: DataFrame, folder: ModelFolder) -> DataFrame:
@@ -71,7 +70,7 @@ def train_category_model(products: DataFrame, folder: ModelFolder) -> None:
         CountVectorizer(inputCol="terms", outputCol="features", binary=True),
         NaiveBayes(smoothing=0.1),
     ]
-    folder.save_pipeline(Pipeline(stages=stages).fit(checkpoint(titles.withColumn("terms", title_tokens("title")))))
+    folder.fit_pipeline(stages, titles.withColumn("terms", title_tokens("title")))
 
 
 def score_categories(titles: DataFrame, folder: ModelFolder) -> DataFrame:

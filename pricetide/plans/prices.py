@@ -8,6 +8,7 @@ from pricetide.jobs.product_table import watched_search_days
 from pricetide.operators import cleaning, pages, summary
 from pricetide.schemas import PAGE_KEY, RESPONSE_KEY, SEARCH_DAY
 from pricetide.session import checkpoint
+from pricetide.sinks.snapshots import read_snapshots, write_snapshots
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.sources.inputs import read_listings, read_table
 from pricetide.sources.transports import ReplayTransport
@@ -43,22 +44,22 @@ def metadata_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's paging metadata per date, saved as JSON and read back."""
     warehouse = Warehouse.temporary(spark)
     headers = pages.response_headers(read_table(spark, data_dir, "search_pages"))
-    extract.write_snapshots(warehouse, "metadata", pages.search_metadata(pages.usable_pages(headers)))
-    return warehouse["metadata_snapshots"].read()
+    write_snapshots(warehouse, "metadata", pages.search_metadata(pages.usable_pages(headers)))
+    return read_snapshots(warehouse, "metadata")
 
 
 def selected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved raw results as flat listings, saved as JSON and read back."""
     warehouse = Warehouse.temporary(spark)
-    extract.write_snapshots(warehouse, "selected", read_listings(spark, data_dir))
-    return warehouse["selected_snapshots"].read()
+    write_snapshots(warehouse, "selected", read_listings(spark, data_dir))
+    return read_snapshots(warehouse, "selected")
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparable listings as labelled product rows. Saves them as filtered snapshots."""
     listings, watchlist = read_listings(spark, data_dir), read_table(spark, data_dir, "watchlist")
     cleaned = checkpoint(cleaning.clean_listings(listings, watchlist))
-    extract.write_snapshots(Warehouse.temporary(spark), "filtered", cleaned, watched_search_days(listings, watchlist))
+    write_snapshots(Warehouse.temporary(spark), "filtered", cleaned, watched_search_days(listings, watchlist))
     return cleaned
 
 

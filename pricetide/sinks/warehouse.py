@@ -9,23 +9,27 @@ from pricetide.sinks.table import Layout, Table
 _REASON = {"reason": "string"}
 
 
-def _by_date(columns: schemas.Columns, cluster_by: tuple[str, ...] = (), format: str = "parquet") -> Layout:
-    return Layout(columns, "search_date", cluster_by=cluster_by, format=format)
+def _by_date(columns: schemas.Columns) -> Layout:
+    return Layout(columns, "search_date")
+
+
+def _by_date_and_search(columns: schemas.Columns, file_format: str = "parquet") -> Layout:
+    return Layout(columns, "search_date", cluster_by=("search_terms",), format=file_format)
 
 
 LAYOUTS = {
     # The warehouse proper.
-    "products": _by_date(schemas.PRODUCT, ("search_terms",)),
-    "summary": _by_date(schemas.PRICE_SUMMARY, ("search_terms",)),
+    "products": _by_date_and_search(schemas.PRODUCT),
+    "summary": _by_date_and_search(schemas.PRICE_SUMMARY),
     "bars": Layout(schemas.STORED_BAR | {"payload_id": "bigint"}, "bar_date", "month", ("symbol", "bar_date")),
     # Answers of the two services, as they were fetched.
     "search_responses": _by_date(schemas.SEARCH_RESPONSE | {"request_path": "string"}),
     "series_payloads": Layout(schemas.SERIES_PAYLOAD | {"request_path": "string", "run_date": "date"}, "run_date"),
     # What each stage of the price job saw.
-    "raw_snapshots": _by_date(schemas.RESPONSE_KEY | {"body": "string"}, format="json"),
-    "metadata_snapshots": _by_date(schemas.SEARCH_METADATA, format="json"),
-    "selected_snapshots": _by_date(schemas.FLAT_LISTING, format="json"),
-    "filtered_snapshots": _by_date(schemas.CLEANED_LISTING, format="json"),
+    "raw_snapshots": _by_date_and_search(schemas.RESPONSE_KEY | {"body": "string"}, "json"),
+    "metadata_snapshots": _by_date_and_search(schemas.SEARCH_METADATA, "json"),
+    "selected_snapshots": _by_date_and_search(schemas.FLAT_LISTING, "json"),
+    "filtered_snapshots": _by_date_and_search(schemas.CLEANED_LISTING, "json"),
     "exported_documents": _by_date(schemas.SEARCH_DAY | {"part": "bigint"} | schemas.ARCHIVE_FILE),
     # Input that could not be used, and reports on input that was.
     "response_quarantine": _by_date(schemas.SEARCH_RESPONSE | _REASON),

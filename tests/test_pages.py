@@ -4,6 +4,7 @@ from pricetide.analytics.fetching import fetch_reconciliation, missing_pages
 from pricetide.jobs.extract import extract_listings
 from pricetide.operators.pages import page_listings, plan_pages, response_headers, usable_pages
 from pricetide.schemas import SEARCH_METADATA
+from pricetide.sinks.snapshots import read_snapshots
 from tests.builders import day, entry, frame, page, response, responses, result, values, watchlist
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -103,7 +104,9 @@ def test_a_rerun_replaces_only_its_own_snapshots(warehouse):
     extract_listings(first, warehouse)
     extract_listings(responses(response(page(0, 0), fetch_id=20), broken), warehouse)
 
-    assert values(warehouse["selected_snapshots"].read(), "search_terms", "pos") == [(odd_search, 0)]
+    assert values(read_snapshots(warehouse, "selected"), "search_terms", "pos") == [(odd_search, 0)]
+    assert values(read_snapshots(warehouse, "metadata", day(0), odd_search), "fetch_id") == [1]
+    assert read_snapshots(warehouse, "metadata", day(1)).isEmpty()
     metadata = warehouse["metadata_snapshots"].read()
     assert values(metadata, "search_terms", "primary_results") == [(odd_search, 1), ("lamp", 0)]
     bodies = values(warehouse["raw_snapshots"].read(), "search_terms", "body")

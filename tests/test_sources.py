@@ -1,5 +1,6 @@
 import json
 
+import pandas as pd
 import pytest
 
 from pricetide.analytics.archive_reports import archive_inventory, archive_replay_audit
@@ -7,7 +8,7 @@ from pricetide.jobs.imports import import_archive
 from pricetide.jobs.product_table import export_filtered_files
 from pricetide.operators.cleaning import clean_listings
 from pricetide.schemas import ARCHIVE_FILE, PRODUCT, SEARCH_DAY
-from pricetide.sinks.documents import filtered_documents
+from pricetide.sinks.documents import filtered_documents, write_document_files
 from pricetide.sources import archive
 from pricetide.sources.watchlist import read_watchlist
 from tests.builders import day, entry, frame, listings, product, products, result, values, watchlist
@@ -104,6 +105,18 @@ def test_exported_documents_read_back_whole_from_their_parts():
     assert_same_rows(archive.read_filtered(documents).select("pos", *PRODUCT), cleaned.select("pos", *PRODUCT))
 
 
+def test_documents_become_files_that_pandas_reads(tmp_path):
+    rows = listings(*(result(price, search_terms="1/2 16:9") for price in (1, 2, 3)))
+    documents = filtered_documents(clean_listings(rows, watchlist(entry("1/2 16:9"))), rows, positions_per_part=2)
+    write_document_files(documents, f"{tmp_path}/out")
+
+    name = "2025-03-03 1%2F2 16:9.PF.json"
+    assert pd.read_json(tmp_path / "out" / name).price.to_dict() == {0: 1, 1: 2}
+    assert pd.read_json(tmp_path / "out" / "part-1" / name).price.to_dict() == {2: 3}
+    with pytest.raises(FileExistsError):
+        write_document_files(documents, f"{tmp_path}/out")
+
+
 def test_exporting_again_replaces_a_document_with_the_last_entry(warehouse):
     export_filtered_files(listings(result(None)), watchlist(), warehouse)
     assert json.loads(warehouse["exported_documents"].read().first().content)["price"] == {"0": None}
