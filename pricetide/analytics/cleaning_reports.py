@@ -80,7 +80,7 @@ def keyword_impact(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
     stats = {"n_matched": F.count("*"), "n_alone": F.count_if("alone"), "matched_median": median("price")}
     keys = ["search_terms", "entry_id", "keyword"]
-    matched = aggregate(matches, keys, stats, Skew.measure(listings, ["search_terms"]))
+    matched = aggregate(matches.select(*keys, "alone", "price"), keys, stats, Skew.measure(listings, ["search_terms"]))
     considered = listings.groupBy("search_terms").agg(F.count("*").alias("n_rows"))
     return (
         entries.join(considered, "search_terms", "left")
@@ -95,7 +95,8 @@ def keyword_suggestions(products: DataFrame, min_ratio: float = 1.3) -> DataFram
     """How dear the listings with each title word are within a search. Clearly dearer words are ``suggested``."""
     skew = Skew.measure(products, ["search_terms"])
     compared = with_relative_price(products, skew.refine(products, SEARCH_DAY))
-    words = compared.withColumn("word", F.explode(distinct_words("title", r"[ \t\r\n]")))
+    word = F.explode(distinct_words("title", r"[ \t\r\n]")).alias("word")
+    words = compared.select("search_terms", word, "id", "relative_price")
     stats = {"n_listings": F.count_distinct("id"), "price_ratio": median("relative_price")}
     by_word = aggregate(words, ["search_terms", "word"], stats, skew)
     return by_word.where("n_listings >= 2").withColumn("suggested", F.col("price_ratio") >= min_ratio)

@@ -100,7 +100,8 @@ def perk_premiums(listings: DataFrame) -> DataFrame:
         for side, belongs in sides.items()
     }
     medians = {name: median(name) for name in prices}
-    daily = aggregate(listings.where("price > 0").withColumns(prices), SEARCH_DAY, medians)
+    by_side = listings.where("price > 0").withColumns(prices).select(*SEARCH_DAY, *prices)
+    daily = aggregate(by_side, SEARCH_DAY, medians)
     ratios = daily.select("search_terms", *((F.col(f"with_{t}") / F.col(f"without_{t}")).alias(t) for t in traits))
     return (
         ratios.unpivot("search_terms", list(traits), "trait", "ratio")
@@ -127,8 +128,8 @@ def attribute_profile(products: DataFrame) -> DataFrame:
 
 def tag_profile(products: DataFrame) -> DataFrame:
     """How common each tag is in each category, and how dear the listings with it are."""
-    tags = F.array_distinct(parse_payload("tags", "array<string>"))
-    tagged = with_relative_price(products).withColumn("tag", F.explode(tags)).where("tag IS NOT NULL")
+    tag = F.explode(F.array_distinct(parse_payload("tags", "array<string>"))).alias("tag")
+    tagged = with_relative_price(products).select("product_category", tag, "relative_price").where("tag IS NOT NULL")
     stats = {"n_rows": F.count("*"), "relative_price": median("relative_price")}
     by_tag = aggregate(tagged, ["product_category", "tag"], stats, Skew.measure(products, ["product_category"]))
     sizes = products.where("price > 0").groupBy("product_category").count()

@@ -4,7 +4,7 @@ Rows are reduced to one per key and date before any window, so a window's partit
 longer than the calendar, however hot its key is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import calendar_window, week_start
@@ -15,7 +15,7 @@ from pricetide.operators.summary import daily_prices
 from pricetide.schemas import SEARCH_DAY
 
 
-def _by_date(*keys: str):
+def _by_date(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("search_date")
 
 
@@ -70,7 +70,8 @@ def price_rollup(products: DataFrame) -> DataFrame:
     keys = ["week_start", "level", "product_category", "search_terms"]
     weekly = products.withColumn("week_start", week_start("search_date"))
     stats = {"n_rows": F.count("*"), "mean": F.avg("price"), "median": median("price"), "min": F.min("price")}
-    prices = aggregate(expand_groupings(weekly, levels), keys, stats, Skew.measure(weekly, ["week_start"]))
+    by_level = expand_groupings(weekly, levels).select(*keys, "price")
+    prices = aggregate(by_level, keys, stats, Skew.measure(weekly, ["week_start"]).refine(by_level, keys))
     supply = distinct_counts(weekly, ["week_start"], levels, {"n_listings": "id", "n_sellers": "seller_id"})
     report = join_null_safe(prices, supply, keys, "inner")
     return report.select(*keys, "n_rows", "n_listings", "n_sellers", "mean", "median", "min")

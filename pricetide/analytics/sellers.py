@@ -18,9 +18,8 @@ def seller_scorecard(products: DataFrame) -> DataFrame:
             "seller_id", *SEARCH_DAY, "relative_price", "price = market_low AS is_cheapest"
         )
     )
-    level = aggregate(
-        compared, ["seller_id"], {"relative_price": median("relative_price")}, Skew.measure(products, ["seller_id"])
-    )
+    stats, skew = {"relative_price": median("relative_price")}, Skew.measure(products, ["seller_id"])
+    level = aggregate(compared.select("seller_id", "relative_price"), ["seller_id"], stats, skew)
     markets = (
         compared.groupBy("seller_id", *SEARCH_DAY)
         .agg(F.bool_or("is_cheapest").alias("is_cheapest"))
@@ -59,13 +58,14 @@ def regional_prices(products: DataFrame) -> DataFrame:
     levels = {"both": (region, grade), "region": (region,), "grade": (grade,), "all": ()}
     keys = ["level", region, grade]
     products = products.where("price > 0").fillna("unrated", [grade])
-    skew = Skew.measure(expand_groupings(products, levels), ["level"])
+    skew = Skew.measure(expand_groupings(products, levels), keys)
     stats = {
         "n_rows": F.count("*"),
         "relative_price": median("relative_price"),
         "free_shipping_share": F.count_if("shipping_free") / F.count("*"),
     }
-    prices = aggregate(expand_groupings(with_relative_price(products), levels), keys, stats, skew)
+    by_level = expand_groupings(with_relative_price(products), levels).select(*keys, "relative_price", "shipping_free")
+    prices = aggregate(by_level, keys, stats, skew)
     sellers = distinct_counts(products, [], levels, {"n_sellers": "seller_id"})
     report = join_null_safe(prices, sellers, keys, "inner")
     return report.select(region, grade, "n_rows", "n_sellers", "relative_price", "free_shipping_share")

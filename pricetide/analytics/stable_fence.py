@@ -39,21 +39,26 @@ def iterated_price_fence(listings: DataFrame, rules: CleaningRules = DEFAULT_RUL
 
 
 def _settle_in_tasks(counted: DataFrame, width: float) -> DataFrame:
-    def settle(prices: np.ndarray, counts: np.ndarray) -> tuple:
-        n_start, passes = counts.sum(), 0
-        while True:
-            ranks = counts.cumsum()
-            n = ranks[-1]
-            centre = prices[ranks.searchsorted([(n - 1) // 2, n // 2], side="right")].sum() / 2
-            reach = width * (counts @ (prices - counts @ prices / n) ** 2 / max(n - 1, 1)) ** 0.5
-            inside = abs(prices - centre) <= reach + PRICE_TOLERANCE
-            if inside.all():
-                return n_start, n, passes, centre, prices[0], prices[-1]
-            prices, counts, passes = prices[inside], counts[inside], passes + 1
-
     @F.pandas_udf(ddl(_OUTCOME))
     def outcome(prices: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(settle, prices, counts), columns=list(_OUTCOME))
+        """Each row is a group's sorted prices and their counts. A pass treats all groups of the batch at once."""
+        group = np.repeat(np.arange(len(prices)), prices.map(len))
+        price, count = np.concatenate(prices.to_numpy()), np.concatenate(counts.to_numpy())
+        n_start, passes = np.bincount(group, count).astype("int64"), np.zeros(len(prices), "int32")
+        while True:
+            first = np.flatnonzero(np.diff(group, prepend=-1))
+            n, ranks = np.add.reduceat(count, first), count.cumsum()
+            low, below, above, high = (
+                price[ranks.searchsorted(n.cumsum() - n + rank, side="right")]
+                for rank in (0, (n - 1) // 2, n // 2, n - 1)
+            )
+            centre, mean = (below + above) / 2, np.add.reduceat(count * price, first) / n
+            variance = np.add.reduceat(count * (price - mean[group]) ** 2, first) / np.maximum(n - 1, 1)
+            outside = abs(price - centre[group]) > width * np.sqrt(variance)[group] + PRICE_TOLERANCE
+            if not outside.any():
+                return pd.DataFrame(dict(zip(_OUTCOME, (n_start, n, passes, centre, low, high))))
+            passes[np.unique(group[outside])] += 1
+            group, price, count = group[~outside], price[~outside], count[~outside]
 
     groups = counted.groupBy(*SEARCH_DAY).agg(F.sort_array(F.collect_list(F.struct("price", "count"))).alias("tally"))
     settled = groups.withColumn("outcome", outcome("tally.price", "tally.count"))

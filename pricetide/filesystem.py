@@ -16,6 +16,9 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted entries of a subfolder; none if it is missing."""
         path = self._child(subfolder)

@@ -37,7 +37,8 @@ def _terms() -> Column:
 def train_fair_prices(listings: DataFrame, folder: ModelFolder, n_features: int = 2**16) -> None:
     """Fit the model to the flat listings with a positive price, and save it."""
     priced = _described(listings.where("price > 0"))
-    folder.save_table("searches", aggregate(priced, ["search_terms"], {"search_median": median("price")}))
+    searches = aggregate(priced.select("search_terms", "price"), ["search_terms"], {"search_median": median("price")})
+    folder.save_table("searches", searches)
 
     # An offer is seen day after day; pooling its sightings shrinks what the regression iterates over.
     offers = checkpoint(

@@ -16,8 +16,9 @@ from pricetide.session import save_step
 
 def seller_price_effects(products: DataFrame, penalty: float = 2.0, tolerance: float = 5e-4) -> DataFrame:
     """Each seller's ``markup``, a factor whose logarithm is within ``tolerance`` of the optimum."""
-    prices = aggregate(products.where("price > 0"), ["search_terms", "seller_id"], {"price": median("price")})
-    observations = save_step(prices.select("search_terms", "seller_id", F.log("price").alias("y")))
+    keys = ["search_terms", "seller_id"]
+    prices = aggregate(products.where("price > 0").select(*keys, "price"), keys, {"price": median("price")})
+    observations = save_step(prices.select(*keys, F.log("price").alias("y")))
     by_search, by_seller = Skew.measure(observations, ["search_terms"]), Skew.measure(observations, ["seller_id"])
 
     def centred_sums(values: DataFrame) -> DataFrame:

@@ -89,4 +89,5 @@ def variant_price_history(results: DataFrame, attributes: Mapping[str, str] = ID
     """The daily price summary of new goods per search, maker and model."""
     sightings = _with_listing(keep_new(results)).join(checkpoint(listing_variants(results, attributes)), _LISTING)
     keys = ["search_terms", "maker", "model", "search_date"]
-    return aggregate(sightings, keys, {"n_rows": F.count("*")} | price_stats(), Skew.measure(results, SEARCH_DAY))
+    stats = {"n_rows": F.count("*")} | price_stats()
+    return aggregate(sightings.select(*keys, "price"), keys, stats, Skew.measure(results, SEARCH_DAY))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.skew import Skew, as_lookup, join_null_safe
-from pricetide.session import save_step
+from pricetide.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -36,23 +36,19 @@ def aggregate(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | N
     """One row per group, with a column for each of ``stats``: a Spark aggregate or a ``Quantile``.
 
     ``skew`` may come from the rows' source and from a coarser key; without it the rows are measured.
+    The rows of hot keys are saved, to be computed once and read often, so pass only the columns needed.
     """
     keys, quantiles = list(keys), _quantiles_among(stats)
     skew = skew or Skew.measure(rows, keys)
-    settled = None
-    if quantiles and not skew.is_even:
-        settled = as_lookup(_hot_quantiles(_hot_values(rows, keys, quantiles, skew), keys, quantiles, skew))
-
-    is_ordinary = F.lit(True)
-    if settled is not None:
-        rows, is_ordinary = skew.flagged(rows, "_is_hot"), ~F.col("_is_hot")
-    in_order = {n: F.sort_array(F.collect_list(F.when(is_ordinary, F.col(q.column)))) for n, q in quantiles.items()}
-    groups = rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in {**stats, **in_order}.items()))
-    groups = groups.withColumns({name: _quantile_of_sorted(name, q.fraction) for name, q in quantiles.items()})
-    if settled is None:
-        return groups
-    both = join_null_safe(groups, settled.select(*keys, F.struct(*quantiles).alias("_hot")), keys, "left")
-    return both.withColumns({name: F.coalesce(name, f"_hot.{name}") for name in quantiles}).drop("_hot")
+    if skew.is_even or not quantiles:
+        return _aggregate_ordinary(rows, keys, stats)
+    saved = checkpoint(skew.hot_rows(rows))
+    groups = skew if set(skew.keys) == set(keys) else Skew.measure(saved, keys)
+    ordinary = skew.ordinary_rows(rows)
+    if groups is not skew:
+        ordinary = ordinary.unionByName(groups.ordinary_rows(saved))
+    result = _aggregate_ordinary(ordinary, keys, stats)
+    return result if groups.is_even else result.unionByName(aggregate_hot(groups.hot_rows(saved), keys, stats, groups))
 
 
 def with_group_stats(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | None = None) -> DataFrame:
@@ -68,12 +64,13 @@ def with_group_stats(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: S
     ordinary = skew.ordinary_rows(rows).repartition(*skew.keys).withColumns(windowed)
     if skew.is_even:
         return ordinary
-    saved = _hot_values(rows, keys, quantiles, skew)
-    per_group = as_lookup(aggregate_hot(saved, keys, stats, skew))
+    hot = skew.hot_rows(rows)
+    values = checkpoint(hot.select(*keys, *sorted({q.column for q in quantiles.values()})))
+    per_group = as_lookup(aggregate_hot(values, keys, stats, skew))
     if per_group is None:
         return ordinary
-    hot = saved if set(saved.columns) == set(rows.columns) else skew.hot_rows(rows)
-    return ordinary.unionByName(join_null_safe(hot, per_group, keys, "inner"))
+    has_more_columns = len(hot.columns) > len(values.columns)
+    return ordinary.unionByName(join_null_safe(hot if has_more_columns else values, per_group, keys, "inner"))
 
 
 def aggregate_hot(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew) -> DataFrame:
@@ -95,9 +92,12 @@ def _quantile_of_sorted(array: str, fraction: float) -> Column:
     return F.expr(f"if({below} = {above}, {below}, (1 - {weight}) * {below} + {weight} * {above})")
 
 
-def _hot_values(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], skew: Skew) -> DataFrame:
-    """Save what the passes over the hot keys need, so that they do not repeat the work that led to it."""
-    return save_step(skew.hot_rows(rows).select(*keys, *sorted({q.column for q in quantiles.values()})))
+def _aggregate_ordinary(rows: DataFrame, keys: list[str], stats: Stats) -> DataFrame:
+    """For groups known to fit in a task. A sorted list is much cheaper to shuffle than a percentile's buffer."""
+    quantiles = _quantiles_among(stats)
+    in_order = {name: F.sort_array(F.collect_list(q.column)) for name, q in quantiles.items()}
+    groups = rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in {**stats, **in_order}.items()))
+    return groups.withColumns({name: _quantile_of_sorted(name, q.fraction) for name, q in quantiles.items()})
 
 
 def _brackets(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], largest: int) -> DataFrame:

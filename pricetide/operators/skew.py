@@ -85,12 +85,6 @@ class Skew:
     def ordinary_rows(self, rows: DataFrame) -> DataFrame:
         return rows if self.is_even else join_null_safe(rows, self.hot_keys, self.keys, "anti")
 
-    def flagged(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a column that says whether the row's key is hot."""
-        if self.is_even:
-            return rows.withColumn(name, F.lit(False))
-        return self._with_key_rows(rows).withColumn(name, F.isnotnull("_key_rows")).drop("_key_rows")
-
     def join(self, rows: DataFrame, per_key: DataFrame, on: Iterable[str]) -> DataFrame:
         """Join ``rows`` to a table with few rows per key, salting only the hot keys.
 

@@ -28,7 +28,7 @@ def sample_std(column: str) -> Column:
 
 def summarise_prices(products: DataFrame, skew: Skew | None = None) -> DataFrame:
     """The rows of the summary table: one per date and search, its entries pooled."""
-    return aggregate(products, SEARCH_DAY, price_stats(), skew)
+    return aggregate(products.select(*SEARCH_DAY, "price"), SEARCH_DAY, price_stats(), skew)
 
 
 def price_analysis(listings: DataFrame, watchlist: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -40,7 +40,7 @@ def price_analysis(listings: DataFrame, watchlist: DataFrame, rules: CleaningRul
 
 def daily_prices(products: DataFrame) -> DataFrame:
     """Each search's exact median ``price`` on each date it has rows."""
-    return aggregate(products, SEARCH_DAY, {"price": median("price")})
+    return aggregate(products.select(*SEARCH_DAY, "price"), SEARCH_DAY, {"price": median("price")})
 
 
 def with_relative_price(products: DataFrame, skew: Skew | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.analytics import cleaning_reports, searches, stable_fence, table_health
 from pricetide.operators import profiling
-from pricetide.schemas import FLAT_FIELDS, SEARCH_DAY
+from pricetide.schemas import SEARCH_DAY
 from pricetide.sources.inputs import read_listings, read_table
 
 
@@ -41,8 +41,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each listing field is filled on each date."""
-    fields = read_listings(spark, data_dir).select("search_date", *FLAT_FIELDS)
-    return profiling.profile_columns(fields, ["search_date"])
+    return table_health.column_completeness(read_table(spark, data_dir, "raw_listings"))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

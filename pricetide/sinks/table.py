@@ -14,6 +14,7 @@ showing the rows the table had when it was read.
 import datetime
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -64,6 +65,10 @@ def write_clustered(rows: DataFrame, path: str, layout: Layout) -> None:
     )
 
 
+def _index_name(version: int) -> str:
+    return f"_index/{version:010d}.json"
+
+
 class Table:
     """A table as it stood when this handle was opened, plus the handle's own loads.
 
@@ -75,13 +80,13 @@ class Table:
         self.spark, self.layout = spark, layout
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self.version = 0
+        self.version = self._latest_version()
         self._loads: dict[str, list[str]] = {}
-        if published := [name for name in self._folder.names("_index") if name.endswith(".json")]:
-            index = json.loads(self._folder.read_text(f"_index/{published[-1]}"))
+        if self.exists:
+            index = json.loads(self._folder.read_text(_index_name(self.version)))
             if index["columns"] != dict(layout.columns):
                 raise ValueError(f"{self.path} was created with other columns: {ddl(index['columns'])}")
-            self.version, self._loads = index["version"], index["partitions"]
+            self._loads = index["partitions"]
 
     @property
     def exists(self) -> bool:
@@ -145,6 +150,13 @@ class Table:
         written = {f"{load}/{name}" for load in loads for name in self._folder.names(load) if "=" in name}
         return [f"{self.path}/{name}" for name in sorted(written - set(self._live_folders(None)))]
 
+    def _latest_version(self) -> int:
+        """Versions are consecutive, so the last is found by bisection, however long a stream has been adding them."""
+        bound = 1
+        while self._folder.has(_index_name(bound)):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=lambda version: not self._folder.has(_index_name(version)))
+
     def _live_folders(self, partitions: Collection[str] | None) -> list[str]:
         values = self.partitions if partitions is None else partitions
         return [f"{load}/{self.layout.partition_by}={value}" for value in values for load in self._loads.get(value, ())]
@@ -153,6 +165,6 @@ class Table:
         if self.exists and loads == self._loads:
             return
         version = self.version + 1
-        index = {"version": version, "columns": dict(self.layout.columns), "partitions": loads}
-        self._folder.publish_text(f"_index/{version:010d}.json", json.dumps(index))
+        index = {"columns": dict(self.layout.columns), "partitions": loads}
+        self._folder.publish_text(_index_name(version), json.dumps(index))
         self.version, self._loads = version, loads
