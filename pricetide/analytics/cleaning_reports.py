@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.json_text import once
+from pricetide.functions.evaluation import once
 from pricetide.functions.listing_fields import fence_bounds, is_above, is_below, is_outlier
 from pricetide.functions.text import distinct_keywords, distinct_words, title_matches
 from pricetide.operators.cleaning import (

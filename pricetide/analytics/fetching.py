@@ -1,6 +1,6 @@
 """Reports on what was fetched, and what was not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.bars import inspect_payloads
@@ -18,7 +18,7 @@ from pricetide.schemas import PAGE_KEY, SEARCH_DAY
 from pricetide.session import checkpoint
 
 
-def _body_bytes():
+def _body_bytes() -> Column:
     return F.octet_length("body").cast("bigint").alias("body_bytes")
 
 

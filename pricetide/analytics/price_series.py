@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import calendar_window, week_start
-from pricetide.operators.group_stats import aggregate, median
+from pricetide.operators.group_stats import aggregate, median, quantile_of_sorted
 from pricetide.operators.grouping_sets import distinct_counts, expand_groupings
 from pricetide.operators.skew import Skew, join_null_safe
 from pricetide.operators.summary import daily_prices
 from pricetide.schemas import SEARCH_DAY
+from pricetide.session import checkpoint
 
 
 def _by_date(*keys: str) -> WindowSpec:
@@ -146,3 +147,40 @@ def record_low_alerts(products: DataFrame, days: int = 30, min_history_dates: in
         .groupBy(*SEARCH_DAY, "id")
         .agg(*(F.min(name).alias(name) for name in ("price", "previous_low", "history_dates")))
     )
+
+
+def price_jumps(products: DataFrame, days: int = 14, min_dates: int = 5, min_ratio: float = 1.15) -> DataFrame:
+    """The dates on which a product's price left the range of the ``days`` before and moved far from their median.
+
+    Such a jump means a real change in the market, or that the cleaning rules began to let something through.
+    """
+    earlier = F.sort_array(F.collect_list("price").over(calendar_window("search_terms", -days, -1)))
+    return (
+        daily_prices(products)
+        .where("price > 0")
+        .withColumn("earlier", earlier)
+        .where(F.size("earlier") >= min_dates)
+        .where("price NOT BETWEEN array_min(earlier) AND array_max(earlier)")
+        .withColumn("usual_price", quantile_of_sorted("earlier", 0.5))
+        .withColumn("price_ratio", F.col("price") / F.col("usual_price"))
+        .where(~F.col("price_ratio").between(1 / min_ratio, min_ratio))
+        .drop("earlier")
+    )
+
+
+def implied_exchange_rates(listings: DataFrame) -> DataFrame:
+    """Per week, what a unit of each other currency is worth in the most common one, judging by the same products.
+
+    No job converts prices, so a listing in another currency passes for an outlier. This says by how much.
+    """
+    priced = listings.where("price > 0 AND currency_id IS NOT NULL")
+    main = priced.groupBy("currency_id").count().orderBy(F.desc("count"), "currency_id").select("currency_id").limit(1)
+    market = ["week_start", "search_terms"]
+    weekly = priced.select(week_start("search_date").alias("week_start"), "search_terms", "currency_id", "price")
+    prices = aggregate(weekly, [*market, "currency_id"], {"price": median("price")})
+    prices = prices.withColumn("main_currency", main.scalar())
+    in_main = prices.where("currency_id = main_currency").select(*market, F.col("price").alias("main_price"))
+    keys = ["week_start", "currency_id", "main_currency"]
+    others = prices.where("currency_id != main_currency")
+    ratios = checkpoint(others.join(in_main, market).selectExpr(*keys, "main_price / price AS rate"))
+    return aggregate(ratios, keys, {"n_searches": F.count("*"), "rate": median("rate")})

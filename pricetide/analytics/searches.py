@@ -1,9 +1,12 @@
 """Reports on the searches themselves. ``listings`` are unfiltered."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.json_text import once
+from pricetide.functions.evaluation import once
 from pricetide.functions.text import distinct_words, is_valid_regex, normalised_search
 from pricetide.operators.components import connected_components
 from pricetide.operators.constraints import PRODUCT_CONTRACT
@@ -21,21 +24,18 @@ def watchlist_audit(watchlist: DataFrame, listings: DataFrame) -> DataFrame:
     found = listings.select("search_terms").distinct().withColumn("found", F.lit(True))
     facts = searches.join(spellings, "spelling").join(found, "search_terms", "left").drop("spelling")
 
-    def any_of(conditions):
-        return F.array_contains(F.array(*conditions), True)
-
-    def is_dead(keyword):
+    def is_dead(keyword: Column) -> Column:
         # Titles are lower-cased, so a capital can only match as part of an escape such as \D.
         return keyword.isNull() | (~keyword.contains("\\") & (keyword != F.lower(keyword)))
 
     texts = ("search_terms", *LABELS)
     problems = {
-        "missing_field": any_of(F.isnull(name) for name in (*texts, "keywords")),
+        "missing_field": reduce(or_, map(F.isnull, (*texts, "keywords"))),
         "repeated_search": F.col("n_entries") > 1,
         "similar_search": F.col("n_spellings") > 1,
         "dead_keyword": F.exists("keywords", is_dead),
         "invalid_keyword": F.exists("keywords", lambda keyword: keyword.isNotNull() & ~is_valid_regex(keyword)),
-        "too_long": any_of(F.octet_length(name) > PRODUCT_CONTRACT.max_bytes[name] for name in texts),
+        "too_long": reduce(or_, (F.octet_length(name) > PRODUCT_CONTRACT.max_bytes[name] for name in texts)),
         "no_listings": F.isnull("found"),
     }
     problem = F.explode(F.array_compact(F.array(*(F.when(present, name) for name, present in problems.items()))))
@@ -48,7 +48,7 @@ def search_word_coverage(listings: DataFrame) -> DataFrame:
     titles = listings.groupBy("search_terms", "title").count().withColumn("title", F.lower("title"))
     has_all = F.forall("words", lambda word: F.contains("title", word))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (

@@ -29,6 +29,8 @@ def iterated_price_fence(listings: DataFrame, rules: CleaningRules = DEFAULT_RUL
     Equal prices are counted first. A group whose different prices fit in a task then settles there,
     however many rows it has; only the others need Spark jobs for every pass.
     """
+    if rules.fence_width < 1:
+        raise ValueError("Repeating a fence narrower than one deviation can drop every price")
     prices = keep_new(listings, rules.condition).where("price IS NOT NULL").select(*SEARCH_DAY, "price")
     counted = prices.groupBy(*SEARCH_DAY, "price").count()
     skew = Skew.measure(prices, SEARCH_DAY).refine(counted, SEARCH_DAY)

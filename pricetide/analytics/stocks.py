@@ -77,6 +77,28 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
     return gaps.where("n_days > 0")
 
 
+def bar_price_breaks(bars: DataFrame, min_ratio: float = 1.4, tolerance: float = 0.1) -> DataFrame:
+    """Moves that recorded splits and dividends do not explain, with their likely ``cause``.
+
+    A 'spike' is undone by the next bar, whose move back is not reported. An 'unrecorded_split'
+    stays, at about a whole multiple or fraction of the price. Anything else is a 'jump'.
+    """
+    growth, size = F.col("growth"), F.greatest("growth", 1 / F.col("growth"))
+
+    def is_about(ratio: Column, target: Column | int) -> Column:
+        return F.coalesce(F.abs(ratio / target - 1) <= tolerance, F.lit(False))
+
+    cause = F.when(F.col("is_undone"), "spike").when(is_about(size, F.round(size)), "unrecorded_split")
+    return (
+        with_growth(bars)
+        .where("growth > 0")
+        .withColumn("is_undone", (size > min_ratio) & is_about(growth * F.lead("growth").over(_history()), 1))
+        .withColumn("is_return", F.lag("is_undone", 1, False).over(_history()))
+        .where((size > min_ratio) & ~F.col("is_return"))
+        .select(*BAR_KEY, "growth", cause.otherwise("jump").alias("cause"))
+    )
+
+
 def bar_indicators(bars: DataFrame, n: int = 20) -> DataFrame:
     """Growth, and the mean close and volatility of the last ``n`` bars."""
     recent = _history().rowsBetween(1 - n, 0)

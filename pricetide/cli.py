@@ -14,7 +14,7 @@ from pricetide.plans.catalog import all_plans
 from pricetide.session import build_session
 from pricetide.sinks.database import Database
 from pricetide.sinks.documents import write_document_files
-from pricetide.sinks.warehouse import Warehouse
+from pricetide.sinks.warehouse import LAYOUTS, Warehouse
 from pricetide.sources.archive import read_archive_folder
 from pricetide.sources.inputs import read_files, stream_files
 from pricetide.sources.transports import HttpTransport
@@ -61,6 +61,7 @@ _ARGUMENTS = {
     "--data-dir": dict(required=True, help="folder of input tables"),
     "--output": dict(help="new folder for the result as Parquet; by default its first rows are printed"),
     "task": dict(choices=[*price_tasks.TASKS, "remaining"]),
+    "table": dict(choices=LAYOUTS, metavar="table", help="one of: %(choices)s"),
     "stream": dict(choices=_STREAMS),
     "plan": dict(choices=all_plans(), metavar="plan", help="one of: %(choices)s"),
 }
@@ -122,6 +123,13 @@ def _repair(spark: SparkSession, args: Args) -> None:
     product_table.repair_double_loads(warehouse["products"].read(), warehouse)
 
 
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Merge a table's small files, and print the folders that it no longer uses."""
+    table = Warehouse(spark, args.warehouse)[args.table]
+    table.compact()
+    print(*table.retired_folders(), sep="\n")
+
+
 def _import_archive(spark: SparkSession, args: Args) -> None:
     """Add a folder of old snapshots to the product table."""
     imports.import_archive(read_archive_folder(spark, args.archive), Warehouse(spark, args.warehouse))
@@ -188,6 +196,7 @@ _COMMANDS = {
     "backfill": (_backfill, "--warehouse", *_RULES, "--listings", "--first-date", "--last-date"),
     "reprocess": (_reprocess, "--warehouse", *_RULES, "--listings"),
     "repair": (_repair, "--warehouse"),
+    "compact": (_compact, "table", "--warehouse"),
     "import-archive": (_import_archive, "--warehouse", "--archive"),
     "export": (_export, "--warehouse", *_RULES, "--listings", "--folder"),
     "load-database": (_load_database, "--warehouse", "--jdbc-url", "--connections", "--table-options"),

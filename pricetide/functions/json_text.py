@@ -34,11 +34,3 @@ def parse_payload(text: Column | str, data_type: str, exact_types: bool = False)
         return F.when(frame["complete"] & sound, frame["document"])
 
     return F.transform(F.array(parsed), document)[0]
-
-
-def once(expression: Column) -> Column:
-    """Evaluate a costly expression once per row, however many later filters refer to it.
-
-    Spark copies a plain projection into each filter that it pushes down, but not a generator.
-    """
-    return F.explode(F.array(expression))

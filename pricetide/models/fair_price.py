@@ -47,12 +47,12 @@ def train_fair_prices(listings: DataFrame, folder: ModelFolder, n_features: int
         .join(folder.load_table("searches"), "search_terms")
         .withColumn("excess", F.col("log_price") - F.log("search_median"))
     )
-    currencies = offers.groupBy("currency_id").agg(F.percentile_approx("excess", 0.5).alias("currency_excess"))
+    currencies = aggregate(offers.select("currency_id", "excess"), ["currency_id"], {"offset": median("excess")})
     folder.save_table("currencies", currencies)
 
     examples = (
         offers.join(folder.load_table("currencies"), "currency_id")
-        .select(_terms().alias("terms"), "weight", (F.col("excess") - F.col("currency_excess")).alias("label"))
+        .select(_terms().alias("terms"), "weight", (F.col("excess") - F.col("offset")).alias("label"))
         .where(F.abs("label") < _PLACEHOLDER_DISTANCE)
     )
     stages = [
@@ -70,7 +70,7 @@ def predict_fair_prices(listings: DataFrame, folder: ModelFolder) -> DataFrame:
         .join(folder.load_table("searches"), "search_terms")
         .join(folder.load_table("currencies"), "currency_id", "left")
     )
-    predicted = F.col("search_median") * F.exp(F.coalesce("currency_excess", F.lit(0.0)) + F.col("prediction"))
+    predicted = F.col("search_median") * F.exp(F.coalesce("offset", F.lit(0.0)) + F.col("prediction"))
     scored = folder.load_pipeline().transform(known.withColumn("terms", _terms()))
     return scored.select(*listings.columns, "search_median", predicted.alias("predicted_price"))
 

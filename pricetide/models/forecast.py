@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.models.store import ModelFolder
+from pricetide.operators.group_stats import Quantile, aggregate, median
 from pricetide.operators.summary import daily_prices
 from pricetide.session import checkpoint
 
@@ -38,15 +39,11 @@ def forecast_prices(
     volatility = F.coalesce(F.avg(limited_step).over(Window.partitionBy("search_terms")), F.lit(0.0))
     changes = checkpoint(changes.withColumn("volatility", volatility + _LEAST_VOLATILITY))
 
-    horizons = (
-        changes.where("gap IS NOT NULL")
-        .groupBy(F.least("gap", F.lit(days)).alias("horizon"))
-        .agg(
-            F.percentile_approx(F.col("step") / F.col("volatility"), coverage, 1000).alias("spread"),
-            F.percentile_approx(F.col("change") / F.col("gap"), 0.5, 1000).alias("drift"),
-        )
-        .collect()
+    by_horizon = changes.where("gap IS NOT NULL").selectExpr(
+        f"least(gap, {days}) AS horizon", "step / volatility AS spread", "change / gap AS drift"
     )
+    stats = {"spread": Quantile("spread", coverage), "drift": median("drift")}
+    horizons = aggregate(by_horizon, ["horizon"], stats).collect()
     drift = max(horizons, key=lambda row: row.horizon).drift if horizons else 0.0
     measured = {row.horizon: row.spread for row in horizons}
     spreads = F.lit([measured.get(horizon, _DEFAULT_SPREAD) for horizon in range(1, days + 1)])

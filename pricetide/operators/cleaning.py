@@ -33,10 +33,6 @@ class CleaningRules:
     free_shipping_threshold: float = 8000
     fence_width: float = 2
 
-    def __post_init__(self):
-        if self.fence_width < 1:
-            raise ValueError("A fence narrower than one deviation can drop every price of a search")
-
 
 DEFAULT_RULES = CleaningRules()
 

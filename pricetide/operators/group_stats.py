@@ -85,7 +85,8 @@ def _quantiles_among(stats: Stats) -> dict[str, Quantile]:
     return {name: stat for name, stat in stats.items() if isinstance(stat, Quantile)}
 
 
-def _quantile_of_sorted(array: str, fraction: float) -> Column:
+def quantile_of_sorted(array: str, fraction: float) -> Column:
+    """The interpolated quantile of a sorted array column; null if it is empty."""
     place = f"{fraction}D * (size({array}) - 1)"
     below, above = f"get({array}, int(floor({place})))", f"get({array}, int(ceil({place})))"
     weight = f"({place} - floor({place}))"
@@ -97,7 +98,7 @@ def _aggregate_ordinary(rows: DataFrame, keys: list[str], stats: Stats) -> DataF
     quantiles = _quantiles_among(stats)
     in_order = {name: F.sort_array(F.collect_list(q.column)) for name, q in quantiles.items()}
     groups = rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in {**stats, **in_order}.items()))
-    return groups.withColumns({name: _quantile_of_sorted(name, q.fraction) for name, q in quantiles.items()})
+    return groups.withColumns({name: quantile_of_sorted(name, q.fraction) for name, q in quantiles.items()})
 
 
 def _brackets(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], largest: int) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.json_text import once, parse_payload
+from pricetide.functions.evaluation import once
+from pricetide.functions.json_text import parse_payload
 from pricetide.operators.keys import latest_per_key
 from pricetide.operators.listings import flatten_listings
 from pricetide.schemas import PAGE_KEY, RESPONSE_KEY, SEARCH_DAY, SEARCH_METADATA, SEARCH_RESULT, struct_of

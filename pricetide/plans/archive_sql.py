@@ -9,7 +9,8 @@ named AS (
 ),
 files AS (
     SELECT file_name, TRY_CAST(parts.d AS DATE) AS search_date, parts.s AS search_terms, parts.k AS kind,
-        CASE WHEN json_valid(content) THEN
+        json_valid(content) AS well_formed,
+        CASE WHEN well_formed THEN
             CASE WHEN json_type(content) = if(kind = 'PS', 'ARRAY', 'OBJECT') THEN content END END AS document
     FROM named WHERE search_date IS NOT NULL
 ),
@@ -87,7 +88,7 @@ SELECT search_date, search_terms, pos, id, price,
     CASE WHEN kept_now AND kept_then THEN 'both' WHEN kept_now THEN 'now_only' WHEN kept_then THEN 'then_only'
         ELSE 'neither' END AS verdict
 FROM listings
-    SEMI JOIN (SELECT * FROM files WHERE kind = 'PF' AND document IS NOT NULL) USING (search_date, search_terms)
+    SEMI JOIN (SELECT * FROM files WHERE kind = 'PF' AND well_formed) USING (search_date, search_terms)
     LEFT JOIN (SELECT DISTINCT search_date, search_terms, pos, true AS kept_now FROM survivors)
         USING (search_date, search_terms, pos)
     LEFT JOIN (SELECT search_date, search_terms, pos, true AS kept_then FROM filtered)

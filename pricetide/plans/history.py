@@ -39,3 +39,13 @@ def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_low_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings cheaper than anything seen for their product in the previous thirty days."""
     return price_series.record_low_alerts(read_table(spark, data_dir, "stored_products"))
+
+
+def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which a product's price broke away from its previous two weeks."""
+    return price_series.price_jumps(read_table(spark, data_dir, "stored_products"))
+
+
+def implied_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly worth of each further currency, as the prices of the same products imply it."""
+    return price_series.implied_exchange_rates(read_table(spark, data_dir, "raw_listings"))

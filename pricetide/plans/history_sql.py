@@ -81,3 +81,26 @@ history AS (
 )
 SELECT * FROM offers JOIN history USING (search_date, search_terms) WHERE history_dates >= 7 AND price < previous_low
 """
+
+PRICE_JUMPS = f"""
+WITH {DAILY_PRICES}, positive AS (SELECT * FROM daily WHERE price > 0)
+SELECT d.search_date, search_terms, d.price, median(e.price) AS usual_price, d.price / usual_price AS price_ratio
+FROM positive d JOIN positive e USING (search_terms) WHERE d.search_date - e.search_date BETWEEN 1 AND 14
+GROUP BY d.search_date, search_terms, d.price
+HAVING count(*) >= 5
+    AND (d.price > max(e.price) AND price_ratio > 1.15 OR d.price < min(e.price) AND price_ratio < 1 / 1.15)
+"""
+
+IMPLIED_EXCHANGE_RATES = """
+WITH prices AS (
+    SELECT date_trunc('week', search_date)::DATE AS week_start, search_terms, currency_id, median(price) AS price,
+        count(*) AS n
+    FROM raw_listings WHERE price > 0 AND currency_id IS NOT NULL GROUP BY ALL
+)
+SELECT week_start, o.currency_id, m.currency_id AS main_currency, count(*) AS n_searches,
+    median(m.price / o.price) AS rate
+FROM prices o JOIN prices m USING (week_start, search_terms)
+WHERE o.currency_id != m.currency_id
+    AND m.currency_id = (SELECT currency_id FROM prices GROUP BY ALL ORDER BY sum(n) DESC, currency_id LIMIT 1)
+GROUP BY ALL
+"""

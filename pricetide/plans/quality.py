@@ -18,6 +18,11 @@ def loaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_health.loaded_dates(products, watchlist)
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each date's results took to land."""
+    return table_health.late_arrivals(read_table(spark, data_dir, "raw_listings"))
+
+
 def search_word_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the service's results really contain the words of the search."""
     return searches.search_word_coverage(read_table(spark, data_dir, "raw_listings"))

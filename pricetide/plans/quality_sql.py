@@ -23,6 +23,17 @@ SELECT day AS search_date,
 FROM days
 """
 
+LATE_ARRIVALS = """
+SELECT search_date, days_late, count(*) AS n_rows, count(DISTINCT search_terms) AS n_searches,
+    max(share) AS complete_share
+FROM (
+    SELECT search_date, search_terms, (landed_at::DATE - search_date)::INT AS days_late,
+        cume_dist() OVER (PARTITION BY search_date ORDER BY landed_at::DATE) AS share
+    FROM raw_listings
+)
+GROUP BY ALL
+"""
+
 SEARCH_WORD_COVERAGE = """
 WITH worded AS (
     SELECT search_terms, list_distinct(list_filter(split(lower(search_terms), ' '), lambda w: w != '')) AS words,

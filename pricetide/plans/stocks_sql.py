@@ -80,6 +80,19 @@ growing AS (
     FROM (SELECT DISTINCT * FROM stored_bars) WHERE close_price > 0 AND split_coef > 0
 )"""
 
+BAR_PRICE_BREAKS = f"""
+WITH {_GROWTH},
+moves AS (
+    SELECT *, greatest(growth, 1 / growth) AS size,
+        size > 1.4 AND growth * lead(growth) OVER (PARTITION BY symbol ORDER BY bar_date) BETWEEN 0.9 AND 1.1 AS spikes
+    FROM growing WHERE growth > 0
+)
+SELECT symbol, bar_date, growth,
+    CASE WHEN spikes THEN 'spike' WHEN size / round(size) BETWEEN 0.9 AND 1.1 THEN 'unrecorded_split'
+        ELSE 'jump' END AS cause
+FROM moves QUALIFY size > 1.4 AND lag(spikes) OVER (PARTITION BY symbol ORDER BY bar_date) IS NOT TRUE
+"""
+
 BAR_INDICATORS = f"""
 WITH {_GROWTH}
 SELECT symbol, bar_date, growth,

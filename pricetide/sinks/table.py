@@ -144,6 +144,11 @@ class Table:
                 loads.setdefault(name.removeprefix(prefix), []).append(load)
         self._publish(loads)
 
+    def compact(self) -> None:
+        """Rewrite as one the partitions that several appends have left in pieces."""
+        if pieced := [value for value, loads in self._loads.items() if len(loads) > 1]:
+            self.replace_partitions(self.read(pieced), pieced)
+
     def retired_folders(self) -> list[str]:
         """Folders the table no longer uses, for a retention policy to expire while no load is running."""
         loads = [name for name in self._folder.names(".") if name.startswith("load=")]

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide import schemas
 from pricetide.operators.listings import flatten_listings
 
+BYTES_PER_BATCH = 64 * 2**30
+
 INPUT_TABLES = {
     "watchlist": schemas.WATCHLIST,
     "search_pages": schemas.SEARCH_RESPONSE,
@@ -34,9 +36,12 @@ def read_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files arriving at ``path`` as a stream, under the schema of input table ``name``."""
-    reader = spark.readStream.schema(schemas.ddl(INPUT_TABLES[name]))
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    """The Parquet files arriving at ``path`` as a stream, under the schema of input table ``name``.
+
+    A backlog is worked off in batches of bounded size, so that a stop costs at most one of them.
+    """
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(schemas.ddl(INPUT_TABLES[name])).options(**batch_size).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

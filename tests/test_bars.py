@@ -99,6 +99,13 @@ def test_splits_and_dividends_are_no_losses():
     assert values(stocks.bar_sanity(bars), "bar_date", "rule") == [(day(2), "price_not_positive")]
 
 
+def test_price_breaks_tell_spikes_from_unrecorded_splits():
+    closes = [90, 900, 91, 30, 31, 46, 47]
+    bars = stored_bars(*(stored_bar(n, close) for n, close in enumerate(closes)), stored_bar(7, 23, split=2))
+    breaks = values(stocks.bar_price_breaks(bars), "bar_date", "cause")
+    assert breaks == [(day(1), "spike"), (day(3), "unrecorded_split"), (day(5), "jump")]
+
+
 def test_constant_growth_has_no_volatility_and_no_correlation():
     flat = [stored_bar(n, 10.1, "FLAT") for n in range(21)]
     moving = [stored_bar(n, 10 + n % 3, "MOVING") for n in range(21)]

@@ -104,6 +104,18 @@ def test_price_index_matches_items_of_consecutive_dates_only():
     assert [row.price_index for row in index] == pytest.approx([100, 200, 200, 400])
 
 
+def test_a_jump_is_reported_once_and_needs_a_history():
+    prices = [100, 200, 100, 101, 99, 100, 50, 50, 0]
+    rows = products(*(product(price, search_date=day(n)) for n, price in enumerate(prices)))
+    assert values(price_series.price_jumps(rows), "*") == [(day(6), "lamp", 50, 100, 0.5)]
+
+
+def test_exchange_rates_compare_like_with_like():
+    seen = [("a", "PES", 1000), ("a", "PES", 3000), ("a", "DOL", 2), ("b", "PES", 5), ("c", "DOL", 7), ("a", None, 1)]
+    rows = listings(*(result(price, search_terms=terms, currency_id=currency) for terms, currency, price in seen))
+    assert values(price_series.implied_exchange_rates(rows), "*") == [(day(0), "DOL", "PES", 1, 1000)]
+
+
 def test_malformed_stored_json_is_left_out_of_profiles():
     # The cut-off texts are made up for the test.
     rows = products(

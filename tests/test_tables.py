@@ -22,12 +22,14 @@ def test_a_missing_table_is_empty_and_is_created_once(spark, warehouse):
         Table(spark, warehouse["products"].path, Layout({"id": "string"}))
 
 
-def test_a_table_opens_at_its_latest_version(warehouse):
+def test_a_table_opens_at_its_latest_version_and_can_be_compacted(warehouse):
     table = warehouse["products"]
     for version in range(1, 10):
         table.append(products(product(version)))
         assert warehouse["products"].version == version
+    table.compact()
     assert values(warehouse["products"].read(), "price") == list(range(1, 10))
+    assert (len(table.read().inputFiles()), len(table.retired_folders())) == (1, 9)
 
 
 def test_columns_are_matched_by_name(spark, tmp_path):
