@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.analytics.fetching import missing_pages
 from pricetide.jobs import fetch, imports, price_history, price_tasks, product_table, stock_bars
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules
 from pricetide.operators.listings import flatten_listings
@@ -52,6 +53,7 @@ _ARGUMENTS = {
     "--last-date": dict(type=date.fromisoformat),
     "--base-url": dict(required=True, help="scheme and host of the service"),
     "--site": dict(required=True, help="the marketplace's site code"),
+    "--retry-missing": dict(action="store_true", help="also ask again for pages that landed unusable"),
     "--connections": dict(type=int, default=8, help="the most connections to open at once"),
     "--free-shipping-threshold": dict(type=float, default=DEFAULT_RULES.free_shipping_threshold),
     "--fence-width": dict(type=float, default=DEFAULT_RULES.fence_width),
@@ -65,6 +67,7 @@ _ARGUMENTS = {
     "stream": dict(choices=_STREAMS),
     "plan": dict(choices=all_plans(), metavar="plan", help="one of: %(choices)s"),
 }
+_SERVICE = ("--date", "--base-url", "--connections")
 _RULES = ("--watchlist", "--free-shipping-threshold", "--fence-width")
 
 
@@ -86,6 +89,9 @@ def _fetch_pages(spark: SparkSession, args: Args) -> None:
     """Fetch the watched searches, with the token in PRICETIDE_ACCESS_TOKEN."""
     watchlist, warehouse = read_watchlist(spark, args.watchlist), Warehouse(spark, args.warehouse)
     transport, token = HttpTransport(args.base_url, args.connections), os.environ.get("PRICETIDE_ACCESS_TOKEN")
+    if args.retry_missing:
+        landed = warehouse["search_responses"].read([args.date.isoformat()])
+        fetch.refetch_pages(missing_pages(landed, watchlist), warehouse, transport, args.site, token)
     fetch.fetch_search_pages(watchlist, [args.date], warehouse, transport, args.site, token)
 
 
@@ -190,7 +196,7 @@ def _report(spark: SparkSession, args: Args) -> None:
 
 
 _COMMANDS = {
-    "fetch-pages": (_fetch_pages, "--warehouse", "--watchlist", "--date", "--base-url", "--site", "--connections"),
+    "fetch-pages": (_fetch_pages, "--warehouse", "--watchlist", *_SERVICE, "--site", "--retry-missing"),
     "run": (_run, "--warehouse", *_RULES, "--responses", "--dates"),
     "task": (_task, "task", "--warehouse", *_RULES, "--responses", "--dates", "--run-folder"),
     "backfill": (_backfill, "--warehouse", *_RULES, "--listings", "--first-date", "--last-date"),
@@ -200,7 +206,7 @@ _COMMANDS = {
     "import-archive": (_import_archive, "--warehouse", "--archive"),
     "export": (_export, "--warehouse", *_RULES, "--listings", "--folder"),
     "load-database": (_load_database, "--warehouse", "--jdbc-url", "--connections", "--table-options"),
-    "fetch-series": (_fetch_series, "--warehouse", "--tickers", "--date", "--base-url", "--connections"),
+    "fetch-series": (_fetch_series, "--warehouse", "--tickers", *_SERVICE),
     "bars": (_bars, "--warehouse", "--payloads"),
     "stream-prices": (_stream_prices, "--warehouse", *_RULES, "--source", "--every"),
     "stream": (_stream, "stream", "--warehouse", "--source", "--every"),

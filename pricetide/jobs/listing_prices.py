@@ -1,9 +1,11 @@
 """Each listing's price by date, and the versions that those prices compress to."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.session import checkpoint
+from pricetide.session import checkpoint, together
 from pricetide.sinks.loading import merge, replace_keys
 from pricetide.sinks.table import Table
 from pricetide.sinks.warehouse import Warehouse
@@ -14,11 +16,11 @@ def lowest_daily_prices(listings: DataFrame) -> DataFrame:
     return listings.dropna(subset=["id", "price"]).groupBy("id", "search_date").agg(F.min("price").alias("price"))
 
 
-def merge_daily_prices(table: Table, prices: DataFrame) -> DataFrame:
-    """Merge ``lowest_daily_prices`` into a table of them, and return the whole history of their ids."""
-    history = lowest_daily_prices(table.read().join(prices.select("id").distinct(), "id", "semi").unionByName(prices))
-    merge(table, prices, lowest_daily_prices)
-    return history
+def merge_daily_prices(table: Table, prices: DataFrame, use_history: Callable[[DataFrame], None]) -> None:
+    """Merge ``lowest_daily_prices`` into a table of them, and hand their ids' whole history to ``use_history``."""
+    earlier = table.read().join(prices.select("id").distinct(), "id", "semi")
+    history = lowest_daily_prices(earlier.unionByName(prices).repartition("id"))
+    together(table.spark, lambda: merge(table, prices, lowest_daily_prices), lambda: use_history(history))
 
 
 def price_versions(prices: DataFrame) -> DataFrame:
@@ -45,5 +47,8 @@ def merge_price_versions(listings: DataFrame, warehouse: Warehouse) -> None:
     prices are kept as well, and the versions of the ids seen now are rebuilt from them.
     """
     prices = checkpoint(lowest_daily_prices(listings))
-    history = merge_daily_prices(warehouse["listing_prices"], prices)
-    replace_keys(warehouse["price_versions"], price_versions(history), prices.select("id"))
+
+    def rebuild(history: DataFrame) -> None:
+        replace_keys(warehouse["price_versions"], price_versions(history), prices.select("id"))
+
+    merge_daily_prices(warehouse["listing_prices"], prices, rebuild)

@@ -31,9 +31,8 @@ def run_price_history(
 ) -> None:
     """Take the responses of ``run_dates``, by default all, to snapshots, ``products`` and ``summary``.
 
-    Each table is created if missing and gets only the dates it lacks.
-    Rows that break the product table's declared limits are loaded all the same, and counted in
-    ``product_violations``.
+    Each table is created if missing and gets only the dates it lacks. Rows that break the product
+    table's declared limits are loaded all the same, and counted in ``product_violations``.
     """
     watchlist = read_watchlist(warehouse.spark, watchlist_path)
     listings, metadata = extract_listings(on_run_dates(responses, run_dates), warehouse)

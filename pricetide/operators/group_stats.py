@@ -42,13 +42,13 @@ def aggregate(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | N
     skew = skew or Skew.measure(rows, keys)
     if skew.is_even or not quantiles:
         return _aggregate_ordinary(rows, keys, stats)
-    saved = checkpoint(skew.hot_rows(rows))
-    groups = skew if set(skew.keys) == set(keys) else Skew.measure(saved, keys)
-    ordinary = skew.ordinary_rows(rows)
-    if groups is not skew:
-        ordinary = ordinary.unionByName(groups.ordinary_rows(saved))
-    result = _aggregate_ordinary(ordinary, keys, stats)
-    return result if groups.is_even else result.unionByName(aggregate_hot(groups.hot_rows(saved), keys, stats, groups))
+    ordinary, hot = skew.ordinary_rows(rows), checkpoint(skew.hot_rows(rows))
+    if set(skew.keys) != set(keys):
+        # Most groups under a hot, coarser key are ordinary themselves.
+        skew = Skew.measure(hot, keys)
+        ordinary, hot = ordinary.unionByName(skew.ordinary_rows(hot)), skew.hot_rows(hot)
+    groups = _aggregate_ordinary(ordinary, keys, stats)
+    return groups if skew.is_even else groups.unionByName(aggregate_hot(hot, keys, stats, skew))
 
 
 def with_group_stats(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | None = None) -> DataFrame:
@@ -121,6 +121,7 @@ def _brackets(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile
 
 
 def _hot_quantiles(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], skew: Skew) -> DataFrame:
+    """Clamp each value to each quantile's bracket, count the results, and take weighted percentiles of those."""
     brackets = as_lookup(_brackets(rows, keys, quantiles, skew.largest))
     if brackets is None:
         rows = rows.withColumn("_brackets", F.lit(None).cast("array<array<double>>"))

@@ -19,11 +19,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Listings compress twentyfold and cost much CPU per byte, so small inputs should still be split.
+    # Listings compress twentyfold and cost much CPU per byte, so a task should get fewer bytes than usual.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "256k",
-    # Most groups hold a few dozen prices; sorting a task's input after 128 of them would be wasted.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # A few months of date folders are listed faster without a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -30,9 +30,9 @@ def is_among(date: Column | str, dates: Collection[datetime.date]) -> Column:
 def guarded_append(table: DatedTable, rows: DataFrame, batch: Column | None = None) -> DataFrame:
     """Append each batch whole, unless the table already holds any of its dates.
 
-    ``batch`` maps ``search_date`` to a date that names its batch; by default each date is its own.
-    All accepted batches are written in one load. Returns ``batch``, ``batch_rows``,
-    ``overlap_dates`` and the ``outcome``: a skipped batch is not an error.
+    ``batch`` maps ``search_date`` to a date that names its batch: by default each date is its own,
+    and a constant makes all rows one. The accepted batches are written in one load. Returns ``batch``,
+    ``batch_rows``, ``overlap_dates`` and the ``outcome``: a skipped batch is not an error.
     """
     batch = F.col("search_date") if batch is None else batch
     held = is_among("search_date", table.loaded_dates())

@@ -55,10 +55,13 @@ def apply_prices(batch: DataFrame, warehouse: Warehouse, ratio: float) -> None:
     earliest = prices.agg(F.min("search_date")).first()[0]
     if earliest is None:
         return
-    history = merge_daily_prices(warehouse["new_goods_prices"], prices)
     affected = [date.isoformat() for date in alerts.loaded_dates() if date >= earliest]
-    drops = price_drops(history, ratio).where(F.col("search_date") >= earliest)
-    replace_keys(alerts, drops, prices.select("id"), affected)
+
+    def redo(history: DataFrame) -> None:
+        drops = price_drops(history, ratio).where(F.col("search_date") >= earliest)
+        replace_keys(alerts, drops, prices.select("id"), affected)
+
+    merge_daily_prices(warehouse["new_goods_prices"], prices, redo)
 
 
 def stream_price_drops(

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, candidate_listings, drop_price_outliers
-from pricetide.operators.keys import one_per_key
+from pricetide.operators.keys import one_per_key, repeated_keys
 from pricetide.operators.listings import flatten_listings, shape_products
 from pricetide.operators.skew import Skew
 from pricetide.operators.summary import summarise_prices
 from pricetide.schemas import LISTING_KEY, SEARCH_DAY
-from pricetide.session import checkpoint
-from pricetide.sinks.loading import append_new_keys, read_keys, replace_keys
+from pricetide.session import checkpoint, together
+from pricetide.sinks.loading import read_keys, replace_keys
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.streaming.runner import start_stream
 
@@ -24,12 +24,19 @@ def apply_candidates(batch: DataFrame, warehouse: Warehouse, rules: CleaningRule
     batch, keys = checkpoint(batch), [*LISTING_KEY, "entry_id"]
     search_days = checkpoint(batch.select(*SEARCH_DAY).distinct())
     candidates, products = warehouse["candidates"], warehouse["products"]
-
-    append_new_keys(candidates, one_per_key(batch, keys), keys)
-    affected = read_keys(candidates, search_days)
-    skew = Skew.measure(affected, SEARCH_DAY)
-    replace_keys(products, drop_price_outliers(affected, rules.fence_width, skew), search_days)
-    replace_keys(warehouse["summary"], summarise_prices(read_keys(products, search_days), skew), search_days)
+    earlier = read_keys(candidates, search_days)
+    fresh = batch.join(earlier, keys, "anti")
+    # Repeats within a batch are rare, and looking for them shuffles only the keys.
+    if not repeated_keys(batch, keys).isEmpty():
+        fresh = checkpoint(one_per_key(fresh, keys))
+    affected = earlier.unionByName(fresh)
+
+    def redo() -> None:
+        skew = Skew.measure(affected, SEARCH_DAY)
+        replace_keys(products, drop_price_outliers(affected, rules.fence_width, skew), search_days)
+        replace_keys(warehouse["summary"], summarise_prices(read_keys(products, search_days), skew), search_days)
+
+    together(batch.sparkSession, lambda: candidates.append(fresh), redo)
 
 
 def stream_price_history(

@@ -1,7 +1,8 @@
 import pytest
 
 from pricetide.cli import main
-from tests.builders import bar, page, payload, payloads, raw, response, responses, result, values, watchlist_file
+from pricetide.sinks.database import embedded_database
+from tests.builders import bar, day, page, payload, payloads, raw, response, responses, result, values, watchlist_file
 
 
 def test_daily_job_takes_dates_and_threshold(warehouse, tmp_path):
@@ -25,3 +26,23 @@ def test_a_report_is_written_to_a_new_folder_only(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/out"), "*") == [(7, 2)]
     with pytest.raises(Exception, match="already exists"):
         main(command)
+
+
+def test_history_goes_from_saved_results_to_files_and_back_to_a_database(spark, warehouse, tmp_path):
+    raw(result(100), result(300), result(search_date=day(1))).write.parquet(f"{tmp_path}/saved")
+    inputs = ["--watchlist", watchlist_file(tmp_path, "lamp"), "--listings", f"{tmp_path}/saved"]
+    main(["backfill", "--warehouse", warehouse.root, *inputs, "--first-date", "2025-03-04"])
+    main(["export", "--warehouse", warehouse.root, *inputs, "--folder", f"{tmp_path}/files"])
+    main(["import-archive", "--warehouse", warehouse.root, "--archive", f"{tmp_path}/files"])
+    assert values(warehouse["summary"].read(), "search_date", "median") == [(day(0), 200), (day(1), 10_000)]
+
+    with embedded_database(spark) as database:
+        main(["load-database", "--warehouse", warehouse.root, "--jdbc-url", database.url])
+        assert values(spark.read.jdbc(database.url, "price_analysis"), "median") == [200, 10_000]
+
+
+def test_price_stream_reads_the_watchlist_file(warehouse, tmp_path):
+    raw(result(100), result(title="Pack")).write.parquet(f"{tmp_path}/inbox")
+    inputs = ["--watchlist", watchlist_file(tmp_path, "lamp"), "--source", f"{tmp_path}/inbox"]
+    main(["stream-prices", "--warehouse", warehouse.root, *inputs])
+    assert values(warehouse["products"].read(), "price") == [100]

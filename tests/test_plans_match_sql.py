@@ -6,8 +6,11 @@ from importlib.util import find_spec
 import pytest
 
 from pricetide.plans.catalog import all_plans
+from tests.awkward_tables import write_awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 
+_REPORT_MODULES = ("quality", "history", "market")
+
 PLANS = all_plans()
 STATEMENTS = {
     name: statement
@@ -23,6 +26,16 @@ def test_plan_matches_its_statement(spark, tables, name):
     assert_same_rows(PLANS[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if PLANS[name].__module__.endswith(_REPORT_MODULES)])
+def test_report_matches_its_statement_on_awkward_rows(spark, awkward_dir, name):
+    assert_same_rows(PLANS[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))
+
+
 @pytest.mark.parametrize(
     "name",
     ["price_analysis", "filter_funnel", "price_rollup", "regional_prices", "keyword_suggestions", "perk_premiums"],
