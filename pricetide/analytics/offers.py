@@ -33,12 +33,14 @@ def cheapest_offers(
 
 def listing_churn(listings: DataFrame) -> DataFrame:
     """How many listings were new, stayed, returned and vanished since each search's previous run."""
-    seen_before = F.lag("search_date").over(Window.partitionBy("search_terms", "id").orderBy("search_date"))
+    # A listing's dates are bounded by the calendar, so one shuffle both removes repeats and orders them.
+    sightings = F.arrays_zip(F.col("dates").alias("search_date"), F.array_prepend("dates", F.lit(None)).alias("since"))
     cohorts = (
         listings.where("id IS NOT NULL")
-        .select(*SEARCH_DAY, "id")
-        .distinct()
-        .withColumn("since", seen_before)
+        .groupBy("search_terms", "id")
+        .agg(F.sort_array(F.collect_set("search_date")).alias("dates"))
+        .select("search_terms", F.inline(sightings))
+        .where("search_date IS NOT NULL")
         .groupBy(*SEARCH_DAY, "since")
         .count()
     )
@@ -63,26 +65,20 @@ def listing_churn(listings: DataFrame) -> DataFrame:
 
 def discount_audit(listings: DataFrame, days: int = 30) -> DataFrame:
     """Each advertised discount beside the highest price that the listing had in the ``days`` before."""
-    claims_discount = F.col("original_price") > F.col("price")
-    # Prices are grouped first, so that the bulk of the rows meets only plain numeric aggregates.
+    price, original = F.col("price"), F.col("original_price")
+    claim = F.when(original > price, F.struct(price, (-original).alias("largest_first"), original))
     daily = (
         listings.where("id IS NOT NULL AND price > 0")
-        .groupBy("id", "search_date", "price")
-        .agg(F.max("original_price").alias("original_price"))
         .groupBy("id", "search_date")
-        .agg(
-            F.max("price").alias("highest"),
-            F.min(F.when(claims_discount, F.col("price"))).alias("price"),
-            F.min_by("original_price", F.when(claims_discount, F.col("price"))).alias("original_price"),
-        )
+        .agg(F.max(price).alias("highest"), F.min(claim).alias("claim"))
     )
     before = F.col("highest_before")
-    verdict = F.when(before.isNull(), "unknown").when(before >= F.col("original_price"), "supported")
+    verdict = F.when(before.isNull(), "unknown").when(before >= original, "supported").otherwise("inflated")
     return (
         daily.withColumn("highest_before", F.max("highest").over(calendar_window("id", -days, -1)))
-        .where("price IS NOT NULL")
-        .withColumn("verdict", verdict.otherwise("inflated"))
-        .drop("highest")
+        .where("claim IS NOT NULL")
+        .select("id", "search_date", "claim.price", "claim.original_price", "highest_before")
+        .withColumn("verdict", verdict)
     )
 
 

@@ -174,11 +174,12 @@ def implied_exchange_rates(listings: DataFrame) -> DataFrame:
     No job converts prices, so a listing in another currency passes for an outlier. This says by how much.
     """
     priced = listings.where("price > 0 AND currency_id IS NOT NULL")
-    main = priced.groupBy("currency_id").count().orderBy(F.desc("count"), "currency_id").select("currency_id").limit(1)
     market = ["week_start", "search_terms"]
     weekly = priced.select(week_start("search_date").alias("week_start"), "search_terms", "currency_id", "price")
-    prices = aggregate(weekly, [*market, "currency_id"], {"price": median("price")})
-    prices = prices.withColumn("main_currency", main.scalar())
+    prices = checkpoint(aggregate(weekly, [*market, "currency_id"], {"n": F.count("*"), "price": median("price")}))
+    usage = prices.groupBy("currency_id").agg(F.sum("n").alias("n"))
+    main = usage.agg(F.min_by("currency_id", F.struct(-F.col("n"), "currency_id"))).first()[0]
+    prices = prices.withColumn("main_currency", F.lit(main).cast("string"))
     in_main = prices.where("currency_id = main_currency").select(*market, F.col("price").alias("main_price"))
     keys = ["week_start", "currency_id", "main_currency"]
     others = prices.where("currency_id != main_currency")

@@ -41,6 +41,10 @@ def seller_scorecard(products: DataFrame) -> DataFrame:
 
 def seller_concentration(products: DataFrame) -> DataFrame:
     """How far a few sellers dominate each date and search: the top seller's share and the Herfindahl index."""
+    return Skew.measure(products, SEARCH_DAY).per_key(products, _concentration)
+
+
+def _concentration(products: DataFrame) -> DataFrame:
     offers = products.groupBy(*SEARCH_DAY, "seller_id").agg(F.count_distinct("id").alias("offers"))
     own, total = F.col("offers"), F.sum("offers")
     return offers.groupBy(*SEARCH_DAY).agg(

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.listing_fields import PRICE_TOLERANCE, fence_bounds, is_outlier
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, keep_new
-from pricetide.operators.group_stats import aggregate_hot, median
 from pricetide.operators.keys import union_all
+from pricetide.operators.sequences import with_running_total
 from pricetide.operators.skew import Skew, as_lookup
 from pricetide.schemas import SEARCH_DAY, ddl
-from pricetide.session import save_step
+from pricetide.session import checkpoint, save_step
 
 _OUTCOME = {
     "n_start": "bigint",
@@ -37,7 +37,7 @@ def iterated_price_fence(listings: DataFrame, rules: CleaningRules = DEFAULT_RUL
     ordinary = _settle_in_tasks(skew.ordinary_rows(counted), rules.fence_width)
     if skew.is_even:
         return ordinary
-    return union_all(ordinary, _settle_across_tasks(skew.hot_rows(prices), rules.fence_width, skew))
+    return union_all(ordinary, _settle_across_tasks(checkpoint(skew.hot_rows(counted)), rules.fence_width))
 
 
 def _settle_in_tasks(counted: DataFrame, width: float) -> DataFrame:
@@ -67,31 +67,49 @@ def _settle_in_tasks(counted: DataFrame, width: float) -> DataFrame:
     return settled.select(*SEARCH_DAY, "outcome.*")
 
 
-def _settle_across_tasks(prices: DataFrame, width: float, skew: Skew) -> DataFrame:
-    """The kept prices always form a range, so a pass only narrows each group's ``low`` and ``high``."""
-    prices = save_step(prices)
-    stats = {
-        "n_kept": F.count("*"),
-        "median": median("price"),
-        "std": F.stddev_samp("price"),
-        "min": F.min("price"),
-        "max": F.max("price"),
-    }
+def _settle_across_tasks(counted: DataFrame, width: float) -> DataFrame:
+    """The kept prices always form a range, so they are ranked once and a pass only narrows ``low`` and ``high``."""
+    ranked = save_step(with_running_total(counted, SEARCH_DAY, "price", "count"))
     centre, std = F.col("median"), F.col("std")
     lower, upper = fence_bounds(centre, std, width)
     unsettled = is_outlier(F.col("min"), centre, std, width) | is_outlier(F.col("max"), centre, std, width)
 
-    start = {"n_start": F.col("n_kept"), "rounds": F.lit(0)}
-    groups = save_step(aggregate_hot(prices, SEARCH_DAY, stats, skew).withColumns(start))
-    while not groups.where(unsettled).isEmpty():
-        ranges = groups.where(unsettled).select(
+    whole = ranked.groupBy(*SEARCH_DAY).agg(
+        F.sum("count").alias("n_start"), F.min("price").alias("low"), F.max("price").alias("high")
+    )
+    ranges, settled = as_lookup(whole.withColumn("rounds", F.lit(0))), []
+    while ranges is not None:
+        groups = save_step(union_all(*settled, _describe_ranges(ranked, ranges)))
+        narrowed = groups.where(unsettled).select(
             *SEARCH_DAY,
             "n_start",
             (F.col("rounds") + 1).alias("rounds"),
             F.greatest("min", lower - PRICE_TOLERANCE).alias("low"),
             F.least("max", upper + PRICE_TOLERANCE).alias("high"),
         )
-        kept = prices.join(as_lookup(ranges), list(SEARCH_DAY)).where("price BETWEEN low AND high")
-        narrowed = aggregate_hot(kept, [*SEARCH_DAY, *start], stats, skew)
-        groups = save_step(union_all(groups.where(~unsettled), narrowed))
-    return groups.drop("std")
+        ranges, settled = as_lookup(narrowed), [groups.where(~unsettled)]
+    return settled[0].select(*SEARCH_DAY, *_OUTCOME)
+
+
+def _describe_ranges(ranked: DataFrame, ranges: DataFrame) -> DataFrame:
+    """One scan finds each range's mean and middle rank; a second its deviation and the prices at that rank."""
+    extents = (
+        ranked.join(ranges, list(SEARCH_DAY))
+        .where("price BETWEEN low AND high")
+        .groupBy(*SEARCH_DAY, "n_start", "rounds")
+        .agg(
+            F.sum("count").alias("n_kept"),
+            F.min("price").alias("min"),
+            F.max("price").alias("max"),
+            F.expr("sum(count * price) / sum(count) AS mean"),
+            F.expr("(min(running_total - count) + 1 + max(running_total)) / 2 AS middle"),
+        )
+    )
+    below, above = (F.expr(f"min(price) FILTER (WHERE running_total >= {end}(middle))") for end in ("floor", "ceil"))
+    std = F.expr("sqrt(try_divide(sum(count * pow(price - mean, 2)), sum(count) - 1))")
+    return (
+        ranked.join(as_lookup(extents), list(SEARCH_DAY))
+        .where("price BETWEEN min AND max")
+        .groupBy(*SEARCH_DAY, "n_start", "rounds", "n_kept", "min", "max")
+        .agg(((below + above) / 2).alias("median"), std.alias("std"))
+    )

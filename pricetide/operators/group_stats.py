@@ -48,7 +48,7 @@ def aggregate(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | N
         skew = Skew.measure(hot, keys)
         ordinary, hot = ordinary.unionByName(skew.ordinary_rows(hot)), skew.hot_rows(hot)
     groups = _aggregate_ordinary(ordinary, keys, stats)
-    return groups if skew.is_even else groups.unionByName(aggregate_hot(hot, keys, stats, skew))
+    return groups if skew.is_even else groups.unionByName(_aggregate_hot(hot, keys, stats, skew))
 
 
 def with_group_stats(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | None = None) -> DataFrame:
@@ -66,25 +66,13 @@ def with_group_stats(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: S
         return ordinary
     hot = skew.hot_rows(rows)
     values = checkpoint(hot.select(*keys, *sorted({q.column for q in quantiles.values()})))
-    per_group = as_lookup(aggregate_hot(values, keys, stats, skew))
+    per_group = as_lookup(_aggregate_hot(values, keys, stats, skew))
     if per_group is None:
         return ordinary
     has_more_columns = len(hot.columns) > len(values.columns)
     return ordinary.unionByName(join_null_safe(hot if has_more_columns else values, per_group, keys, "inner"))
 
 
-def aggregate_hot(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew) -> DataFrame:
-    """``aggregate`` for rows that are all of hot keys, and cheap enough to read three times."""
-    keys, quantiles = list(keys), _quantiles_among(stats)
-    others = [stat.alias(name) for name, stat in stats.items() if name not in quantiles]
-    settled = _hot_quantiles(rows, keys, quantiles, skew)
-    return join_null_safe(rows.groupBy(*keys).agg(*others), settled, keys, "inner") if others else settled
-
-
-def _quantiles_among(stats: Stats) -> dict[str, Quantile]:
-    return {name: stat for name, stat in stats.items() if isinstance(stat, Quantile)}
-
-
 def quantile_of_sorted(array: str, fraction: float) -> Column:
     """The interpolated quantile of a sorted array column; null if it is empty."""
     place = f"{fraction}D * (size({array}) - 1)"
@@ -93,6 +81,10 @@ def quantile_of_sorted(array: str, fraction: float) -> Column:
     return F.expr(f"if({below} = {above}, {below}, (1 - {weight}) * {below} + {weight} * {above})")
 
 
+def _quantiles_among(stats: Stats) -> dict[str, Quantile]:
+    return {name: stat for name, stat in stats.items() if isinstance(stat, Quantile)}
+
+
 def _aggregate_ordinary(rows: DataFrame, keys: list[str], stats: Stats) -> DataFrame:
     """For groups known to fit in a task. A sorted list is much cheaper to shuffle than a percentile's buffer."""
     quantiles = _quantiles_among(stats)
@@ -101,6 +93,14 @@ def _aggregate_ordinary(rows: DataFrame, keys: list[str], stats: Stats) -> DataF
     return groups.withColumns({name: quantile_of_sorted(name, q.fraction) for name, q in quantiles.items()})
 
 
+def _aggregate_hot(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew) -> DataFrame:
+    """``aggregate`` for rows that are all of hot keys, and cheap enough to read three times."""
+    keys, quantiles = list(keys), _quantiles_among(stats)
+    others = [stat.alias(name) for name, stat in stats.items() if name not in quantiles]
+    settled = _hot_quantiles(rows, keys, quantiles, skew)
+    return join_null_safe(rows.groupBy(*keys).agg(*others), settled, keys, "inner") if others else settled
+
+
 def _brackets(rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], largest: int) -> DataFrame:
     """Per group and quantile, two values that enclose its neighbours. Groups with few values need none."""
     # The sketch grows with its accuracy and the bracket shrinks with it; the square root balances them.

@@ -1,4 +1,8 @@
-"""Look at the previous row of a key that may have any number of rows."""
+"""Ordered windows over keys that may have any number of rows.
+
+The rows are cut into consecutive segments of even size. A window then runs within each segment,
+and what it needs from earlier segments comes from a table with one row per segment.
+"""
 
 import math
 from collections.abc import Iterable
@@ -6,29 +10,36 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.skew import Skew
+from pricetide.operators.skew import Skew, hot_key_rows
 from pricetide.session import checkpoint
 
 
 def with_previous(rows: DataFrame, keys: Iterable[str], sequence: str, columns: Iterable[str]) -> DataFrame:
-    """Add ``previous``: a struct of ``sequence`` and ``columns`` from the key's preceding row, or null.
-
-    ``sequence`` must be unique within a key. If some key is hot, the rows are cut into consecutive
-    segments of even size, and a segment's first row looks back to the last of the one before.
-    """
+    """Add ``previous``: the unique ``sequence`` and the ``columns`` of the key's preceding row, or null."""
     keys, record = list(keys), F.struct(sequence, *columns)
-    skew = Skew.measure(rows, keys)
-    if skew.is_even:
+    if Skew.measure(rows, keys).is_even:
         return rows.withColumn("previous", F.lag(record).over(Window.partitionBy(*keys).orderBy(sequence)))
 
-    segment = [*keys, "_segment"]
-    # The ranges come from a sample, so the segments are saved before anything depends on them.
-    ranges = rows.repartitionByRange(math.ceil(rows.count() / skew.limit), *keys, sequence)
-    rows = checkpoint(ranges.withColumn("_segment", F.spark_partition_id()))
-    handovers = (
-        rows.groupBy(*segment)
-        .agg(F.max(record).alias("_last"))
-        .select(*segment, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_segment")).alias("_handover"))
-    )
+    rows, segment = _segmented(rows, keys, sequence), [*keys, "_segment"]
+    handover = F.lag(F.max(record)).over(Window.partitionBy(*keys).orderBy("_segment"))
+    handovers = rows.groupBy(*segment).agg(handover.alias("_handover"))
     previous = F.coalesce(F.lag(record).over(Window.partitionBy(*segment).orderBy(sequence)), "_handover")
     return rows.join(handovers, segment).withColumn("previous", previous).drop("_segment", "_handover")
+
+
+def with_running_total(rows: DataFrame, keys: Iterable[str], sequence: str, column: str) -> DataFrame:
+    """Add ``running_total``: the sum of ``column`` over the key's rows up to this one in the unique ``sequence``."""
+    keys = list(keys)
+    rows, segment = _segmented(rows, keys, sequence), [*keys, "_segment"]
+    carried = F.sum(F.sum(column)).over(Window.partitionBy(*keys).orderBy("_segment")) - F.sum(column)
+    handovers = rows.groupBy(*segment).agg(carried.alias("_handover"))
+    total = F.col("_handover") + F.sum(column).over(Window.partitionBy(*segment).orderBy(sequence))
+    return rows.join(handovers, segment).withColumn("running_total", total).drop("_segment", "_handover")
+
+
+def _segmented(rows: DataFrame, keys: list[str], sequence: str) -> DataFrame:
+    spark = rows.sparkSession
+    n_segments = max(math.ceil(rows.count() / hot_key_rows(spark)), spark.sparkContext.defaultParallelism)
+    # The ranges come from a sample, so the segments are saved before anything depends on them.
+    ranges = rows.repartitionByRange(n_segments, *keys, sequence)
+    return checkpoint(ranges.withColumn("_segment", F.spark_partition_id()))

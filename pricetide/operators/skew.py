@@ -1,6 +1,6 @@
 """Find the keys that hold too many rows for one task, and join across them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_, or_
@@ -85,6 +85,14 @@ class Skew:
     def ordinary_rows(self, rows: DataFrame) -> DataFrame:
         return rows if self.is_even else join_null_safe(rows, self.hot_keys, self.keys, "anti")
 
+    def per_key(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply aggregations that each keep the keys apart.
+
+        Ordinary keys are shuffled once for all the steps. Hot keys are shuffled anew for each, by its finer key.
+        """
+        ordinary = steps(self.ordinary_rows(rows).repartition(*self.keys))
+        return ordinary if self.is_even else ordinary.unionByName(steps(self.hot_rows(rows)))
+
     def join(self, rows: DataFrame, per_key: DataFrame, on: Iterable[str]) -> DataFrame:
         """Join ``rows`` to a table with few rows per key, salting only the hot keys.
 

@@ -38,7 +38,15 @@ def test_report_matches_its_statement_on_awkward_rows(spark, awkward_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["price_analysis", "filter_funnel", "price_rollup", "regional_prices", "keyword_suggestions", "perk_premiums"],
+    [
+        "price_analysis",
+        "filter_funnel",
+        "price_rollup",
+        "regional_prices",
+        "keyword_suggestions",
+        "perk_premiums",
+        "seller_concentration",
+    ],
 )
 def test_result_is_the_same_when_keys_are_hot(spark, tables, hot_above, name):
     hot_above(10)
