@@ -1,6 +1,7 @@
 """Run the jobs from a shell or a scheduler. Secrets come from the environment, never from arguments."""
 
 import argparse
+import logging
 import os
 from collections.abc import Sequence
 from datetime import date
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.analytics.fetching import missing_pages
 from pricetide.jobs import fetch, imports, price_history, price_tasks, product_table, stock_bars
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules
+from pricetide.operators.constraints import PRODUCT_CONTRACT, with_violations
 from pricetide.operators.listings import flatten_listings
 from pricetide.plans.catalog import all_plans
 from pricetide.session import build_session
 from pricetide.sinks.database import Database
 from pricetide.sinks.documents import write_document_files
 from pricetide.sinks.warehouse import LAYOUTS, Warehouse
-from pricetide.sources.archive import read_archive_folder
+from pricetide.sources.archive import read_archive
 from pricetide.sources.inputs import read_files, stream_files
 from pricetide.sources.transports import HttpTransport
 from pricetide.sources.watchlist import read_watchlist
@@ -43,7 +45,7 @@ _ARGUMENTS = {
     "--payloads": dict(help="Parquet series payloads; by default those fetched into the warehouse"),
     "--listings": dict(required=True, help="Parquet files of saved raw results"),
     "--tickers": dict(required=True, help="Parquet files of followed symbols"),
-    "--archive": dict(required=True, help="folder of old snapshot files"),
+    "--archive": dict(required=True, help="folder of old snapshot files, or a Parquet table of them"),
     "--folder": dict(required=True, help="new folder for the files, as an absolute path or a URI"),
     "--source": dict(required=True, help="folder in which Parquet files arrive"),
     "--every": dict(help="keep running at this interval, such as '5 minutes'; by default stop when caught up"),
@@ -60,6 +62,7 @@ _ARGUMENTS = {
     "--run-folder": dict(required=True, help="where this run's tasks hand over; reuse it to resume the run"),
     "--jdbc-url": dict(required=True),
     "--table-options": dict(default="", help="text to append to CREATE TABLE, such as distribution keys"),
+    "--skip-invalid": dict(action="store_true", help="leave out rows that break the limits, instead of failing"),
     "--data-dir": dict(required=True, help="folder of input tables"),
     "--output": dict(help="new folder for the result as Parquet; by default its first rows are printed"),
     "task": dict(choices=[*price_tasks.TASKS, "remaining"]),
@@ -68,6 +71,7 @@ _ARGUMENTS = {
     "plan": dict(choices=all_plans(), metavar="plan", help="one of: %(choices)s"),
 }
 _SERVICE = ("--date", "--base-url", "--connections")
+_DATABASE_OPTIONS = ("--connections", "--table-options", "--skip-invalid")
 _RULES = ("--watchlist", "--free-shipping-threshold", "--fence-width")
 
 
@@ -96,9 +100,15 @@ def _fetch_pages(spark: SparkSession, args: Args) -> None:
 
 
 def _run(spark: SparkSession, args: Args) -> None:
-    """Run the daily price job on fetched responses."""
+    """Run the daily price job on fetched responses, and print what was amiss."""
     warehouse = Warehouse(spark, args.warehouse)
     price_history.run_price_history(args.watchlist, _responses(spark, args), warehouse, args.dates, _rules(args))
+    quarantined, violations = (
+        price_history.on_run_dates(warehouse[name].read(), args.dates)
+        for name in ("response_quarantine", "product_violations")
+    )
+    quarantined.groupBy("search_date", "reason").count().show()
+    violations.where("n_rows > 0").show()
 
 
 def _task(spark: SparkSession, args: Args) -> None:
@@ -138,7 +148,9 @@ def _compact(spark: SparkSession, args: Args) -> None:
 
 def _import_archive(spark: SparkSession, args: Args) -> None:
     """Add a folder of old snapshots to the product table."""
-    imports.import_archive(read_archive_folder(spark, args.archive), Warehouse(spark, args.warehouse))
+    warehouse = Warehouse(spark, args.warehouse)
+    imports.import_archive(read_archive(spark, args.archive), warehouse)
+    warehouse["archive_problems"].read().groupBy("problem").count().show()
 
 
 def _export(spark: SparkSession, args: Args) -> None:
@@ -152,7 +164,10 @@ def _load_database(spark: SparkSession, args: Args) -> None:
     """Copy new dates to a SQL database, as PRICETIDE_DB_USER with PRICETIDE_DB_PASSWORD."""
     user, password = os.environ.get("PRICETIDE_DB_USER"), os.environ.get("PRICETIDE_DB_PASSWORD")
     database = Database(args.jdbc_url, user, password, args.connections)
-    imports.load_database(Warehouse(spark, args.warehouse)["products"].read(), database, args.table_options)
+    products = Warehouse(spark, args.warehouse)["products"].read()
+    if args.skip_invalid:
+        products = with_violations(products, PRODUCT_CONTRACT.checks()).where("reasons = ''")
+    imports.load_database(products, database, args.table_options)
 
 
 def _fetch_series(spark: SparkSession, args: Args) -> None:
@@ -205,7 +220,7 @@ _COMMANDS = {
     "compact": (_compact, "table", "--warehouse"),
     "import-archive": (_import_archive, "--warehouse", "--archive"),
     "export": (_export, "--warehouse", *_RULES, "--listings", "--folder"),
-    "load-database": (_load_database, "--warehouse", "--jdbc-url", "--connections", "--table-options"),
+    "load-database": (_load_database, "--warehouse", "--jdbc-url", *_DATABASE_OPTIONS),
     "fetch-series": (_fetch_series, "--warehouse", "--tickers", *_SERVICE),
     "bars": (_bars, "--warehouse", "--payloads"),
     "stream-prices": (_stream_prices, "--warehouse", *_RULES, "--source", "--every"),
@@ -223,4 +238,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
+    logging.basicConfig()
+    logging.getLogger("pricetide").setLevel(logging.INFO)
     args.handler(build_session(), args)

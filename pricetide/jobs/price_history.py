@@ -18,8 +18,8 @@ from pricetide.sinks.warehouse import Warehouse
 from pricetide.sources.watchlist import read_watchlist
 
 
-def on_run_dates(responses: DataFrame, run_dates: Collection[datetime.date] | None) -> DataFrame:
-    return responses if run_dates is None else responses.where(is_among("search_date", run_dates))
+def on_run_dates(rows: DataFrame, run_dates: Collection[datetime.date] | None) -> DataFrame:
+    return rows if run_dates is None else rows.where(is_among("search_date", run_dates))
 
 
 def run_price_history(

@@ -93,5 +93,5 @@ def price_later_listings(listings: DataFrame, cutoff: datetime.date, folder: Mod
     train_fair_prices(listings.where(F.col("search_date") < cutoff), folder)
     later = predict_fair_prices(listings.where((F.col("search_date") >= cutoff) & (F.col("price") > 0)), folder)
     predictions = checkpoint(later.select(*LISTING_KEY, "price", "predicted_price", "search_median"))
-    folder.save_table("quality", fair_price_quality(predictions))
+    folder.report_quality(fair_price_quality(predictions))
     return predictions.drop("search_median")

@@ -82,5 +82,5 @@ def backtest_forecast(products: DataFrame, cutoff: datetime.date, folder: ModelF
     """Forecast the week after ``cutoff``, and save the ``quality`` against what the product table holds for it."""
     prices = checkpoint(daily_prices(products))
     forecasts = checkpoint(forecast_prices(prices, cutoff))
-    folder.save_table("quality", forecast_quality(forecasts, prices))
+    folder.report_quality(forecast_quality(forecasts, prices))
     return forecasts

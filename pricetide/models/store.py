@@ -1,10 +1,14 @@
 """Saved models. Each lives in a new folder of its own, beside the tables and the report that belong to it."""
 
+import logging
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 class ModelFolder:
     def __init__(self, spark: SparkSession, path: str):
@@ -23,5 +27,11 @@ class ModelFolder:
     def save_table(self, name: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.path}/{name}")
 
+    def report_quality(self, measures: DataFrame) -> None:
+        """Save one row of measures as the table ``quality``, and log it."""
+        self.save_table("quality", measures)
+        if log.isEnabledFor(logging.INFO):
+            log.info("Quality of %s: %s", self.path, self.load_table("quality").first().asDict())
+
     def load_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}")

@@ -58,7 +58,7 @@ def classify_bundles(labels: DataFrame, listings: DataFrame, cutoff: datetime.da
     """Train on the labels before ``cutoff``, score all titles, and save the ``quality`` on the later labels."""
     train_bundle_model(labels.where(F.col("labelled_on") < cutoff), folder)
     scores = checkpoint(score_bundles(listings.select("title").union(labels.select("title")), folder))
-    folder.save_table("quality", bundle_quality(scores, labels.where(F.col("labelled_on") >= cutoff)))
+    folder.report_quality(bundle_quality(scores, labels.where(F.col("labelled_on") >= cutoff)))
     return scores
 
 

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from pricetide.filesystem import Folder
 from pricetide.schemas import Columns, ddl
 
+# What Spark calls the folder for null values of a partition column.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -120,7 +123,8 @@ class Table:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return self.spark.range(1).selectExpr(*nulls).where(F.lit(False))
         schema = ddl({"load": "string", self.layout.partition_by: "string", **columns})
-        return self.spark.read.load(folders, self.layout.format, schema, basePath=self.path).select(*columns)
+        reader = self.spark.read.options(basePath=self.path, mode="FAILFAST")
+        return reader.load(folders, self.layout.format, schema).select(*columns)
 
     def create(self) -> None:
         """Record the declared columns, unless the table exists."""
@@ -142,6 +146,8 @@ class Table:
         for name in self._folder.names(load):
             if name.startswith(prefix):
                 loads.setdefault(name.removeprefix(prefix), []).append(load)
+        if _NULL_PARTITION in loads:
+            raise ValueError(f"Rows without a {self.layout.date_column} cannot be loaded into {self.path}")
         self._publish(loads)
 
     def compact(self) -> None:

@@ -75,6 +75,12 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, self._locations.get(name, f"{self.root}/{name}"), LAYOUTS[name])
 
+    def register_views(self, prefix: str = "") -> None:
+        """Make the existing tables, as they stand now, available to ``spark.sql`` under their names."""
+        for name in LAYOUTS:
+            if (table := self[name]).exists:
+                table.read().createOrReplaceTempView(prefix + name)
+
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream that writes to this warehouse remembers its progress."""
         return f"{self.root}/_streams/{name}"

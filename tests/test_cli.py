@@ -29,7 +29,7 @@ def test_a_report_is_written_to_a_new_folder_only(spark, tmp_path):
 
 
 def test_history_goes_from_saved_results_to_files_and_back_to_a_database(spark, warehouse, tmp_path):
-    raw(result(100), result(300), result(search_date=day(1))).write.parquet(f"{tmp_path}/saved")
+    raw(result(100), result(300, address=None), result(search_date=day(1))).write.parquet(f"{tmp_path}/saved")
     inputs = ["--watchlist", watchlist_file(tmp_path, "lamp"), "--listings", f"{tmp_path}/saved"]
     main(["backfill", "--warehouse", warehouse.root, *inputs, "--first-date", "2025-03-04"])
     main(["export", "--warehouse", warehouse.root, *inputs, "--folder", f"{tmp_path}/files"])
@@ -37,8 +37,8 @@ def test_history_goes_from_saved_results_to_files_and_back_to_a_database(spark,
     assert values(warehouse["summary"].read(), "search_date", "median") == [(day(0), 200), (day(1), 10_000)]
 
     with embedded_database(spark) as database:
-        main(["load-database", "--warehouse", warehouse.root, "--jdbc-url", database.url])
-        assert values(spark.read.jdbc(database.url, "price_analysis"), "median") == [200, 10_000]
+        main(["load-database", "--warehouse", warehouse.root, "--jdbc-url", database.url, "--skip-invalid"])
+        assert values(spark.read.jdbc(database.url, "price_analysis"), "median") == [100, 10_000]
 
 
 def test_price_stream_reads_the_watchlist_file(warehouse, tmp_path):

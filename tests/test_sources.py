@@ -7,6 +7,7 @@ from pricetide.analytics.archive_reports import archive_inventory, archive_repla
 from pricetide.jobs.imports import import_archive
 from pricetide.jobs.product_table import export_filtered_files
 from pricetide.operators.cleaning import clean_listings
+from pricetide.plans.archive import read_archive_selected
 from pricetide.schemas import ARCHIVE_FILE, PRODUCT, SEARCH_DAY
 from pricetide.sinks.documents import filtered_documents, write_document_files
 from pricetide.sources import archive
@@ -57,9 +58,11 @@ def test_a_malformed_watchlist_fails(spark, tmp_path, text):
 
 
 def test_a_folder_reads_like_the_table(spark, tmp_path):
+    (tmp_path / "archive_files").mkdir()
     for name, text in FILES.items():
-        (tmp_path / name).write_text(text, encoding="utf-8")
-    assert_same_rows(archive.read_archive_folder(spark, str(tmp_path)), files_of(FILES))
+        (tmp_path / "archive_files" / name).write_text(text, encoding="utf-8")
+    assert_same_rows(archive.read_archive(spark, f"{tmp_path}/archive_files"), files_of(FILES))
+    assert_same_rows(read_archive_selected(spark, str(tmp_path)), archive.read_selected(files_of(FILES)))
 
 
 def test_each_kind_is_read_and_the_rest_reported():

@@ -48,6 +48,19 @@ def test_a_stopped_load_changes_nothing(warehouse, stop_before_publishing):
     assert len(warehouse["products"].retired_folders()) == 1
 
 
+def test_a_row_without_a_date_refuses_its_load(warehouse):
+    with pytest.raises(ValueError, match="without a search_date"):
+        warehouse["products"].append(products(product(), product(search_date=None)))
+    assert warehouse["products"].is_empty
+
+
+def test_tables_can_be_queried_in_sql(spark, warehouse):
+    warehouse["products"].append(products(product(3)))
+    warehouse.register_views("shop_")
+    assert spark.sql("SELECT price FROM shop_products").first().price == 3
+    assert spark.catalog.dropTempView("shop_products") and not spark.catalog.tableExists("shop_bars")
+
+
 def test_the_slower_of_two_writers_fails(warehouse):
     one, other = warehouse["products"], warehouse["products"]
     guarded_append(one, products(product(1)))
