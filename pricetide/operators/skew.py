@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricetide.session import checkpoint, local_table
 
 HOT_KEY_SETTING = "spark.pricetide.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 250_000
 MAX_BROADCAST_ROWS = 100_000
 _MAX_PUSHED_KEYS = 20
 # Salts are hashed to tasks, so each must be well below a task's share for the load to even out.

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.keys import one_per_key, repeated_keys
 from pricetide.session import checkpoint
 from pricetide.sinks.table import Table
 
@@ -75,28 +76,35 @@ def read_keys(table: Table, scope: DataFrame) -> DataFrame:
     return table.read(table.partitions_of(scope)).join(scope, scope.columns, "semi")
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """One of ``rows`` for each key that ``seen`` lacks, so that a row delivered again counts once."""
+    keys = list(keys)
+    unseen = rows.join(seen, keys, "anti")
+    # Repeats within one delivery are rare, and looking for them shuffles only the keys.
+    return unseen if repeated_keys(rows, keys).isEmpty() else checkpoint(one_per_key(unseen, keys))
+
+
 def replace_keys(table: Table, rows: DataFrame, scope: DataFrame, within: Collection[str] | None = None) -> None:
     """Put ``rows`` in place of every stored row that matches a row of ``scope`` in all its columns.
 
-    Only the partitions with such rows are rewritten. With ``within``, no others are looked at.
+    Only the pieces with such rows are rewritten. ``within`` confines the search to some partitions.
     """
     if table.is_empty:
         table.append(rows)
         return
     scope = checkpoint(scope.distinct())
     if within is None and table.layout.date_column in scope.columns:
-        partitions = table.partitions_of(scope)
-    else:
-        partitions = table.partitions_of(table.read(within).join(scope, scope.columns, "semi"))
-    untouched = table.read(partitions).join(scope, scope.columns, "anti")
-    table.replace_partitions(untouched.unionByName(rows.select(*untouched.columns)), partitions)
+        within = table.partitions_of(scope)
+    pieces = table.pieces_matching(scope, within)
+    untouched = table.read_pieces(pieces).join(scope, scope.columns, "anti")
+    table.replace(pieces, untouched.unionByName(rows.select(*untouched.columns)))
 
 
 def merge(table: Table, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
     """Rewrite the partitions that ``rows`` fall into as ``resolve`` of their stored and new rows together."""
-    partitions = table.partitions_of(rows)
-    stored = table.read(partitions)
-    table.replace_partitions(resolve(stored.unionByName(rows.select(*stored.columns))), partitions)
+    pieces = table.pieces(table.partitions_of(rows))
+    stored = table.read_pieces(pieces)
+    table.replace(pieces, resolve(stored.unionByName(rows.select(*stored.columns))))
 
 
 def quarantine(table: Table, rows: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 Appending to a plain folder can leave a date half loaded, and overwriting a partition deletes the
 old rows before the new ones are in place. So Spark writes each load to a new folder, and only
-then is a small index published that says which folders make up each partition::
+then is a small index published that says which folders make up the table::
 
     products/load=3f9c.../search_date=2025-04-01/part-00000.parquet
     products/_index/0000000002.json
@@ -15,6 +15,7 @@ import datetime
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -58,25 +59,30 @@ class Layout:
 
 def write_clustered(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write a new folder in the layout, in files of even size however skewed the keys are."""
-    typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.columns.items()))
-    (
-        typed.withColumn(layout.partition_by, layout.partition)
+    rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.columns.items()))
+    rows, order = rows.withColumn(layout.partition_by, layout.partition), (layout.partition_by, *layout.cluster_by)
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         # Rebalancing merges small partitions and splits large ones, without the sampling pass of a full sort.
-        .hint("rebalance", *([layout.partition_by] if layout.date_column else layout.cluster_by))
-        .sortWithinPartitions(layout.partition_by, *layout.cluster_by)
-        .write.save(path, layout.format, partitionBy=layout.partition_by)
-    )
+        rows = rows.hint("rebalance", *([layout.partition_by] if layout.date_column else layout.cluster_by))
+    else:
+        rows = rows.repartitionByRange(*order, F.spark_partition_id())
+    rows.sortWithinPartitions(*order).write.save(path, layout.format, partitionBy=layout.partition_by)
 
 
 def _index_name(version: int) -> str:
     return f"_index/{version:010d}.json"
 
 
+def _partition_of(piece: str) -> str:
+    return piece.rpartition("=")[2]
+
+
 class Table:
     """A table as it stood when this handle was opened, plus the handle's own loads.
 
-    A missing table reads as empty. If another writer publishes first, a load fails with
-    ``FileExistsError`` instead of acting on what it saw earlier.
+    It consists of *pieces*: the folders that single loads wrote for single partitions. A missing
+    table reads as empty. If another writer publishes first, a load fails with ``FileExistsError``
+    instead of acting on what it saw earlier.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -84,12 +90,12 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self.version = self._latest_version()
-        self._loads: dict[str, list[str]] = {}
+        self._pieces: list[str] = []
         if self.exists:
             index = json.loads(self._folder.read_text(_index_name(self.version)))
             if index["columns"] != dict(layout.columns):
                 raise ValueError(f"{self.path} was created with other columns: {ddl(index['columns'])}")
-            self._loads = index["partitions"]
+            self._pieces = index["pieces"]
 
     @property
     def exists(self) -> bool:
@@ -97,69 +103,81 @@ class Table:
 
     @property
     def is_empty(self) -> bool:
-        return not self._loads
-
-    @property
-    def partitions(self) -> list[str]:
-        """The values of the partitions that hold rows, as text."""
-        return sorted(self._loads)
+        return not self._pieces
 
     def loaded_dates(self) -> set[datetime.date]:
         """The dates held by a table that is partitioned by date. No rows are read."""
-        return {datetime.date.fromisoformat(value) for value in self._loads}
+        return {datetime.date.fromisoformat(_partition_of(piece)) for piece in self._pieces}
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The existing partitions into which some of ``rows`` fall."""
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The existing partitions into which some of ``rows`` fall. There is at most one per date."""
         if self.is_empty:
-            return []
+            return set()
         values = rows.select(self.layout.partition.cast("string")).distinct().collect()
-        return sorted(value for (value,) in values if value in self._loads)
+        return {value for (value,) in values} & set(map(_partition_of, self._pieces))
+
+    def pieces(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The pieces of the given partitions, by default of all."""
+        return [piece for piece in self._pieces if partitions is None or _partition_of(piece) in partitions]
+
+    def pieces_matching(self, keys: DataFrame, partitions: Collection[str] | None = None) -> list[str]:
+        """The ``pieces`` that have a row equal to some row of ``keys`` in its columns."""
+        if not (pieces := self.pieces(partitions)):
+            return []
+        name = self.layout.partition_by
+        found = self._scan(pieces).join(keys, keys.columns, "semi").select("load", name).distinct().collect()
+        return [f"load={load}/{name}={value}" for load, value in found]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, by default all."""
-        columns = self.layout.columns
-        folders = [f"{self.path}/{name}" for name in self._live_folders(partitions)]
-        if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-            return self.spark.range(1).selectExpr(*nulls).where(F.lit(False))
-        schema = ddl({"load": "string", self.layout.partition_by: "string", **columns})
-        reader = self.spark.read.options(basePath=self.path, mode="FAILFAST")
-        return reader.load(folders, self.layout.format, schema).select(*columns)
+        return self.read_pieces(self.pieces(partitions))
+
+    def read_pieces(self, pieces: Collection[str]) -> DataFrame:
+        if pieces:
+            return self._scan(pieces).select(*self.layout.columns)
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.layout.columns.items())
+        return self.spark.range(1).selectExpr(*nulls).where(F.lit(False))
 
     def create(self) -> None:
         """Record the declared columns, unless the table exists."""
-        self._publish(self._loads)
+        self._publish(self._pieces)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Further columns are left out."""
-        self.replace_partitions(rows, ())
+        self.replace((), rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self.replace_partitions(rows, self.partitions)
+        self.replace(self._pieces, rows)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """In one step, retire ``partitions`` and add ``rows``, which may be derived from them."""
+    def replace(self, pieces: Collection[str], rows: DataFrame) -> None:
+        """In one step, retire ``pieces`` and add ``rows``, which may be derived from them."""
         load = f"load={uuid.uuid4().hex}"
         write_clustered(rows, f"{self.path}/{load}", self.layout)
-        retired, prefix = set(partitions), f"{self.layout.partition_by}="
-        loads = {value: list(names) for value, names in self._loads.items() if value not in retired}
-        for name in self._folder.names(load):
-            if name.startswith(prefix):
-                loads.setdefault(name.removeprefix(prefix), []).append(load)
-        if _NULL_PARTITION in loads:
+        written = self._written_by(load)
+        if _NULL_PARTITION in map(_partition_of, written):
             raise ValueError(f"Rows without a {self.layout.date_column} cannot be loaded into {self.path}")
-        self._publish(loads)
+        self._publish(sorted(set(self._pieces).difference(pieces).union(written)))
 
     def compact(self) -> None:
-        """Rewrite as one the partitions that several appends have left in pieces."""
-        if pieced := [value for value, loads in self._loads.items() if len(loads) > 1]:
-            self.replace_partitions(self.read(pieced), pieced)
+        """Rewrite as one piece each partition that consists of several."""
+        counts = Counter(map(_partition_of, self._pieces))
+        if pieces := self.pieces({partition for partition, n in counts.items() if n > 1}):
+            self.replace(pieces, self.read_pieces(pieces))
 
     def retired_folders(self) -> list[str]:
         """Folders the table no longer uses, for a retention policy to expire while no load is running."""
         loads = [name for name in self._folder.names(".") if name.startswith("load=")]
-        written = {f"{load}/{name}" for load in loads for name in self._folder.names(load) if "=" in name}
-        return [f"{self.path}/{name}" for name in sorted(written - set(self._live_folders(None)))]
+        written = {piece for load in loads for piece in self._written_by(load)}
+        return [f"{self.path}/{piece}" for piece in sorted(written.difference(self._pieces))]
+
+    def _scan(self, pieces: Collection[str]) -> DataFrame:
+        schema = ddl({"load": "string", self.layout.partition_by: "string", **self.layout.columns})
+        reader = self.spark.read.options(basePath=self.path, mode="FAILFAST")
+        return reader.load([f"{self.path}/{piece}" for piece in pieces], self.layout.format, schema)
+
+    def _written_by(self, load: str) -> list[str]:
+        prefix = f"{self.layout.partition_by}="
+        return [f"{load}/{name}" for name in self._folder.names(load) if name.startswith(prefix)]
 
     def _latest_version(self) -> int:
         """Versions are consecutive, so the last is found by bisection, however long a stream has been adding them."""
@@ -168,14 +186,9 @@ class Table:
             bound *= 2
         return bisect_left(range(1, bound), True, key=lambda version: not self._folder.has(_index_name(version)))
 
-    def _live_folders(self, partitions: Collection[str] | None) -> list[str]:
-        values = self.partitions if partitions is None else partitions
-        return [f"{load}/{self.layout.partition_by}={value}" for value in values for load in self._loads.get(value, ())]
-
-    def _publish(self, loads: dict[str, list[str]]) -> None:
-        if self.exists and loads == self._loads:
+    def _publish(self, pieces: list[str]) -> None:
+        if self.exists and pieces == self._pieces:
             return
-        version = self.version + 1
-        index = {"columns": dict(self.layout.columns), "partitions": loads}
-        self._folder.publish_text(_index_name(version), json.dumps(index))
-        self.version, self._loads = version, loads
+        index = {"columns": dict(self.layout.columns), "pieces": pieces}
+        self._folder.publish_text(_index_name(self.version + 1), json.dumps(index))
+        self.version, self._pieces = self.version + 1, pieces

@@ -43,7 +43,7 @@ LAYOUTS = {
     "bar_profile": Layout({"column_name": "string", "data_type": "string", "n_rows": "bigint", "n_filled": "bigint"}),
     # Tables that are derived from the input and kept current.
     "fetched_bars": Layout(schemas.DAILY_BAR),
-    "latest_pages": _by_date(schemas.SEARCH_METADATA | {"page_offset": "bigint", "body": "string"}),
+    "usable_pages": _by_date(schemas.SEARCH_METADATA | {"page_offset": "bigint", "body": "string"}),
     "listings": _by_date(schemas.FLAT_LISTING | {"fetch_id": "bigint"}),
     "candidates": _by_date(schemas.CLEANED_LISTING),
     "listing_prices": _by_date(schemas.LISTING_PRICE),

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, candidate_listings, drop_price_outliers
-from pricetide.operators.keys import one_per_key, repeated_keys
 from pricetide.operators.listings import flatten_listings, shape_products
 from pricetide.operators.skew import Skew
 from pricetide.operators.summary import summarise_prices
 from pricetide.schemas import LISTING_KEY, SEARCH_DAY
 from pricetide.session import checkpoint, together
-from pricetide.sinks.loading import read_keys, replace_keys
+from pricetide.sinks.loading import read_keys, replace_keys, unseen_rows
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.streaming.runner import start_stream
 
@@ -21,14 +20,11 @@ def apply_candidates(batch: DataFrame, warehouse: Warehouse, rules: CleaningRule
     A late row moves the fence, and may so bring back a price that was an outlier before. That is
     why all candidates are kept, not only the survivors.
     """
-    batch, keys = checkpoint(batch), [*LISTING_KEY, "entry_id"]
+    batch = checkpoint(batch)
     search_days = checkpoint(batch.select(*SEARCH_DAY).distinct())
     candidates, products = warehouse["candidates"], warehouse["products"]
     earlier = read_keys(candidates, search_days)
-    fresh = batch.join(earlier, keys, "anti")
-    # Repeats within a batch are rare, and looking for them shuffles only the keys.
-    if not repeated_keys(batch, keys).isEmpty():
-        fresh = checkpoint(one_per_key(fresh, keys))
+    fresh = unseen_rows(batch, earlier, [*LISTING_KEY, "entry_id"])
     affected = earlier.unionByName(fresh)
 
     def redo() -> None:

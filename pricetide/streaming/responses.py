@@ -6,27 +6,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.operators.keys import latest_per_key
 from pricetide.operators.pages import inspect_responses, page_listings
-from pricetide.schemas import PAGE_KEY, SEARCH_DAY
-from pricetide.session import checkpoint
-from pricetide.sinks.loading import merge, quarantine, replace_keys
+from pricetide.schemas import PAGE_KEY, RESPONSE_KEY, SEARCH_DAY
+from pricetide.session import checkpoint, together
+from pricetide.sinks.loading import quarantine, read_keys, replace_keys, unseen_rows
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.streaming.runner import start_stream, start_upserts
 
 
 def apply_responses(batch: DataFrame, warehouse: Warehouse) -> None:
-    """Keep each request's latest usable page, then redo the listings of the searches that got one.
+    """Store the usable pages, redo the listings of the searches that got one, and quarantine the rest.
 
     Pages are kept even while they do not count, as their first page may still arrive or change.
     """
-    batch, pages = checkpoint(inspect_responses(batch)), warehouse["latest_pages"]
-    usable = batch.where("reason IS NULL")
-    quarantine(warehouse["response_quarantine"], batch.where("reason IS NOT NULL"))
-    merge(pages, usable, lambda rows: latest_per_key(rows, PAGE_KEY, "fetch_id"))
-
-    search_days = checkpoint(usable.select(*SEARCH_DAY).distinct())
-    stored = pages.read(pages.partitions_of(search_days))
-    headers = stored.drop("body").join(search_days, list(SEARCH_DAY), "semi")
-    replace_keys(warehouse["listings"], page_listings(headers, stored), search_days)
+    batch, pages = checkpoint(inspect_responses(batch)), warehouse["usable_pages"]
+    usable, unusable = batch.where("reason IS NULL"), batch.where("reason IS NOT NULL")
+
+    def redo() -> None:
+        search_days = checkpoint(usable.select(*SEARCH_DAY).distinct())
+        pages.append(unseen_rows(usable, read_keys(pages, search_days), RESPONSE_KEY))
+        stored = read_keys(pages, search_days)
+        latest = latest_per_key(stored.drop("body"), PAGE_KEY, "fetch_id")
+        replace_keys(warehouse["listings"], page_listings(latest, stored), search_days)
+
+    together(batch.sparkSession, redo, lambda: quarantine(warehouse["response_quarantine"], unusable))
 
 
 def stream_listings(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -27,11 +27,13 @@ def start_stream(
     )
 
 
-def start_upserts(table: str, totals: DataFrame, key: str, warehouse: Warehouse, every: str | None) -> StreamingQuery:
+def start_upserts(name: str, totals: DataFrame, key: str, warehouse: Warehouse, every: str | None) -> StreamingQuery:
     """Mirror a streaming aggregate in a table. Spark's state counts each row once; the table gets whole totals."""
 
     def upsert(batch: DataFrame) -> None:
-        updated = checkpoint(batch)
-        replace_keys(warehouse[table], updated, updated.select(key))
+        table = warehouse[name]
+        # A stateful stream's session has no adaptive execution. The union moves the rows into the table's.
+        updated = table.read_pieces([]).unionByName(checkpoint(batch))
+        replace_keys(table, updated, updated.select(key))
 
-    return start_stream(table, totals, upsert, warehouse, every)
+    return start_stream(name, totals, upsert, warehouse, every)

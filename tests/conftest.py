@@ -50,10 +50,10 @@ def stop_before_publishing(monkeypatch):
     def arrange(name: str, times: int = 1) -> None:
         publish, stops = Table._publish, iter(range(times))
 
-        def stopping(table, loads):
+        def stopping(table, pieces):
             if table.path.endswith(f"/{name}") and next(stops, None) is not None:
                 raise InterruptedError(f"stopped before publishing {name}")
-            publish(table, loads)
+            publish(table, pieces)
 
         monkeypatch.setattr(Table, "_publish", stopping)
 

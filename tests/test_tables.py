@@ -94,13 +94,26 @@ def test_one_loaded_date_cancels_its_whole_batch(warehouse):
     assert values(warehouse["products"].read(), "search_date") == [day(0), day(7), day(8), day(8)]
 
 
-def test_replacing_keys_rewrites_only_the_partitions_that_hold_them(warehouse):
+def test_replacing_keys_rewrites_only_the_pieces_that_hold_them(warehouse):
     table = warehouse["products"]
     table.append(products(product(id="a"), product(id="b", search_date=day(1))))
-    untouched = table.read([str(day(1))]).inputFiles()
+    replaced = table.read([str(day(0))]).inputFiles()
+    table.append(products(product(id="c")))
+    untouched = set(table.read().inputFiles()) - set(replaced)
     replace_keys(table, products(product(id="a", search_date=day(2))), products(product(id="a")).select("id"))
-    assert table.loaded_dates() == {day(1), day(2)}
-    assert table.read([str(day(1))]).inputFiles() == untouched
+    assert values(table.read(), "id", "search_date") == [("a", day(2)), ("b", day(1)), ("c", day(0))]
+    assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_one_hot_date_and_search_is_written_by_many_tasks(spark, tmp_path, adaptive):
+    other = spark.newSession()
+    other.conf.set("spark.sql.adaptive.enabled", adaptive)
+    other.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    columns = {"search_date": "date", "search_terms": "string", "price": "double"}
+    table = Table(other, tmp_path, Layout(columns, "search_date", cluster_by=("search_terms",)))
+    table.append(other.range(0, 100_000, numPartitions=8).select(F.lit(day(0)), F.lit("hot"), "id").toDF(*columns))
+    assert table.read().count() == 100_000 and len(table.read().inputFiles()) >= 4
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
