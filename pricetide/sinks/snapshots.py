@@ -1,7 +1,7 @@
 """What each stage of the price job saw: the 'raw', 'metadata', 'selected' and 'filtered' snapshots.
 
-They are JSON lines, in a folder per date and sorted by search. A folder per search as well would
-mean millions of tiny files, and searches hold characters that folder names cannot.
+They are gzipped JSON lines, in a folder per date and sorted by search. A folder per search as well
+would mean millions of tiny files, and searches hold characters that folder names cannot.
 """
 
 import datetime

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pricetide.filesystem import Folder
 from pricetide.schemas import Columns, ddl
 
+_WRITE_OPTIONS = {"json": {"compression": "gzip"}}
 # What Spark calls the folder for null values of a partition column.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -66,7 +67,8 @@ def write_clustered(rows: DataFrame, path: str, layout: Layout) -> None:
         rows = rows.hint("rebalance", *([layout.partition_by] if layout.date_column else layout.cluster_by))
     else:
         rows = rows.repartitionByRange(*order, F.spark_partition_id())
-    rows.sortWithinPartitions(*order).write.save(path, layout.format, partitionBy=layout.partition_by)
+    writer = rows.sortWithinPartitions(*order).write.options(**_WRITE_OPTIONS.get(layout.format, {}))
+    writer.save(path, layout.format, partitionBy=layout.partition_by)
 
 
 def _index_name(version: int) -> str:
