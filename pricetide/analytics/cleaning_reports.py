@@ -31,8 +31,9 @@ from pricetide.schemas import SEARCH_DAY
 
 def price_fences(listings: DataFrame, watchlist: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The outlier bounds of each date and entry, and how many prices lie beyond each."""
-    prices = candidate_listings(listings, watchlist, rules).where("price IS NOT NULL").select(*FENCE_KEY, "price")
-    fenced = with_group_stats(prices, FENCE_KEY, fence_stats(), pair_skew(listings, watchlist))
+    skew = pair_skew(listings, watchlist)
+    prices = candidate_listings(listings, watchlist, rules, skew).where("price IS NOT NULL").select(*FENCE_KEY, "price")
+    fenced = with_group_stats(prices, FENCE_KEY, fence_stats(), skew)
     lower, upper = fence_bounds(F.col("fence_median"), F.col("fence_std"), rules.fence_width)
     all_equal = (F.count("*") > 1) & (F.min("price") == F.max("price"))
     return fenced.groupBy("search_date", "entry_id", "search_terms").agg(
@@ -54,12 +55,13 @@ def filter_funnel(listings: DataFrame, watchlist: DataFrame, rules: CleaningRule
         "free_shipping": has_cheap_free_shipping(rules.free_shipping_threshold),
         "interest_free": is_interest_free(),
     }
+    skew = pair_skew(listings, watchlist)
     judged = (
-        attach_watchlist(listings, watchlist)
+        attach_watchlist(listings, watchlist, skew)
         .withColumn("fate", F.coalesce(*(F.when(broken, name) for name, broken in row_rules.items())))
         .withColumn("price", F.when(F.isnull("fate"), F.col("price")))
     )
-    fenced = with_group_stats(judged, FENCE_KEY, fence_stats(), pair_skew(listings, watchlist))
+    fenced = with_group_stats(judged, FENCE_KEY, fence_stats(), skew)
     fate = F.coalesce("fate", F.when(is_outside_fence(rules.fence_width), "outlier").otherwise("kept"))
     counts = (F.count_if(F.col("fate") == name).alias(f"n_{name}") for name in (*row_rules, "outlier", "kept"))
     by_entry = fenced.withColumn("fate", fate).groupBy("search_date", "entry_id", "search_terms")
@@ -68,11 +70,12 @@ def filter_funnel(listings: DataFrame, watchlist: DataFrame, rules: CleaningRule
 
 def keyword_impact(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
     """What each keyword matches among its search's new goods, and how much of that no other keyword does."""
-    listings = keep_new(listings).select("search_terms", "title", "price")
+    listings = keep_new(listings)
+    skew = Skew.measure(listings, ["search_terms"])
     entries = watchlist.withColumn("each_keyword", distinct_keywords("keywords"))
     # The combined pattern is cheap, so single keywords are tried only on the titles it matches.
     matches = (
-        attach_watchlist(listings, entries)
+        attach_watchlist(listings, entries, skew)
         .where(has_keyword())
         .withColumn("matching", once(F.filter("each_keyword", lambda keyword: title_matches("title", keyword))))
         .withColumn("alone", F.size("matching") == 1)
@@ -80,7 +83,7 @@ def keyword_impact(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
     stats = {"n_matched": F.count("*"), "n_alone": F.count_if("alone"), "matched_median": median("price")}
     keys = ["search_terms", "entry_id", "keyword"]
-    matched = aggregate(matches.select(*keys, "alone", "price"), keys, stats, Skew.measure(listings, ["search_terms"]))
+    matched = aggregate(matches.select(*keys, "alone", "price"), keys, stats, skew)
     considered = listings.groupBy("search_terms").agg(F.count("*").alias("n_rows"))
     return (
         entries.join(considered, "search_terms", "left")
@@ -113,11 +116,12 @@ def rule_sensitivity(
     The settings are columns of the same rows, so the keywords are matched and the rows shuffled once.
     """
     any_shipping = replace(DEFAULT_RULES, free_shipping_threshold=float("-inf"))
-    rows = candidate_listings(listings, watchlist, any_shipping).withColumns(
+    skew = pair_skew(listings, watchlist)
+    rows = candidate_listings(listings, watchlist, any_shipping, skew).withColumns(
         {f"price_{i}": F.when(~has_cheap_free_shipping(limit), F.col("price")) for i, limit in enumerate(thresholds)}
     )
     fences = {f"{name}_{i}": stat for i in range(len(thresholds)) for name, stat in fence_stats(f"price_{i}").items()}
-    fenced = with_group_stats(rows, FENCE_KEY, fences, pair_skew(listings, watchlist))
+    fenced = with_group_stats(rows, FENCE_KEY, fences, skew)
 
     totals, outcomes = [], []
     for i, threshold in enumerate(thresholds):

@@ -23,8 +23,9 @@ def cheapest_offers(
     listings: DataFrame, watchlist: DataFrame, n: int = 3, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The ``n`` cheapest different comparable listings of each date and search."""
-    candidates = candidate_listings(listings, watchlist, rules)
-    comparable = drop_price_outliers(candidates, rules.fence_width, pair_skew(listings, watchlist))
+    skew = pair_skew(listings, watchlist)
+    candidates = candidate_listings(listings, watchlist, rules, skew)
+    comparable = drop_price_outliers(candidates, rules.fence_width, skew)
     offers = comparable.where("id IS NOT NULL AND price > 0")
     best_of_id = top_per_key(offers, [*SEARCH_DAY, "id"], ["price", "pos"], 1).drop("place")
     cheapest = top_per_key(best_of_id, SEARCH_DAY, ["price", "pos"], n)

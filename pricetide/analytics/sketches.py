@@ -26,7 +26,8 @@ HLL_PRECISION = 14
 def approx_price_analysis(listings: DataFrame, watchlist: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The price summary per date and entry, with sketched medians and everything else exact."""
     near_median = F.percentile_approx("price", 0.5, QUANTILE_ACCURACY)
-    candidates = candidate_listings(listings, watchlist, rules)
+    skew = pair_skew(listings, watchlist)
+    candidates = candidate_listings(listings, watchlist, rules, skew)
     prices = checkpoint(candidates.where("price IS NOT NULL").select(*FENCE_KEY, "price"))
     # A sketch depends on the order of merging. Saved, the reported centre is the one that was applied.
     fences = checkpoint(
@@ -35,8 +36,7 @@ def approx_price_analysis(listings: DataFrame, watchlist: DataFrame, rules: Clea
         )
     )
     return (
-        pair_skew(listings, watchlist)
-        .join(prices, fences, FENCE_KEY)
+        skew.join(prices, fences, FENCE_KEY)
         .where(~is_outlier(F.col("price"), F.col("centre"), F.col("std"), rules.fence_width))
         .groupBy(*FENCE_KEY, "n_prices", "centre")
         .agg(

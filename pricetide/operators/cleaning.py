@@ -37,12 +37,19 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
-def attach_watchlist(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Pair each listing with every entry of identical search, adding its labels and keywords.
+def join_entries(listings: DataFrame, entries: DataFrame, skew: Skew | None = None) -> DataFrame:
+    """Pair each listing with every entry of identical search.
 
-    An entry's keywords become one alternation, ``pattern``, but for the rare ``other_patterns``. The
-    watchlist grows with the data, so Spark decides from its size whether to broadcast it.
+    The watchlist grows with the data, so it is broadcast only while it is small. Beyond that the hot
+    searches in ``skew`` are salted; without a measurement, as in a stream, adaptive execution splits them.
     """
+    if skew is None:
+        return listings.join(entries, "search_terms")
+    return skew.join(listings, entries, ["search_terms"], salt=F.xxhash64("search_date", "pos"))
+
+
+def attach_watchlist(listings: DataFrame, watchlist: DataFrame, skew: Skew | None = None) -> DataFrame:
+    """``join_entries``, with an entry's keywords as one alternation, ``pattern``, and the rare ``other_patterns``."""
     entries = (
         watchlist.withColumn("keywords", distinct_keywords("keywords"))
         .withColumn("other_patterns", F.filter("keywords", must_match_alone))
@@ -50,7 +57,7 @@ def attach_watchlist(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
         .withColumn("pattern", F.expr("CASE WHEN size(keywords) > 0 THEN array_join(keywords, '|') END"))
         .drop("keywords")
     )
-    return listings.join(entries, "search_terms")
+    return join_entries(listings, entries, skew)
 
 
 def pair_skew(listings: DataFrame, watchlist: DataFrame) -> Skew:
@@ -107,13 +114,15 @@ def drop_price_outliers(
     return fenced.where(~is_outside_fence(width)).select(*candidates.columns)
 
 
-def candidate_listings(listings: DataFrame, watchlist: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def candidate_listings(
+    listings: DataFrame, watchlist: DataFrame, rules: CleaningRules = DEFAULT_RULES, skew: Skew | None = None
+) -> DataFrame:
     """The pairs that pass every rule but the fence. ``listings`` may be a stream."""
     return (
         listings.transform(keep_new, rules.condition)
         .transform(drop_cheap_free_shipping, rules.free_shipping_threshold)
         .transform(drop_interest_free)
-        .transform(attach_watchlist, watchlist)
+        .transform(attach_watchlist, watchlist, skew)
         .transform(exclude_keywords)
         .drop("pattern", "other_patterns")
     )
@@ -124,4 +133,5 @@ def clean_listings(
 ) -> DataFrame:
     """The comparable flat ``listings`` as labelled product rows, one per listing and entry."""
     skew = skew or pair_skew(listings, watchlist)
-    return shape_products(drop_price_outliers(candidate_listings(listings, watchlist, rules), rules.fence_width, skew))
+    candidates = candidate_listings(listings, watchlist, rules, skew)
+    return shape_products(drop_price_outliers(candidates, rules.fence_width, skew))

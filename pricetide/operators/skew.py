@@ -16,6 +16,7 @@ MAX_BROADCAST_ROWS = 100_000
 _MAX_PUSHED_KEYS = 20
 # Salts are hashed to tasks, so each must be well below a task's share for the load to even out.
 _SALTS_PER_TASK = 16
+_MAX_SALTS = 2**20
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -93,21 +94,29 @@ class Skew:
         ordinary = steps(self.ordinary_rows(rows).repartition(*self.keys))
         return ordinary if self.is_even else ordinary.unionByName(steps(self.hot_rows(rows)))
 
-    def join(self, rows: DataFrame, per_key: DataFrame, on: Iterable[str]) -> DataFrame:
-        """Join ``rows`` to a table with few rows per key, salting only the hot keys.
+    def join(self, rows: DataFrame, per_key: DataFrame, on: Iterable[str], salt: Column | None = None) -> DataFrame:
+        """Join ``rows`` to a table with few rows per key, without bringing a hot key's rows together.
 
-        The salt comes from the row's input partition, so it also spreads exact copies, and a
-        recomputed task salts its rows as it did before.
+        The table is broadcast if a count shows it to be small. Otherwise the hot keys are salted. By
+        default the salt is the row's input partition, which also tells exact copies apart and is
+        the same when a task is recomputed.
         """
+        on = list(on)
         if self.is_even:
-            return rows.join(per_key, list(on))
-        n_salts = F.coalesce(F.ceil(F.col("_key_rows") * _SALTS_PER_TASK / self.limit), F.lit(1))
-        spread = self._with_key_rows(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
-        copies = self._with_key_rows(per_key).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return spread.drop("_key_rows").join(copies.drop("_key_rows"), [*on, "_salt"]).drop("_salt")
-
-    def _with_key_rows(self, rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows, self.hot_keys, self.keys, "left")
+            return rows.join(per_key, on)
+        per_key = checkpoint(per_key)
+        if per_key.count() <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(per_key), on)
+
+        shared = [key for key in self.keys if key in on]
+        salts_needed = F.ceil(F.sum("_key_rows") * _SALTS_PER_TASK / self.limit)
+        hot = as_lookup(self.hot_keys.groupBy(*shared).agg(F.least(salts_needed, F.lit(_MAX_SALTS)).alias("_salts")))
+        n_salts = F.coalesce("_salts", F.lit(1))
+        own_salt = F.pmod(F.spark_partition_id() if salt is None else salt, n_salts)
+        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        spread = join_null_safe(rows, hot, shared, "left").withColumn("_salt", own_salt).drop("_salts")
+        copies = join_null_safe(per_key, hot, shared, "left").withColumn("_salt", every_salt).drop("_salts")
+        return spread.join(copies, [*on, "_salt"]).drop("_salt")
 
     @cached_property
     def _may_be_hot(self) -> Column:

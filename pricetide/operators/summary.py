@@ -34,7 +34,7 @@ def summarise_prices(products: DataFrame, skew: Skew | None = None) -> DataFrame
 def price_analysis(listings: DataFrame, watchlist: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """What each watched product cost on each date, counting only comparable listings."""
     skew = pair_skew(listings, watchlist)
-    prices = candidate_listings(listings, watchlist, rules).select(*FENCE_KEY, "price")
+    prices = candidate_listings(listings, watchlist, rules, skew).select(*FENCE_KEY, "price")
     return summarise_prices(drop_price_outliers(prices, rules.fence_width, skew), skew)
 
 

@@ -1,12 +1,14 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetide.operators.cleaning import CleaningRules, candidate_listings, clean_listings, pair_skew
 from pricetide.operators.summary import price_analysis
 from pricetide.plans import prices
 from pricetide.sources.inputs import read_listings, read_table
 from tests.builders import day, entry, listings, result, values, watchlist
+from tests.settings import shuffled_joins
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -88,6 +90,19 @@ def test_entries_of_a_search_are_fenced_apart_and_summarised_together():
     assert values(summary, "*") == [(day(0), "lamp", 7, 22 / 7, 2, 1), (day(1), "lamp", 0, None, None, None)]
 
 
+def test_a_watchlist_too_long_to_broadcast_leaves_a_hot_search_spread_over_tasks(spark, hot_above, monkeypatch):
+    hot_above(100)
+    monkeypatch.setattr("pricetide.operators.skew.MAX_BROADCAST_ROWS", 2)
+    rows = listings(*[result()] * 1000, result(search_terms="rare"))
+    entries = watchlist(entry(), entry(), entry("rare"))
+    with shuffled_joins(spark):
+        pairs = candidate_listings(rows, entries, skew=pair_skew(rows, entries))
+        per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+        summary = values(price_analysis(rows, entries), "search_terms", "count")
+    assert sum(per_task) == 2001 and max(per_task) < 600
+    assert summary == [("lamp", 2000), ("rare", 1)]
+
+
 def test_repeated_entries_count_towards_a_hot_search(hot_above):
     hot_above(5)
     rows = listings(*[result()] * 3)

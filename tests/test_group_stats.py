@@ -9,6 +9,7 @@ from pricetide.operators.group_stats import Quantile, aggregate, median, with_gr
 from pricetide.operators.sequences import with_previous
 from pricetide.operators.skew import Skew
 from tests.builders import frame, values
+from tests.settings import shuffled_joins
 
 FRACTIONS = (0, 0.25, 0.5, 0.9, 1)
 _random = random.Random(1)
@@ -66,18 +67,12 @@ def test_a_wrong_bracket_fails_instead_of_giving_a_wrong_quantile(spark, hot_abo
     ],
     ids=["group statistics", "salted join"],
 )
-def test_copies_of_a_hot_key_stay_spread_over_tasks(spark, hot_above, attach):
+def test_copies_of_a_hot_key_stay_spread_over_tasks(spark, hot_above, monkeypatch, attach):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
     hot_above(2000)
     rows = spark.range(0, 60_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id % 500) AS key", "1.0D AS x")
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        attached = attach(rows)
-        tasks = attached.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1), F.sum("m")).collect()
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
+    with shuffled_joins(spark):
+        tasks = attach(rows).groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1), F.sum("m")).collect()
 
     assert sum(total for _, _, total in tasks) == 60_000
     assert max(hot for _, hot, _ in tasks) < 30_000 / 2
