@@ -47,15 +47,18 @@ class PriceRun:
 
 
 def read_watchlist_task(run: PriceRun) -> DataFrame:
+    """Fix the watchlist for this run, so that editing the file cannot affect a resumed one."""
     return read_watchlist(run.warehouse.spark, run.watchlist_path)
 
 
 def extract_task(run: PriceRun) -> DataFrame:
+    """Turn the responses into flat listings, with snapshots and quarantine."""
     listings, _ = extract_listings(on_run_dates(run.responses, run.run_dates), run.warehouse)
     return listings
 
 
 def filter_task(run: PriceRun) -> DataFrame:
+    """Keep the comparable listings as product rows, and snapshot them."""
     listings = run.output("extract").read()
     products = checkpoint(clean_listings(listings, run.output("read_watchlist").read(), run.rules))
     write_snapshots(run.warehouse, "filtered", products, listings)
@@ -63,14 +66,17 @@ def filter_task(run: PriceRun) -> DataFrame:
 
 
 def summarise_task(run: PriceRun) -> DataFrame:
+    """Summarise the product rows per date and search."""
     return summarise_prices(run.output("filter").read())
 
 
 def load_products_task(run: PriceRun) -> DataFrame:
+    """Append the dates that the product table lacks, and report each."""
     return guarded_append(run.warehouse["products"], run.output("filter").read())
 
 
 def load_summary_task(run: PriceRun) -> DataFrame:
+    """Append the dates that the summary table lacks, and report each."""
     return guarded_append(run.warehouse["summary"], run.output("summarise").read())
 
 
