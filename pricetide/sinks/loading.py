@@ -35,9 +35,12 @@ def guarded_append(table: DatedTable, rows: DataFrame, batch: Column | None = No
     and a constant makes all rows one. The accepted batches are written in one load. Returns ``batch``,
     ``batch_rows``, ``overlap_dates`` and the ``outcome``: a skipped batch is not an error.
     """
-    batch = F.col("search_date") if batch is None else batch
-    held = is_among("search_date", table.loaded_dates())
-    cancelled = [name for (name,) in rows.where(held).select(batch).distinct().collect()]
+    dates = table.loaded_dates()
+    held = is_among("search_date", dates)
+    if batch is None:
+        batch, cancelled = F.col("search_date"), dates
+    else:
+        cancelled = {name for (name,) in rows.where(held).select(batch).distinct().collect()}
     table.append(rows.where(~is_among(batch, cancelled)))
     return (
         rows.groupBy("search_date")
