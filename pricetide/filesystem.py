@@ -1,6 +1,8 @@
 """Small-file access through Hadoop, so that paths mean the same here as in Spark's readers."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +52,12 @@ class Folder:
         self._fs.mkdirs(self._child(name))
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that lasts until the block ends."""
+        path = self.make_temporary(prefix)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
