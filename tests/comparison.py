@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
@@ -13,9 +14,9 @@ from pricetide.sources.inputs import INPUT_TABLES
 _JSON_TEXT_COLUMNS = ("tags", "attributes")
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = INPUT_TABLES) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             path = f"{data_dir}/{name}.parquet"
             connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
         return connection.sql(sql).to_arrow_table()

@@ -1,16 +1,26 @@
+from collections.abc import Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 @contextmanager
-def shuffled_joins(spark: SparkSession):
-    """Plan small tables as if they were large: no unasked broadcast, and no merging of partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+def session_settings(spark: SparkSession, settings: Mapping[str, str]):
+    """Change settings until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffled_joins(spark: SparkSession):
+    """Plan small tables as if they were large: no unasked broadcast, and no merging of partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_settings(spark, settings)
