@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,8 +20,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def other_columns(rows: DataFrame, *names: str) -> Column:
+    """The struct ``rest`` of all columns but these."""
+    others = (name.replace("`", "``") for name in rows.columns if name.lower() not in names)
+    return F.struct(*(f"`{name}`" for name in others)).alias("rest")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def keyed(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
         F.xxhash64(text).alias("digest"),
         text.alias("text"),
-        F.struct(*(_quoted(name) for name in docs.columns if name.lower() != "text")).alias("rest"),
+        other_columns(docs, "text"),
     )
 
 
@@ -44,6 +46,11 @@ def restored(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(name if name.lower() == "text" else F.col("rest")[name].alias(name) for name in own), *added)
 
 
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], *needed: str) -> DataFrame:
+    """The rows and texts that ``step`` returns, under exactly the columns of ``docs``, whatever columns it adds."""
+    return restored(step(keyed(docs).select(*(f"rest.{name}" for name in ("doc_id", *needed)), "text", "rest")), docs)
+
+
 def with_computed(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping], schema: str, keep: list[str], sized_by: str = "text"
 ) -> DataFrame:

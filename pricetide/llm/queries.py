@@ -10,7 +10,11 @@ from pricetide.llm.additive_model import AdditiveModel
 from pricetide.llm.byte_dedup import remove_repeated_bytes
 from pricetide.llm.corpus import read_table
 from pricetide.llm.curriculum import plan_mix
+from pricetide.llm.html_extraction import extract_articles, learn_wrappers
+from pricetide.llm.line_dedup import remove_repeated_lines
+from pricetide.llm.near_dedup import near_duplicate_groups
 from pricetide.llm.neighbours import nearest_neighbours
+from pricetide.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
 from pricetide.llm.quality_classifier import fit_quality_model, is_held_out, score_quality
 from pricetide.llm.quality_rules import judge_by_rules
 from pricetide.llm.window_dedup import remove_repeated_windows
@@ -38,6 +42,22 @@ def byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words, and whether it is the one to keep."""
+    groups = near_duplicate_groups(_texts(spark, data_dir), width=4)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives its text back."""
+    vocabulary = load_vocabulary()
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    encoded = encode_pieces(_texts(spark, data_dir).withColumn("before", digest), vocabulary)
+    return decode_pieces(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (digest == F.col("before")).alias("round_trip")
+    )
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings to each one whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -65,3 +85,15 @@ def window_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 35-word windows that occur more than once."""
     cut = remove_repeated_windows(_texts(spark, data_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that an earlier one already has."""
+    cut = remove_repeated_lines(_texts(spark, data_dir))
+    return cut.select("doc_id", "n_lines", "n_removed", F.size("removed").cast("long").alias("n_runs"), "text")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_articles(pages, learn_wrappers(pages)).withColumn("n_chars", F.length("text").cast("long"))

@@ -5,6 +5,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,17 @@ def working_tables(spark: SparkSession) -> Iterator[Save]:
         yield lambda rows: _write(rows, f"{folder}/{next(numbers)}")
 
 
+def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that sorts ``rows`` as their Parquet files do. Rows that were never stored keep their present order."""
+    try:
+        stored = rows.metadataColumn("_metadata")
+        part = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("long")
+        return rows.withColumn(name, F.struct(part.alias("part"), stored["row_index"].alias("row")))
+    except AnalysisException:
+        part = F.spark_partition_id().cast("long")
+        return rows.withColumn(name, F.struct(part.alias("part"), F.monotonically_increasing_id().alias("row")))
+
+
 def total(rows: DataFrame, amount: Column) -> int:
     """The sum of ``amount``; 0 without rows."""
     return rows.agg(F.sum(amount)).first()[0] or 0

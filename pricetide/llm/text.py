@@ -56,6 +56,11 @@ def utf8(column: pa.Array) -> Sequences:
     return Sequences(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def strings(column: pa.Array) -> list[str]:
+    """A text column as Python strings. Null is empty, and bytes that form no character become U+FFFD."""
+    return [(text or b"").decode(errors="replace") for text in column.cast(pa.large_binary()).to_pylist()]
+
+
 def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The pieces of a byte array as an Arrow column, without copying them."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
