@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, so that paths mean the same here as in Spark's readers."""
 
+import datetime
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -26,7 +28,18 @@ class Folder:
         path = self._child(subfolder)
         if not self._fs.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+        # One joined text costs one call to the JVM, however many entries there are.
+        entries = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(path))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(entries).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
+
+    def depth(self) -> int:
+        """How many folders down from its file system's root this one lies."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).depth()
+
+    def modified(self, name: str) -> datetime.datetime:
+        milliseconds = self._fs.getFileStatus(self._child(name)).getModificationTime()
+        return datetime.datetime.fromtimestamp(milliseconds / 1000, datetime.timezone.utc)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -5,6 +5,7 @@ time; those that pass are *candidates*. The outlier fence then compares each can
 others of its date and entry. Apart from the condition, an unknown value never removes a listing.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pricetide.operators.skew import Skew
 from pricetide.schemas import SEARCH_DAY
 
 FENCE_KEY = (*SEARCH_DAY, "entry_id")
+_BUCKETS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -106,12 +108,29 @@ def drop_interest_free(listings: DataFrame) -> DataFrame:
     return listings.where(~is_interest_free())
 
 
+def with_fence(candidates: DataFrame, skew: Skew | None = None, n_dates: int | None = None) -> DataFrame:
+    """Add the ``fence_stats`` of each row's date and entry.
+
+    Given ``n_dates``, the fence's shuffle also arranges the rows for writing: it cuts each date into just
+    enough buckets of searches to keep the tasks busy, where otherwise every task would get every date.
+    """
+    skew = skew or Skew.measure(candidates, SEARCH_DAY)
+    if not n_dates:
+        return with_group_stats(candidates, FENCE_KEY, fence_stats(), skew)
+    n_tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("search_terms"), F.lit(math.ceil(_BUCKETS_PER_TASK * n_tasks / n_dates)))
+    bucketed = candidates.withColumn("bucket", bucket)
+    return with_group_stats(bucketed, FENCE_KEY, fence_stats(), skew, ["search_date", "bucket"]).drop("bucket")
+
+
 def drop_price_outliers(
-    candidates: DataFrame, width: float = DEFAULT_RULES.fence_width, skew: Skew | None = None
+    candidates: DataFrame,
+    width: float = DEFAULT_RULES.fence_width,
+    skew: Skew | None = None,
+    n_dates: int | None = None,
 ) -> DataFrame:
     """Drop, in one pass, prices beyond their date and entry's median ± ``width`` deviations."""
-    fenced = with_group_stats(candidates, FENCE_KEY, fence_stats(), skew or Skew.measure(candidates, SEARCH_DAY))
-    return fenced.where(~is_outside_fence(width)).select(*candidates.columns)
+    return with_fence(candidates, skew, n_dates).where(~is_outside_fence(width)).select(*candidates.columns)
 
 
 def candidate_listings(
@@ -129,9 +148,17 @@ def candidate_listings(
 
 
 def clean_listings(
-    listings: DataFrame, watchlist: DataFrame, rules: CleaningRules = DEFAULT_RULES, skew: Skew | None = None
+    listings: DataFrame,
+    watchlist: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    skew: Skew | None = None,
+    arranged: bool = False,
 ) -> DataFrame:
-    """The comparable flat ``listings`` as labelled product rows, one per listing and entry."""
+    """The comparable flat ``listings`` as labelled product rows, one per listing and entry.
+
+    If ``arranged``, they can be written to a table without another shuffle.
+    """
     skew = skew or pair_skew(listings, watchlist)
+    n_dates = listings.select("search_date").distinct().count() if arranged else None
     candidates = candidate_listings(listings, watchlist, rules, skew)
-    return shape_products(drop_price_outliers(candidates, rules.fence_width, skew))
+    return shape_products(drop_price_outliers(candidates, rules.fence_width, skew, n_dates))

@@ -51,17 +51,21 @@ def aggregate(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | N
     return groups if skew.is_even else groups.unionByName(_aggregate_hot(hot, keys, stats, skew))
 
 
-def with_group_stats(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | None = None) -> DataFrame:
+def with_group_stats(
+    rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | None = None, dealt_by: Iterable[str] = ()
+) -> DataFrame:
     """Every row, with its group's quantiles and further statistics of the same columns.
 
     Ordinary rows get them from a window, behind one shuffle. The rows of hot keys stay where they
-    are: their groups' statistics are computed apart and joined to them.
+    are: their groups' statistics are computed apart and joined to them. The shuffle goes by the keys
+    of ``skew``, or by the columns ``dealt_by``, in which the rows of a group must agree.
     """
     keys, quantiles = list(keys), _quantiles_among(stats)
     skew = skew or Skew.measure(rows, keys)
     percentiles = {name: F.percentile(q.column, q.fraction) for name, q in quantiles.items()}
-    windowed = {name: stat.over(Window.partitionBy(*keys)) for name, stat in {**stats, **percentiles}.items()}
-    ordinary = skew.ordinary_rows(rows).repartition(*skew.keys).withColumns(windowed)
+    group = Window.partitionBy(*dict.fromkeys([*keys, *dealt_by]))
+    windowed = {name: stat.over(group) for name, stat in {**stats, **percentiles}.items()}
+    ordinary = skew.ordinary_rows(rows).repartition(*(dealt_by or skew.keys)).withColumns(windowed)
     if skew.is_even:
         return ordinary
     hot = skew.hot_rows(rows)

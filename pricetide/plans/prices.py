@@ -58,8 +58,9 @@ def selected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparable listings as labelled product rows. Saves them as filtered snapshots."""
     listings, watchlist = read_listings(spark, data_dir), read_table(spark, data_dir, "watchlist")
-    cleaned = checkpoint(cleaning.clean_listings(listings, watchlist))
-    write_snapshots(Warehouse.temporary(spark), "filtered", cleaned, watched_search_days(listings, watchlist))
+    cleaned = checkpoint(cleaning.clean_listings(listings, watchlist, arranged=True))
+    search_days = watched_search_days(listings, watchlist)
+    write_snapshots(Warehouse.temporary(spark), "filtered", cleaned, search_days, arranged=True)
     return cleaned
 
 

@@ -26,6 +26,11 @@ RECOMMENDED_SETTINGS = {
     # A few months of date folders are listed faster without a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep a row of state per listing, which would outgrow the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -51,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder on the cluster's shared storage")
-        folder = tempfile.mkdtemp(prefix="pricetide-")
+        folder = Folder(spark, tempfile.gettempdir()).make_temporary("pricetide")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -1,6 +1,7 @@
 """Ways to bring rows into a table. Repeating any of them changes nothing.
 
-They read ``rows`` more than once, so checkpoint rows that are costly to compute.
+They read ``rows`` more than once, so checkpoint rows that are costly to compute. Rows that are
+``arranged`` by date and search already, as ``clean_listings`` can leave them, are not shuffled again.
 """
 
 import datetime
@@ -20,7 +21,13 @@ class DatedTable(Protocol):
 
     def loaded_dates(self) -> set[datetime.date]: ...
 
-    def append(self, rows: DataFrame) -> None: ...
+    def append(self, rows: DataFrame, arranged: bool = False) -> None: ...
+
+
+class Target(Protocol):
+    """Where the price job's ``products`` and ``summary`` go: a warehouse, or a mapping to any two tables."""
+
+    def __getitem__(self, name: str) -> DatedTable: ...
 
 
 def is_among(date: Column | str, dates: Collection[datetime.date]) -> Column:
@@ -28,7 +35,9 @@ def is_among(date: Column | str, dates: Collection[datetime.date]) -> Column:
     return (F.col(date) if isinstance(date, str) else date).isin(sorted(dates))
 
 
-def guarded_append(table: DatedTable, rows: DataFrame, batch: Column | None = None) -> DataFrame:
+def guarded_append(
+    table: DatedTable, rows: DataFrame, batch: Column | None = None, arranged: bool = False
+) -> DataFrame:
     """Append each batch whole, unless the table already holds any of its dates.
 
     ``batch`` maps ``search_date`` to a date that names its batch: by default each date is its own,
@@ -41,7 +50,7 @@ def guarded_append(table: DatedTable, rows: DataFrame, batch: Column | None = No
         batch, cancelled = F.col("search_date"), dates
     else:
         cancelled = {name for (name,) in rows.where(held).select(batch).distinct().collect()}
-    table.append(rows.where(~is_among(batch, cancelled)))
+    table.append(rows.where(~is_among(batch, cancelled)), arranged)
     return (
         rows.groupBy("search_date")
         .count()
@@ -87,20 +96,19 @@ def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Iterable[str]) -> DataFr
     return unseen if repeated_keys(rows, keys).isEmpty() else checkpoint(one_per_key(unseen, keys))
 
 
-def replace_keys(table: Table, rows: DataFrame, scope: DataFrame, within: Collection[str] | None = None) -> None:
+def replace_keys(table: Table, rows: DataFrame, scope: DataFrame, arranged: bool = False) -> None:
     """Put ``rows`` in place of every stored row that matches a row of ``scope`` in all its columns.
 
-    Only the pieces with such rows are rewritten. ``within`` confines the search to some partitions.
+    Only the files with such rows are rewritten.
     """
     if table.is_empty:
-        table.append(rows)
+        table.append(rows, arranged)
         return
     scope = checkpoint(scope.distinct())
-    if within is None and table.layout.date_column in scope.columns:
-        within = table.partitions_of(scope)
+    within = table.partitions_of(scope) if table.layout.date_column in scope.columns else None
     pieces = table.pieces_matching(scope, within)
     untouched = table.read_pieces(pieces).join(scope, scope.columns, "anti")
-    table.replace(pieces, untouched.unionByName(rows.select(*untouched.columns)))
+    table.replace(pieces, untouched.unionByName(rows.select(*untouched.columns)), arranged and not pieces)
 
 
 def merge(table: Table, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:

@@ -9,15 +9,24 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.schemas import SEARCH_DAY
-from pricetide.sinks.loading import replace_keys
+from pricetide.operators.keys import latest_per_key
+from pricetide.schemas import PAGE_KEY, SEARCH_DAY
+from pricetide.sinks.loading import read_keys, replace_keys
 from pricetide.sinks.warehouse import Warehouse
 
 
-def write_snapshots(warehouse: Warehouse, kind: str, rows: DataFrame, search_days: DataFrame | None = None) -> None:
-    """Replace the snapshots of ``search_days``, even by empty ones; by default those that ``rows`` has."""
-    scope = rows if search_days is None else search_days
-    replace_keys(warehouse[f"{kind}_snapshots"], rows, scope.select(*SEARCH_DAY))
+def write_snapshots(
+    warehouse: Warehouse, kind: str, rows: DataFrame, search_days: DataFrame | None = None, arranged: bool = False
+) -> None:
+    """Replace the snapshots of ``search_days``, even by empty ones; by default those that ``rows`` has.
+
+    Raw and metadata snapshots record their fetch, and keep the latest in whatever order they are saved.
+    """
+    table, scope = warehouse[f"{kind}_snapshots"], (rows if search_days is None else search_days).select(*SEARCH_DAY)
+    if "fetch_id" in table.layout.columns and table.partitions_of(scope):
+        offered = read_keys(table, scope).unionByName(rows.select(*table.layout.columns))
+        rows = latest_per_key(offered, [name for name in PAGE_KEY if name in table.layout.columns], "fetch_id")
+    replace_keys(table, rows, scope, arranged)
 
 
 def read_snapshots(

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.filesystem import Folder
+from pricetide.operators.skew import join_null_safe
 from pricetide.schemas import Columns, ddl
 
 _WRITE_OPTIONS = {"json": {"compression": "gzip"}}
@@ -35,8 +36,9 @@ class Layout:
     """A table's columns and their arrangement in files.
 
     There is a partition for each value of ``date_column``, or for each ``period`` of it, such as
-    'month'; without a date column there is just one. Files are sorted by ``cluster_by``, so that
-    Parquet's statistics let a reader of one key skip the rest.
+    'month'; without a date column there is just one. Rows without a date are refused, unless ``undated``
+    names a period for them. Files hold consecutive, sorted ranges of ``cluster_by``, so that a reader
+    of one key can skip the other files, and a change to one key leaves them alone.
     """
 
     columns: Columns
@@ -44,6 +46,7 @@ class Layout:
     period: str | None = None
     cluster_by: tuple[str, ...] = ()
     format: str = "parquet"
+    undated: str | None = None
 
     @property
     def partition_by(self) -> str:
@@ -55,18 +58,23 @@ class Layout:
         """The partition that a row belongs to."""
         if self.date_column is None:
             return F.lit("all")
-        return F.trunc(self.date_column, self.period).cast("string") if self.period else F.col(self.date_column)
+        if self.period is None:
+            return F.col(self.date_column)
+        return F.coalesce(F.trunc(self.date_column, self.period).cast("string"), F.lit(self.undated))
 
 
-def write_clustered(rows: DataFrame, path: str, layout: Layout) -> None:
-    """Write a new folder in the layout, in files of even size however skewed the keys are."""
+def write_clustered(rows: DataFrame, path: str, layout: Layout, arranged: bool = False) -> None:
+    """Write a new folder in the layout, in files of even size however skewed the keys are.
+
+    Rows that an earlier shuffle has ``arranged`` by date and key are written as they lie.
+    """
     rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.columns.items()))
     rows, order = rows.withColumn(layout.partition_by, layout.partition), (layout.partition_by, *layout.cluster_by)
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-        # Rebalancing merges small partitions and splits large ones, without the sampling pass of a full sort.
-        rows = rows.hint("rebalance", *([layout.partition_by] if layout.date_column else layout.cluster_by))
-    else:
-        rows = rows.repartitionByRange(*order, F.spark_partition_id())
+    if not arranged:
+        # Rebalancing evens out files without a sampling pass, but splits a partition with no regard to keys.
+        needs_ranges = layout.cluster_by or rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true"
+        rebalanced = rows.hint("rebalance", *([layout.partition_by] if layout.date_column else []))
+        rows = rows.repartitionByRange(*order, F.spark_partition_id()) if needs_ranges else rebalanced
     writer = rows.sortWithinPartitions(*order).write.options(**_WRITE_OPTIONS.get(layout.format, {}))
     writer.save(path, layout.format, partitionBy=layout.partition_by)
 
@@ -75,16 +83,20 @@ def _index_name(version: int) -> str:
     return f"_index/{version:010d}.json"
 
 
+def _folder_of(piece: str) -> str:
+    return "/".join(piece.split("/")[:2])
+
+
 def _partition_of(piece: str) -> str:
-    return piece.rpartition("=")[2]
+    return _folder_of(piece).rpartition("=")[2]
 
 
 class Table:
     """A table as it stood when this handle was opened, plus the handle's own loads.
 
-    It consists of *pieces*: the folders that single loads wrote for single partitions. A missing
-    table reads as empty. If another writer publishes first, a load fails with ``FileExistsError``
-    instead of acting on what it saw earlier.
+    It consists of *pieces*: the folders that single loads wrote for single partitions, or the remaining
+    files of one that was replaced in part. A missing table reads as empty. If another writer publishes
+    first, a load fails with ``FileExistsError`` instead of acting on what it saw earlier.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -123,12 +135,13 @@ class Table:
         return [piece for piece in self._pieces if partitions is None or _partition_of(piece) in partitions]
 
     def pieces_matching(self, keys: DataFrame, partitions: Collection[str] | None = None) -> list[str]:
-        """The ``pieces`` that have a row equal to some row of ``keys`` in its columns."""
+        """The single files of those partitions that have a row equal to some row of ``keys`` in its columns."""
         if not (pieces := self.pieces(partitions)):
             return []
         name = self.layout.partition_by
-        found = self._scan(pieces).join(keys, keys.columns, "semi").select("load", name).distinct().collect()
-        return [f"load={load}/{name}={value}" for load, value in found]
+        rows = self._scan(pieces).withColumn("file", F.col("_metadata.file_name"))
+        found = join_null_safe(rows, keys, keys.columns, "semi").select("load", name, "file").distinct().collect()
+        return [f"load={load}/{name}={value}/{file}" for load, value, file in found]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, by default all."""
@@ -144,21 +157,23 @@ class Table:
         """Record the declared columns, unless the table exists."""
         self._publish(self._pieces)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows, matching columns by name. Further columns are left out."""
-        self.replace((), rows)
+        self.replace((), rows, arranged)
 
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(self._pieces, rows)
 
-    def replace(self, pieces: Collection[str], rows: DataFrame) -> None:
+    def replace(self, pieces: Collection[str], rows: DataFrame, arranged: bool = False) -> None:
         """In one step, retire ``pieces`` and add ``rows``, which may be derived from them."""
         load = f"load={uuid.uuid4().hex}"
-        write_clustered(rows, f"{self.path}/{load}", self.layout)
+        write_clustered(rows, f"{self.path}/{load}", self.layout, arranged)
         written = self._written_by(load)
         if _NULL_PARTITION in map(_partition_of, written):
             raise ValueError(f"Rows without a {self.layout.date_column} cannot be loaded into {self.path}")
-        self._publish(sorted(set(self._pieces).difference(pieces).union(written)))
+        opened = set(map(_folder_of, pieces)).difference(pieces).intersection(self._pieces)
+        files = {f"{folder}/{name}" for folder in opened for name in self._folder.names(folder) if name.startswith("part-")}
+        self._publish(sorted(files.union(self._pieces, written).difference(pieces, opened)))
 
     def compact(self) -> None:
         """Rewrite as one piece each partition that consists of several."""
@@ -166,11 +181,21 @@ class Table:
         if pieces := self.pieces({partition for partition, n in counts.items() if n > 1}):
             self.replace(pieces, self.read_pieces(pieces))
 
-    def retired_folders(self) -> list[str]:
-        """Folders the table no longer uses, for a retention policy to expire while no load is running."""
+    def retired_paths(self, unused_for: datetime.timedelta = datetime.timedelta(0)) -> list[str]:
+        """The folders and files that no version has used for that long, for a retention policy to delete.
+
+        Choose an age longer than any load or query runs.
+        """
+        since, used = datetime.datetime.now(datetime.timezone.utc) - unused_for, set()
+        for version in range(self.version, 0, -1):
+            used.update(json.loads(self._folder.read_text(_index_name(version)))["pieces"])
+            if self._folder.modified(_index_name(version)) <= since:
+                break
         loads = [name for name in self._folder.names(".") if name.startswith("load=")]
-        written = {piece for load in loads for piece in self._written_by(load)}
-        return [f"{self.path}/{piece}" for piece in sorted(written.difference(self._pieces))]
+        folders = {piece for load in loads if self._folder.modified(load) <= since for piece in self._written_by(load)}
+        in_part = set(map(_folder_of, used)) - used
+        files = {f"{folder}/{name}" for folder in folders & in_part for name in self._folder.names(folder)}
+        return [f"{self.path}/{piece}" for piece in sorted((folders | files) - used - in_part)]
 
     def _scan(self, pieces: Collection[str]) -> DataFrame:
         schema = ddl({"load": "string", self.layout.partition_by: "string", **self.layout.columns})

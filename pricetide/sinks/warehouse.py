@@ -6,6 +6,9 @@ from pricetide import schemas
 from pricetide.session import scratch_folder
 from pricetide.sinks.table import Layout, Table
 
+# The partition of the price versions that have not ended.
+CURRENT = "current"
+
 _REASON = {"reason": "string"}
 
 
@@ -30,7 +33,6 @@ LAYOUTS = {
     "metadata_snapshots": _by_date_and_search(schemas.SEARCH_METADATA, "json"),
     "selected_snapshots": _by_date_and_search(schemas.FLAT_LISTING, "json"),
     "filtered_snapshots": _by_date_and_search(schemas.CLEANED_LISTING, "json"),
-    "exported_documents": _by_date(schemas.SEARCH_DAY | {"part": "bigint"} | schemas.ARCHIVE_FILE),
     # Input that could not be used, and reports on input that was.
     "response_quarantine": _by_date(schemas.SEARCH_RESPONSE | _REASON),
     "bar_quarantine": Layout(schemas.PAYLOAD_KEY | {"bar_id": "int", "key": "string", "content": "string"} | _REASON),
@@ -39,18 +41,20 @@ LAYOUTS = {
     "product_violations": _by_date(
         {"search_date": "date", "column_name": "string", "rule": "string", "n_rows": "bigint"}
     ),
+    "imported_days": Layout(schemas.SEARCH_DAY),
     "archive_problems": Layout({"file_name": "string", "problem": "string"}),
     "bar_profile": Layout({"column_name": "string", "data_type": "string", "n_rows": "bigint", "n_filled": "bigint"}),
     # Tables that are derived from the input and kept current.
     "fetched_bars": Layout(schemas.DAILY_BAR),
-    "usable_pages": _by_date(schemas.SEARCH_METADATA | {"page_offset": "bigint", "body": "string"}),
-    "listings": _by_date(schemas.FLAT_LISTING | {"fetch_id": "bigint"}),
-    "candidates": _by_date(schemas.CLEANED_LISTING),
+    "usable_pages": _by_date_and_search(schemas.SEARCH_METADATA | {"page_offset": "bigint", "body": "string"}),
+    "listings": _by_date_and_search(schemas.FLAT_LISTING | {"fetch_id": "bigint"}),
+    "candidates": _by_date_and_search(schemas.CLEANED_LISTING),
     "listing_prices": _by_date(schemas.LISTING_PRICE),
     "new_goods_prices": _by_date(schemas.LISTING_PRICE),
+    "last_new_goods_prices": Layout(schemas.LISTING_PRICE, cluster_by=("id",)),
     "price_drops": _by_date(schemas.LISTING_PRICE | {"previous_date": "date", "previous_price": "double"}),
-    "price_versions": Layout(schemas.PRICE_VERSION, "valid_from", "month", ("id", "version")),
-    "latest_offers": Layout(schemas.LATEST_OFFER, "last_date", "week", ("id",)),
+    "price_versions": Layout(schemas.PRICE_VERSION, "valid_to", "month", ("id", "version"), undated=CURRENT),
+    "latest_offers": Layout(schemas.LATEST_OFFER, cluster_by=("id",)),
     "sellers": Layout(schemas.SELLER | {"precedence": "int"}, cluster_by=("seller_id",)),
     "fetch_health": Layout(schemas.FETCH_HEALTH, "window_start", "month", ("window_start",)),
 }

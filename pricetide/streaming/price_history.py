@@ -1,9 +1,10 @@
 """Keep the product and summary tables equal to one batch run over all listings received so far."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, candidate_listings, drop_price_outliers
+from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, candidate_listings, is_outside_fence, with_fence
 from pricetide.operators.listings import flatten_listings, shape_products
 from pricetide.operators.skew import Skew
 from pricetide.operators.summary import summarise_prices
@@ -25,14 +26,16 @@ def apply_candidates(batch: DataFrame, warehouse: Warehouse, rules: CleaningRule
     candidates, products = warehouse["candidates"], warehouse["products"]
     earlier = read_keys(candidates, search_days)
     fresh = unseen_rows(batch, earlier, [*LISTING_KEY, "entry_id"])
-    affected = earlier.unionByName(fresh)
-
-    def redo() -> None:
-        skew = Skew.measure(affected, SEARCH_DAY)
-        replace_keys(products, drop_price_outliers(affected, rules.fence_width, skew), search_days)
-        replace_keys(warehouse["summary"], summarise_prices(read_keys(products, search_days), skew), search_days)
-
-    together(batch.sparkSession, lambda: candidates.append(fresh), redo)
+    affected = earlier.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
+    skew = Skew.measure(affected, SEARCH_DAY)
+    fenced = checkpoint(with_fence(affected, skew, search_days.select("search_date").distinct().count()))
+    survivors = fenced.where(~is_outside_fence(rules.fence_width))
+    together(
+        batch.sparkSession,
+        lambda: candidates.append(fenced.where("is_fresh"), arranged=True),
+        lambda: replace_keys(products, survivors, search_days, arranged=True),
+        lambda: replace_keys(warehouse["summary"], summarise_prices(survivors, skew), search_days),
+    )
 
 
 def stream_price_history(

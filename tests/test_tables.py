@@ -1,3 +1,4 @@
+import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ from pricetide.functions.dates import week_start
 from pricetide.sinks.loading import guarded_append, replace_keys
 from pricetide.sinks.table import Layout, Table
 from pricetide.sinks.warehouse import Warehouse
-from tests.builders import day, product, products, values
+from tests.builders import day, frame, product, products, values
+from tests.settings import shuffled_joins
 
 
 def test_a_missing_table_is_empty_and_is_created_once(spark, warehouse):
@@ -29,7 +31,7 @@ def test_a_table_opens_at_its_latest_version_and_can_be_compacted(warehouse):
         assert warehouse["products"].version == version
     table.compact()
     assert values(warehouse["products"].read(), "price") == list(range(1, 10))
-    assert (len(table.read().inputFiles()), len(table.retired_folders())) == (1, 9)
+    assert (len(table.read().inputFiles()), len(table.retired_paths())) == (1, 9)
 
 
 def test_columns_are_matched_by_name(spark, tmp_path):
@@ -45,7 +47,7 @@ def test_a_stopped_load_changes_nothing(warehouse, stop_before_publishing):
     with pytest.raises(InterruptedError):
         warehouse["products"].overwrite(products(product(2)))
     assert values(warehouse["products"].read(), "price") == [1]
-    assert len(warehouse["products"].retired_folders()) == 1
+    assert len(warehouse["products"].retired_paths()) == 1
 
 
 def test_a_row_without_a_date_refuses_its_load(warehouse):
@@ -116,6 +118,24 @@ def test_one_hot_date_and_search_is_written_by_many_tasks(spark, tmp_path, adapt
     assert table.read().count() == 100_000 and len(table.read().inputFiles()) >= 4
 
 
+def test_a_large_date_is_clustered_across_files_and_a_change_rewrites_one_of_them(spark, tmp_path):
+    columns = {"search_date": "date", "search_terms": "string", "price": "double"}
+    table = Table(spark, tmp_path, Layout(columns, "search_date", cluster_by=("search_terms",)))
+    search = F.expr("if(id % 3 = 0, 'hot', string(pmod(hash(id), 200)))")
+    with shuffled_joins(spark):
+        table.append(spark.range(0, 30_000, numPartitions=8).select(F.lit(day(0)), search, "id").toDF(*columns))
+    n_files = dict(table.read().select("search_terms", F.input_file_name()).distinct().groupBy("search_terms").count().collect())
+    assert n_files.pop("hot") >= 3 and max(n_files.values()) <= 2
+
+    before, others = set(table.read().inputFiles()), table.read().where("search_terms != '7'").count()
+    late = frame(columns, [{"search_date": day(0), "search_terms": "7", "price": -1.0}])
+    replace_keys(table, late, late.drop("price"))
+    reopened = Table(spark, tmp_path, table.layout)
+    assert len(before - set(reopened.read().inputFiles())) == n_files["7"] == len(reopened.retired_paths())
+    assert reopened.read().count() == others + 1 and reopened.loaded_dates() == {day(0)}
+    assert reopened.retired_paths(unused_for=datetime.timedelta(hours=1)) == []
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(session, "CHECKPOINT_SETTING", "spark.pricetide.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
