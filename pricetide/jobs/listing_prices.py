@@ -1,14 +1,16 @@
-"""Each listing's price by date, and the versions that those prices compress to."""
+"""Each listing's price by date, and the versions that those prices compress to.
 
-from collections.abc import Callable
+A merge costs what its batch costs, not what the history does: a listing whose new prices all come after
+its last known date continues from one current row. History is read only for listings with late prices.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.session import checkpoint, together
-from pricetide.sinks.loading import merge, replace_keys
+from pricetide.session import checkpoint
+from pricetide.sinks.loading import merge
 from pricetide.sinks.table import Table
-from pricetide.sinks.warehouse import Warehouse
+from pricetide.sinks.warehouse import CURRENT, Warehouse
 
 
 def lowest_daily_prices(listings: DataFrame) -> DataFrame:
@@ -16,25 +18,36 @@ def lowest_daily_prices(listings: DataFrame) -> DataFrame:
     return listings.dropna(subset=["id", "price"]).groupBy("id", "search_date").agg(F.min("price").alias("price"))
 
 
-def merge_daily_prices(table: Table, prices: DataFrame, use_history: Callable[[DataFrame], None]) -> None:
-    """Merge ``lowest_daily_prices`` into a table of them, and hand their ids' whole history to ``use_history``."""
-    earlier = table.read().join(prices.select("id").distinct(), "id", "semi")
-    history = lowest_daily_prices(earlier.unionByName(prices).repartition("id"))
-    together(table.spark, lambda: merge(table, prices, lowest_daily_prices), lambda: use_history(history))
+def late_ids(prices: DataFrame, current: DataFrame, last_date: str) -> DataFrame | None:
+    """The ids with a price on or before the ``last_date`` of their ``current`` row, or None if there are none."""
+    known = prices.join(current.select("id", F.col(last_date).alias("known_until")), "id")
+    late = checkpoint(known.where("search_date <= known_until").select("id").distinct())
+    return None if late.isEmpty() else late
 
 
-def price_versions(prices: DataFrame) -> DataFrame:
-    """One row per id and run of equal daily prices, with the period it held."""
-    by_date = Window.partitionBy("id").orderBy("search_date")
-    changed = ~F.col("price").eqNullSafe(F.lag("price").over(by_date))
+def with_history(prices: DataFrame, history: Table, ids: DataFrame | None) -> DataFrame:
+    """Daily ``prices`` together with the stored ones of ``ids``."""
+    return prices if ids is None else lowest_daily_prices(history.read().join(ids, "id", "semi").unionByName(prices))
+
+
+def price_versions(prices: DataFrame, continued: DataFrame) -> DataFrame:
+    """One row per id and run of equal daily prices, with the period it held.
+
+    An id with a version in ``continued`` goes on from that version, and must have only later prices.
+    """
+    days = prices.selectExpr(
+        "id", "1 AS version", "price", "search_date AS valid_from", "search_date AS last_seen", "1L AS n_dates"
+    )
+    by_date = Window.partitionBy("id").orderBy("valid_from")
     return (
-        prices.withColumn("changed", changed)
-        .withColumn("version", F.count_if("changed").over(by_date).cast("int"))
+        days.unionByName(continued.drop("valid_to"))
+        .withColumn("changed", F.col("price") != F.lag("price").over(by_date))
+        .withColumn("version", (F.first("version").over(by_date) + F.count_if("changed").over(by_date)).cast("int"))
         .groupBy("id", "version", "price")
         .agg(
-            F.min("search_date").alias("valid_from"),
-            F.max("search_date").alias("last_seen"),
-            F.count("*").alias("n_dates"),
+            F.min("valid_from").alias("valid_from"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("n_dates").alias("n_dates"),
         )
         .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("id").orderBy("version")))
     )
@@ -44,11 +57,21 @@ def merge_price_versions(listings: DataFrame, warehouse: Warehouse) -> None:
     """Bring sightings of any dates into ``price_versions``.
 
     A late date can split a version in two, which the versions alone cannot tell. So the daily
-    prices are kept as well, and the versions of the ids seen now are rebuilt from them.
+    prices are kept as well, and the versions of late ids are rebuilt from them.
     """
+    versions, history = warehouse["price_versions"], warehouse["listing_prices"]
     prices = checkpoint(lowest_daily_prices(listings))
+    ids = prices.select("id")
+    pieces = set(versions.pieces_matching(ids, [CURRENT]))
+    late = late_ids(prices, versions.read_pieces(pieces), "last_seen") if pieces else None
+    if late is None:
+        stored = versions.read_pieces(pieces)
+    else:
+        pieces.update(versions.pieces_matching(late))
+        stored = versions.read_pieces(pieces).join(late, "id", "anti")
+    current = stored.where("valid_to IS NULL")
+    untouched = stored.where("valid_to IS NOT NULL").unionByName(current.join(ids, "id", "anti"))
+    rebuilt = price_versions(with_history(prices, history, late), current.join(ids, "id", "semi"))
 
-    def rebuild(history: DataFrame) -> None:
-        replace_keys(warehouse["price_versions"], price_versions(history), prices.select("id"))
-
-    merge_daily_prices(warehouse["listing_prices"], prices, rebuild)
+    merge(history, prices, lowest_daily_prices)
+    versions.replace(pieces, untouched.unionByName(rebuilt))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.functions.listing_fields import is_below
-from pricetide.jobs.listing_prices import lowest_daily_prices, merge_daily_prices
+from pricetide.jobs.listing_prices import late_ids, lowest_daily_prices, with_history
 from pricetide.operators.cleaning import keep_new
-from pricetide.session import checkpoint
-from pricetide.sinks.loading import replace_keys
+from pricetide.operators.keys import latest_per_key
+from pricetide.session import checkpoint, together
+from pricetide.sinks.loading import merge, replace_keys
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.streaming.runner import start_stream, start_upserts
 
@@ -33,7 +34,7 @@ def latest_offers(results: DataFrame) -> DataFrame:
 
 
 def stream_latest_offers(results: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Start maintaining ``latest_offers``. The state has a row per listing; use the RocksDB store for many."""
+    """Start maintaining ``latest_offers``. Its state, a row per listing, is in RocksDB under ``build_session``."""
     return start_upserts("latest_offers", latest_offers(results), "id", warehouse, every)
 
 
@@ -47,21 +48,25 @@ def price_drops(prices: DataFrame, ratio: float) -> DataFrame:
 
 
 def apply_prices(batch: DataFrame, warehouse: Warehouse, ratio: float) -> None:
-    """Merge sightings, and redo their listings' alerts from the batch's earliest date on.
+    """Merge sightings, and redo each listing's alerts from its earliest date in the batch on.
 
-    A late row can so add, change or withdraw an alert, while a punctual one leaves the past alone.
+    A late row can so add, change or withdraw an alert. A punctual one is compared with the listing's last
+    price alone, and neither reads nor rewrites the past.
     """
-    prices, alerts = checkpoint(lowest_daily_prices(batch)), warehouse["price_drops"]
-    earliest = prices.agg(F.min("search_date")).first()[0]
-    if earliest is None:
-        return
-    affected = [date.isoformat() for date in alerts.loaded_dates() if date >= earliest]
-
-    def redo(history: DataFrame) -> None:
-        drops = price_drops(history, ratio).where(F.col("search_date") >= earliest)
-        replace_keys(alerts, drops, prices.select("id"), affected)
-
-    merge_daily_prices(warehouse["new_goods_prices"], prices, redo)
+    history, last = warehouse["new_goods_prices"], warehouse["last_new_goods_prices"]
+    prices = checkpoint(lowest_daily_prices(batch))
+    earliest = prices.groupBy("id").agg(F.min("search_date").alias("earliest"))
+    before = last.read().join(earliest, "id", "semi")
+    late = None if last.is_empty else late_ids(prices, before, "search_date")
+    known = checkpoint(lowest_daily_prices(with_history(prices, history, late).unionByName(before)).join(earliest, "id"))
+    is_affected = F.col("search_date") >= F.col("earliest")
+    alerts, scope = price_drops(known, ratio).where(is_affected), known.where(is_affected).select("id", "search_date")
+    together(
+        batch.sparkSession,
+        lambda: merge(history, prices, lowest_daily_prices),
+        lambda: replace_keys(warehouse["price_drops"], alerts, scope),
+    )
+    replace_keys(last, latest_per_key(known, ["id"], "search_date"), earliest.select("id"))
 
 
 def stream_price_drops(

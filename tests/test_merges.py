@@ -1,8 +1,15 @@
+import random
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
 
 from pricetide.jobs.listing_prices import merge_price_versions
 from pricetide.jobs.seller_directory import FROM_LISTINGS, FROM_PRODUCTS, merge_sellers
+from pricetide.sinks.warehouse import Warehouse
+from pricetide.streaming.offers import apply_prices
 from tests.builders import day, listings, product, products, result, values
+from tests.comparison import assert_same_rows
 
 
 def test_a_late_date_splits_a_price_version(warehouse, stop_before_publishing):
@@ -32,3 +39,39 @@ def test_the_latest_sighting_of_a_seller_wins_in_any_order_of_merging(warehouse)
         ("7", None, None, "North", day(0), day(3)),
         ("8", "SHOP", "good", "North", day(0), day(0)),
     ]
+
+
+def test_any_order_of_batches_gives_the_result_of_one(spark, tmp_path):
+    rng = random.Random(1)
+    sightings = [result(rng.choice([5, 9, 10]), id=rng.choice("abcd"), search_date=day(rng.randrange(70))) for _ in range(60)]
+    sightings.sort(key=lambda row: row["search_date"] + timedelta(days=rng.choice([0, 0, 0, 30])))
+    piecewise, whole = Warehouse(spark, tmp_path / "piecewise"), Warehouse(spark, tmp_path / "whole")
+    for warehouse, batch in [(whole, sightings), *((piecewise, sightings[n : n + 25]) for n in (0, 20, 45))]:
+        merge_price_versions(listings(*batch), warehouse)
+        apply_prices(listings(*batch), warehouse, 0.9)
+    for name in "price_versions", "price_drops":
+        assert_same_rows(piecewise[name].read(), whole[name].read())
+
+
+def test_a_punctual_day_neither_reads_nor_rewrites_closed_history(warehouse):
+    def merge_days(prices: dict) -> None:
+        batch = listings(*(result(price, search_date=day(n)) for n, price in prices.items()))
+        merge_price_versions(batch, warehouse)
+        apply_prices(batch, warehouse, 0.9)
+
+    merge_days({0: 30, 1: 20, 2: 20})
+    closed = {file: file.read_bytes() for file in Path(warehouse.root).glob("*/*/*=2025-*/*.parquet")}
+    # Deliberately corrupted: reading any of these would fail.
+    for file in closed:
+        file.write_bytes(b"not parquet")
+    merge_days({3: 20, 4: 10})
+    for file, content in closed.items():
+        file.write_bytes(content)
+
+    assert len(closed) == 8
+    assert values(warehouse["price_versions"].read(), "version", "price", "valid_to", "n_dates") == [
+        (1, 30, day(1), 1),
+        (2, 20, day(4), 3),
+        (3, 10, None, 1),
+    ]
+    assert values(warehouse["price_drops"].read(), "search_date", "previous_date") == [(day(1), day(0)), (day(4), day(3))]
