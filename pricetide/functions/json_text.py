@@ -1,23 +1,65 @@
 """Strict JSON parsing.
 
 On its own ``from_json`` forgives too much: it takes single quotes, ignores whatever follows the
-document, and returns the readable start of a document that was cut off.
+document, and returns the readable start of a document that was cut off. So the text is parsed as the
+first of two elements of an array. The second holds a mark that no text can know, and the parser finds it
+in that place only if the text is exactly one value.
 """
 
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_MARK = f"end{uuid.uuid4().hex}"
+
+
+class _Sentinel(NamedTuple):
+    """A value with the mark: its text, a type that holds it and the document, a test for it, and the way back."""
+
+    text: str
+    data_type: DataType
+    is_found: Callable[[Column], Column]
+    unmarked: Callable[[Column], Column] = lambda value: value
+
+
+def _sentinel(data_type: DataType) -> _Sentinel:
+    if isinstance(data_type, StructType):
+        marked = StructType([*data_type.fields, StructField(_MARK, StringType())])
+        return _Sentinel(f'{{"{_MARK}":""}}', marked, lambda row: row[_MARK] == "", lambda row: row.dropFields(_MARK))
+    if isinstance(data_type, ArrayType):
+        inner = _sentinel(data_type.elementType)
+        return _Sentinel(
+            f"[{inner.text}]",
+            ArrayType(inner.data_type),
+            lambda items: inner.is_found(F.get(items, 0)),
+            lambda items: F.transform(items, inner.unmarked),
+        )
+    if isinstance(data_type, MapType):
+        return _Sentinel(f'{{"{_MARK}":null}}', data_type, lambda members: F.map_contains_key(members, _MARK))
+    return _Sentinel(f'"{_MARK}"', data_type, lambda text: text == _MARK)
+
+
+def _parse(text: Column | str, data_type: DataType, use: Callable[[Column, Column, Column], Column]) -> Column:
+    """Parse once, and ``use`` the document, whether it ended where it should, and whether anything was amiss."""
+    sentinel = _sentinel(data_type)
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{sentinel.text}]}}"))
+    schema = StructType().add(_MARK, ArrayType(sentinel.data_type)).add("corrupt", StringType())
 
+    def unframe(frame: Column) -> Column:
+        is_whole = (F.size(frame[_MARK]) == 2) & sentinel.is_found(F.get(frame[_MARK], 1))
+        return use(sentinel.unmarked(F.get(frame[_MARK], 0)), is_whole, frame["corrupt"].isNotNull())
 
-def _framed(text: Column | str) -> Column:
-    """Put a member behind the document. The parser reaches it only if the document is complete."""
-    return F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    return F.transform(F.array(F.from_json(framed, schema, _STRICT)), unframe)[0]
 
 
 def is_well_formed(text: Column | str) -> Column:
     """Whether the text is one complete JSON value. False for null."""
-    return F.from_json(_framed(text), "complete boolean", _STRICT)["complete"].eqNullSafe(True)
+    return _parse(text, StringType(), lambda _, is_whole, is_flagged: (is_whole & ~is_flagged).eqNullSafe(True))
 
 
 def parse_payload(text: Column | str, data_type: str, exact_types: bool = False) -> Column:
@@ -26,11 +68,9 @@ def parse_payload(text: Column | str, data_type: str, exact_types: bool = False)
     Unknown members are skipped and absent ones are null. A member of another type is null too,
     or with ``exact_types`` makes the whole document null.
     """
-    parsed = F.from_json(_framed(text), f"document {data_type}, complete boolean, corrupt string", _STRICT)
 
-    def document(frame: Column) -> Column:
+    def checked(document: Column, is_whole: Column, is_flagged: Column) -> Column:
         # A mistyped member is flagged like a syntax error, so only flagged texts are read again.
-        sound = frame["corrupt"].isNull() if exact_types else frame["corrupt"].isNull() | is_well_formed(text)
-        return F.when(frame["complete"] & sound, frame["document"])
+        return F.when(is_whole & (~is_flagged if exact_types else ~is_flagged | is_well_formed(text)), document)
 
-    return F.transform(F.array(parsed), document)[0]
+    return _parse(text, DataType.fromDDL(data_type), checked)

@@ -1,31 +1,61 @@
 """Turn search responses into flat listings, keeping snapshots of what was seen."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricetide.operators.pages import page_listings, response_headers, search_metadata, usable_pages, with_bodies
-from pricetide.schemas import FLAT_LISTING
+from pricetide.operators.keys import union_all
+from pricetide.operators.pages import (
+    inspect_responses,
+    limit_to_primary,
+    search_metadata,
+    taken_listings,
+    usable_pages,
+    with_bodies,
+)
+from pricetide.schemas import FLAT_LISTING, RESPONSE_KEY, SEARCH_DAY
 from pricetide.session import checkpoint, together
-from pricetide.sinks.loading import quarantine
+from pricetide.sinks.loading import quarantine, read_keys
 from pricetide.sinks.snapshots import write_snapshots
+from pricetide.sinks.table import Table
 from pricetide.sinks.warehouse import Warehouse
 
 
 def extract_listings(responses: DataFrame, warehouse: Warehouse, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Quarantine unusable responses and snapshot the rest. Returns the flat listings and their searches' metadata."""
-    headers = checkpoint(response_headers(responses))
-    pages = checkpoint(usable_pages(headers))
-    metadata, unusable = search_metadata(pages), headers.where("reason IS NOT NULL")
+    """Quarantine unusable responses and snapshot the rest. Returns the flat listings and their searches' metadata.
 
-    def select_listings() -> DataFrame:
-        selected = checkpoint(page_listings(pages, responses, strict).select(*FLAT_LISTING))
-        write_snapshots(warehouse, "selected", selected, metadata)
-        return selected
+    The pages saved earlier for the same dates and searches take part, so an older fetch displaces nothing.
+    """
+    responses = _with_saved_pages(responses, warehouse["raw_snapshots"])
+    is_unusable = F.col("reason").isNotNull()
+    inspected = checkpoint(inspect_responses(responses).withColumn("body", F.when(is_unusable, F.col("body"))))
+    headers = usable_pages(inspected.drop("body"))
+    metadata = search_metadata(headers)
+
+    def read_bodies() -> DataFrame:
+        verdicts = headers.select(*RESPONSE_KEY).join(limit_to_primary(headers, strict), list(RESPONSE_KEY), "left")
+        pages = checkpoint(with_bodies(verdicts, responses))
+
+        def select_listings() -> DataFrame:
+            selected = checkpoint(taken_listings(pages.where("primary_results IS NOT NULL")).select(*FLAT_LISTING))
+            write_snapshots(warehouse, "selected", selected, metadata, arranged=True)
+            return selected
+
+        def save_pages() -> None:
+            write_snapshots(warehouse, "raw", pages, headers, arranged=True)
+
+        return together(warehouse.spark, select_listings, save_pages)[0]
 
     listings, *_ = together(
         warehouse.spark,
-        select_listings,
-        lambda: write_snapshots(warehouse, "raw", with_bodies(pages, responses), pages),
+        read_bodies,
         lambda: write_snapshots(warehouse, "metadata", metadata),
-        lambda: quarantine(warehouse["response_quarantine"], with_bodies(unusable, responses)),
+        lambda: quarantine(warehouse["response_quarantine"], inspected.where(is_unusable)),
     )
     return listings, metadata
+
+
+def _with_saved_pages(responses: DataFrame, saved: Table) -> DataFrame:
+    if not saved.partitions_of(responses):
+        return responses
+    earlier = read_keys(saved, responses.select(*SEARCH_DAY)).join(responses, list(RESPONSE_KEY), "anti")
+    return union_all(responses, earlier.withColumn("status", F.lit(200)))

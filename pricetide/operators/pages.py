@@ -25,7 +25,7 @@ PAGE_METADATA = {
     "paging": "struct<total bigint, primary_results bigint, offset bigint, limit bigint>",
 }
 _PAGE_HEADER = struct_of(PAGE_METADATA | {"results": "array<struct<>>"})
-_PAGE_RESULTS = struct_of({"results": f"array<{struct_of(SEARCH_RESULT)}>"})
+_RESULT = struct_of(SEARCH_RESULT)
 
 
 def metadata_fields(page: Column) -> dict[str, Column]:
@@ -118,14 +118,24 @@ def with_bodies(headers: DataFrame, responses: DataFrame) -> DataFrame:
     return headers.hint("shuffle_hash").join(responses.select(*RESPONSE_KEY, "body"), list(RESPONSE_KEY))
 
 
-def explode_results(pages: DataFrame) -> DataFrame:
-    """One row per result in each page's ``body``, with ``pos``, its zero-based place in the search."""
+def explode_results(pages: DataFrame, result_type: str = _RESULT) -> DataFrame:
+    """One row per ``result`` in each page's ``body``, with ``pos``, its zero-based place in the search."""
     carried = [name for name in pages.columns if name != "body"]
-    results = F.posexplode(parse_payload("body", _PAGE_RESULTS)["results"]).alias("index", "result")
-    return pages.select(*carried, results).selectExpr(*carried, "page_offset + index AS pos", "result.*")
+    results = parse_payload("body", struct_of({"results": f"array<{result_type}>"}))["results"]
+    numbered = pages.select(*carried, F.posexplode(results).alias("index", "result"))
+    return numbered.selectExpr(*carried, "page_offset + index AS pos", "result")
+
+
+def taken_results(pages: DataFrame, result_type: str = _RESULT) -> DataFrame:
+    """One row per ``result`` that the paging rule takes from pages with their ``body`` and ``end_pos``."""
+    return explode_results(pages, result_type).where("end_pos IS NULL OR pos < end_pos").drop("end_pos")
+
+
+def taken_listings(pages: DataFrame) -> DataFrame:
+    """The ``taken_results`` as flat listings."""
+    return flatten_listings(taken_results(pages).select("*", "result.*").drop("result"))
 
 
 def page_listings(pages: DataFrame, responses: DataFrame, strict: bool = False) -> DataFrame:
     """The flat listings that the paging rule takes from ``usable_pages``, whose bodies ``responses`` holds."""
-    results = explode_results(with_bodies(limit_to_primary(pages, strict), responses))
-    return flatten_listings(results.where("end_pos IS NULL OR pos < end_pos").drop("end_pos"))
+    return taken_listings(with_bodies(limit_to_primary(pages, strict), responses))

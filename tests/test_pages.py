@@ -2,9 +2,9 @@ import pytest
 
 from pricetide.analytics.fetching import fetch_reconciliation, missing_pages
 from pricetide.jobs.extract import extract_listings
-from pricetide.operators.pages import page_listings, plan_pages, response_headers, usable_pages
+from pricetide.operators.pages import page_listings, plan_pages, response_headers, search_metadata, usable_pages
 from pricetide.schemas import SEARCH_METADATA
-from pricetide.sinks.snapshots import read_snapshots
+from pricetide.sinks.snapshots import read_snapshots, write_snapshots
 from tests.builders import day, entry, frame, page, response, responses, result, values, watchlist
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -29,6 +29,10 @@ def test_unusable_responses_get_a_reason():
         (200, whole[:-1], "malformed_body"),
         (200, whole[:-40], "malformed_body"),
         (200, whole + "}", "malformed_body"),
+        (200, whole + ',"x":1', "malformed_body"),
+        (200, whole + ',"complete":true}<html>', "malformed_body"),
+        (200, whole + ',{}],"x":[{}', "malformed_body"),
+        (200, f"{whole},{whole}", "malformed_body"),
         (200, whole + whole, "malformed_body"),
         (200, whole.replace('"', "'"), "malformed_body"),
         (200, f"[{whole}]", "malformed_body"),
@@ -112,3 +116,12 @@ def test_a_rerun_replaces_only_its_own_snapshots(warehouse):
     bodies = values(warehouse["raw_snapshots"].read(), "search_terms", "body")
     assert bodies == [(odd_search, page(1, [result(surprise=1)])), ("lamp", page(0, 0))]
     assert values(warehouse["response_quarantine"].read(), "body", "reason") == [("{oops", "malformed_body")]
+
+
+def test_an_older_fetch_that_is_saved_later_displaces_nothing(warehouse):
+    newer, older = (responses(response(page(1, [result(n)]), fetch_id=n)) for n in (9, 3))
+    for log in newer, older, newer.union(older):
+        extract_listings(log, warehouse)
+        write_snapshots(warehouse, "metadata", search_metadata(response_headers(older)))
+        assert [values(read_snapshots(warehouse, kind), "fetch_id") for kind in ("raw", "metadata")] == [[9], [9]]
+        assert values(read_snapshots(warehouse, "selected"), "price") == [9]
