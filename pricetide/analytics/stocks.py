@@ -12,6 +12,9 @@ from pricetide.operators.sequences import with_previous
 from pricetide.schemas import BAR_KEY, BAR_VALUES, STORED_BAR
 from pricetide.session import checkpoint
 
+# The ratios in which companies customarily split or merge their shares.
+SPLIT_RATIOS = (1.5, 2.0, 2.5, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 10.0, 15.0, 20.0, 25.0, 30.0, 40.0, 50.0, 100.0)
+
 # Growth values that differ by less than this differ only through floating-point rounding.
 _GROWTH_NOISE = 1e-12
 _TROUGH_TOLERANCE = 1e-9
@@ -77,25 +80,34 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
     return gaps.where("n_days > 0")
 
 
-def bar_price_breaks(bars: DataFrame, min_ratio: float = 1.4, tolerance: float = 0.1) -> DataFrame:
+def bar_price_breaks(
+    bars: DataFrame, min_ratio: float = 1.4, spike_tolerance: float = 0.1, split_tolerance: float = 0.04
+) -> DataFrame:
     """Moves that recorded splits and dividends do not explain, with their likely ``cause``.
 
-    A 'spike' is undone by the next bar, whose move back is not reported. An 'unrecorded_split'
-    stays, at about a whole multiple or fraction of the price. Anything else is a 'jump'.
+    A 'spike' is undone by the next bar, whose move back is not reported. A move from a symbol's first bar or
+    to its last is 'unconfirmed', as no further bar shows that level to be real. An 'unrecorded_split' lies
+    close to one of the ``SPLIT_RATIOS`` and between two steady levels. Anything else is a 'jump'.
     """
     growth, size = F.col("growth"), F.greatest("growth", 1 / F.col("growth"))
-
-    def is_about(ratio: Column, target: Column | int) -> Column:
-        return F.coalesce(F.abs(ratio / target - 1) <= tolerance, F.lit(False))
-
-    cause = F.when(F.col("is_undone"), "spike").when(is_about(size, F.round(size)), "unrecorded_split")
+    is_undone = F.coalesce(F.abs(growth * F.lead("growth").over(_history()) - 1) <= spike_tolerance, F.lit(False))
+    before, after = F.lag("is_lasting").over(_history()), F.lead("is_lasting").over(_history())
+    is_split = F.exists(F.lit(list(SPLIT_RATIOS)), lambda ratio: F.abs(size / ratio - 1) <= split_tolerance)
+    cause = (
+        F.when(F.col("is_spike"), "spike")
+        .when(before.isNull() | after.isNull(), "unconfirmed")
+        .when(is_split & ~before & ~after, "unrecorded_split")
+        .otherwise("jump")
+    )
     return (
         with_growth(bars)
         .where("growth > 0")
-        .withColumn("is_undone", (size > min_ratio) & is_about(growth * F.lead("growth").over(_history()), 1))
-        .withColumn("is_return", F.lag("is_undone", 1, False).over(_history()))
-        .where((size > min_ratio) & ~F.col("is_return"))
-        .select(*BAR_KEY, "growth", cause.otherwise("jump").alias("cause"))
+        .withColumn("is_spike", (size > min_ratio) & is_undone)
+        .withColumn("is_break", (size > min_ratio) & ~F.lag("is_spike", 1, False).over(_history()))
+        .withColumn("is_lasting", F.col("is_break") & ~F.col("is_spike"))
+        .withColumn("cause", cause)
+        .where("is_break")
+        .select(*BAR_KEY, "growth", "cause")
     )
 
 

@@ -6,6 +6,7 @@ two are tables that are joined, so the part held in memory does not grow with th
 """
 
 import datetime
+import math
 
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
@@ -19,8 +20,6 @@ from pricetide.schemas import LISTING_KEY
 from pricetide.session import checkpoint
 
 _TRAITS = ("condition", "shipping_free", "interest_free", "seller_id")
-# A log price this far from the expected one is a placeholder such as 1 or 1111111, not an offer.
-_PLACEHOLDER_DISTANCE = 2.5
 
 
 def _described(listings: DataFrame) -> DataFrame:
@@ -34,8 +33,18 @@ def _terms() -> Column:
     return F.concat(traits, words)
 
 
-def train_fair_prices(listings: DataFrame, folder: ModelFolder, n_features: int = 2**16) -> None:
-    """Fit the model to the flat listings with a positive price, and save it."""
+def train_fair_prices(
+    listings: DataFrame,
+    folder: ModelFolder,
+    n_features: int = 2**16,
+    doubtful_ratio: float = 6,
+    max_iterations: int = 200,
+) -> None:
+    """Fit the model to all flat listings with a positive price, and save it.
+
+    An offer that is ``doubtful_ratio`` times dearer or cheaper than usual counts half, and one beyond that
+    ever less, so that placeholder prices such as 1 or 1111111 cannot bend the fit.
+    """
     priced = _described(listings.where("price > 0"))
     searches = aggregate(priced.select("search_terms", "price"), ["search_terms"], {"search_median": median("price")})
     folder.save_table("searches", searches)
@@ -53,11 +62,11 @@ def train_fair_prices(listings: DataFrame, folder: ModelFolder, n_features: int
     examples = (
         offers.join(folder.load_table("currencies"), "currency_id")
         .select(_terms().alias("terms"), "weight", (F.col("excess") - F.col("offset")).alias("label"))
-        .where(F.abs("label") < _PLACEHOLDER_DISTANCE)
+        .withColumn("weight", F.col("weight") / (1 + F.pow(F.col("label") / math.log(doubtful_ratio), 6)))
     )
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True),
-        LinearRegression(weightCol="weight", regParam=0.02, maxIter=20, tol=1e-4),
+        LinearRegression(weightCol="weight", regParam=0.02, maxIter=max_iterations, tol=1e-4),
     ]
     folder.fit_pipeline(stages, examples)
 
@@ -89,8 +98,14 @@ def fair_price_quality(predictions: DataFrame) -> DataFrame:
 
 
 def price_later_listings(listings: DataFrame, cutoff: datetime.date, folder: ModelFolder) -> DataFrame:
-    """Train on the dates before ``cutoff``, price the listings from then on, and save the ``quality``."""
-    train_fair_prices(listings.where(F.col("search_date") < cutoff), folder)
+    """Train on the dates before ``cutoff``, price the listings from then on, and save the ``quality``.
+
+    Without a price to train on, no search is known and there are no rows.
+    """
+    training = listings.where((F.col("search_date") < cutoff) & (F.col("price") > 0))
+    if training.isEmpty():
+        return training.select(*LISTING_KEY, "price", F.col("price").alias("predicted_price"))
+    train_fair_prices(training, folder)
     later = predict_fair_prices(listings.where((F.col("search_date") >= cutoff) & (F.col("price") > 0)), folder)
     predictions = checkpoint(later.select(*LISTING_KEY, "price", "predicted_price", "search_median"))
     folder.report_quality(fair_price_quality(predictions))

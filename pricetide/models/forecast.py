@@ -15,16 +15,24 @@ from pricetide.operators.group_stats import Quantile, aggregate, median
 from pricetide.operators.summary import daily_prices
 from pricetide.session import checkpoint
 
-# Limits on a daily log change: a price that never moved may yet, and one placeholder is not volatility.
-_LEAST_VOLATILITY, _GREATEST_STEP = 0.005, 0.25
 # The 80% quantile of a normal variable's size over its mean size, for when no history tells better.
 _DEFAULT_SPREAD = 1.6
 
 
 def forecast_prices(
-    prices: DataFrame, cutoff: datetime.date, days: int = 7, coverage: float = 0.8, min_dates: int = 14
+    prices: DataFrame,
+    cutoff: datetime.date,
+    days: int = 7,
+    coverage: float = 0.8,
+    min_dates: int = 14,
+    least_volatility: float = 0.005,
+    greatest_step: float = 0.25,
 ) -> DataFrame:
-    """Forecast the ``days`` after ``cutoff`` from the positive daily ``prices`` up to it."""
+    """Forecast the ``days`` after ``cutoff`` from the positive daily ``prices`` up to it.
+
+    A search's volatility is its mean daily log change. ``least_volatility`` is added, as a price that never moved
+    may yet. A change counts towards it as ``greatest_step`` at most, as one placeholder price is not volatility.
+    """
     history = prices.where((F.col("price") > 0) & (F.col("search_date") <= cutoff))
     by_date = Window.partitionBy("search_terms").orderBy("search_date")
     earlier = F.collect_list(F.struct("search_date", "price")).over(by_date.rowsBetween(-days, -1))
@@ -35,9 +43,9 @@ def forecast_prices(
         .withColumn("change", F.log(F.col("price") / F.col("earlier.price")))
         .withColumn("step", F.abs("change") / F.sqrt("gap"))
     )
-    limited_step = F.when(F.col("step") > _GREATEST_STEP, _GREATEST_STEP).otherwise(F.col("step"))
+    limited_step = F.when(F.col("step") > greatest_step, greatest_step).otherwise(F.col("step"))
     volatility = F.coalesce(F.avg(limited_step).over(Window.partitionBy("search_terms")), F.lit(0.0))
-    changes = checkpoint(changes.withColumn("volatility", volatility + _LEAST_VOLATILITY))
+    changes = checkpoint(changes.withColumn("volatility", volatility + least_volatility))
 
     by_horizon = changes.where("gap IS NOT NULL").selectExpr(
         f"least(gap, {days}) AS horizon", "step / volatility AS spread", "change / gap AS drift"

@@ -15,11 +15,14 @@ class ModelFolder:
         self.spark, self.path = spark, str(path)
 
     def fit_pipeline(self, stages: list[Estimator | Transformer], examples: DataFrame) -> None:
-        """Fit the stages to the examples, which they read many times, and save the result."""
+        """Fit the stages to the examples, which they read many times, and save the result. An early stop is logged."""
         examples = checkpoint(examples)
         if examples.isEmpty():
             raise ValueError(f"There are no examples to train {self.path} on")
-        Pipeline(stages=stages).fit(examples).save(f"{self.path}/pipeline")
+        model = Pipeline(stages=stages).fit(examples)
+        if (iterations := model.stages[-1].summary.totalIterations) >= stages[-1].getMaxIter():
+            log.warning("The fit of %s stopped after %d iterations without converging", self.path, iterations)
+        model.save(f"{self.path}/pipeline")
 
     def load_pipeline(self) -> PipelineModel:
         return PipelineModel.load(f"{self.path}/pipeline")

@@ -2,15 +2,16 @@
 
 import datetime
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.text import title_tokens
 from pricetide.models.store import ModelFolder
+from pricetide.operators.skew import Skew
 from pricetide.session import checkpoint
 
 
@@ -19,14 +20,16 @@ def _bundle_terms() -> Column:
     return F.array_distinct(title_tokens(F.regexp_replace("title", r"\d+", "0")))
 
 
-def train_bundle_model(labels: DataFrame, folder: ModelFolder, n_features: int = 2**16) -> None:
+def train_bundle_model(
+    labels: DataFrame, folder: ModelFolder, n_features: int = 2**16, max_iterations: int = 200
+) -> None:
     """Fit and save a logistic regression. Every decided label counts, repeated and conflicting ones too."""
     examples = labels.dropna(subset=["title", "is_bundle"]).select(
         _bundle_terms().alias("terms"), F.col("is_bundle").cast("double").alias("label")
     )
     # Unscaled features share one prior, which keeps a rare brand name from explaining a wrong label.
     classifier = LogisticRegression(
-        family="binomial", regParam=1 / max(examples.count(), 1), standardization=False, maxIter=30, tol=1e-4
+        family="binomial", regParam=1 / max(examples.count(), 1), standardization=False, maxIter=max_iterations, tol=1e-4
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
     folder.fit_pipeline([hashing, classifier], examples)
@@ -62,26 +65,55 @@ def classify_bundles(labels: DataFrame, listings: DataFrame, cutoff: datetime.da
     return scores
 
 
-def train_category_model(products: DataFrame, folder: ModelFolder) -> None:
-    """Fit and save a naive Bayes model. A title counts once per category, however long it stayed on offer."""
-    titles = products.select("title", "product_category").dropna().distinct()
-    stages = [
-        StringIndexer(inputCol="product_category", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.1),
-    ]
-    folder.fit_pipeline(stages, titles.withColumn("terms", title_tokens("title")))
+def _title_words(titles: DataFrame) -> DataFrame:
+    return titles.withColumn("word", F.explode(F.array_distinct(title_tokens("title"))))
+
+
+def train_category_model(products: DataFrame, folder: ModelFolder, smoothing: float = 0.02) -> None:
+    """Fit and save a naive Bayes model as two tables, which hold every word and category however many there are.
+
+    A title counts once per category, however long it stayed on offer. A word's chance in a category is mixed
+    with a share ``smoothing`` of its chance overall. So it is equally likely in all categories that never
+    had it, and needs a row only for the others: its ``evidence``, the log of how much likelier it is there.
+    """
+    titles = checkpoint(products.select("title", "product_category").dropna().distinct())
+    if not (n_titles := titles.count()):
+        raise ValueError(f"There are no examples to train {folder.path} on")
+    uses = checkpoint(_title_words(titles).groupBy("word", "product_category").count())
+    sizes = uses.groupBy("product_category").agg(F.sum("count").alias("category_words"))
+    priors = titles.groupBy("product_category").agg((F.count("*") / n_titles).alias("prior"))
+    folder.save_table("categories", priors.join(sizes, "product_category", "left"))
+
+    overall = uses.groupBy("word").agg((F.sum("count") / uses.agg(F.sum("count")).scalar()).alias("overall"))
+    within = Skew.measure(uses, ["product_category"]).join(uses, folder.load_table("categories"), ["product_category"])
+    evidence = F.log1p((1 - smoothing) * F.col("count") / F.col("category_words") / (smoothing * F.col("overall")))
+    words = within.join(overall, "word").select("word", "product_category", "prior", evidence.alias("evidence"))
+    folder.save_table("words", words)
 
 
 def score_categories(titles: DataFrame, folder: ModelFolder) -> DataFrame:
-    """The likeliest ``product_category`` of each title by the saved model, and its ``confidence``."""
-    model = folder.load_pipeline()
-    categories = F.lit(list(model.stages[0].labelsArray[0]))
-    return model.transform(titles.select("title", title_tokens("title").alias("terms"))).select(
-        "title",
-        F.get(categories, F.col("prediction").cast("int")).alias("product_category"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    """The likeliest ``product_category`` of each distinct title by the saved model, and its ``confidence``.
+
+    A title that shares no word with any category gets the most common one.
+    """
+    titles = checkpoint(titles.select("title"))
+    usual = folder.load_table("categories").orderBy(F.desc("prior"), "product_category").first()
+    words = _title_words(titles)
+    candidates = (
+        Skew.measure(words, ["word"])
+        .join(words, folder.load_table("words"), ["word"], salt=F.xxhash64("title"))
+        .repartition("title")
+        .groupBy("title", "product_category", "prior")
+        # Rounded, the sum is the same in any order, and so for titles that differ only in case.
+        .agg(F.round(F.log("prior") + F.sum("evidence"), 9).alias("merit"))
+        .withColumn("best", F.max("merit").over(Window.partitionBy("title")))
+    )
+    unmatched = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("best"))
+    verdicts = candidates.groupBy("title").agg(
+        F.min(F.struct(-F.col("merit"), "product_category"))["product_category"].alias("product_category"),
+        F.round(1 / (F.sum(F.exp(F.col("merit") - F.col("best"))) + unmatched), 9).alias("confidence"),
     )
+    return titles.join(verdicts, "title", "left").fillna({"product_category": usual[0], "confidence": usual.prior})
 
 
 def classify_new_titles(products: DataFrame, listings: DataFrame, folder: ModelFolder) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A product is a maker and a model. Sellers state both as attributes, but often carelessly or not at
 all. So the values stated anywhere in a search form its vocabulary, which is then looked up in each
-listing's titles. Listings are never compared with each other.
+listing's titles. Where that finds no model, the title's distinctive words stand in for one. Listings
+are never compared with each other.
 """
 
 from collections.abc import Mapping
@@ -22,6 +23,9 @@ from pricetide.session import checkpoint
 # The attribute ids that identify a product, and the part of its identity that each states.
 IDENTIFYING_ATTRIBUTES = {"MAKER": "maker", "BRAND": "maker", "MODEL_CODE": "model", "MODEL": "model"}
 
+# A word is too common to name a product if it occurs in more than this many searches and this share of them.
+_MIN_COMMON_SEARCHES, _COMMON_SHARE = 3, 0.05
+
 _LISTING = ["search_terms", "listing"]
 _VALUE = ["search_terms", "part", "value"]
 
@@ -62,6 +66,25 @@ def _complete(listings: DataFrame, known: str, missing: str) -> DataFrame:
     return informed.withColumn(missing, F.coalesce(missing, "only")).drop("only")
 
 
+def _distinctive_words(titles: DataFrame, unknown: DataFrame) -> DataFrame:
+    """For listings of ``unknown`` model, the title words that may name it, as ``named``.
+
+    These are the words that are not the search's or the maker's, and that are rare in other searches, as
+    colours and sales talk are not. If some mix letters and digits, as model codes do, only those count.
+    """
+    words = titles.select(*_LISTING, F.explode(F.array_except(title_tokens("title"), title_tokens("search_terms"))).alias("word"))
+    limit = max(_MIN_COMMON_SEARCHES, _COMMON_SHARE * titles.select("search_terms").distinct().count())
+    common = checkpoint(words.groupBy("word").agg(F.count_distinct("search_terms").alias("n")).where(F.col("n") > limit))
+    own = words.join(unknown, _LISTING).join(common, "word", "anti").where("NOT word RLIKE '^x[0-9]+$'")
+    own = own.where(~F.array_contains(F.split(F.coalesce("maker", F.lit("")), " "), F.col("word")))
+    is_code = F.col("word").rlike(r"\p{L}") & F.col("word").rlike(r"\p{N}")
+
+    def phrase(word: Column) -> Column:
+        return F.nullif(F.array_join(F.sort_array(F.collect_set(word)), " "), F.lit(""))
+
+    return own.groupBy(*_LISTING).agg(F.coalesce(phrase(F.when(is_code, F.col("word"))), phrase(F.col("word"))).alias("named"))
+
+
 def listing_variants(results: DataFrame, attributes: Mapping[str, str] = IDENTIFYING_ATTRIBUTES) -> DataFrame:
     """The ``maker`` and ``model`` of each listing of each search in the nested ``results``; null where unknown.
 
@@ -82,7 +105,9 @@ def listing_variants(results: DataFrame, attributes: Mapping[str, str] = IDENTIF
     merit = F.struct("titled", "stated", F.size(F.split("value", " ")), "popularity", "value")
     best = (F.max(F.when(F.col("part") == part, merit))["value"].alias(part) for part in ("maker", "model"))
     identified = checkpoint(candidates.groupBy(*_LISTING).agg(*best))
-    return _complete(_complete(identified, "model", "maker"), "maker", "model").select(*_LISTING, "maker", "model")
+    completed = checkpoint(_complete(_complete(identified, "model", "maker"), "maker", "model"))
+    named = completed.join(_distinctive_words(titles, completed.where("model IS NULL")), _LISTING, "left")
+    return named.select(*_LISTING, "maker", F.coalesce("model", "named").alias("model"))
 
 
 def variant_price_history(results: DataFrame, attributes: Mapping[str, str] = IDENTIFYING_ATTRIBUTES) -> DataFrame:

@@ -100,12 +100,26 @@ def test_splits_and_dividends_are_no_losses():
 
 
 def test_price_breaks_tell_spikes_from_unrecorded_splits():
-    closes = [90, 900, 91, 30, 31, 46, 47]
+    closes = [90, 900, 91, 30, 31, 54, 47]
     bars = stored_bars(*(stored_bar(n, close) for n, close in enumerate(closes)), stored_bar(7, 23, split=2))
     breaks = values(stocks.bar_price_breaks(bars), "bar_date", "cause")
     assert breaks == [(day(1), "spike"), (day(3), "unrecorded_split"), (day(5), "jump")]
 
 
+@pytest.mark.parametrize(
+    "closes, cause",
+    [
+        ([75, 75, 10, 10], "jump"),
+        ([30, 30, 20.2, 20], "unrecorded_split"),
+        ([100, 10, 10, 10], "unconfirmed"),
+        ([10, 10, 10, 100], "unconfirmed"),
+    ],
+)
+def test_a_split_needs_a_customary_ratio_and_bars_on_both_sides(closes, cause):
+    bars = stored_bars(*(stored_bar(n, close) for n, close in enumerate(closes)))
+    assert values(stocks.bar_price_breaks(bars), "cause") == [cause]
+
+
 def test_constant_growth_has_no_volatility_and_no_correlation():
     flat = [stored_bar(n, 10.1, "FLAT") for n in range(21)]
     moving = [stored_bar(n, 10 + n % 3, "MOVING") for n in range(21)]
