@@ -28,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def tables() -> Path:
     """The folder that holds the input tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the input tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -22,8 +22,12 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_matches_its_statement(spark, tables, name):
-    data_dir = str(tables / "sf0.001")
-    assert_same_rows(PLANS[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+    """On the smallest tables for which there are rows to compare."""
+    for data_dir in (str(tables / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")):
+        if (expected := run_sql(STATEMENTS[name], data_dir)).num_rows:
+            break
+    assert expected.num_rows
+    assert_same_rows(PLANS[name](spark, data_dir), expected)
 
 
 @pytest.fixture(scope="module")
