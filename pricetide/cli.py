@@ -4,19 +4,18 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.analytics.fetching import missing_pages
-from pricetide.jobs import fetch, imports, price_history, price_tasks, product_table, stock_bars
+from pricetide.jobs import exports, fetch, imports, price_history, price_tasks, product_table, stock_bars
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules
 from pricetide.operators.constraints import PRODUCT_CONTRACT, with_violations
 from pricetide.operators.listings import flatten_listings
 from pricetide.plans.catalog import all_plans
 from pricetide.session import build_session
 from pricetide.sinks.database import Database
-from pricetide.sinks.documents import write_document_files
 from pricetide.sinks.warehouse import LAYOUTS, Warehouse
 from pricetide.sources.archive import read_archive
 from pricetide.sources.inputs import read_files, stream_files
@@ -46,7 +45,7 @@ _ARGUMENTS = {
     "--listings": dict(required=True, help="Parquet files of saved raw results"),
     "--tickers": dict(required=True, help="Parquet files of followed symbols"),
     "--archive": dict(required=True, help="folder of old snapshot files, or a Parquet table of them"),
-    "--folder": dict(required=True, help="new folder for the files, as an absolute path or a URI"),
+    "--folder": dict(required=True, help="folder for the files, as an absolute path or a URI"),
     "--source": dict(required=True, help="folder in which Parquet files arrive"),
     "--every": dict(help="keep running at this interval, such as '5 minutes'; by default stop when caught up"),
     "--date": dict(type=date.fromisoformat, required=True, help="the run's date"),
@@ -61,6 +60,8 @@ _ARGUMENTS = {
     "--fence-width": dict(type=float, default=DEFAULT_RULES.fence_width),
     "--run-folder": dict(required=True, help="where this run's tasks hand over; reuse it to resume the run"),
     "--jdbc-url": dict(required=True),
+    "--target-jdbc-url": dict(dest="jdbc_url", help="load this database instead of the warehouse's tables"),
+    "--unused-days": dict(type=float, default=7, help="how long a path must have been out of use"),
     "--table-options": dict(default="", help="text to append to CREATE TABLE, such as distribution keys"),
     "--skip-invalid": dict(action="store_true", help="leave out rows that break the limits, instead of failing"),
     "--data-dir": dict(required=True, help="folder of input tables"),
@@ -79,6 +80,11 @@ def _rules(args: Args) -> CleaningRules:
     return CleaningRules(free_shipping_threshold=args.free_shipping_threshold, fence_width=args.fence_width)
 
 
+def _database(args: Args) -> Database:
+    user, password = os.environ.get("PRICETIDE_DB_USER"), os.environ.get("PRICETIDE_DB_PASSWORD")
+    return Database(args.jdbc_url, user, password, args.connections)
+
+
 def _responses(spark: SparkSession, args: Args) -> DataFrame:
     if args.responses:
         return read_files(spark, args.responses, "search_pages")
@@ -111,6 +117,14 @@ def _run(spark: SparkSession, args: Args) -> None:
     violations.where("n_rows > 0").show()
 
 
+def _fetch_and_load(spark: SparkSession, args: Args) -> None:
+    """Fetch, clean and load one date in a single run, with the token in PRICETIDE_ACCESS_TOKEN."""
+    transport, token = HttpTransport(args.base_url, args.connections), os.environ.get("PRICETIDE_ACCESS_TOKEN")
+    marketplace, warehouse = fetch.Marketplace(transport, args.site, token), Warehouse(spark, args.warehouse)
+    target = imports.database_target(spark, _database(args), args.table_options) if args.jdbc_url else None
+    price_tasks.fetch_and_load_prices(args.watchlist, [args.date], marketplace, warehouse, target, rules=_rules(args))
+
+
 def _task(spark: SparkSession, args: Args) -> None:
     """Run one task of the price job, or all that remain."""
     warehouse, responses = Warehouse(spark, args.warehouse), _responses(spark, args)
@@ -139,11 +153,21 @@ def _repair(spark: SparkSession, args: Args) -> None:
     product_table.repair_double_loads(warehouse["products"].read(), warehouse)
 
 
+def _relabel(spark: SparkSession, args: Args) -> None:
+    """Carry the watchlist's present labels into the product table's history."""
+    report = product_table.relabel_products(read_watchlist(spark, args.watchlist), Warehouse(spark, args.warehouse))
+    report.where("n_relabelled > 0").show()
+
+
 def _compact(spark: SparkSession, args: Args) -> None:
-    """Merge a table's small files, and print the folders that it no longer uses."""
-    table = Warehouse(spark, args.warehouse)[args.table]
-    table.compact()
-    print(*table.retired_folders(), sep="\n")
+    """Merge a table's small files."""
+    Warehouse(spark, args.warehouse)[args.table].compact()
+
+
+def _retired(spark: SparkSession, args: Args) -> None:
+    """Print the paths that a table has long stopped using, which are safe to delete."""
+    for path in Warehouse(spark, args.warehouse)[args.table].retired_paths(timedelta(days=args.unused_days)):
+        print(path)
 
 
 def _import_archive(spark: SparkSession, args: Args) -> None:
@@ -155,19 +179,20 @@ def _import_archive(spark: SparkSession, args: Args) -> None:
 
 def _export(spark: SparkSession, args: Args) -> None:
     """Export cleaned listings as files in the old column-oriented format."""
-    inputs, warehouse = _listings_and_watchlist(spark, args), Warehouse(spark, args.warehouse)
-    product_table.export_filtered_files(*inputs, warehouse, _rules(args))
-    write_document_files(warehouse["exported_documents"].read(), args.folder)
+    exports.export_filtered_files(*_listings_and_watchlist(spark, args), args.folder, _rules(args))
+
+
+def _export_searches(spark: SparkSession, args: Args) -> None:
+    """Export fetched searches as the old raw, selected and metadata files."""
+    exports.export_search_files(price_history.on_run_dates(_responses(spark, args), args.dates), args.folder)
 
 
 def _load_database(spark: SparkSession, args: Args) -> None:
     """Copy new dates to a SQL database, as PRICETIDE_DB_USER with PRICETIDE_DB_PASSWORD."""
-    user, password = os.environ.get("PRICETIDE_DB_USER"), os.environ.get("PRICETIDE_DB_PASSWORD")
-    database = Database(args.jdbc_url, user, password, args.connections)
     products = Warehouse(spark, args.warehouse)["products"].read()
     if args.skip_invalid:
         products = with_violations(products, PRODUCT_CONTRACT.checks()).where("reasons = ''")
-    imports.load_database(products, database, args.table_options)
+    imports.load_database(products, _database(args), args.table_options)
 
 
 def _fetch_series(spark: SparkSession, args: Args) -> None:
@@ -177,6 +202,13 @@ def _fetch_series(spark: SparkSession, args: Args) -> None:
     fetch.fetch_daily_series(tickers, args.date, warehouse, transport, key)
 
 
+def _bars_to_database(spark: SparkSession, args: Args) -> None:
+    """Fetch the followed stocks and add their new bars to a SQL database."""
+    tickers, warehouse = read_files(spark, args.tickers, "tickers"), Warehouse(spark, args.warehouse)
+    transport, key = HttpTransport(args.base_url, args.connections), os.environ.get("PRICETIDE_API_KEY")
+    stock_bars.run_bar_history(tickers, args.date, transport, key, _database(args), warehouse, args.table_options)
+
+
 def _bars(spark: SparkSession, args: Args) -> None:
     """Type fetched bars and merge them into the bar table."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -213,15 +245,20 @@ def _report(spark: SparkSession, args: Args) -> None:
 _COMMANDS = {
     "fetch-pages": (_fetch_pages, "--warehouse", "--watchlist", *_SERVICE, "--site", "--retry-missing"),
     "run": (_run, "--warehouse", *_RULES, "--responses", "--dates"),
+    "fetch-and-load": (_fetch_and_load, "--warehouse", *_RULES, *_SERVICE, "--site", "--target-jdbc-url", "--table-options"),
     "task": (_task, "task", "--warehouse", *_RULES, "--responses", "--dates", "--run-folder"),
     "backfill": (_backfill, "--warehouse", *_RULES, "--listings", "--first-date", "--last-date"),
     "reprocess": (_reprocess, "--warehouse", *_RULES, "--listings"),
     "repair": (_repair, "--warehouse"),
+    "relabel": (_relabel, "--warehouse", "--watchlist"),
     "compact": (_compact, "table", "--warehouse"),
+    "retired": (_retired, "table", "--warehouse", "--unused-days"),
     "import-archive": (_import_archive, "--warehouse", "--archive"),
-    "export": (_export, "--warehouse", *_RULES, "--listings", "--folder"),
+    "export": (_export, *_RULES, "--listings", "--folder"),
+    "export-searches": (_export_searches, "--warehouse", "--responses", "--dates", "--folder"),
     "load-database": (_load_database, "--warehouse", "--jdbc-url", *_DATABASE_OPTIONS),
     "fetch-series": (_fetch_series, "--warehouse", "--tickers", *_SERVICE),
+    "bars-to-database": (_bars_to_database, "--warehouse", "--tickers", *_SERVICE, "--jdbc-url", "--table-options"),
     "bars": (_bars, "--warehouse", "--payloads"),
     "stream-prices": (_stream_prices, "--warehouse", *_RULES, "--source", "--every"),
     "stream": (_stream, "stream", "--warehouse", "--source", "--every"),

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.jobs.extract import extract_listings
+from pricetide.jobs.fetch import Marketplace, fetch_search_pages
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_listings, pair_skew
 from pricetide.operators.constraints import PRODUCT_CONTRACT, count_violations
 from pricetide.operators.keys import union_all
 from pricetide.operators.summary import summarise_prices
 from pricetide.session import checkpoint, together
-from pricetide.sinks.loading import append_new_dates, guarded_append, is_among
+from pricetide.sinks.loading import Target, append_new_dates, guarded_append, is_among
 from pricetide.sinks.snapshots import write_snapshots
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.sources.watchlist import read_watchlist
@@ -22,20 +23,35 @@ def on_run_dates(rows: DataFrame, run_dates: Collection[datetime.date] | None) -
     return rows if run_dates is None else rows.where(is_among("search_date", run_dates))
 
 
+def run_responses(
+    source: DataFrame | Marketplace,
+    watchlist: DataFrame,
+    run_dates: Collection[datetime.date] | None,
+    warehouse: Warehouse,
+) -> DataFrame:
+    """The responses of ``run_dates``: from a log of them, or fetched and landed in the warehouse."""
+    if not isinstance(source, Marketplace):
+        return on_run_dates(source, run_dates)
+    if run_dates is None:
+        raise ValueError("Fetching needs the run's dates")
+    return fetch_search_pages(watchlist, run_dates, warehouse, source.transport, source.site, source.access_token)
+
+
 def run_price_history(
     watchlist_path: str,
-    responses: DataFrame,
+    source: DataFrame | Marketplace,
     warehouse: Warehouse,
     run_dates: Collection[datetime.date] | None = None,
     rules: CleaningRules = DEFAULT_RULES,
+    target: Target | None = None,
 ) -> None:
-    """Take the responses of ``run_dates``, by default all, to snapshots, ``products`` and ``summary``.
+    """Take the responses of ``run_dates``, by default all logged ones, to snapshots, ``products`` and ``summary``.
 
-    Each table is created if missing and gets only the dates it lacks. Rows that break the product
-    table's declared limits are loaded all the same, and counted in ``product_violations``.
+    The two tables are the warehouse's unless there is another ``target``, and each gets only the dates it
+    lacks. Rows that break the declared limits are counted in ``product_violations``; file tables take them.
     """
-    watchlist = read_watchlist(warehouse.spark, watchlist_path)
-    listings, metadata = extract_listings(on_run_dates(responses, run_dates), warehouse)
+    watchlist, target = read_watchlist(warehouse.spark, watchlist_path), target or warehouse
+    listings, metadata = extract_listings(run_responses(source, watchlist, run_dates, warehouse), warehouse)
     skew = pair_skew(listings, watchlist)
     products = checkpoint(clean_listings(listings, watchlist, rules, skew))
     violations = count_violations(products, PRODUCT_CONTRACT.checks(), by=("search_date",))
@@ -43,8 +59,8 @@ def run_price_history(
         warehouse.spark,
         lambda: write_snapshots(warehouse, "filtered", products, metadata),
         lambda: append_new_dates(warehouse["product_violations"], violations),
-        lambda: append_new_dates(warehouse["products"], products),
-        lambda: append_new_dates(warehouse["summary"], summarise_prices(products, skew)),
+        lambda: append_new_dates(target["products"], products),
+        lambda: append_new_dates(target["summary"], summarise_prices(products, skew)),
     )
 
 

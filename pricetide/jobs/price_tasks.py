@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 
 from pricetide import schemas
 from pricetide.jobs.extract import extract_listings
-from pricetide.jobs.price_history import on_run_dates
+from pricetide.jobs.fetch import Marketplace
+from pricetide.jobs.price_history import run_responses
 from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_listings
 from pricetide.operators.summary import summarise_prices
-from pricetide.session import checkpoint
-from pricetide.sinks.loading import guarded_append
+from pricetide.session import checkpoint, scratch_folder
+from pricetide.sinks.loading import Target, guarded_append
 from pricetide.sinks.snapshots import write_snapshots
 from pricetide.sinks.table import Layout, Table
 from pricetide.sinks.warehouse import Warehouse
@@ -31,16 +32,21 @@ _LOAD_REPORT = {"batch": "date", "batch_rows": "bigint", "outcome": "string"}
 
 @dataclass(frozen=True)
 class PriceRun:
-    """One run's inputs and targets. Use the same ``run_folder`` to resume it, and a new one for the next."""
+    """One run's inputs and targets. Use the same ``run_folder`` to resume it, and a new one for the next.
+
+    The ``source`` is a log of responses, or the marketplace to fetch them from. The warehouse keeps answers,
+    snapshots and quarantine, and also the product and summary tables unless there is another ``target``.
+    """
 
     watchlist_path: str
-    responses: DataFrame
+    source: DataFrame | Marketplace
     warehouse: Warehouse
     run_folder: str
     run_dates: Collection[datetime.date] | None = None
     rules: CleaningRules = DEFAULT_RULES
     retries: int = 3
     retry_pause_seconds: float = 120
+    target: Target | None = None
 
     def output(self, task: str) -> Table:
         return Table(self.warehouse.spark, f"{self.run_folder}/{task}", Layout(TASKS[task].columns))
@@ -52,8 +58,9 @@ def read_watchlist_task(run: PriceRun) -> DataFrame:
 
 
 def extract_task(run: PriceRun) -> DataFrame:
-    """Turn the responses into flat listings, with snapshots and quarantine."""
-    listings, _ = extract_listings(on_run_dates(run.responses, run.run_dates), run.warehouse)
+    """Fetch what has not landed yet, and turn the responses into flat listings, with snapshots and quarantine."""
+    responses = run_responses(run.source, run.output("read_watchlist").read(), run.run_dates, run.warehouse)
+    listings, _ = extract_listings(responses, run.warehouse)
     return listings
 
 
@@ -72,12 +79,12 @@ def summarise_task(run: PriceRun) -> DataFrame:
 
 def load_products_task(run: PriceRun) -> DataFrame:
     """Append the dates that the product table lacks, and report each."""
-    return guarded_append(run.warehouse["products"], run.output("filter").read())
+    return guarded_append((run.target or run.warehouse)["products"], run.output("filter").read())
 
 
 def load_summary_task(run: PriceRun) -> DataFrame:
     """Append the dates that the summary table lacks, and report each."""
-    return guarded_append(run.warehouse["summary"], run.output("summarise").read())
+    return guarded_append((run.target or run.warehouse)["summary"], run.output("summarise").read())
 
 
 @dataclass(frozen=True)
@@ -118,3 +125,19 @@ def run_task(run: PriceRun, name: str) -> bool:
 def run_remaining_tasks(run: PriceRun) -> list[str]:
     """Run, in order, the tasks that are not done yet, and return their names."""
     return [name for name in TASKS if run_task(run, name)]
+
+
+def fetch_and_load_prices(
+    watchlist_path: str,
+    run_dates: Collection[datetime.date],
+    marketplace: Marketplace,
+    warehouse: Warehouse,
+    target: Target | None = None,
+    **options,
+) -> None:
+    """One run from watchlist to target, in which every stage is retried. ``options`` are those of ``PriceRun``.
+
+    Calling it again repeats no request that has landed and loads no date twice.
+    """
+    folder = scratch_folder(warehouse.spark, "run")
+    run_remaining_tasks(PriceRun(watchlist_path, marketplace, warehouse, folder, run_dates, target=target, **options))

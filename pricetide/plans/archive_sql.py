@@ -1,6 +1,6 @@
 """The results of ``plans.archive`` in DuckDB SQL."""
 
-from pricetide.plans.common_sql import CLEANED_LISTINGS, CLEANING, PRICE_STATISTICS
+from pricetide.plans.common_sql import CLEANED_LISTINGS, CLEANING, FETCHED_LISTINGS, PRICE_STATISTICS
 
 _FILES = r"""
 named AS (
@@ -113,3 +113,23 @@ SELECT search_date || ' ' || search_terms || '.PF.json' AS file_name, count(pos)
     min(pos) AS first_pos, max(pos) AS last_pos, sum(price) AS price_sum
 FROM documents LEFT JOIN survivors USING (search_date, search_terms, entry_id) GROUP BY ALL
 """
+
+EXPORT_SEARCH_FILES = f"""
+WITH {FETCHED_LISTINGS},
+sizes AS (
+    SELECT fetch_id, page_offset + place - 1 AS pos, len(json_keys(item)) AS n_members
+    FROM (SELECT fetch_id, page_offset, document -> '$.results[*]' AS items FROM latest_pages),
+        unnest(items) WITH ORDINALITY AS u(item, place)
+),
+totals AS (
+    SELECT search_date, search_terms, count(*) AS n, sum(n_members)::BIGINT AS n_raw, first(id ORDER BY pos) AS first_id,
+        last(id ORDER BY pos) AS last_id, sum(price) AS price_sum
+    FROM results JOIN sizes USING (fetch_id, pos) GROUP BY ALL
+)
+SELECT f.search_date || ' ' || f.search_terms || '.' || kind || '.json' AS file_name, kind,
+    CASE kind WHEN 'M' THEN 1 ELSE coalesce(n, 0) END AS n_records,
+    coalesce(CASE kind WHEN 'M' THEN 3 WHEN 'P' THEN n_raw ELSE 18 * n END, 0) AS n_members,
+    first_id, last_id, price_sum, CASE kind WHEN 'M' THEN primary_results END AS primary_results
+FROM (SELECT *, unnest(['M', 'P', 'PS']) AS kind FROM first_pages) f
+    LEFT JOIN totals t ON kind != 'M' AND f.search_date = t.search_date AND f.search_terms = t.search_terms
+"""

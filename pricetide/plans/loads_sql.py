@@ -114,3 +114,18 @@ QUALIFY 1 = row_number() OVER (
     PARTITION BY seller_id ORDER BY search_date DESC, is_raw DESC, seller_nickname DESC NULLS LAST,
         seller_reputation DESC NULLS LAST, address_state_name DESC NULLS LAST)
 """
+
+RELABEL_PRODUCT_HISTORY = """
+WITH fit AS (
+    SELECT search_terms, list([product_category, product_name] ORDER BY entry_id) AS labels FROM watchlist
+    WHERE strlen(product_category) <= 50 AND strlen(product_name) <= 100 GROUP BY ALL
+),
+judged AS (
+    SELECT search_terms, search_date, coalesce(NOT list_contains(labels, [product_category, product_name]), false) AS changes,
+        CASE WHEN changes THEN labels[1] ELSE [product_category, product_name] END AS final
+    FROM stored_products LEFT JOIN fit USING (search_terms)
+)
+SELECT search_terms, final[1] AS product_category, final[2] AS product_name, count(*) AS n_rows,
+    count(*) FILTER (changes) AS n_relabelled, min(search_date) AS first_date, max(search_date) AS last_date
+FROM judged GROUP BY ALL
+"""

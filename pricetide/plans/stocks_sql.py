@@ -38,6 +38,15 @@ SELECT * FROM latest_bars
 UNION ALL BY NAME SELECT DISTINCT * FROM stored_bars ANTI JOIN latest_bars USING (symbol, bar_date)
 """
 
+SQL_BAR_HISTORY_RUN = f"""
+WITH series_payloads AS (
+    FROM main.series_payloads SEMI JOIN tickers USING (symbol)
+    QUALIFY payload_id = max(payload_id) OVER (PARTITION BY symbol)
+), {LATEST_BARS}
+SELECT DISTINCT * FROM stored_bars
+UNION ALL BY NAME SELECT * EXCLUDE (payload_id) FROM latest_bars ANTI JOIN stored_bars USING (symbol, bar_date)
+"""
+
 BAR_REVISIONS = f"""
 WITH {VALID_BARS},
 cells AS (
@@ -84,13 +93,21 @@ BAR_PRICE_BREAKS = f"""
 WITH {_GROWTH},
 moves AS (
     SELECT *, greatest(growth, 1 / growth) AS size,
-        size > 1.4 AND growth * lead(growth) OVER (PARTITION BY symbol ORDER BY bar_date) BETWEEN 0.9 AND 1.1 AS spikes
-    FROM growing WHERE growth > 0
+        (size > 1.4 AND growth * lead(growth) OVER history BETWEEN 0.9 AND 1.1) IS TRUE AS spikes
+    FROM growing WHERE growth > 0 WINDOW history AS (PARTITION BY symbol ORDER BY bar_date)
+),
+judged AS (
+    SELECT *, size > 1.4 AND lag(spikes) OVER (PARTITION BY symbol ORDER BY bar_date) IS NOT TRUE AS breaks,
+        spikes OR NOT breaks AS steady
+    FROM moves
 )
 SELECT symbol, bar_date, growth,
-    CASE WHEN spikes THEN 'spike' WHEN size / round(size) BETWEEN 0.9 AND 1.1 THEN 'unrecorded_split'
-        ELSE 'jump' END AS cause
-FROM moves QUALIFY size > 1.4 AND lag(spikes) OVER (PARTITION BY symbol ORDER BY bar_date) IS NOT TRUE
+    CASE WHEN spikes THEN 'spike'
+        WHEN lag(steady) OVER history IS NULL OR lead(steady) OVER history IS NULL THEN 'unconfirmed'
+        WHEN lag(steady) OVER history AND lead(steady) OVER history AND list_min(list_transform(
+            [1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 40, 50, 100], lambda r: abs(size / r - 1))) <= 0.04
+        THEN 'unrecorded_split' ELSE 'jump' END AS cause
+FROM judged WINDOW history AS (PARTITION BY symbol ORDER BY bar_date) QUALIFY breaks
 """
 
 BAR_INDICATORS = f"""

@@ -22,15 +22,17 @@ _IDS_PER_FILE = 10**9
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     """Read one watchlist file, or a long list kept as a folder of them in order of their names.
 
-    A malformed or mistyped file fails the job, rather than silently lose products or keywords.
+    An empty, malformed or mistyped file fails the job, rather than silently lose products or keywords.
     """
     files = spark.read.text(path, wholetext=True)
-    file = F.input_file_name()
+    names, file = sorted(files.inputFiles()), F.input_file_name()
+    if files.count() < len(names):
+        raise ValueError(f"Not a JSON array of watchlist entries: a file at {path} is empty")
     entries = F.coalesce(
         parse_payload(F.regexp_replace("value", r"\A\uFEFF", ""), _ENTRIES, exact_types=True),
         F.raise_error(F.concat(F.lit("Not a JSON array of watchlist entries: "), F.col("file"))),
     )
-    first_id = (F.array_position(F.lit(sorted(files.inputFiles())).cast("array<string>"), file) - 1) * _IDS_PER_FILE + 1
+    first_id = (F.array_position(F.lit(names).cast("array<string>"), file) - 1) * _IDS_PER_FILE + 1
     return (
         files.withColumns({"file": file, "first_id": first_id})
         .select("first_id", F.posexplode(entries).alias("place", "entry"))

@@ -32,7 +32,7 @@ def test_history_goes_from_saved_results_to_files_and_back_to_a_database(spark,
     raw(result(100), result(300, address=None), result(search_date=day(1))).write.parquet(f"{tmp_path}/saved")
     inputs = ["--watchlist", watchlist_file(tmp_path, "lamp"), "--listings", f"{tmp_path}/saved"]
     main(["backfill", "--warehouse", warehouse.root, *inputs, "--first-date", "2025-03-04"])
-    main(["export", "--warehouse", warehouse.root, *inputs, "--folder", f"{tmp_path}/files"])
+    main(["export", *inputs, "--folder", f"{tmp_path}/files"])
     main(["import-archive", "--warehouse", warehouse.root, "--archive", f"{tmp_path}/files"])
     assert values(warehouse["summary"].read(), "search_date", "median") == [(day(0), 200), (day(1), 10_000)]
 

@@ -1,9 +1,12 @@
 import pytest
 
 from pricetide.jobs import product_table
+from pricetide.jobs.fetch import Marketplace
 from pricetide.jobs.price_history import backfill_price_history, run_price_history
-from pricetide.jobs.price_tasks import TASKS, PriceRun, run_remaining_tasks, run_task
+from pricetide.jobs.price_tasks import TASKS, PriceRun, fetch_and_load_prices, run_remaining_tasks, run_task
 from pricetide.operators.cleaning import CleaningRules, clean_listings
+from pricetide.schemas import PAGE_KEY
+from pricetide.sources.transports import ReplayTransport
 from tests.builders import (
     day,
     entry,
@@ -111,3 +114,57 @@ def test_repair_keeps_one_of_each_copy_and_can_work_in_place(warehouse):
     again = product_table.repair_double_loads(warehouse["products"].read(), warehouse)
     assert values(again, "*") == [(day(0), "lamp", 3, 3, 5, 5)]
     assert values(warehouse["summary"].read(), "count", "median") == [(3, 5)]
+
+
+class ListTable:
+    """The least that a target's table must offer."""
+
+    def __init__(self):
+        self.rows = []
+
+    def loaded_dates(self):
+        return {row.search_date for row in self.rows}
+
+    def append(self, rows, arranged=False):
+        self.rows += rows.collect()
+
+
+def test_one_run_fetches_retries_and_loads_any_target(warehouse, tmp_path):
+    log, asked, outages = responses(response(page(51, 2)), response(page(51, [result(4)]), 50)), [], iter([0, 1, 1])
+    replay = ReplayTransport(log, PAGE_KEY, "fetch_id")
+
+    def flaky(requests, credentials):
+        if next(outages, 0):
+            raise ConnectionError
+        asked.extend(values(requests, "page_offset"))
+        return replay(requests, credentials)
+
+    # The token is made up for the test.
+    path, marketplace = watchlist_file(tmp_path, "lamp"), Marketplace(flaky, "S", "made-up")
+    target = {"products": ListTable(), "summary": ListTable()}
+    fetch_and_load_prices(path, [day(0)], marketplace, warehouse, target, retry_pause_seconds=0)
+    run_price_history(path, marketplace, warehouse, [day(0)], target=target)
+
+    assert asked == [0, 50] and "made-up" not in repr(marketplace) and not warehouse["products"].exists
+    assert sorted(row.price for row in target["products"].rows) == [4, 10_000, 10_000]
+    assert [(row["count"], row.min) for row in target["summary"].rows] == [(3, 4)]
+
+
+def test_history_takes_the_first_labels_that_fit_unless_an_entry_has_its_own(warehouse, stop_before_publishing):
+    second = {"product_category": "home", "product_name": "Desk lamp"}
+    stored = [product(), product(search_date=day(1)), product(**second), product(search_terms="unwatched")]
+    warehouse["products"].append(products(*stored, product(product_category="light", product_name="Lamp")))
+    entries = watchlist(entry(product_name=None), entry(product_category="ñ" * 26), entry(), entry(**second), entry(None))
+    stop_before_publishing("products")
+    with pytest.raises(InterruptedError):
+        product_table.relabel_products(entries, warehouse)
+
+    assert values(product_table.relabel_products(entries, warehouse), "*") == [
+        ("lamp", "home", "Desk lamp", 1, 0, day(0), day(0)),
+        ("lamp", "light", "Lamp", 3, 2, day(0), day(1)),
+        ("unwatched", "x", "x", 1, 0, day(0), day(0)),
+    ]
+    assert values(warehouse["products"].read(), "product_name") == ["Desk lamp", "Lamp", "Lamp", "Lamp", "x"]
+    version = warehouse["products"].version
+    assert values(product_table.relabel_products(entries, warehouse), "n_relabelled") == [0, 0, 0]
+    assert warehouse["products"].version == version

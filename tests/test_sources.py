@@ -1,18 +1,14 @@
 import json
 
-import pandas as pd
 import pytest
 
 from pricetide.analytics.archive_reports import archive_inventory, archive_replay_audit
 from pricetide.jobs.imports import import_archive
-from pricetide.jobs.product_table import export_filtered_files
-from pricetide.operators.cleaning import clean_listings
 from pricetide.plans.archive import read_archive_selected
-from pricetide.schemas import ARCHIVE_FILE, PRODUCT, SEARCH_DAY
-from pricetide.sinks.documents import filtered_documents, write_document_files
+from pricetide.schemas import ARCHIVE_FILE
 from pricetide.sources import archive
 from pricetide.sources.watchlist import read_watchlist
-from tests.builders import day, entry, frame, listings, product, products, result, values, watchlist
+from tests.builders import day, entry, frame, product, products, result, values, watchlist
 from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -100,32 +96,24 @@ def test_only_wrongly_decoded_categories_are_repaired_and_only_once():
     assert dict(values(archive.read_filtered(files), "id", "product_category")) == labels
 
 
-def test_exported_documents_read_back_whole_from_their_parts():
-    rows = listings(*(result(title=f'"{n}"\n', id=None if n == 3 else str(n), address=None) for n in range(7)))
-    cleaned = clean_listings(rows, watchlist())
-    documents = filtered_documents(cleaned, rows.select(*SEARCH_DAY).distinct(), positions_per_part=3)
-    assert values(documents, "file_name", "part") == [("2025-03-03 lamp.PF.json", part) for part in range(3)]
-    assert_same_rows(archive.read_filtered(documents).select("pos", *PRODUCT), cleaned.select("pos", *PRODUCT))
-
-
-def test_documents_become_files_that_pandas_reads(tmp_path):
-    rows = listings(*(result(price, search_terms="1/2 16:9") for price in (1, 2, 3)))
-    documents = filtered_documents(clean_listings(rows, watchlist(entry("1/2 16:9"))), rows, positions_per_part=2)
-    write_document_files(documents, f"{tmp_path}/out")
-
-    name = "2025-03-03 1%2F2 16:9.PF.json"
-    assert pd.read_json(tmp_path / "out" / name).price.to_dict() == {0: 1, 1: 2}
-    assert pd.read_json(tmp_path / "out" / "part-1" / name).price.to_dict() == {2: 3}
-    with pytest.raises(FileExistsError):
-        write_document_files(documents, f"{tmp_path}/out")
+def test_empty_and_hidden_files_are_reported(spark, tmp_path):
+    folder = tmp_path / "old 100% files"
+    folder.mkdir()
+    for name, text in {"2025-03-03 lamp.PS.json": "", "_2025-03-03 x.PS.json": "[]", ".swap": "?", "2025-03-03 lamp.PF.json": "{}"}.items():
+        (folder / name).write_text(text)
+    files = archive.read_archive(spark, str(folder))
+    assert values(archive.file_problems(files), "*") == [
+        (".swap", "ignored"),
+        ("2025-03-03 lamp.PS.json", "malformed"),
+        ("_2025-03-03 x.PS.json", "ignored"),
+    ]
+    assert values(archive_inventory(files), "selected_state", "filtered_state") == [("unreadable", "ok")]
 
 
-def test_exporting_again_replaces_a_document_with_the_last_entry(warehouse):
-    export_filtered_files(listings(result(None)), watchlist(), warehouse)
-    assert json.loads(warehouse["exported_documents"].read().first().content)["price"] == {"0": None}
-    export_filtered_files(listings(result()), watchlist(entry(), entry(keywords=["lamp"])), warehouse)
-    (content,) = values(warehouse["exported_documents"].read(), "content")
-    assert json.loads(content) == dict.fromkeys(PRODUCT, {})
+def test_an_empty_watchlist_file_fails(spark, tmp_path):
+    (tmp_path / "list.json").touch()
+    with pytest.raises(ValueError, match="is empty"):
+        read_watchlist(spark, f"{tmp_path}/list.json")
 
 
 def test_import_skips_what_the_table_holds_and_is_repeatable(warehouse):
@@ -133,6 +121,6 @@ def test_import_skips_what_the_table_holds_and_is_repeatable(warehouse):
     files = files_of(FILES | {"2025-03-02 lamp.PF.json": FILES["2025-03-03 lamp.PF.json"]})
     summary = import_archive(files, warehouse)
     assert values(summary, "search_date", "source", "count") == [(day(-1), "archive", 2), (day(0), "warehouse", 1)]
-    import_archive(files, warehouse)
+    assert_same_rows(import_archive(files, warehouse), summary)
     assert values(warehouse["products"].read(), "price") == [1, 5, 6.5]
     assert warehouse["archive_problems"].read().count() == 5
