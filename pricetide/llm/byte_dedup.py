@@ -25,6 +25,7 @@ from pricetide.llm.run_length_index import long_matches
 from pricetide.llm.steps import Save, save_result, total, working_tables
 from pricetide.llm.text import blocks, utf8
 
+_ANCHOR = np.dtype([*spans.SPAN.descr, ("anchor", "i8"), ("copies", "i4")])
 _HOME_BYTES = 4096
 _PASSAGE_WINDOWS = 8192
 _MIN_INDEX_BYTES = 2**16
@@ -69,14 +70,14 @@ def _homes(rows: DataFrame, width: int, save: Save) -> DataFrame:
     def anchors_of(batches):
         for block in blocks(batches):
             found = spans.find_anchors(utf8(block["text"]), width, (width + 1) // 2)
-            served = records_of(spans.SPAN, start=found.start, stop=found.stop, **spans.keys_of(block, found.row))
-            yield as_rows(served).append_column("anchor", pa.array(found.hash.view(np.int64)))
+            fields = {"start": found.start, "stop": found.stop, "anchor": found.hash, "copies": found.copies}
+            yield as_rows(records_of(_ANCHOR, **fields, **spans.keys_of(block, found.row)))
 
-    anchors = save(rows.mapInArrow(anchors_of, f"{spans.SPAN_ROWS}, anchor long"))
+    anchors = save(rows.mapInArrow(anchors_of, f"{spans.SPAN_ROWS}, anchor long, copies int"))
     # Documents are ordered by a hash, and the parts of one document follow each other.
     place = F.shiftright(F.xxhash64(*KEY), 1) + F.floor(F.col("start") / _HOME_BYTES)
-    counted = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min(place).alias("home"))
-    return anchors.join(save(counted.where("n > 1").drop("n")), "anchor").drop("anchor")
+    counted = anchors.groupBy("anchor").agg(F.sum("copies").alias("n"), F.min(place).alias("home"))
+    return anchors.join(save(counted.where("n > 1").drop("n")), "anchor").drop("anchor", "copies")
 
 
 def _passages(rows: DataFrame, homes: DataFrame, width: int) -> DataFrame:
@@ -148,7 +149,7 @@ def _match_within_tiles(tiles: DataFrame, width: int) -> DataFrame:
 
 
 def _match_across_tiles(tiles: DataFrame, width: int) -> DataFrame:
-    def windows_of(block: pa.RecordBatch) -> np.ndarray:
+    def windows_of(block: pa.RecordBatch) -> Iterator[np.ndarray]:
         texts = utf8(block["text"])
         positions = spread(texts.bounds[:-1], texts.bounds[1:] - width + 1)
         return spans.window_records(block, lambda seed: texts, positions, width)

@@ -31,6 +31,14 @@ def keys_of(block: pa.RecordBatch, rows: np.ndarray) -> dict[str, np.ndarray]:
     return {name: block[name].to_numpy()[rows] for name in KEY}
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Sort each partition, for a task whose output depends on which rows it sees together.
+
+    Recomputed after a lost executor, the task then sends every shard what it sent before.
+    """
+    return rows.sortWithinPartitions(KEY)
+
+
 def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Give keyed rows the sorted list of their ``spans``, or null."""
     span = F.struct(*(name for name in spans.columns if name not in KEY))
@@ -72,11 +80,12 @@ def merge_records(spans: np.ndarray) -> np.ndarray:
 
 
 class Anchors(NamedTuple):
-    """Occurrences of anchors. Each serves the windows of its row that begin from ``start`` up to ``stop``."""
+    """Anchors, each found ``copies`` times in a row for the windows that begin from ``start`` up to ``stop``."""
 
     row: np.ndarray
     start: np.ndarray
     stop: np.ndarray
+    copies: np.ndarray
     hash: np.ndarray
 
 
@@ -89,7 +98,7 @@ def find_anchors(sequences: Sequences, width: int, anchor_width: int) -> Anchors
     symbols, bounds = sequences
     n_windows = len(symbols) - width + 1
     if n_windows <= 0:
-        return Anchors(*np.zeros((3, 0), np.int64), np.zeros(0, np.uint64))
+        return Anchors(*np.zeros((4, 0), np.int64), np.zeros(0, np.uint64))
     found = []
     for offset in range(0, n_windows, _SLICE):
         hashes = window_hashes(symbols[offset : offset + _SLICE + width - 1], anchor_width)
@@ -102,22 +111,28 @@ def find_anchors(sequences: Sequences, width: int, anchor_width: int) -> Anchors
     starts, rows, hashes = starts[new], sequences.rows_of(places[new]), hashes[new]
     stops = np.minimum(np.r_[starts[1:], n_windows], bounds[rows + 1] - width + 1) - bounds[rows]
     starts = np.maximum(starts - bounds[rows], 0)
-    return Anchors(*(part[starts < stops] for part in (rows, starts, stops, hashes)))
+    rows, starts, stops, hashes = (part[starts < stops] for part in (rows, starts, stops, hashes))
+    # A text with a short period has the same anchor again after every period.
+    heads = run_heads(rows, hashes)
+    firsts, lasts = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
+    return Anchors(rows[firsts], starts[firsts], stops[lasts], lasts - firsts + 1, hashes[firsts])
 
 
 def window_records(
     block: pa.RecordBatch, hashed: Callable[[int], Sequences], positions: np.ndarray, width: int
-) -> np.ndarray:
+) -> Iterator[np.ndarray]:
     """128-bit fingerprints of the windows at ``positions`` of the sequences that ``hashed`` gives for a seed."""
     first, second = hashed(0), hashed(1)
-    rows = first.rows_of(positions)
-    return records_of(
-        _WINDOW,
-        high=window_hashes(first.symbols, width, 0)[positions],
-        low=window_hashes(second.symbols, width, 1)[positions],
-        start=positions - first.bounds[rows],
-        **keys_of(block, rows),
-    )
+    for offset in range(0, len(positions), _SLICE):
+        some = positions[offset : offset + _SLICE]
+        rows, reach = first.rows_of(some), slice(some[0], some[-1] + width)
+        yield records_of(
+            _WINDOW,
+            high=window_hashes(first.symbols[reach], width, 0)[some - some[0]],
+            low=window_hashes(second.symbols[reach], width, 1)[some - some[0]],
+            start=some - first.bounds[rows],
+            **keys_of(block, rows),
+        )
 
 
 def _group_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +147,9 @@ def _group_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows[heads], merge_records(spans)
 
 
-def repeated_windows(rows: DataFrame, windows_of: Callable[[pa.RecordBatch], np.ndarray], n_windows: int) -> DataFrame:
+def repeated_windows(
+    rows: DataFrame, windows_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], n_windows: int
+) -> DataFrame:
     """Group the ``window_records`` of all blocks, and return the spans in which repeated windows start.
 
     Windows that repeat within a task are settled there and send one witness, so none can crowd a shard.
@@ -143,7 +160,7 @@ def repeated_windows(rows: DataFrame, windows_of: Callable[[pa.RecordBatch], np.
         return pack(spans, mix(spans["id"] ^ spans["digest"]) % n_shards, _FOUND_SPANS)
 
     def scatter(batches):
-        for lot in gathered(map(windows_of, blocks(batches))):
+        for lot in gathered(some for block in blocks(batches) for some in windows_of(block)):
             distinct, spans = _group_windows(lot)
             distinct = distinct.take(np.argsort(distinct["id"]))  # Keys compress in document order.
             yield pack(distinct, distinct["low"] % n_shards, _OPEN_WINDOWS)
@@ -161,5 +178,5 @@ def repeated_windows(rows: DataFrame, windows_of: Callable[[pa.RecordBatch], np.
         if spans:
             yield as_rows(merge_records(np.concatenate(spans)))
 
-    found = per_shard(rows.mapInArrow(scatter, PACKED), n_shards, group, PACKED)
+    found = per_shard(in_fixed_order(rows).mapInArrow(scatter, PACKED), n_shards, group, PACKED)
     return per_shard(found, n_shards, merge, SPAN_ROWS)

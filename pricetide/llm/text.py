@@ -94,6 +94,14 @@ class Words(NamedTuple):
             hashes[word] = xxhash.xxh3_64_intdigest(data[self.starts[word] : self.stops[word]], seed)
         return Sequences(hashes, self.bounds)
 
+    def joined(self, is_kept: np.ndarray) -> pa.Array:
+        """Each text's kept words with one space between them, as a binary column."""
+        edges = np.append(np.column_stack([self.starts, self.stops]), len(self.texts.symbols))
+        kept = np.flatnonzero(is_kept)
+        words = as_binary(self.texts.symbols, edges).take(2 * kept)
+        rows = pa.ListArray.from_arrays(np.searchsorted(kept, self.bounds), words)
+        return pc.binary_join(rows, pa.scalar(b" ", pa.large_binary()))
+
 
 def split_words(texts: Sequences) -> Words:
     """Find the runs of bytes other than the space and 0x09 to 0x0D."""

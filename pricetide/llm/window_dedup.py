@@ -6,7 +6,7 @@ The merged sketch grows with the corpus, so it is cut into shards by hash and as
 The second pass fingerprints only the windows estimated to repeat, and groups them exactly.
 """
 
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm import spans
-from pricetide.llm.arrays import mix, spread
+from pricetide.llm.arrays import mix, spread, sums_between
 from pricetide.llm.corpus import keyed, restored, with_computed
 from pricetide.llm.count_min import ENTRY, REPEATED, CountMin
 from pricetide.llm.packing import PACKED, RECORDS_PER_TASK, as_rows, gathered, pack, per_shard, records_of, unpack
 from pricetide.llm.steps import save_result, shard_count, total, working_tables
-from pricetide.llm.text import blocks, split_words, utf8
+from pricetide.llm.text import blocks, split_words, strings, utf8
 
-_PROBE = np.dtype([*spans.SPAN.descr, ("hash", "u8")])
+_PROBE = np.dtype([*spans.SPAN.descr, ("hash", "u8"), ("repeats", "?")])
 _SKETCHES, _PROBES, _SUSPECTS = range(3)
 
 
@@ -38,13 +38,15 @@ def remove_repeated_windows(docs: DataFrame, width: int = 35, sketch: CountMin =
         repeats = save_result(_confirm(rows.drop("rest"), suspects, width))
 
     def cut(block: pa.RecordBatch) -> dict:
-        texts, removed = utf8(block["text"]), spans.covered_spans(block, width)
-        words = [texts.row(row).tobytes().split() for row in range(len(block))]
-        kept = [chain.from_iterable(map(own.__getitem__, spans.gaps(cuts))) for own, cuts in zip(words, removed)]
+        words, removed = split_words(utf8(block["text"])), spans.covered_spans(block, width)
+        is_kept = np.ones(len(words.starts), bool)
+        for first, cuts in zip(words.bounds, removed):
+            for start, stop in cuts:
+                is_kept[first + start : first + stop] = False
         return {
-            "text": [b" ".join(own).decode(errors="replace") for own in kept],
-            "n_words": list(map(len, words)),
-            "n_removed": [sum(stop - start for start, stop in cuts) for cuts in removed],
+            "text": strings(words.joined(is_kept)),
+            "n_words": np.diff(words.bounds),
+            "n_removed": sums_between(~is_kept, words.bounds),
             "removed": removed,
         }
 
@@ -63,12 +65,12 @@ def suspect_windows(rows: DataFrame, width: int, sketch: CountMin) -> DataFrame:
     def probes_of(block: pa.RecordBatch) -> np.ndarray:
         found = spans.find_anchors(split_words(utf8(block["text"])).hashed(), width, anchor_width)
         keys = spans.keys_of(block, found.row)
-        return records_of(_PROBE, start=found.start, stop=found.stop, hash=found.hash, **keys)
+        return records_of(_PROBE, start=found.start, stop=found.stop, hash=found.hash, repeats=found.copies > 1, **keys)
 
     def sketch_partition(batches):
         for probes in gathered(map(probes_of, blocks(batches))):
-            hashes, which, counts = np.unique(probes["hash"], return_inverse=True, return_counts=True)
-            shards = mix(hashes) % n_shards
+            hashes, which = np.unique(probes["hash"], return_inverse=True)
+            counts, shards = np.bincount(which, 1 + probes["repeats"]), mix(hashes) % n_shards
             yield pack(sketch.sketch(hashes, counts).ravel(), np.tile(shards, sketch.depth), _SKETCHES)
             # What already repeats here needs no answer, which keeps common passages away from their shard.
             unsure = counts[which] < REPEATED
@@ -84,11 +86,12 @@ def suspect_windows(rows: DataFrame, width: int, sketch: CountMin) -> DataFrame:
             yield as_rows(spans.merge_records(probes[sketch.estimate(counters, probes["hash"]) >= REPEATED]))
             yield as_rows(unpack(batch, spans.SPAN, _SUSPECTS))
 
-    return per_shard(rows.mapInArrow(sketch_partition, PACKED), n_shards, merge_and_ask, spans.SPAN_ROWS)
+    sketched = spans.in_fixed_order(rows).mapInArrow(sketch_partition, PACKED)
+    return per_shard(sketched, n_shards, merge_and_ask, spans.SPAN_ROWS)
 
 
 def _confirm(rows: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
-    def windows_of(block: pa.RecordBatch) -> np.ndarray:
+    def windows_of(block: pa.RecordBatch) -> Iterator[np.ndarray]:
         words = split_words(utf8(block["text"]))
         numbers, starts, stops = spans.merge_spans(*spans.flat_spans(block))
         positions = spread(words.bounds[numbers] + starts, words.bounds[numbers] + stops)

@@ -105,13 +105,18 @@ def test_merged_sketches_never_underestimate(partitions, width):
 @given(st.lists(st.text("ab", max_size=30), min_size=1, max_size=4), st.integers(1, 8))
 def test_every_window_has_one_anchor_that_depends_on_its_content_alone(texts, width):
     anchors, seen = {}, []
-    for row, start, stop, anchor in zip(*find_anchors(utf8(pa.array(texts)), width, (width + 1) // 2)):
+    for row, start, stop, _, anchor in zip(*find_anchors(utf8(pa.array(texts)), width, (width + 1) // 2)):
         for at in range(start, stop):
             assert anchors.setdefault(texts[row][at : at + width], anchor) == anchor
             seen.append((row, at))
     assert seen == [(row, at) for row, text in enumerate(texts) for at in range(len(text) - width + 1)]
 
 
+def test_a_periodic_text_has_one_anchor_that_counts_as_many():
+    found = find_anchors(utf8(pa.array(["abc" * 100_000])), 400, 200)
+    assert (found.start.tolist(), found.stop.tolist()) == ([0], [300_000 - 399]) and found.copies[0] > 1
+
+
 @quickly
 @given(st.lists(st.none() | st.text("ab\x00é \t\x1f", max_size=90), min_size=1, max_size=6))
 def test_words_hash_alike_exactly_if_they_are_alike(texts):
