@@ -5,6 +5,7 @@ the following ones order the signatures within it. A set's candidate is the neig
 which it shares the longest prefix, so the depth at which a region is searched grows with its density.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,6 @@ from pricetide.llm.steps import Save
 from pricetide.llm.text import blocks, utf8
 
 _BRANCH_DIGITS = 8
-_SORTED_TOGETHER = 256
 
 
 @dataclass(frozen=True)
@@ -57,14 +57,26 @@ class Forest:
 
 
 def longest_prefix_neighbours(leaves: DataFrame) -> DataFrame:
-    """Each node ``a`` with the node ``b`` that lies beside it at the greatest depth of any tree."""
-    part = F.pmod(F.xxhash64("node", "region"), F.ceil(F.col("size") / _SORTED_TOGETHER))
-    in_order = Window.partitionBy("region", part).orderBy("branch", "node")
-    difference = F.col("branch").bitwiseXOR(F.lag("branch").over(in_order))
-    beside = leaves.select("node", F.lag("node").over(in_order).alias("other"), difference.alias("difference"))
-    depth = sum((F.shiftrightunsigned("difference", 8 * digit) == 0).cast("int") for digit in range(_BRANCH_DIGITS))
-    both_ways = beside.dropna().select(depth.alias("depth"), F.expr("stack(2, node, other, other, node) AS (a, b)"))
-    return both_ways.groupBy("a").agg(F.max(F.struct("depth", "b"))["b"].alias("b"))
+    """Each node ``a`` with the node ``b`` that lies beside it at the greatest depth of any tree.
+
+    The trees are sorted in ranges, which divide a region of any size.
+    """
+    order = "region", "branch", "node"
+    in_order = leaves.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    beside = in_order.mapInArrow(_descend, "a long, b long, depth long")
+    return beside.groupBy("a").agg(F.max(F.struct("depth", "b"))["b"].alias("b"))
+
+
+def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take each sorted leaf down its region for as long as it has company, and name its last companion."""
+    for batch in batches:
+        regions, branches, nodes = (batch[name].to_numpy() for name in ("region", "branch", "node"))
+        digits = branches.astype(">i8").view(np.uint8).reshape(-1, _BRANCH_DIGITS)
+        common = np.where(regions[1:] == regions[:-1], (digits[1:] == digits[:-1]).cumprod(axis=1).sum(axis=1), -1)
+        with_previous, with_next = np.r_[-1, common], np.r_[common, -1]
+        companions = np.where(with_previous >= with_next, np.roll(nodes, 1), np.roll(nodes, -1))
+        depths = np.maximum(with_previous, with_next)
+        yield pa.record_batch({"a": nodes, "b": companions, "depth": depths}).filter(depths >= 0)
 
 
 def region_centres(leaves: DataFrame, save: Save) -> DataFrame:

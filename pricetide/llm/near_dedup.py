@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.corpus import KEY, keyed, restored, with_computed
 from pricetide.llm.lsh_forest import Forest, longest_prefix_neighbours, region_centres
-from pricetide.llm.set_similarity import confirmed, link_roots, possible_bridges
+from pricetide.llm.set_similarity import confirmed, link_roots, parities, possible_bridges
 from pricetide.llm.shingles import shingle_sets, signatures
 from pricetide.llm.steps import Save, save_result, working_tables
 
@@ -60,10 +60,11 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
 def _whole_sets(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     def shingle(block: pa.RecordBatch) -> dict:
         sets = shingle_sets(block["text"], width)
-        return {"members": pa.ListArray.from_arrays(sets.bounds, sets.symbols.view("i8"))}
+        members = pa.ListArray.from_arrays(sets.bounds, sets.symbols.view("i8"))
+        return {"members": members, "parities": list(parities(sets))}
 
     texts = rows.join(nodes.select(*KEY, "node"), KEY).dropDuplicates(KEY)
-    return with_computed(texts.select("node", "text"), shingle, "members array<long>", ["node"])
+    return with_computed(texts.select("node", "text"), shingle, "members array<long>, parities array<long>", ["node"])
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact Jaccard similarity between sets, given as rows of ``node`` and ``members``."""
+"""Exact Jaccard similarity between sets, given as rows of ``node``, ``members`` and their ``parities``."""
 
 import math
 
@@ -8,9 +8,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.steps import Save
+from pricetide.llm.text import Sequences
 from pricetide.operators.components import connected_components
 
 _LINKS_PER_TASK = 1_000_000
+_PARITY_WORDS = 32
+
+
+def parities(sets: Sequences) -> np.ndarray:
+    """Per set, a bit for each class of members that says whether it holds an odd number of them.
+
+    Two sets differ in at least as many members as in these bits (Sandes et al., Information Systems 2020).
+    """
+    bits = np.zeros((len(sets.sizes), 64 * _PARITY_WORDS), np.uint8)
+    np.add.at(bits, (np.repeat(np.arange(len(bits)), sets.sizes), sets.symbols % bits.shape[1]), 1)
+    return np.packbits(bits & 1, axis=1).view(np.int64)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -28,7 +40,8 @@ def possible_bridges(sets: DataFrame, percent: int, save: Save) -> DataFrame:
 
     With members ordered rarest first, similar sets meet early in both (Xiao et al., WWW 2008): what is left
     of each from their first common member on must hold all they share. That test needs only sizes, so
-    sets of one root that look alike to it are tested as one, and a large component never meets itself.
+    sets of one root that look alike to it are tested as one, and a large component never meets itself. Of
+    the pairs that pass, the join emits only those whose parities also agree well enough.
     """
     entries = sets.select("node", "root", F.size("members").cast("long").alias("size"), F.explode("members").alias("member"))
     uses = entries.groupBy("member").agg(F.count("*").alias("uses"), (F.min("root") < F.max("root")).alias("bridges"))
@@ -46,9 +59,15 @@ def possible_bridges(sets: DataFrame, percent: int, save: Save) -> DataFrame:
     pairs = smaller.join(profiles.toDF("member", "profile_b"), "member").where(
         (small["root"] != large["root"]) & (small["size"] <= large["size"]) & has_room
     )
+    pairs = save(pairs)
+    involved = pairs.select("member", F.explode(F.array(small, large)).alias("profile"))
+    early = save(early.join(involved, ["member", "profile"], "semi").join(sets.select("node", "parities"), "node"))
     for side in "ab":
-        pairs = pairs.join(early.toDF(side, "member", f"profile_{side}"), ["member", f"profile_{side}"])
-    return pairs.select("a", "b")
+        named = early.withColumnsRenamed({"node": side, "profile": f"profile_{side}", "parities": f"of_{side}"})
+        pairs = pairs.join(named, ["member", f"profile_{side}"])
+    differences = F.expr(" + ".join(f"bit_count(of_a[{word}] ^ of_b[{word}])" for word in range(_PARITY_WORDS)))
+    is_close = (100 + percent) * differences <= (100 - percent) * (small["size"] + large["size"])
+    return pairs.where(is_close).select("a", "b")
 
 
 def link_roots(links: DataFrame) -> DataFrame:
