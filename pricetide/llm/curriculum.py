@@ -70,7 +70,8 @@ def plan_mix(
         sources = save(_source_targets(sized, schedules, budget, max_epochs, save))
         if sources.count() <= MAX_BROADCAST_ROWS:
             sources = F.broadcast(sources)
-        queued = join_null_safe(with_running_totals(sized, queue, save, ahead=F.col("size")), sources, ["source"], "inner")
+        queued = with_running_totals(sized, queue, save, ahead=F.col("size"))
+        queued = join_null_safe(queued, sources, ["source"], "inner")
 
         middle = F.col("ahead") - F.col("source_ahead") + F.col("size") / 2
         middles = F.array(*(middle + epoch * F.col("source_size") for epoch in range(max_epochs)))

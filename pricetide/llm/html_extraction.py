@@ -81,7 +81,8 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
         known = {text: from_json(text) for text in block["wrapper"].unique().drop_null().to_pylist()}
         return {"text": list(map(article_text, strings(block["html"]), map(known.get, block["wrapper"].to_pylist())))}
 
-    return with_computed(_hosted(pages).join(wrappers, "host", "left"), extract, "text string", ["page_id", "url"], "html")
+    wrapped = _hosted(pages).join(wrappers, "host", "left")
+    return with_computed(wrapped, extract, "text string", ["page_id", "url"], sized_by="html")
 
 
 def article_text(page: str, wrapper: Pattern | None = None) -> str:

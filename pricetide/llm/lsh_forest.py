@@ -35,12 +35,13 @@ class Forest:
         return self.trees * self.region_digits
 
     def shared_regions(self, sets: DataFrame, save: Save) -> DataFrame:
-        """Each ``node`` of ``sets`` in every ``region`` that it shares, with its ``branch`` and the region's ``size``."""
+        """Each ``node`` in every ``region`` that it shares, with its ``branch`` and the region's ``size``."""
 
         def plant(batches):
             for block in blocks(batches, "signature"):
                 digits = utf8(block["signature"]).symbols.view(np.uint16).reshape(len(block), -1)
-                order = np.arange(self.trees)[:, None] * self.region_digits + np.arange(self.region_digits + _BRANCH_DIGITS)
+                firsts = np.arange(self.trees) * self.region_digits
+                order = firsts[:, None] + np.arange(self.region_digits + _BRANCH_DIGITS)
                 labels = digits[:, order % self.signature_length]
                 regions = mix(np.arange(self.trees))
                 for digit in range(self.region_digits):
@@ -48,7 +49,7 @@ class Forest:
                 branches = labels[:, :, self.region_digits :].astype(np.uint8, order="C").view(">i8")
                 nodes = np.repeat(block["node"].to_numpy(), self.trees)
                 yield pa.record_batch(
-                    {"node": nodes, "region": regions.ravel().view(np.int64), "branch": branches.ravel().astype(np.int64)}
+                    {"node": nodes, "region": regions.ravel().view("i8"), "branch": branches.ravel().astype("i8")}
                 )
 
         leaves = sets.select("node", "signature").mapInArrow(plant, "node long, region long, branch long")

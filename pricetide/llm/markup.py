@@ -15,7 +15,8 @@ CONTAINERS = frozenset(
     "table tbody td tfoot thead tr".split()
 )
 _BLOCKS = CONTAINERS | frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr legend li ol p pre summary th ul".split()
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr legend li ol p pre summary "
+    "th ul".split()
 )
 # Elements whose content is never text of the page.
 _UNREAD = {

@@ -37,7 +37,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, fo
 
     with working_tables(docs.sparkSession) as save:
         signed = save(with_computed(rows, sign, "n_shingles long, content binary, signature binary", [*KEY, "doc_id"]))
-        firsts = signed.where("n_shingles > 0").groupBy("content").agg(F.min(F.struct(*KEY, "doc_id", "signature")).alias("first"))
+        first = F.min(F.struct(*KEY, "doc_id", "signature")).alias("first")
+        firsts = signed.where("n_shingles > 0").groupBy("content").agg(first)
         nodes = save(firsts.select(F.monotonically_increasing_id().alias("node"), "content", "first.*"))
         leaves = save(forest.shared_regions(nodes, save))
         sets = save(_whole_sets(rows, nodes.join(leaves, "node", "semi"), width))

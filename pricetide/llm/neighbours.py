@@ -121,7 +121,8 @@ def nearest_neighbours(
             return _FOUND.empty_table()
         forest = PrefixForest(shard["vec_id"].to_numpy(), _matrix(shard), settings)
         query_ids, wanted = block["vec_id"].to_numpy(), _matrix(block)
-        ids, scores = zip(*(forest.nearest(*query, k) for query in zip(query_ids, wanted, forest.hash_strings(wanted).T)))
+        hashed = zip(query_ids, wanted, forest.hash_strings(wanted).T)
+        ids, scores = zip(*(forest.nearest(*query, k) for query in hashed))
         columns = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
         return pa.table(columns, schema=_FOUND)
 

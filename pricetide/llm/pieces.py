@@ -91,12 +91,14 @@ def _encode_in_chunks(rows: DataFrame, vocabulary: Vocabulary, chunk_chars: int)
     place = [*KEY, "number"]
     chunks = rows.mapInArrow(cut, "id long, digest long, number long, context string, start long, stop long")
     chunks = chunks.repartition(*place).dropDuplicates(place)
-    chunks = save_result(with_computed(chunks, reduce_to_matrix, "matrix array<array<double>>", chunks.columns, "context"))
+    chunks = with_computed(chunks, reduce_to_matrix, "matrix array<array<double>>", chunks.columns, "context")
+    chunks = save_result(chunks)
 
     matrices = chunks.groupBy(KEY).agg(in_order("matrix").alias("matrices"))
     states = with_computed(matrices, scan, "states array<int>", KEY, "matrices").selectExpr(
         *KEY,
-        "inline(transform(sequence(0, size(states) - 2), n -> struct(n AS number, states[n] AS entry, states[n + 1] AS exit)))",
+        "inline(transform(sequence(0, size(states) - 2),"
+        " n -> struct(n AS number, states[n] AS entry, states[n + 1] AS exit)))",
     )
     traced = with_computed(chunks.drop("matrix").join(states, place), trace, "ids array<int>", place, "context")
     return traced.groupBy(KEY).agg(F.flatten(in_order("ids")).alias("ids"))

@@ -36,7 +36,8 @@ NEAR_DUPLICATES = f"""
 WITH RECURSIVE {_WORDS},
 shingles AS (SELECT DISTINCT doc_id, run FROM ({_windows(4, _LOWER_CASED)}) WHERE place = 1 OR place + 3 <= n),
 sizes AS (SELECT doc_id, count(run) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS common FROM shingles a JOIN shingles b USING (run) GROUP BY ALL),
+shared AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS common
+           FROM shingles a JOIN shingles b USING (run) GROUP BY ALL),
 links AS (SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
           WHERE 100 * common >= 80 * (x.size + y.size - common)),
 reach AS (SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON other = a)

@@ -43,7 +43,7 @@ def possible_bridges(sets: DataFrame, percent: int, save: Save) -> DataFrame:
     sets of one root that look alike to it are tested as one, and a large component never meets itself. Of
     the pairs that pass, the join emits only those whose parities also agree well enough.
     """
-    entries = sets.select("node", "root", F.size("members").cast("long").alias("size"), F.explode("members").alias("member"))
+    entries = sets.selectExpr("node", "root", "bigint(size(members)) AS size", "explode(members) AS member")
     uses = entries.groupBy("member").agg(F.count("*").alias("uses"), (F.min("root") < F.max("root")).alias("bridges"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("uses"), "member")
     early = save(

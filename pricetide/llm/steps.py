@@ -47,7 +47,7 @@ def working_tables(spark: SparkSession) -> Iterator[Save]:
 
 
 def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
-    """Add a column that sorts ``rows`` as their Parquet files do. Rows that were never stored keep their present order."""
+    """Add a column that sorts ``rows`` as their Parquet files do, or else as they lie now."""
     try:
         stored = rows.metadataColumn("_metadata")
         part = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("long")

@@ -85,7 +85,7 @@ class Vocabulary:
     def piece_lengths(self, ahead: str) -> list[int]:
         """The lengths of the pieces that ``ahead`` starts with. Any one character is a piece, if only of bytes."""
         return [length for length in range(1, len(ahead) + 1) if length == 1 or ahead[:length] in self._pieces]
-
+        """Those ``piece_lengths`` for which ``piece`` and that piece, written together, encode as just the two."""
     def follower_lengths(self, piece: str, ahead: str) -> list[int]:
         """Those ``piece_lengths`` for which the model, given ``piece`` and that piece together, returns just the two."""
         if (piece, ahead) not in self._followers:

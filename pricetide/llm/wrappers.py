@@ -42,11 +42,11 @@ class Pattern(NamedTuple):
 
     label: str
     key: str
-    is_furniture: bool
-    is_optional: bool
-    is_repeated: bool
-    slot: Slot | None
-    children: Sequence["Pattern"]
+    is_furniture: bool = False
+    is_optional: bool = False
+    is_repeated: bool = False
+    slot: Slot | None = None
+    children: Sequence["Pattern"] = ()
 
     @property
     def tag(self) -> str:
@@ -82,13 +82,14 @@ def page_pattern(root: Element, blocks: list[Block]) -> Pattern:
         if isinstance(node, Block):
             texts = (xxhash.xxh32_intdigest(node.text.encode()),)
             slot = Slot(texts, page, len(node.text), node.link_chars, (node.number,))
-            return Pattern(TEXT, TEXT, False, False, False, slot, ())
+            return Pattern(TEXT, TEXT, slot=slot)
         children = _fold([child for child in map(convert, node.children) if child.slot or child.children])
         # A form or a "with-sidebar" layout may well enclose the article itself.
         is_furniture = node.is_furniture and not (node.has_headline and 2 * node.prose_chars > root.prose_chars)
         # Containers without a name are told apart by how they begin.
         opening = children[0].tag if node.label in CONTAINERS and children else ""
-        return Pattern(node.label, f"{node.label}>{opening}{'!' * is_furniture}", is_furniture, False, False, None, children)
+        key = f"{node.label}>{opening}{'!' * is_furniture}"
+        return Pattern(node.label, key, is_furniture, children=children)
 
     return convert(root)
 
@@ -116,7 +117,7 @@ def _pool(slots: Iterable[Slot]) -> Slot:
 
 
 def _group(members: Sequence[Pattern]) -> Pattern:
-    return Pattern(GROUP, f"({members[0].key}", False, False, True, None, members)
+    return Pattern(GROUP, f"({members[0].key}", is_repeated=True, children=members)
 
 
 def _fold(sequence: list[Pattern]) -> list[Pattern]:

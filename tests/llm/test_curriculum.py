@@ -16,7 +16,7 @@ def reshare_until_none_is_above(rows: list[tuple]) -> dict:
     weights, full = {source: (5, 2, 1)[turn % 3] for turn, source in enumerate(in_order)}, {}
     while True:
         level = (1.5 * sizes.total() - sum(full.values())) / sum(weights[source] for source in sizes.keys() - full)
-        above = {source: 2 * sizes[source] for source in sizes.keys() - full if level * weights[source] > 2 * sizes[source]}
+        above = {name: 2 * sizes[name] for name in sizes.keys() - full if level * weights[name] > 2 * sizes[name]}
         if not above:
             return {source: (sizes[source], full.get(source, level * weights[source])) for source in sizes}
         full |= above
@@ -43,8 +43,9 @@ def test_sources_meet_their_targets_whatever_the_partitioning(spark):
     assert sorted(map(repr, plan.collect())) == sorted(map(repr, again.collect()))
 
     stream = training_order(docs, plan)
-    assert [row.position for row in stream.collect()] == sorted(time for row in plan.collect() for time in row.positions)
-    assert sum(len(text.encode().split()) for (text,) in rows_of(stream, "text")) == sum(row.taken for row in plan.collect())
+    assert [row.position for row in stream.collect()] == sorted(at for row in plan.collect() for at in row.positions)
+    streamed_words = sum(len(text.encode().split()) for (text,) in rows_of(stream, "text"))
+    assert streamed_words == sum(row.taken for row in plan.collect())
 
 
 def test_positions_follow_the_integral_of_each_schedule(spark):

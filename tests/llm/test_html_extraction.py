@@ -34,7 +34,7 @@ def test_mismatches_become_optional_and_repeated_parts():
         ("<header>Site</header><article><header><h1>Title</h1></header><p>Body<footer>Tags</footer>", "Title\nBody"),
         ("<article><p>One<div class='ad-slot'>Buy</div><form>Name</form><p>Two <span class=ad>Buy</span>", "One\nTwo"),
         ("<main><p>Short</main><div id=comments><article>A comment that is far longer</article></div>", "Short"),
-        ("<form><div class=with-sidebar><h1>Title</h1><p>The whole page is a form<aside>Side", "Title\nThe whole page is a form"),
+        ("<form><div class=with-sidebar><h1>Title</h1><p>All in a form<aside>Side", "Title\nAll in a form"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><p hidden>f", "a\nb\nc\nd\ne"),
         ("</div>plain text<script>never closed", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
@@ -68,8 +68,9 @@ def test_wrappers_find_what_the_markup_does_not_name(spark, monkeypatch, broadca
     monkeypatch.setattr(html_extraction, "MAX_BROADCAST_BYTES", broadcast_bytes)
     cases = [(n, f"https://me@Site.example:80/{n}", *page) for n, page in enumerate(unmarked_site(30))]
     cases += [(50, "http://copies.example/", "<h1>Only</h1><p>page", "Only\npage")] * 15
-    cases += [(51, None, "<p>No address", "No address"), (None, "nonsense", "", ""), (52, "http://site.example", None, "")]
-    pages = spark.createDataFrame([case[:3] for case in cases], PAGES).selectExpr("*", "1 AS host", "2 AS wrapper", "3 AS text")
+    cases += [(51, None, "<p>No address", "No address"), (None, "junk", "", ""), (52, "http://site.example", None, "")]
+    pages = spark.createDataFrame([case[:3] for case in cases], PAGES)
+    pages = pages.selectExpr("*", "1 AS host", "2 AS wrapper", "3 AS text")
     wrappers = learn_wrappers(pages)
     assert sorted(wrappers.collect()) == sorted(learn_wrappers(pages.coalesce(1)).collect())
     extracted = map(tuple, extract_articles(pages, wrappers).collect())

@@ -8,7 +8,7 @@ from pricetide.llm.line_dedup import remove_repeated_lines
 from pricetide.llm.steps import working_tables
 from pricetide.llm.suffix_array import ranked_suffixes
 from tests.llm.corpora import ODD_ROWS, documents, in_order, read_rows, rows_of, runs_of
-from tests.settings import session_settings
+from tests.settings import session_settings, shuffled_joins
 
 
 def search_all_earlier_lines(rows: list[tuple], min_lines: int = 2, min_chars: int = 50) -> list[tuple]:
@@ -18,7 +18,8 @@ def search_all_earlier_lines(rows: list[tuple], min_lines: int = 2, min_chars: i
         numbers = [number for number, line in enumerate(lines) if line.encode().split()]
         worded, flags = [lines[number] for number in numbers], [False] * len(numbers)
         for at, line in enumerate(worded):
-            run = max((commonprefix([worded[at:], other[start:]]) for other, start in earlier.get(line, [])), key=len, default=[])
+            shared = (commonprefix([worded[at:], other[start:]]) for other, start in earlier.get(line, []))
+            run = max(shared, key=len, default=[])
             if len(run) >= min_lines or sum(map(len, run)) >= min_chars:
                 flags[at : at + len(run)] = [True] * len(run)
             earlier.setdefault(line, []).append((worded, at))
@@ -50,14 +51,15 @@ def test_deleted_runs_are_those_of_searching_all_earlier_lines(spark, min_lines,
     texts += [texts[0]] * 30 + ["same\n" * 70, "\n".join(map(str, [*range(20_000), *range(5_000, 5_050)]))]
     rows = [*enumerate(texts), *ODD_ROWS]
     # Many ranges and tiny batches make the common prefixes' intervals span both.
-    scattered = {"spark.sql.execution.arrow.maxRecordsPerBatch": "37", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, scattered):
-        assert cut(documents(spark, rows), min_lines=min_lines, depth=depth) == search_all_earlier_lines(rows, min_lines)
+    with shuffled_joins(spark), session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        result = cut(documents(spark, rows), min_lines=min_lines, depth=depth)
+    assert result == search_all_earlier_lines(rows, min_lines)
 
 
 def test_ranks_sort_the_suffixes(spark):
     word = [ord(letter) for letter in "mississippi"]
-    symbols = spark.createDataFrame([(1, 1, *place) for place in enumerate(word)], "id long, digest long, start int, symbol long")
+    places = [(1, 1, start, symbol) for start, symbol in enumerate(word)]
+    symbols = spark.createDataFrame(places, "id long, digest long, start int, symbol long")
     with working_tables(spark) as save:
         order = [row.start for row in ranked_suffixes(symbols, 64, save).orderBy("rank").collect()]
     assert order == sorted(range(len(word)), key=lambda start: word[start:])
@@ -69,5 +71,5 @@ def test_no_documents_give_no_rows(spark):
 
 def test_query_matches_searching_all_earlier_lines(spark, tables):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(tables / "sf0.01", "documents")]
-    expected = [(doc_id, size, gone, len(runs), text) for doc_id, text, size, gone, runs in search_all_earlier_lines(rows)]
+    expected = [(doc_id, n, gone, len(runs), text) for doc_id, text, n, gone, runs in search_all_earlier_lines(rows)]
     assert sorted(queries.line_dedup(spark, str(tables / "sf0.01")).collect()) == sorted(expected)

@@ -76,7 +76,7 @@ def test_components_join_across_tasks(spark, monkeypatch):
 
 
 def test_signatures_agree_as_often_as_their_sets():
-    texts = [" ".join(f"{pair}-{word}" for word in range(start, start + 90)) for pair in range(200) for start in (0, 10)]
+    texts = [" ".join(f"{pair}-{start + word}" for word in range(90)) for pair in range(200) for start in (0, 10)]
     digits = signatures(shingle_sets(pa.array(texts), 1), 160)
     agree = digits[::2] == digits[1::2]
     assert np.mean(agree) == pytest.approx(0.8, abs=0.01)

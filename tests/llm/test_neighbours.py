@@ -18,7 +18,8 @@ def recall(found: list, vectors: np.ndarray, k: int = 5) -> float:
         cosines = np.where(np.arange(len(units)) == query, -2, units @ units[query])
         own = sorted(row for row in found if row.query_id == query)
         assert [row.rank for row in own] == list(range(1, k + 1))
-        assert [row.score for row in own] == pytest.approx(sorted(cosines[[row.vec_id for row in own]])[::-1], abs=1e-12)
+        exact = sorted(cosines[[row.vec_id for row in own]], reverse=True)
+        assert [row.score for row in own] == pytest.approx(exact, abs=1e-12)
         hits += sum(row.score >= np.sort(cosines)[-k] - 1e-12 for row in own)
     return hits / len(found)
 

@@ -46,7 +46,7 @@ def test_one_dissenting_rule_is_outvoted_and_odd_rows_fail_the_base(spark, mixed
     very_long = " ".join(prose(random.Random(3), 200_000))
     rows = [*mixed_rows, (301, unpunctuated), (302, very_long)]
     judged = judge_by_rules(documents(spark, rows + ODD_ROWS))
-    expected = [(doc_id, False, doc_id % 5 > 0) for doc_id, _ in rows] + [(doc_id, True, False) for doc_id, _ in ODD_ROWS]
+    expected = [(n, False, n % 5 > 0) for n, _ in rows] + [(n, True, False) for n, _ in ODD_ROWS]
     assert rows_of(judged, "doc_id", "base_failed", "kept") == in_order(expected)
     assert judged.where("doc_id = 301").first().votes.count(-1) == 1
 
@@ -93,7 +93,8 @@ def test_classifier_is_right_on_held_out_labels_and_never_reads_them(spark, tabl
     scores = sorted(queries.quality_scores(spark, str(data_dir)).collect())
     held_out = {row.doc_id for row in scores if zlib.crc32(str(row.doc_id).encode()) % 5 == 0}
     assert held_out == {row.doc_id for row in scores if row.held_out}
-    assert np.mean([row.predicted == labels[row.doc_id] for row in scores if row.doc_id in held_out & labels.keys()]) >= 0.97
+    judged = held_out & labels.keys()
+    assert np.mean([row.predicted == labels[row.doc_id] for row in scores if row.doc_id in judged]) >= 0.97
 
     flipped = [(doc_id, 1 - quality if doc_id in held_out else quality) for doc_id, quality in labels.items()]
     spark.createDataFrame(flipped, LABELS).write.parquet(f"{tmp_path}/labels.parquet")

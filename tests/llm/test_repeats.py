@@ -30,8 +30,10 @@ def covered(sequences: list, width: int) -> list[list[bool]]:
     counts = Counter(own[at : at + width] for own in sequences for at in range(len(own) - width + 1))
     flags = []
     for own in sequences:
-        reach = 0
-        flags.append([at < (reach := at + width if counts[own[at : at + width]] > 1 else reach) for at in range(len(own))])
+        flags.append([False] * len(own))
+        for at in range(len(own) - width + 1):
+            if counts[own[at : at + width]] > 1:
+                flags[-1][at : at + width] = [True] * width
     return flags
 
 
