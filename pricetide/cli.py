@@ -73,6 +73,7 @@ _ARGUMENTS = {
 }
 _SERVICE = ("--date", "--base-url", "--connections")
 _DATABASE_OPTIONS = ("--connections", "--table-options", "--skip-invalid")
+_OTHER_TARGET = ("--target-jdbc-url", "--table-options")
 _RULES = ("--watchlist", "--free-shipping-threshold", "--fence-width")
 
 
@@ -245,7 +246,7 @@ def _report(spark: SparkSession, args: Args) -> None:
 _COMMANDS = {
     "fetch-pages": (_fetch_pages, "--warehouse", "--watchlist", *_SERVICE, "--site", "--retry-missing"),
     "run": (_run, "--warehouse", *_RULES, "--responses", "--dates"),
-    "fetch-and-load": (_fetch_and_load, "--warehouse", *_RULES, *_SERVICE, "--site", "--target-jdbc-url", "--table-options"),
+    "fetch-and-load": (_fetch_and_load, "--warehouse", *_RULES, *_SERVICE, "--site", *_OTHER_TARGET),
     "task": (_task, "task", "--warehouse", *_RULES, "--responses", "--dates", "--run-folder"),
     "backfill": (_backfill, "--warehouse", *_RULES, "--listings", "--first-date", "--last-date"),
     "reprocess": (_reprocess, "--warehouse", *_RULES, "--listings"),

@@ -29,7 +29,11 @@ def train_bundle_model(
     )
     # Unscaled features share one prior, which keeps a rare brand name from explaining a wrong label.
     classifier = LogisticRegression(
-        family="binomial", regParam=1 / max(examples.count(), 1), standardization=False, maxIter=max_iterations, tol=1e-4
+        family="binomial",
+        regParam=1 / max(examples.count(), 1),
+        standardization=False,
+        maxIter=max_iterations,
+        tol=1e-4,
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
     folder.fit_pipeline([hashing, classifier], examples)

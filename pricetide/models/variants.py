@@ -72,9 +72,11 @@ def _distinctive_words(titles: DataFrame, unknown: DataFrame) -> DataFrame:
     These are the words that are not the search's or the maker's, and that are rare in other searches, as
     colours and sales talk are not. If some mix letters and digits, as model codes do, only those count.
     """
-    words = titles.select(*_LISTING, F.explode(F.array_except(title_tokens("title"), title_tokens("search_terms"))).alias("word"))
+    beyond_search = F.array_except(title_tokens("title"), title_tokens("search_terms"))
+    words = titles.select(*_LISTING, F.explode(beyond_search).alias("word"))
     limit = max(_MIN_COMMON_SEARCHES, _COMMON_SHARE * titles.select("search_terms").distinct().count())
-    common = checkpoint(words.groupBy("word").agg(F.count_distinct("search_terms").alias("n")).where(F.col("n") > limit))
+    spread = words.groupBy("word").agg(F.count_distinct("search_terms").alias("n_searches"))
+    common = checkpoint(spread.where(F.col("n_searches") > limit))
     own = words.join(unknown, _LISTING).join(common, "word", "anti").where("NOT word RLIKE '^x[0-9]+$'")
     own = own.where(~F.array_contains(F.split(F.coalesce("maker", F.lit("")), " "), F.col("word")))
     is_code = F.col("word").rlike(r"\p{L}") & F.col("word").rlike(r"\p{N}")
@@ -82,7 +84,8 @@ def _distinctive_words(titles: DataFrame, unknown: DataFrame) -> DataFrame:
     def phrase(word: Column) -> Column:
         return F.nullif(F.array_join(F.sort_array(F.collect_set(word)), " "), F.lit(""))
 
-    return own.groupBy(*_LISTING).agg(F.coalesce(phrase(F.when(is_code, F.col("word"))), phrase(F.col("word"))).alias("named"))
+    named = F.coalesce(phrase(F.when(is_code, F.col("word"))), phrase(F.col("word")))
+    return own.groupBy(*_LISTING).agg(named.alias("named"))
 
 
 def listing_variants(results: DataFrame, attributes: Mapping[str, str] = IDENTIFYING_ATTRIBUTES) -> DataFrame:

@@ -122,8 +122,8 @@ sizes AS (
         unnest(items) WITH ORDINALITY AS u(item, place)
 ),
 totals AS (
-    SELECT search_date, search_terms, count(*) AS n, sum(n_members)::BIGINT AS n_raw, first(id ORDER BY pos) AS first_id,
-        last(id ORDER BY pos) AS last_id, sum(price) AS price_sum
+    SELECT search_date, search_terms, count(*) AS n, sum(n_members)::BIGINT AS n_raw,
+        first(id ORDER BY pos) AS first_id, last(id ORDER BY pos) AS last_id, sum(price) AS price_sum
     FROM results JOIN sizes USING (fetch_id, pos) GROUP BY ALL
 )
 SELECT f.search_date || ' ' || f.search_terms || '.' || kind || '.json' AS file_name, kind,

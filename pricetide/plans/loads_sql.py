@@ -121,7 +121,7 @@ WITH fit AS (
     WHERE strlen(product_category) <= 50 AND strlen(product_name) <= 100 GROUP BY ALL
 ),
 judged AS (
-    SELECT search_terms, search_date, coalesce(NOT list_contains(labels, [product_category, product_name]), false) AS changes,
+    SELECT search_terms, search_date, list_contains(labels, [product_category, product_name]) IS FALSE AS changes,
         CASE WHEN changes THEN labels[1] ELSE [product_category, product_name] END AS final
     FROM stored_products LEFT JOIN fit USING (search_terms)
 )

@@ -172,7 +172,7 @@ class Table:
         if _NULL_PARTITION in map(_partition_of, written):
             raise ValueError(f"Rows without a {self.layout.date_column} cannot be loaded into {self.path}")
         opened = set(map(_folder_of, pieces)).difference(pieces).intersection(self._pieces)
-        files = {f"{folder}/{name}" for folder in opened for name in self._folder.names(folder) if name.startswith("part-")}
+        files = {file for folder in opened for file in self._files_in(folder)}
         self._publish(sorted(files.union(self._pieces, written).difference(pieces, opened)))
 
     def compact(self) -> None:
@@ -194,7 +194,7 @@ class Table:
         loads = [name for name in self._folder.names(".") if name.startswith("load=")]
         folders = {piece for load in loads if self._folder.modified(load) <= since for piece in self._written_by(load)}
         in_part = set(map(_folder_of, used)) - used
-        files = {f"{folder}/{name}" for folder in folders & in_part for name in self._folder.names(folder)}
+        files = {file for folder in folders & in_part for file in self._files_in(folder)}
         return [f"{self.path}/{piece}" for piece in sorted((folders | files) - used - in_part)]
 
     def _scan(self, pieces: Collection[str]) -> DataFrame:
@@ -206,6 +206,9 @@ class Table:
         prefix = f"{self.layout.partition_by}="
         return [f"{load}/{name}" for name in self._folder.names(load) if name.startswith(prefix)]
 
+    def _files_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder.names(folder) if name.startswith("part-")]
+
     def _latest_version(self) -> int:
         """Versions are consecutive, so the last is found by bisection, however long a stream has been adding them."""
         bound = 1

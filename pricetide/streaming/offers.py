@@ -58,7 +58,8 @@ def apply_prices(batch: DataFrame, warehouse: Warehouse, ratio: float) -> None:
     earliest = prices.groupBy("id").agg(F.min("search_date").alias("earliest"))
     before = last.read().join(earliest, "id", "semi")
     late = None if last.is_empty else late_ids(prices, before, "search_date")
-    known = checkpoint(lowest_daily_prices(with_history(prices, history, late).unionByName(before)).join(earliest, "id"))
+    known = lowest_daily_prices(with_history(prices, history, late).unionByName(before))
+    known = checkpoint(known.join(earliest, "id"))
     is_affected = F.col("search_date") >= F.col("earliest")
     alerts, scope = price_drops(known, ratio).where(is_affected), known.where(is_affected).select("id", "search_date")
     together(

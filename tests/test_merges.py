@@ -43,7 +43,8 @@ def test_the_latest_sighting_of_a_seller_wins_in_any_order_of_merging(warehouse)
 
 def test_any_order_of_batches_gives_the_result_of_one(spark, tmp_path):
     rng = random.Random(1)
-    sightings = [result(rng.choice([5, 9, 10]), id=rng.choice("abcd"), search_date=day(rng.randrange(70))) for _ in range(60)]
+    dates = [day(rng.randrange(70)) for _ in range(60)]
+    sightings = [result(rng.choice([5, 9, 10]), id=rng.choice("abcd"), search_date=date) for date in dates]
     sightings.sort(key=lambda row: row["search_date"] + timedelta(days=rng.choice([0, 0, 0, 30])))
     piecewise, whole = Warehouse(spark, tmp_path / "piecewise"), Warehouse(spark, tmp_path / "whole")
     for warehouse, batch in [(whole, sightings), *((piecewise, sightings[n : n + 25]) for n in (0, 20, 45))]:
@@ -74,4 +75,5 @@ def test_a_punctual_day_neither_reads_nor_rewrites_closed_history(warehouse):
         (2, 20, day(4), 3),
         (3, 10, None, 1),
     ]
-    assert values(warehouse["price_drops"].read(), "search_date", "previous_date") == [(day(1), day(0)), (day(4), day(3))]
+    alerts = values(warehouse["price_drops"].read(), "search_date", "previous_date")
+    assert alerts == [(day(1), day(0)), (day(4), day(3))]

@@ -20,7 +20,8 @@ def measure(spark, tables):
 
 def test_bundles_outscore_single_items(measure):
     sql = """
-    WITH later AS (SELECT l.is_bundle, score FROM title_labels l JOIN result USING (title) WHERE labelled_on >= '2025-05-01')
+    WITH later AS (SELECT l.is_bundle, score FROM title_labels l JOIN result USING (title)
+        WHERE labelled_on >= '2025-05-01')
     SELECT avg((1 + sign(a.score - b.score)) / 2) FROM later a, later b WHERE a.is_bundle AND NOT b.is_bundle"""
     assert measure(models.bundle_title_classifier, sql)[0] >= 0.9
 
@@ -39,13 +40,15 @@ def test_fair_prices_beat_the_median_of_their_search(measure):
     sql = """
     WITH usual AS (SELECT search_terms, median(price) AS median FROM raw_listings
         WHERE price > 0 AND search_date < '2025-05-06' GROUP BY ALL)
-    SELECT avg(abs(ln(predicted_price / price))) / avg(abs(ln(median / price))) FROM result JOIN usual USING (search_terms)"""
+    SELECT avg(abs(ln(predicted_price / price))) / avg(abs(ln(median / price)))
+    FROM result JOIN usual USING (search_terms)"""
     assert measure(models.fair_price_model, sql)[0] <= 0.6
 
 
 def test_forecasts_keep_up_with_the_last_price_and_cover_most_days(measure):
     sql = """
-    WITH actual AS (SELECT search_terms, search_date AS forecast_date, median(price) AS price FROM stored_products GROUP BY ALL)
+    WITH actual AS (SELECT search_terms, search_date AS forecast_date, median(price) AS price
+        FROM stored_products GROUP BY ALL)
     SELECT avg(abs(ln(forecast / price))) / avg(abs(ln(last_price / price))), avg((price BETWEEN lower AND upper)::INT)
     FROM result JOIN actual USING (search_terms, forecast_date) WHERE price > 0"""
     relative_error, coverage = measure(models.price_forecast, sql)

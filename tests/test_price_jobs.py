@@ -154,7 +154,8 @@ def test_history_takes_the_first_labels_that_fit_unless_an_entry_has_its_own(war
     second = {"product_category": "home", "product_name": "Desk lamp"}
     stored = [product(), product(search_date=day(1)), product(**second), product(search_terms="unwatched")]
     warehouse["products"].append(products(*stored, product(product_category="light", product_name="Lamp")))
-    entries = watchlist(entry(product_name=None), entry(product_category="ñ" * 26), entry(), entry(**second), entry(None))
+    unfit = entry(product_name=None), entry(product_category="ñ" * 26), entry(None)
+    entries = watchlist(*unfit, entry(), entry(**second))
     stop_before_publishing("products")
     with pytest.raises(InterruptedError):
         product_table.relabel_products(entries, warehouse)

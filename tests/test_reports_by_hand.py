@@ -38,11 +38,12 @@ def test_late_arrivals():
 
 def test_search_word_coverage():
     rows = raw(*(result(title=title, search_terms="Red  lamp") for title in ("RED LAMPS", "Lamp", "Lamp", None)))
-    assert values(searches.search_word_coverage(rows).drop("search_terms"), "*") == [("lamp", 4, 3, 1), ("red", 4, 1, 1)]
+    coverage = searches.search_word_coverage(rows).drop("search_terms")
+    assert values(coverage, "*") == [("lamp", 4, 3, 1), ("red", 4, 1, 1)]
 
 
 def test_product_contract_violations():
-    rows = listings(result(None), result(title="ñ" * 129), result(title="ñ" * 128), result(None, search_terms="unwatched"))
+    rows = listings(result(None), result(title="ñ" * 129), result(title="ñ" * 128), result(None, search_terms="other"))
     report = table_health.product_contract_violations(rows, watchlist(entry(), entry(product_name=None)))
     broken = [("price", "not_null", 2), ("product_name", "not_null", 3), ("title", "max_bytes", 2)]
     assert values(report.where("n_rows > 0"), "*") == broken and report.count() == 18 + 15
@@ -73,7 +74,8 @@ def test_column_completeness():
 
 
 def test_describe_numeric():
-    report = describe_numeric(history({0: [1, 2, 3, 10]}).select("search_terms", "price", "original_price"), ["search_terms"])
+    rows = history({0: [1, 2, 3, 10]}).select("search_terms", "price", "original_price")
+    report = describe_numeric(rows, ["search_terms"])
     assert values(report.drop("search_terms"), "*") == [
         ("original_price", 0, *[None] * 7),
         ("price", 4, 4, approx(math.sqrt(50 / 3)), 1, 1.75, 2.5, 4.75, 10),
@@ -95,7 +97,8 @@ def test_filter_funnel():
 
 
 def test_keyword_impact():
-    rows = listings(result(10, title="Pack"), result(30, title="Pack x2"), result(), result(title="Pack", condition="used"))
+    used = result(title="Pack", condition="used")
+    rows = listings(result(10, title="Pack"), result(30, title="Pack x2"), result(), used)
     impact = cleaning_reports.keyword_impact(rows, watchlist(entry(keywords=["pack", r"x\d", "Pack", "pack", None])))
     assert values(impact, "*") == [(1, "Pack", 3, 0, 0, None), (1, "pack", 3, 2, 1, 20), (1, r"x\d", 3, 1, 0, 30)]
 
@@ -103,7 +106,8 @@ def test_keyword_impact():
 def test_keyword_suggestions():
     offered = [(10, "Lamp"), (10, "Lamp"), (10, "lamp rare"), (20, "Lamp DUO"), (30, "duo duo")]
     rows = products(*(product(price, title=title, id=str(n)) for n, (price, title) in enumerate(offered)))
-    assert values(cleaning_reports.keyword_suggestions(rows), "*") == [("lamp", "duo", 2, 2.5, True), ("lamp", "lamp", 4, 1, False)]
+    words = cleaning_reports.keyword_suggestions(rows)
+    assert values(words, "*") == [("lamp", "duo", 2, 2.5, True), ("lamp", "lamp", 4, 1, False)]
 
 
 def test_rule_sensitivity():
@@ -156,7 +160,8 @@ def test_price_trends():
 
 def test_record_low_alerts():
     rows = history({-9: [1], 0: [10], 1: [9], 2: [9], 3: [0, 8, 7, 12]})
-    assert values(price_series.record_low_alerts(rows, days=5, min_history_dates=2), "*") == [(day(3), "lamp", "L1", 7, 9, 3)]
+    alerts = price_series.record_low_alerts(rows, days=5, min_history_dates=2)
+    assert values(alerts, "*") == [(day(3), "lamp", "L1", 7, 9, 3)]
 
 
 def test_cheapest_offers():
@@ -179,7 +184,8 @@ def test_discount_audit():
 
 def test_perk_premiums():
     later = {"search_date": day(1)}
-    rows = listings(result(10), result(15, free=True), result(5, condition="used"), result(10, **later), result(25, free=True, **later))
+    first_day = result(10), result(15, free=True), result(5, condition="used")
+    rows = listings(*first_day, result(10, **later), result(25, free=True, **later))
     assert values(offers.perk_premiums(rows), "*") == [("lamp", "free_shipping", 2, 2), ("lamp", "used", 1, 0.4)]
 
 
@@ -208,7 +214,8 @@ def test_regional_prices():
 
 
 def test_bars_resampled():
-    bars = stored_bars(stored_bar(0, 10), stored_bar(0, 10), stored_bar(1, 14, dividend=1), stored_bar(4, 12), stored_bar(7, 9))
+    first_week = stored_bar(0, 10), stored_bar(0, 10), stored_bar(1, 14, dividend=1), stored_bar(4, 12)
+    bars = stored_bars(*first_week, stored_bar(7, 9))
     assert values(stocks.bars_resampled(bars).drop("symbol"), "*") == [
         ("month", day(-2), 10, 14, 9, 9, 400, 1, 4),
         ("week", day(0), 10, 14, 10, 12, 300, 1, 3),

@@ -99,7 +99,8 @@ def test_only_wrongly_decoded_categories_are_repaired_and_only_once():
 def test_empty_and_hidden_files_are_reported(spark, tmp_path):
     folder = tmp_path / "old 100% files"
     folder.mkdir()
-    for name, text in {"2025-03-03 lamp.PS.json": "", "_2025-03-03 x.PS.json": "[]", ".swap": "?", "2025-03-03 lamp.PF.json": "{}"}.items():
+    hidden = {"_2025-03-03 x.PS.json": "[]", ".swap": "?"}
+    for name, text in (hidden | {"2025-03-03 lamp.PS.json": "", "2025-03-03 lamp.PF.json": "{}"}).items():
         (folder / name).write_text(text)
     files = archive.read_archive(spark, str(folder))
     assert values(archive.file_problems(files), "*") == [

@@ -124,7 +124,8 @@ def test_a_large_date_is_clustered_across_files_and_a_change_rewrites_one_of_the
     search = F.expr("if(id % 3 = 0, 'hot', string(pmod(hash(id), 200)))")
     with shuffled_joins(spark):
         table.append(spark.range(0, 30_000, numPartitions=8).select(F.lit(day(0)), search, "id").toDF(*columns))
-    n_files = dict(table.read().select("search_terms", F.input_file_name()).distinct().groupBy("search_terms").count().collect())
+    placed = table.read().select("search_terms", F.input_file_name()).distinct()
+    n_files = dict(placed.groupBy("search_terms").count().collect())
     assert n_files.pop("hot") >= 3 and max(n_files.values()) <= 2
 
     before, others = set(table.read().inputFiles()), table.read().where("search_terms != '7'").count()
