@@ -1,16 +1,20 @@
 """A SentencePiece byte-pair model: its pieces, which of them may follow which, and whole words' ids."""
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from pricetide.llm.arrays import bounds_of, spread
-from pricetide.llm.text import Sequences, as_binary, utf8
+from pricetide.llm.text import Sequences, as_binary, strings, utf8
 
 SPACE_MARK = "▁"
-# Encoding after a character that no piece contains keeps the model from adding its leading space.
+# No piece contains this character, so it keeps what follows apart from the model's leading space and other words.
 _GUARD = "\n"
-_MAX_REMEMBERED = 200_000
+_WORDS_PER_CALL = 48
+_MAX_REMEMBERED = 100_000
 
 
 def normalised(text: str | None) -> str:
@@ -34,8 +38,7 @@ class Vocabulary:
                 surfaces.append(piece.replace(SPACE_MARK, " ").encode())
         self.longest = max(map(len, self._pieces))
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._guard_ids = len(self._model.encode(_GUARD))
-        self._word_ids, self._followers = {}, {}
+        self._sizes, self._followers = utf8(self._surfaces).sizes, {}
 
     def __reduce__(self):
         return Vocabulary, (self._model.serialized_model_proto(),)
@@ -50,9 +53,8 @@ class Vocabulary:
         ):
             raise ValueError("Expected a byte-pair model with byte fallback, a leading space and no normalisation")
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        guarded = self._model.encode([_GUARD + text for text in texts], num_threads=1)
-        return [ids[self._guard_ids :] for ids in guarded]
+    def _encode(self, text: str) -> list[int]:
+        return self._model.encode(_GUARD + text)[2:]
 
     def encode_words(self, texts: list[str]) -> Sequences:
         """The ids of normalised texts that start and end between pieces. Each different word is encoded once."""
@@ -61,19 +63,15 @@ class Vocabulary:
         is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = as_binary(data, cuts).cast(pa.large_string()).dictionary_encode()
-
-        if len(self._word_ids) > _MAX_REMEMBERED:
-            self._word_ids.clear()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._word_ids]
-        self._word_ids.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self._encode(new))))
-        known = list(map(self._word_ids.get, distinct))
+        words = as_binary(data, cuts).dictionary_encode()
 
-        table, which = bounds_of(list(map(len, known))) // 4, words.indices.to_numpy()
-        starts, stops = table[which], table[which + 1]
-        ids = np.frombuffer(b"".join(known), np.int32)[spread(starts, stops)]
-        return Sequences(ids, bounds_of(stops - starts)[np.searchsorted(cuts, bounds)])
+        # Different words are encoded a few dozen at a time, and told apart again by their lengths in bytes.
+        guarded = utf8(pc.binary_replace_slice(words.dictionary, 0, 0, _GUARD))
+        lots = as_binary(guarded.symbols, np.r_[guarded.bounds[:-1:_WORDS_PER_CALL], guarded.bounds[-1]])
+        known = np.fromiter(chain.from_iterable(self._model.encode(lot)[1:] for lot in strings(lots)), np.int32)
+        table, which = np.searchsorted(bounds_of(self._sizes[known]), guarded.bounds), words.indices.to_numpy()
+        starts, stops = table[which] + 1, table[which + 1]
+        return Sequences(known[spread(starts, stops)], bounds_of(stops - starts)[np.searchsorted(cuts, bounds)])
 
     def decode(self, ids: Sequences) -> list[str]:
         """The texts of rows of ids. An id outside the model reads as its unknown piece."""
@@ -85,14 +83,16 @@ class Vocabulary:
     def piece_lengths(self, ahead: str) -> list[int]:
         """The lengths of the pieces that ``ahead`` starts with. Any one character is a piece, if only of bytes."""
         return [length for length in range(1, len(ahead) + 1) if length == 1 or ahead[:length] in self._pieces]
-        """Those ``piece_lengths`` for which ``piece`` and that piece, written together, encode as just the two."""
+
     def follower_lengths(self, piece: str, ahead: str) -> list[int]:
-        """Those ``piece_lengths`` for which the model, given ``piece`` and that piece together, returns just the two."""
+        """Those ``piece_lengths`` for which ``piece`` and that piece, written together, encode as just the two."""
         if (piece, ahead) not in self._followers:
             if len(self._followers) > _MAX_REMEMBERED:
                 self._followers.clear()
-            lengths = self.piece_lengths(ahead)
-            own, *alone = self._encode([piece, *(ahead[:length] for length in lengths)])
-            together = self._encode([piece + ahead[:length] for length in lengths])
-            self._followers[piece, ahead] = [n for n, ids, both in zip(lengths, alone, together) if own + ids == both]
+            own = self._encode(piece)
+            self._followers[piece, ahead] = [
+                length
+                for length in self.piece_lengths(ahead)
+                if self._encode(piece + ahead[:length]) == own + self._encode(ahead[:length])
+            ]
         return self._followers[piece, ahead]
