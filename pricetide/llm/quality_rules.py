@@ -6,23 +6,30 @@ probability. So an unreliable rule is outvoted instead of having a veto. The fit
 each pattern of votes occurs in the whole corpus: three to the power of the rules at most.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.corpus import with_computed
 from pricetide.llm.signals import measure
 from pricetide.llm.steps import save_result
 
+log = logging.getLogger(__name__)
+
 BAD, ABSTAIN, GOOD = -1, 0, 1
 MAX_RULES = 12
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# The weight of the imaginary documents, and a rule's chances of voting bad, abstaining and voting good on them.
+_IMAGINARY_SHARE = 0.002
+_VOTES_ON_GOOD, _VOTES_ON_BAD = (0.02, 0.68, 0.3), (0.4, 0.55, 0.05)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -56,50 +63,65 @@ DEFAULT_RULES = (
 
 @dataclass(frozen=True)
 class VoteModel:
-    """The share of good documents, and for each rule the chance of each vote on good and on bad ones."""
+    """Each class's share of the documents, and the ``chances`` of each rule's votes on it.
+
+    The first class is the good one. The others are kinds of bad documents, which different rules notice.
+    With a single bad class, a flood of one kind would make all other kinds look good.
+    """
+
+    shares: np.ndarray
+    chances: np.ndarray
 
-    prior: float
-    on_good: np.ndarray
-    on_bad: np.ndarray
+    @property
+    def prior(self) -> float:
+        return float(self.shares[0])
 
     @property
     def accuracies(self) -> np.ndarray:
         """How often each rule is right when it votes."""
-        good, bad = self.prior * self.on_good, (1 - self.prior) * self.on_bad
+        joint = self.shares[:, None, None] * self.chances
+        good, bad = joint[0], joint[1:].sum(axis=0)
         right, wrong = good[:, GOOD + 1] + bad[:, BAD + 1], good[:, BAD + 1] + bad[:, GOOD + 1]
         return right / (right + wrong)
 
-    def probability(self, votes: Column) -> Column:
-        """The posterior probability that a document with these votes is good."""
-        evidence = np.log(self.on_good / self.on_bad).tolist()
-        log_odds = F.lit(math.log(self.prior / (1 - self.prior)))
-        for rule, weights in enumerate(evidence):
-            log_odds += F.lit(weights)[votes[rule] + 1]
-        return 1 / (1 + F.exp(-log_odds))
+    def memberships(self, votes: np.ndarray) -> np.ndarray:
+        """For each row of votes, the posterior probability of each class."""
+        evidence = np.log(self.shares) + _one_hot(votes) @ np.log(self.chances).reshape(len(self.shares), -1).T
+        weights = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        return weights / weights.sum(axis=1, keepdims=True)
 
 
-def fit_votes(patterns: np.ndarray, counts: np.ndarray, max_steps: int = 500, tolerance: float = 1e-9) -> VoteModel:
-    """Fit a model to vote patterns, one per row, that occur ``counts`` times.
+def _one_hot(votes: np.ndarray) -> np.ndarray:
+    return (votes[:, :, None] == [BAD, ABSTAIN, GOOD]).reshape(len(votes), 3 * votes.shape[1])
 
-    A few imaginary documents of each kind, on which the rules are mostly right, say which class is the good
-    one and keep a corpus of one kind from being split in two.
-    """
-    cast = (patterns[:, :, None] == [BAD, ABSTAIN, GOOD]).reshape(len(patterns), 3 * patterns.shape[1]).astype(float)
-    imaginary = 2 + 0.002 * counts.sum()
 
-    def chances(weights: np.ndarray, expected: list[float]) -> np.ndarray:
-        seen = (weights @ cast).reshape(-1, 3) + imaginary * np.array(expected)
-        return seen / seen.sum(axis=1, keepdims=True)
+def fit_votes(
+    patterns: np.ndarray, counts: np.ndarray, bad_kinds: int = 3, max_steps: int = 2000, tolerance: float = 1e-6
+) -> VoteModel:
+    """Fit a model to vote patterns, one per row, that occur ``counts`` times.
 
-    good = 0.5 ** ((patterns == BAD).sum(axis=1) ** 2)
+    A few imaginary documents in each class, on which the rules are mostly right, say which class is the good
+    one and keep a corpus without bad documents from being split. A fit that does not settle is logged.
+    """
+    cast, n_rules = _one_hot(patterns), patterns.shape[1]
+    imaginary = 2 + _IMAGINARY_SHARE * counts.sum()
+    expected = np.array([_VOTES_ON_GOOD] + [_VOTES_ON_BAD] * bad_kinds)[:, None, :]
+
+    # At first a document is the likelier to be bad the more rules say so, and each rule leans to one kind.
+    good = 0.5 ** ((patterns == BAD).sum(axis=1, keepdims=True) ** 2)
+    leanings = (patterns == BAD) @ np.eye(bad_kinds)[np.arange(n_rules) * bad_kinds // n_rules]
+    memberships = np.hstack([good, (1 - good) * leanings / np.maximum(leanings.sum(axis=1, keepdims=True), 1)])
     for _ in range(max_steps):
-        prior = (counts @ good + imaginary) / (counts.sum() + 2 * imaginary)
-        on_good, on_bad = chances(counts * good, [0.02, 0.68, 0.3]), chances(counts * (1 - good), [0.4, 0.55, 0.05])
-        log_odds = math.log(prior / (1 - prior)) + cast @ np.log(on_good / on_bad).ravel()
-        before, good = good, 1 / (1 + np.exp(-log_odds))
-        if np.abs(good - before).max(initial=0) < tolerance:
+        members = counts[:, None] * memberships
+        sizes = members.sum(axis=0) + imaginary
+        seen = (members.T @ cast).reshape(-1, n_rules, 3) + imaginary * expected
+        model = VoteModel(sizes / sizes.sum(), seen / sizes[:, None, None])
+        before, memberships = memberships, model.memberships(patterns)
+        if np.abs(memberships - before)[:, 0].max(initial=0) < tolerance:
             break
-    return VoteModel(float(prior), on_good, on_bad)
+    else:
+        log.warning("The vote model had not settled after %d steps", max_steps)
+    return model
 
 
 def cast_votes(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -135,8 +157,12 @@ def judge_by_rules(
     Any other is kept from ``min_probability`` on. Every row is judged and counted, whatever its id.
     """
     voted = save_result(cast_votes(docs, rules))
-    probability = fit_vote_model(voted, len(rules)).probability(F.col("votes"))
+    model = fit_vote_model(voted, len(rules))
+
+    def weigh(block: pa.RecordBatch) -> dict:
+        return {"probability": model.memberships(block["votes"].flatten().to_numpy().reshape(len(block), -1))[:, 0]}
+
+    weighed = with_computed(voted, weigh, "probability double", voted.columns, sized_by="votes")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    kept = ~failed & (probability >= min_probability)
-    verdict = failed.alias("base_failed"), kept.alias("kept"), probability.alias("probability")
-    return voted.select("doc_id", *BASE_COUNTS, *verdict, "votes")
+    verdict = failed.alias("base_failed"), (~failed & (F.col("probability") >= min_probability)).alias("kept")
+    return weighed.select("doc_id", *BASE_COUNTS, *verdict, "probability", "votes")

@@ -41,6 +41,13 @@ def test_accuracies_are_recovered_without_labels():
     assert model.accuracies == pytest.approx(accuracies, abs=0.02)
 
 
+def test_a_flood_of_one_kind_of_junk_does_not_make_the_other_kinds_look_good():
+    clean, flood, other = [1, 1, 0, 0, 0, 0, 0, 0, 0], [-1, -1, -1, -1, -1, -1, 0, 0, 0], [-1, 1, 0, 0, 0, 0, 0, -1, -1]
+    patterns = np.array([clean, flood, other])
+    model = fit_votes(patterns, np.array([60_000, 34_000, 6_000]))
+    assert model.memberships(patterns)[:, 0] == pytest.approx([1, 0, 0], abs=0.01)
+
+
 def test_one_dissenting_rule_is_outvoted_and_odd_rows_fail_the_base(spark, mixed_rows):
     unpunctuated = " ".join(word.strip(".,") for word in prose(random.Random(2), 200))
     very_long = " ".join(prose(random.Random(3), 200_000))
