@@ -4,6 +4,8 @@ Rows are reduced to one per key and date before any window, so a window's partit
 longer than the calendar, however hot its key is.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -49,17 +51,21 @@ def price_calendar(products: DataFrame) -> DataFrame:
 def price_rolling_stats(products: DataFrame, short_days: int = 7, long_days: int = 30) -> DataFrame:
     """Count, mean and exact median of the single prices of a trailing window, and a longer window's low.
 
-    Medians cannot be combined from daily summaries, so each price is sent to the dates it counts for.
+    Medians cannot be combined from daily summaries, so each price is copied to the dates it counts for. An
+    ordinary search's prices are copied only after they have been shuffled.
     """
     counts_for = F.explode(F.array(*(F.date_add("search_date", days) for days in range(short_days))))
-    spread = products.select(counts_for.alias("search_date"), "search_terms", "price")
     stats = {"count": F.count("price"), "mean": F.avg("price"), "median": median("price")}
-    recent = aggregate(
-        spread,
-        SEARCH_DAY,
-        {f"{name}_{short_days}d": stat for name, stat in stats.items()},
-        Skew.measure(products, ["search_terms"]),
-    )
+    prices, skew = products.select(*SEARCH_DAY, "price"), Skew.measure(products, ["search_terms"])
+
+    def trailing(rows: DataFrame, own_skew: Skew) -> DataFrame:
+        spread = rows.select(counts_for.alias("search_date"), "search_terms", "price")
+        named = {f"{name}_{short_days}d": stat for name, stat in stats.items()}
+        return aggregate(spread, SEARCH_DAY, named, own_skew, are_copies=True)
+
+    recent = trailing(skew.ordinary_rows(prices).repartition("search_terms"), replace(skew, hot_keys=None))
+    if not skew.is_even:
+        recent = recent.unionByName(trailing(skew.hot_rows(prices), skew))
     low = F.min("low").over(calendar_window("search_terms", 1 - long_days, 0)).alias(f"min_{long_days}d")
     lows = products.groupBy(*SEARCH_DAY).agg(F.min("price").alias("low")).select(*SEARCH_DAY, low)
     return recent.join(lows, list(SEARCH_DAY))
@@ -72,7 +78,8 @@ def price_rollup(products: DataFrame) -> DataFrame:
     weekly = products.withColumn("week_start", week_start("search_date"))
     stats = {"n_rows": F.count("*"), "mean": F.avg("price"), "median": median("price"), "min": F.min("price")}
     by_level = expand_groupings(weekly, levels).select(*keys, "price")
-    prices = aggregate(by_level, keys, stats, Skew.measure(weekly, ["week_start"]).refine(by_level, keys))
+    skew = Skew.measure(weekly, ["week_start"]).refine(by_level, keys)
+    prices = aggregate(by_level, keys, stats, skew, are_copies=True)
     supply = distinct_counts(weekly, ["week_start"], levels, {"n_listings": "id", "n_sellers": "seller_id"})
     report = join_null_safe(prices, supply, keys, "inner")
     return report.select(*keys, "n_rows", "n_listings", "n_sellers", "mean", "median", "min")

@@ -68,8 +68,9 @@ def regional_prices(products: DataFrame) -> DataFrame:
         "relative_price": median("relative_price"),
         "free_shipping_share": F.count_if("shipping_free") / F.count("*"),
     }
-    by_level = expand_groupings(with_relative_price(products), levels).select(*keys, "relative_price", "shipping_free")
-    prices = aggregate(by_level, keys, stats, skew)
+    compared = with_relative_price(products).select(region, grade, "relative_price", "shipping_free")
+    by_level = expand_groupings(compared if skew.is_even else checkpoint(compared), levels)
+    prices = aggregate(by_level, keys, stats, skew, are_copies=True)
     sellers = distinct_counts(products, [], levels, {"n_sellers": "seller_id"})
     report = join_null_safe(prices, sellers, keys, "inner")
     return report.select(region, grade, "n_rows", "n_sellers", "relative_price", "free_shipping_share")

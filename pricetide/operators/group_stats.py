@@ -32,17 +32,21 @@ def median(column: str) -> Quantile:
 Stats = Mapping[str, Column | Quantile]
 
 
-def aggregate(rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | None = None) -> DataFrame:
+def aggregate(
+    rows: DataFrame, keys: Iterable[str], stats: Stats, skew: Skew | None = None, are_copies: bool = False
+) -> DataFrame:
     """One row per group, with a column for each of ``stats``: a Spark aggregate or a ``Quantile``.
 
     ``skew`` may come from the rows' source and from a coarser key; without it the rows are measured.
     The rows of hot keys are saved, to be computed once and read often, so pass only the columns needed.
+    Rows that ``are_copies`` of stored ones, made to count in several groups, are cheaper to make again.
     """
     keys, quantiles = list(keys), _quantiles_among(stats)
     skew = skew or Skew.measure(rows, keys)
     if skew.is_even or not quantiles:
         return _aggregate_ordinary(rows, keys, stats)
-    ordinary, hot = skew.ordinary_rows(rows), checkpoint(skew.hot_rows(rows))
+    ordinary, hot = skew.ordinary_rows(rows), skew.hot_rows(rows)
+    hot = hot if are_copies else checkpoint(hot)
     if set(skew.keys) != set(keys):
         # Most groups under a hot, coarser key are ordinary themselves.
         skew = Skew.measure(hot, keys)
