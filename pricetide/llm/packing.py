@@ -1,16 +1,19 @@
 """Shuffle fixed-width records many to a row, where a row for each would outweigh the corpus."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import run_heads
 from pricetide.llm.text import as_binary, utf8
 
 PACKED = "shard int, kind int, records binary"
-RECORDS_PER_TASK = 400_000
+RECORDS_IN_MEMORY = 400_000
 
 
 def gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -19,7 +22,7 @@ def gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     for piece in pieces:
         held.append(piece)
         size += len(piece)
-        if size >= RECORDS_PER_TASK:
+        if size >= RECORDS_IN_MEMORY:
             yield np.concatenate(held)
             held, size = [], 0
     if size:
@@ -41,9 +44,34 @@ def unpack(batch: pa.RecordBatch, dtype: np.dtype, kind: int = 0) -> np.ndarray:
     return utf8(batch["records"].filter(batch["kind"].to_numpy() == kind)).symbols.view(dtype)
 
 
-def per_shard(packed: DataFrame, n_shards: int, consume: Callable, schema: str) -> DataFrame:
-    """Give each shard's rows, in order of kind, to one call of ``consume``."""
-    return packed.repartitionById(n_shards, "shard").sortWithinPartitions("kind").mapInArrow(consume, schema)
+def shard_count(spark: SparkSession, records: float) -> int:
+    """Equally many shards for every task, and enough to keep each at about ``RECORDS_IN_MEMORY`` or fewer."""
+    return _task_count(spark) * max(math.ceil(records / RECORDS_IN_MEMORY / _task_count(spark)), 1)
+
+
+def _task_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The slices of each run of rows that agree in an integer column."""
+
+    def split(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        firsts = np.flatnonzero(run_heads(batch[key].to_numpy())).tolist()
+        return (batch[first:stop] for first, stop in pairwise([*firsts, len(batch)]))
+
+    return (own for _, own in groupby(chain.from_iterable(map(split, batches)), lambda rows: rows[key][0].as_py()))
+
+
+def for_each_shard(packed: DataFrame, consume: Callable, schema: str) -> DataFrame:
+    """Give each shard's rows, in order of kind, to one call of ``consume``. A task takes its shards one by one."""
+
+    def consume_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return chain.from_iterable(map(consume, groups(batches, "shard")))
+
+    n_tasks = _task_count(packed.sparkSession)
+    dealt = packed.repartitionById(n_tasks, F.col("shard") % n_tasks)
+    return dealt.sortWithinPartitions("shard", "kind").mapInArrow(consume_all, schema)
 
 
 def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import merge_ranges, mix, run_heads, window_hashes, window_minima
 from pricetide.llm.corpus import KEY
-from pricetide.llm.packing import PACKED, RECORDS_PER_TASK, as_rows, gathered, pack, per_shard, records_of, unpack
-from pricetide.llm.steps import shard_count
+from pricetide.llm.packing import PACKED, as_rows, for_each_shard, gathered, pack, records_of, shard_count, unpack
 from pricetide.llm.text import Sequences, blocks
 
 SPAN = np.dtype([("id", "i8"), ("digest", "i8"), ("start", "i4"), ("stop", "i4")])
@@ -154,7 +153,7 @@ def repeated_windows(
 
     Windows that repeat within a task are settled there and send one witness, so none can crowd a shard.
     """
-    n_shards = shard_count(rows.sparkSession, n_windows, RECORDS_PER_TASK)
+    n_shards = shard_count(rows.sparkSession, n_windows)
 
     def by_document(spans: np.ndarray) -> pa.RecordBatch:
         return pack(spans, mix(spans["id"] ^ spans["digest"]) % n_shards, _FOUND_SPANS)
@@ -178,5 +177,5 @@ def repeated_windows(
         if spans:
             yield as_rows(merge_records(np.concatenate(spans)))
 
-    found = per_shard(in_fixed_order(rows).mapInArrow(scatter, PACKED), n_shards, group, PACKED)
-    return per_shard(found, n_shards, merge, SPAN_ROWS)
+    found = for_each_shard(in_fixed_order(rows).mapInArrow(scatter, PACKED), group, PACKED)
+    return for_each_shard(found, merge, SPAN_ROWS)

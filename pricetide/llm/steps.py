@@ -1,7 +1,6 @@
 """Intermediate tables in the shared folder, and running totals over a global order."""
 
 import itertools
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -62,11 +61,6 @@ def total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
-def shard_count(spark: SparkSession, records: float, per_shard: int) -> int:
-    """Enough shards to fill the cluster and to keep each at about ``per_shard`` records or fewer."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(records / per_shard))
-
-
 def with_running_totals(rows: DataFrame, order: Sequence[Column | str], save: Save, **amounts: Column) -> DataFrame:
     """Add, under each keyword, the sum of that amount over all earlier rows in ``order``.
 

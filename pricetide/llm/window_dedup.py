@@ -17,8 +17,8 @@ from pricetide.llm import spans
 from pricetide.llm.arrays import mix, spread, sums_between
 from pricetide.llm.corpus import keyed, restored, with_computed
 from pricetide.llm.count_min import ENTRY, REPEATED, CountMin
-from pricetide.llm.packing import PACKED, RECORDS_PER_TASK, as_rows, gathered, pack, per_shard, records_of, unpack
-from pricetide.llm.steps import save_result, shard_count, total, working_tables
+from pricetide.llm.packing import PACKED, as_rows, for_each_shard, gathered, pack, records_of, shard_count, unpack
+from pricetide.llm.steps import save_result, total, working_tables
 from pricetide.llm.text import blocks, split_words, strings, utf8
 
 _PROBE = np.dtype([*spans.SPAN.descr, ("hash", "u8"), ("repeats", "?")])
@@ -60,7 +60,7 @@ def suspect_windows(rows: DataFrame, width: int, sketch: CountMin) -> DataFrame:
     anchor_width = (width + 2) // 3
     # A word takes two bytes at least, and an anchor serves half of the windows it lies in.
     n_anchors = total(rows, F.octet_length("text")) / (width - anchor_width + 2)
-    n_shards = shard_count(rows.sparkSession, n_anchors, 2 * RECORDS_PER_TASK)
+    n_shards = shard_count(rows.sparkSession, n_anchors)
 
     def probes_of(block: pa.RecordBatch) -> np.ndarray:
         found = spans.find_anchors(split_words(utf8(block["text"])).hashed(), width, anchor_width)
@@ -87,7 +87,7 @@ def suspect_windows(rows: DataFrame, width: int, sketch: CountMin) -> DataFrame:
             yield as_rows(unpack(batch, spans.SPAN, _SUSPECTS))
 
     sketched = spans.in_fixed_order(rows).mapInArrow(sketch_partition, PACKED)
-    return per_shard(sketched, n_shards, merge_and_ask, spans.SPAN_ROWS)
+    return for_each_shard(sketched, merge_and_ask, spans.SPAN_ROWS)
 
 
 def _confirm(rows: DataFrame, suspects: DataFrame, width: int) -> DataFrame:

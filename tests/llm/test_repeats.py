@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricetide.llm import queries, queries_sql
+from pricetide.llm import packing, queries, queries_sql
 from pricetide.llm.arrays import mix
 from pricetide.llm.byte_dedup import remove_repeated_bytes
 from pricetide.llm.corpus import keyed
@@ -71,6 +71,14 @@ def test_repeated_bytes_go_however_homes_are_tiled(spark, tile_bytes):
     assert rows_of(result, "doc_id", "kept_bytes", "n_bytes", "n_removed", "removed") == expected_bytes(rows, 40)
 
 
+def test_tasks_may_hold_many_shards_and_send_many_lots(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RECORDS_IN_MEMORY", 100)
+    monkeypatch.setattr("pricetide.llm.text.BLOCK_SIZE", 500)
+    rows = repetitive_rows(6)
+    result = remove_repeated_windows(documents(spark, rows), 6)
+    assert rows_of(result, "doc_id", "text", "n_words", "n_removed", "removed") == expected_words(rows, 6)
+
+
 def test_repeats_are_found_at_the_far_end_of_a_very_long_text(spark):
     words = prose(random.Random(3), 100_000)
     rows = [(1, " ".join(words + words[500:9000])), (2, " ".join(words[-70:]))]
