@@ -1,18 +1,23 @@
 """Exact Jaccard similarity between sets, given as rows of ``node``, ``members`` and their ``parities``."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.llm.packing import groups
 from pricetide.llm.steps import Save
 from pricetide.llm.text import Sequences
 from pricetide.operators.components import connected_components
 
 _LINKS_PER_TASK = 1_000_000
+_SETS_PER_TILE = 8192
 _PARITY_WORDS = 32
+_WORDS_PER_STEP = 2**18
+_TRAITS = ("node", "root", "is_main", "size", "left")
 
 
 def parities(sets: Sequences) -> np.ndarray:
@@ -38,36 +43,79 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def possible_bridges(sets: DataFrame, percent: int, save: Save) -> DataFrame:
     """Pairs ``a``, ``b`` that include every similar pair of sets with different values of ``root``.
 
-    With members ordered rarest first, similar sets meet early in both (Xiao et al., WWW 2008): what is left
-    of each from their first common member on must hold all they share. That test needs only sizes, so
-    sets of one root that look alike to it are tested as one, and a large component never meets itself. Of
-    the pairs that pass, the join emits only those whose parities also agree well enough.
+    Sets meet only at their ``_meeting_points``, and there the largest component never meets itself. What is left
+    of a crowded point is divided into tiles, which emit only the pairs whose parities agree well enough.
     """
+    entries = save(_meeting_points(sets, percent, save))
+    by_root = entries.groupBy("member", "root").agg(F.count("*").alias("n"))
+    points = by_root.groupBy("member").agg(
+        F.max(F.struct("n", "root"))["root"].alias("main_root"),
+        F.ceil((F.sum("n") - F.max("n")) / _SETS_PER_TILE).alias("tiles_a"),
+        F.ceil(F.sum("n") / _SETS_PER_TILE).alias("tiles_b"),
+    )
+    entries = entries.join(save(points.where("tiles_a > 0")), "member").join(sets.select("node", "parities"), "node")
+    entries = save(entries.withColumn("is_main", F.col("root") == F.col("main_root")))
+
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return (
+            rows.withColumn(f"tile_{side}", F.pmod(F.xxhash64("node"), f"tiles_{side}"))
+            .withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)))
+            .withColumns({"cell": F.xxhash64("member", "tile_a", "tile_b"), "is_a": F.lit(side == "a")})
+            .select("cell", "is_a", "parities", *_TRAITS)
+        )
+
+    def screen_cells(batches):
+        for cell in groups(batches, "cell"):
+            yield from _screen(pa.concat_batches(cell), percent)
+
+    cells = tiled(entries.where("NOT is_main"), "a", "b").unionByName(tiled(entries, "b", "a"))
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(screen_cells, "a long, b long")
+
+
+def _screen(cell: pa.RecordBatch, percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs between a cell's two tiles that neither their sizes nor their parities rule out."""
+    nodes, roots, is_main, sizes, left = (cell[name].to_numpy(zero_copy_only=False) for name in _TRAITS)
+    is_a = cell["is_a"].to_numpy(zero_copy_only=False)
+    bits = folded = cell["parities"].flatten().to_numpy().view(np.uint64).reshape(len(cell), -1).T
+    # Small sets need few classes, and merged classes make a cheaper first test.
+    while len(folded) > 1 and 16 * len(folded) >= sizes.max():
+        folded = folded[::2] ^ folded[1::2]
+    side_a, side_b = np.flatnonzero(is_a), np.flatnonzero(~is_a)
+    others, step = np.ascontiguousarray(folded[:, side_b]), max(_WORDS_PER_STEP // folded.size, 1)
+    for some in np.split(side_a, range(step, len(side_a), step)):
+        differences = np.bitwise_count(folded[:, some, None] ^ others[:, None]).sum(axis=0, dtype=np.uint16)
+        rows, columns = np.nonzero(differences <= (100 - percent) * 2 * int(sizes.max()) // (100 + percent))
+        a, b = some[rows], side_b[columns]
+        has_room = (100 + percent) * np.minimum(left[a], left[b]) >= percent * (sizes[a] + sizes[b])
+        is_wanted = has_room & (is_main[b] | (roots[a] < roots[b]))
+        a, b = a[is_wanted], b[is_wanted]
+        differences = np.bitwise_count(bits[:, a] ^ bits[:, b]).sum(axis=0)
+        is_close = (100 + percent) * differences <= (100 - percent) * (sizes[a] + sizes[b])
+        if is_close.any():
+            yield pa.record_batch({"a": nodes[a[is_close]], "b": nodes[b[is_close]]})
+
+
+def _meeting_points(sets: DataFrame, percent: int, save: Save) -> DataFrame:
+    """Each set with every ``member`` that could be the first it shares with a similar set of another root.
+
+    With members ordered rarest first, similar sets meet early in both (Xiao et al., WWW 2008): what is ``left``
+    of each from their first common member on must hold all they share.
+    """
+    size, room = F.col("size"), (100 + percent) * F.col("left") - percent * F.col("size")
     entries = sets.selectExpr("node", "root", "bigint(size(members)) AS size", "explode(members) AS member")
     uses = entries.groupBy("member").agg(F.count("*").alias("uses"), (F.min("root") < F.max("root")).alias("bridges"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("uses"), "member")
     early = save(
         entries.join(save(uses.where("uses > 1")), "member")
         .withColumn("left", F.row_number().over(commonest_first).cast("long"))
-        .where(F.col("bridges") & (100 * F.col("left") >= percent * F.col("size")))
-        .select("node", "member", F.struct("root", "size", "left").alias("profile"))
+        .where(F.col("bridges") & (100 * F.col("left") >= percent * size))
+        .drop("uses", "bridges")
     )
-    profiles = early.select("member", "profile").distinct()
-    small, large = F.col("profile_a"), F.col("profile_b")
-    smaller = profiles.toDF("member", "profile_a").where((100 + percent) * small["left"] >= 2 * percent * small["size"])
-    has_room = (100 + percent) * F.least(small["left"], large["left"]) >= percent * (small["size"] + large["size"])
-    pairs = smaller.join(profiles.toDF("member", "profile_b"), "member").where(
-        (small["root"] != large["root"]) & (small["size"] <= large["size"]) & has_room
-    )
-    pairs = save(pairs)
-    involved = pairs.select("member", F.explode(F.array(small, large)).alias("profile"))
-    early = save(early.join(involved, ["member", "profile"], "semi").join(sets.select("node", "parities"), "node"))
-    for side in "ab":
-        named = early.withColumnsRenamed({"node": side, "profile": f"profile_{side}", "parities": f"of_{side}"})
-        pairs = pairs.join(named, ["member", f"profile_{side}"])
-    differences = F.expr(" + ".join(f"bit_count(of_a[{word}] ^ of_b[{word}])" for word in range(_PARITY_WORDS)))
-    is_close = (100 + percent) * differences <= (100 - percent) * (small["size"] + large["size"])
-    return pairs.where(is_close).select("a", "b")
+    # The smaller set of a pair has room for a partner of its own size, and bounds what its partners must offer.
+    smaller = early.where(room >= percent * size).groupBy("member")
+    bounds = save(smaller.agg(F.min(size).alias("least_size"), F.max(room).alias("most_room")))
+    fits = (room >= percent * F.col("least_size")) & (F.col("most_room") >= percent * size)
+    return early.join(bounds, "member").where(fits).select(early.columns)
 
 
 def link_roots(links: DataFrame) -> DataFrame:

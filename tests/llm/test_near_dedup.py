@@ -51,6 +51,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, crowded_rows):
 
 
 def test_crowded_regions_lose_no_link_when_the_forest_proposes_none_in_them(spark, crowded_rows, monkeypatch):
+    monkeypatch.setattr(set_similarity, "_SETS_PER_TILE", 40)
     for name in "longest_prefix_neighbours", "region_centres":
         propose = getattr(near_dedup, name)
         monkeypatch.setattr(near_dedup, name, lambda leaves, *rest, f=propose: f(leaves.where("size = 2"), *rest))
