@@ -26,6 +26,8 @@ _LAYOUTS_PER_TASK = 1_000
 _BUCKETS = 64
 _LAYOUTS = "host string, bucket long, expression string, wrapper string"
 
+# Elements whose text belongs to the article even if all of it is a link.
+_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 # The share of a slot that may be links, and the shares of the prose that make a part the article.
 _MAX_LINK_SHARE = 0.8
 _MARKED_SHARE = 0.1
@@ -115,14 +117,17 @@ def _align_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_pylist([_layout_row(host, bucket, wrapper)])
 
 
-def _content(pattern: Pattern, is_headline: bool = False) -> Iterator[Slot]:
+def _content(pattern: Pattern, parent: str = "", in_article: bool = False) -> Iterator[Slot]:
     """The slots of the page at hand that are neither furniture, nor fixed wording, nor lists of links."""
     if slot := pattern.slot:
-        if slot.blocks and not slot.is_fixed and (is_headline or slot.link_chars <= _MAX_LINK_SHARE * slot.chars):
+        is_fixed = slot.is_fixed and not (in_article and parent == "h1")
+        is_menu = parent not in _PROSE_TAGS and slot.link_chars > _MAX_LINK_SHARE * slot.chars
+        if slot.blocks and not is_fixed and not is_menu:
             yield slot
     elif not pattern.is_furniture:
+        tag = pattern.tag
         for child in pattern.children:
-            yield from _content(child, pattern.tag == "h1")
+            yield from _content(child, tag, in_article or tag == "article")
 
 
 def _parts(pattern: Pattern) -> Iterator[Pattern]:

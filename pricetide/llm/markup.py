@@ -78,6 +78,11 @@ def _tokens(page: str) -> Iterator[tuple[str, str | None, str | None]]:
     yield page[position:], None, None
 
 
+def _unescaped(text: str) -> str:
+    # Python refuses to read very long numbers, none of which is a character anyway.
+    return html.unescape(re.sub(r"&#\d{99,};?", "\ufffd", text) if "&#" in text else text)
+
+
 def _element(tag: str, attributes: str, in_article: bool) -> Element:
     words, is_hidden = set(), False
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
@@ -99,7 +104,7 @@ class _Reader:
     def read(self, page: str) -> None:
         for text, tag, attributes in _tokens(page):
             if text and not self._muted:
-                self._parts.append(html.unescape(text))
+                self._parts.append(_unescaped(text))
                 self._link_chars += len(text) * self._in_link
             if tag in _BLOCKS:
                 self._end_block()

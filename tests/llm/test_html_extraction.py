@@ -40,8 +40,10 @@ def test_mismatches_become_optional_and_repeated_parts():
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>x<h2>y</h2>" * 20_000, "\n".join("xy" * 20_000)),
         ("<nav><a href=/>Home</a></nav>", ""),
+        ("<p>See<p><a href=/x>the source</a><ul><li><a href=/>Home</a></ul>", "See\nthe source"),
+        ("&#" + "9" * 5000 + ";", "\ufffd"),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_single_pages(page, text):
     assert article_text(page) == text
