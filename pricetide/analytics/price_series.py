@@ -4,14 +4,13 @@ Rows are reduced to one per key and date before any window, so a window's partit
 longer than the calendar, however hot its key is.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import calendar_window, week_start
 from pricetide.operators.group_stats import aggregate, median, quantile_of_sorted
 from pricetide.operators.grouping_sets import distinct_counts, expand_groupings
+from pricetide.operators.keys import union_all
 from pricetide.operators.skew import Skew, join_null_safe
 from pricetide.operators.summary import daily_prices
 from pricetide.schemas import SEARCH_DAY
@@ -51,24 +50,32 @@ def price_calendar(products: DataFrame) -> DataFrame:
 def price_rolling_stats(products: DataFrame, short_days: int = 7, long_days: int = 30) -> DataFrame:
     """Count, mean and exact median of the single prices of a trailing window, and a longer window's low.
 
-    Medians cannot be combined from daily summaries, so each price is copied to the dates it counts for. An
-    ordinary search's prices are copied only after they have been shuffled.
+    Medians cannot be combined from daily summaries. So an ordinary search's window runs over daily lists of
+    prices, behind one shuffle, and only a hot search's prices are copied to the dates they count for.
     """
-    counts_for = F.explode(F.array(*(F.date_add("search_date", days) for days in range(short_days))))
-    stats = {"count": F.count("price"), "mean": F.avg("price"), "median": median("price")}
     prices, skew = products.select(*SEARCH_DAY, "price"), Skew.measure(products, ["search_terms"])
-
-    def trailing(rows: DataFrame, own_skew: Skew) -> DataFrame:
-        spread = rows.select(counts_for.alias("search_date"), "search_terms", "price")
-        named = {f"{name}_{short_days}d": stat for name, stat in stats.items()}
-        return aggregate(spread, SEARCH_DAY, named, own_skew, are_copies=True)
-
-    recent = trailing(skew.ordinary_rows(prices).repartition("search_terms"), replace(skew, hot_keys=None))
+    short, long = (calendar_window("search_terms", 1 - days, 0) for days in (short_days, long_days))
+    low = F.min(F.min("price")).over(long).alias("low")
+    trailing = (
+        skew.ordinary_rows(prices)
+        .repartition("search_terms")
+        .groupBy(*SEARCH_DAY)
+        .agg(
+            F.sum(F.count("price")).over(short).alias("count"),
+            F.sum(F.sum("price")).over(short).alias("total"),
+            F.sort_array(F.flatten(F.collect_list(F.collect_list("price")).over(short))).alias("prices"),
+            low,
+        )
+        .withColumns({"mean": F.try_divide("total", "count"), "median": quantile_of_sorted("prices", 0.5)})
+    )
+    stats = {"count": F.count("price"), "mean": F.avg("price"), "median": median("price")}
     if not skew.is_even:
-        recent = recent.unionByName(trailing(skew.hot_rows(prices), skew))
-    low = F.min("low").over(calendar_window("search_terms", 1 - long_days, 0)).alias(f"min_{long_days}d")
-    lows = products.groupBy(*SEARCH_DAY).agg(F.min("price").alias("low")).select(*SEARCH_DAY, low)
-    return recent.join(lows, list(SEARCH_DAY))
+        hot = skew.hot_rows(prices)
+        counts_for = F.explode(F.array(*(F.date_add("search_date", days) for days in range(short_days))))
+        recent = aggregate(hot.withColumn("search_date", counts_for), SEARCH_DAY, stats, skew, are_copies=True)
+        trailing = union_all(trailing, recent.join(hot.groupBy(*SEARCH_DAY).agg(low), list(SEARCH_DAY)))
+    named = (F.col(name).alias(f"{name}_{short_days}d") for name in stats)
+    return trailing.select(*SEARCH_DAY, *named, F.col("low").alias(f"min_{long_days}d"))
 
 
 def price_rollup(products: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.session import checkpoint
-from pricetide.sinks.loading import merge
 from pricetide.sinks.table import Table
 from pricetide.sinks.warehouse import CURRENT, Warehouse
 
@@ -18,6 +17,13 @@ def lowest_daily_prices(listings: DataFrame) -> DataFrame:
     return listings.dropna(subset=["id", "price"]).groupBy("id", "search_date").agg(F.min("price").alias("price"))
 
 
+def record_daily_prices(history: Table, prices: DataFrame) -> None:
+    """Append the prices that are lower than any stored for their id and date. No stored row is rewritten."""
+    stored = history.read(history.partitions_of(prices)).toDF("old_id", "old_search_date", "old_price")
+    is_beaten = F.expr("old_id = id AND old_search_date = search_date AND old_price <= price")
+    history.append(prices.join(stored, is_beaten, "anti"))
+
+
 def late_ids(prices: DataFrame, current: DataFrame, last_date: str) -> DataFrame | None:
     """The ids with a price on or before the ``last_date`` of their ``current`` row, or None if there are none."""
     known = prices.join(current.select("id", F.col(last_date).alias("known_until")), "id")
@@ -73,5 +79,5 @@ def merge_price_versions(listings: DataFrame, warehouse: Warehouse) -> None:
     untouched = stored.where("valid_to IS NOT NULL").unionByName(current.join(ids, "id", "anti"))
     rebuilt = price_versions(with_history(prices, history, late), current.join(ids, "id", "semi"))
 
-    merge(history, prices, lowest_daily_prices)
+    record_daily_prices(history, prices)
     versions.replace(pieces, untouched.unionByName(rebuilt))

@@ -19,7 +19,7 @@ from pricetide.operators.skew import Skew
 from pricetide.schemas import SEARCH_DAY
 
 FENCE_KEY = (*SEARCH_DAY, "entry_id")
-_BUCKETS_PER_TASK = 8
+_BUCKETS_PER_TASK = 4
 
 
 @dataclass(frozen=True)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.functions.listing_fields import is_below
-from pricetide.jobs.listing_prices import late_ids, lowest_daily_prices, with_history
+from pricetide.jobs.listing_prices import late_ids, lowest_daily_prices, record_daily_prices, with_history
 from pricetide.operators.cleaning import keep_new
 from pricetide.operators.keys import latest_per_key
 from pricetide.session import checkpoint, together
-from pricetide.sinks.loading import merge, replace_keys
+from pricetide.sinks.loading import replace_keys
 from pricetide.sinks.warehouse import Warehouse
 from pricetide.streaming.runner import start_stream, start_upserts
 
@@ -64,7 +64,7 @@ def apply_prices(batch: DataFrame, warehouse: Warehouse, ratio: float) -> None:
     alerts, scope = price_drops(known, ratio).where(is_affected), known.where(is_affected).select("id", "search_date")
     together(
         batch.sparkSession,
-        lambda: merge(history, prices, lowest_daily_prices),
+        lambda: record_daily_prices(history, prices),
         lambda: replace_keys(warehouse["price_drops"], alerts, scope),
     )
     replace_keys(last, latest_per_key(known, ["id"], "search_date"), earliest.select("id"))

@@ -26,7 +26,7 @@ def apply_responses(batch: DataFrame, warehouse: Warehouse) -> None:
         pages.append(unseen_rows(usable, read_keys(pages, search_days), RESPONSE_KEY))
         stored = read_keys(pages, search_days)
         latest = latest_per_key(stored.drop("body"), PAGE_KEY, "fetch_id")
-        replace_keys(warehouse["listings"], page_listings(latest, stored), search_days)
+        replace_keys(warehouse["listings"], checkpoint(page_listings(latest, stored)), search_days)
 
     together(batch.sparkSession, redo, lambda: quarantine(warehouse["response_quarantine"], unusable))
 

@@ -46,6 +46,9 @@ def test_report_matches_its_statement_on_awkward_rows(spark, awkward_dir, name):
         "price_analysis",
         "filter_funnel",
         "price_rollup",
+        "price_rolling_stats",
+        "clean_listings",
+        "stream_price_history",
         "regional_prices",
         "keyword_suggestions",
         "perk_premiums",
