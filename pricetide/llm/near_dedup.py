@@ -62,7 +62,7 @@ def _whole_sets(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     def shingle(block: pa.RecordBatch) -> dict:
         sets = shingle_sets(block["text"], width)
         members = pa.ListArray.from_arrays(sets.bounds, sets.symbols.view("i8"))
-        return {"members": members, "parities": list(parities(sets))}
+        return {"members": members, "parities": [parities(sets.row(row)) for row in range(len(block))]}
 
     texts = rows.join(nodes.select(*KEY, "node"), KEY).dropDuplicates(KEY)
     return with_computed(texts.select("node", "text"), shingle, "members array<long>, parities array<long>", ["node"])

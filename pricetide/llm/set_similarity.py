@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,24 +11,22 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.packing import groups
 from pricetide.llm.steps import Save
-from pricetide.llm.text import Sequences
 from pricetide.operators.components import connected_components
 
 _LINKS_PER_TASK = 1_000_000
-_SETS_PER_TILE = 8192
-_PARITY_WORDS = 32
+# The size of a tile in members, each set counting for a few more than it has.
+_TILE_SIZE, _SET_OVERHEAD = 2**21, 64
 _WORDS_PER_STEP = 2**18
 _TRAITS = ("node", "root", "is_main", "size", "left")
 
 
-def parities(sets: Sequences) -> np.ndarray:
-    """Per set, a bit for each class of members that says whether it holds an odd number of them.
+def parities(members: np.ndarray) -> np.ndarray:
+    """A bit for each remainder of the members, at least four per member, that says whether an odd number have it.
 
     Two sets differ in at least as many members as in these bits (Sandes et al., Information Systems 2020).
     """
-    bits = np.zeros((len(sets.sizes), 64 * _PARITY_WORDS), np.uint8)
-    np.add.at(bits, (np.repeat(np.arange(len(bits)), sets.sizes), sets.symbols % bits.shape[1]), 1)
-    return np.packbits(bits & 1, axis=1).view(np.int64)
+    n_bits = max(1 << (4 * len(members)).bit_length(), 64)
+    return np.packbits(np.bincount((members % n_bits).astype(np.int64), minlength=n_bits) % 2 == 1).view(np.int64)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -43,24 +42,29 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def possible_bridges(sets: DataFrame, percent: int, save: Save) -> DataFrame:
     """Pairs ``a``, ``b`` that include every similar pair of sets with different values of ``root``.
 
-    Sets meet only at their ``_meeting_points``, and there the largest component never meets itself. What is left
+    Sets meet only at their ``_early_members``, and members with the same first and last holder, which mostly
+    have the same holders, are one meeting point. There the largest component never meets itself. What is left
     of a crowded point is divided into tiles, which emit only the pairs whose parities agree well enough.
     """
-    entries = save(_meeting_points(sets, percent, save))
-    by_root = entries.groupBy("member", "root").agg(F.count("*").alias("n"))
-    points = by_root.groupBy("member").agg(
+    early = save(_early_members(sets, percent, save))
+    point = F.when(F.min("root") < F.max("root"), F.xxhash64(F.min("node"), F.max("node"))).alias("point")
+    at_points = early.join(save(early.groupBy("member").agg(point).dropna()), "member")
+    entries = save(at_points.groupBy("point", "node", "root", "size").agg(F.max("left").alias("left")))
+
+    by_root = entries.groupBy("point", "root").agg(F.sum(F.col("size") + _SET_OVERHEAD).alias("n"))
+    points = by_root.groupBy("point").agg(
         F.max(F.struct("n", "root"))["root"].alias("main_root"),
-        F.ceil((F.sum("n") - F.max("n")) / _SETS_PER_TILE).alias("tiles_a"),
-        F.ceil(F.sum("n") / _SETS_PER_TILE).alias("tiles_b"),
+        F.ceil((F.sum("n") - F.max("n")) / _TILE_SIZE).alias("tiles_a"),
+        F.ceil(F.sum("n") / _TILE_SIZE).alias("tiles_b"),
     )
-    entries = entries.join(save(points.where("tiles_a > 0")), "member").join(sets.select("node", "parities"), "node")
+    entries = entries.join(save(points), "point").join(sets.select("node", "parities"), "node")
     entries = save(entries.withColumn("is_main", F.col("root") == F.col("main_root")))
 
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         return (
             rows.withColumn(f"tile_{side}", F.pmod(F.xxhash64("node"), f"tiles_{side}"))
             .withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)))
-            .withColumns({"cell": F.xxhash64("member", "tile_a", "tile_b"), "is_a": F.lit(side == "a")})
+            .withColumns({"cell": F.xxhash64("point", "tile_a", "tile_b"), "is_a": F.lit(side == "a")})
             .select("cell", "is_a", "parities", *_TRAITS)
         )
 
@@ -76,26 +80,30 @@ def _screen(cell: pa.RecordBatch, percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs between a cell's two tiles that neither their sizes nor their parities rule out."""
     nodes, roots, is_main, sizes, left = (cell[name].to_numpy(zero_copy_only=False) for name in _TRAITS)
     is_a = cell["is_a"].to_numpy(zero_copy_only=False)
-    bits = folded = cell["parities"].flatten().to_numpy().view(np.uint64).reshape(len(cell), -1).T
-    # Small sets need few classes, and merged classes make a cheaper first test.
-    while len(folded) > 1 and 16 * len(folded) >= sizes.max():
-        folded = folded[::2] ^ folded[1::2]
-    side_a, side_b = np.flatnonzero(is_a), np.flatnonzero(~is_a)
-    others, step = np.ascontiguousarray(folded[:, side_b]), max(_WORDS_PER_STEP // folded.size, 1)
-    for some in np.split(side_a, range(step, len(side_a), step)):
-        differences = np.bitwise_count(folded[:, some, None] ^ others[:, None]).sum(axis=0, dtype=np.uint16)
-        rows, columns = np.nonzero(differences <= (100 - percent) * 2 * int(sizes.max()) // (100 + percent))
-        a, b = some[rows], side_b[columns]
-        has_room = (100 + percent) * np.minimum(left[a], left[b]) >= percent * (sizes[a] + sizes[b])
-        is_wanted = has_room & (is_main[b] | (roots[a] < roots[b]))
-        a, b = a[is_wanted], b[is_wanted]
-        differences = np.bitwise_count(bits[:, a] ^ bits[:, b]).sum(axis=0)
-        is_close = (100 + percent) * differences <= (100 - percent) * (sizes[a] + sizes[b])
-        if is_close.any():
-            yield pa.record_batch({"a": nodes[a[is_close]], "b": nodes[b[is_close]]})
-
-
-def _meeting_points(sets: DataFrame, percent: int, save: Save) -> DataFrame:
+    words, bounds = cell["parities"].values.to_numpy().view(np.uint64), cell["parities"].offsets.to_numpy()
+    widths = np.diff(bounds)
+
+    def folded(rows: np.ndarray, width: int) -> np.ndarray:
+        """A column for each of these equally wide rows: its parities as a smaller set would have them."""
+        own = words[bounds[rows] + np.arange(widths[rows[0]])[:, None]]
+        return np.bitwise_xor.reduce(own.reshape(-1, width, len(rows)))
+
+    for width_a, width_b in product(set(widths[is_a]), set(widths[~is_a])):
+        side_a, side_b = np.flatnonzero(is_a & (widths == width_a)), np.flatnonzero(~is_a & (widths == width_b))
+        of_a, of_b = (folded(side, min(width_a, width_b)) for side in (side_a, side_b))
+        step = max(_WORDS_PER_STEP // of_b.size, 1)
+        for first in range(0, len(side_a), step):
+            some = side_a[first : first + step]
+            differences = np.bitwise_count(of_a[:, first : first + step, None] ^ of_b[:, None]).sum(axis=0, dtype=int)
+            allowed = (100 - percent) * (sizes[some, None] + sizes[side_b]) // (100 + percent)
+            rows, columns = np.nonzero(differences <= allowed)
+            a, b = some[rows], side_b[columns]
+            has_room = (100 + percent) * np.minimum(left[a], left[b]) >= percent * (sizes[a] + sizes[b])
+            if (is_wanted := has_room & (is_main[b] | (roots[a] < roots[b]))).any():
+                yield pa.record_batch({"a": nodes[a[is_wanted]], "b": nodes[b[is_wanted]]})
+
+
+def _early_members(sets: DataFrame, percent: int, save: Save) -> DataFrame:
     """Each set with every ``member`` that could be the first it shares with a similar set of another root.
 
     With members ordered rarest first, similar sets meet early in both (Xiao et al., WWW 2008): what is ``left``

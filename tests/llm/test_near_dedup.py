@@ -7,7 +7,9 @@ import pytest
 
 from pricetide.llm import near_dedup, queries, queries_sql, set_similarity
 from pricetide.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from pricetide.llm.set_similarity import parities, possible_bridges
 from pricetide.llm.shingles import shingle_sets, signatures
+from pricetide.llm.steps import working_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, prose, rows_of
 
@@ -51,7 +53,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, crowded_rows):
 
 
 def test_crowded_regions_lose_no_link_when_the_forest_proposes_none_in_them(spark, crowded_rows, monkeypatch):
-    monkeypatch.setattr(set_similarity, "_SETS_PER_TILE", 40)
+    monkeypatch.setattr(set_similarity, "_TILE_SIZE", 8_000)
     for name in "longest_prefix_neighbours", "region_centres":
         propose = getattr(near_dedup, name)
         monkeypatch.setattr(near_dedup, name, lambda leaves, *rest, f=propose: f(leaves.where("size = 2"), *rest))
@@ -59,6 +61,19 @@ def test_crowded_regions_lose_no_link_when_the_forest_proposes_none_in_them(spar
     assert rows_of(groups, "doc_id", "n_shingles", "component_id") == compare_all_pairs(crowded_rows)
 
 
+def test_bridges_include_every_similar_pair_of_any_sizes_and_few_others(spark):
+    rng = random.Random(2)
+    pool = [rng.getrandbits(62) for _ in range(150)]
+    sets = [set(rng.sample(pool, rng.randrange(105, 140))) for _ in range(120)]
+    rows = [(n, max(n, 30), list(own), parities(np.array(list(own))).tolist()) for n, own in enumerate(sets)]
+    table = spark.createDataFrame(rows, "node long, root long, members array<long>, parities array<long>")
+    with working_tables(spark) as save:
+        found = {tuple(sorted(pair)) for pair in possible_bridges(table, 80, save).collect()}
+    apart = [(a, b) for a, b in combinations(range(len(sets)), 2) if b > 30]
+    similar = {(a, b) for a, b in apart if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert similar and similar <= found and len(found) < len(apart) / 4
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     rows = [(1, "a b c d e"), (2, "a b c d"), (3, "p q r s"), (4, "p q r")]
     groups = near_duplicate_groups(documents(spark, rows), width=1)
