@@ -7,6 +7,7 @@ from pricetide.operators.keys import union_all
 from pricetide.operators.pages import (
     inspect_responses,
     limit_to_primary,
+    response_dates,
     search_metadata,
     taken_listings,
     usable_pages,
@@ -19,6 +20,9 @@ from pricetide.sinks.snapshots import write_snapshots
 from pricetide.sinks.table import Table
 from pricetide.sinks.warehouse import Warehouse
 
+# Joined pages lie in no order of dates. Beyond this many, writing them as they lie would make too many files.
+_MAX_UNSHUFFLED_DATES = 7
+
 
 def extract_listings(responses: DataFrame, warehouse: Warehouse, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Quarantine unusable responses and snapshot the rest. Returns the flat listings and their searches' metadata.
@@ -29,7 +33,7 @@ def extract_listings(responses: DataFrame, warehouse: Warehouse, strict: bool =
     is_unusable = F.col("reason").isNotNull()
     inspected = checkpoint(inspect_responses(responses).withColumn("body", F.when(is_unusable, F.col("body"))))
     headers = usable_pages(inspected.drop("body"))
-    metadata = search_metadata(headers)
+    metadata, arranged = search_metadata(headers), len(response_dates(inspected)) <= _MAX_UNSHUFFLED_DATES
 
     def read_bodies() -> DataFrame:
         verdicts = headers.select(*RESPONSE_KEY).join(limit_to_primary(headers, strict), list(RESPONSE_KEY), "left")
@@ -37,11 +41,11 @@ def extract_listings(responses: DataFrame, warehouse: Warehouse, strict: bool =
 
         def select_listings() -> DataFrame:
             selected = checkpoint(taken_listings(pages.where("primary_results IS NOT NULL")).select(*FLAT_LISTING))
-            write_snapshots(warehouse, "selected", selected, metadata, arranged=True)
+            write_snapshots(warehouse, "selected", selected, metadata, arranged)
             return selected
 
         def save_pages() -> None:
-            write_snapshots(warehouse, "raw", pages, headers, arranged=True)
+            write_snapshots(warehouse, "raw", pages, headers, arranged)
 
         return together(warehouse.spark, select_listings, save_pages)[0]
 

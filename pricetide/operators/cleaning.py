@@ -5,7 +5,7 @@ time; those that pass are *candidates*. The outlier fence then compares each can
 others of its date and entry. Apart from the condition, an unknown value never removes a listing.
 """
 
-import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -108,17 +108,26 @@ def drop_interest_free(listings: DataFrame) -> DataFrame:
     return listings.where(~is_interest_free())
 
 
-def with_fence(candidates: DataFrame, skew: Skew | None = None, n_dates: int | None = None) -> DataFrame:
+def search_bucket(rows: DataFrame) -> Column:
+    """Cuts each date of ``rows`` into buckets of searches, as many as its share of the rows can keep tasks busy."""
+    sizes = dict(rows.groupBy("search_date").count().collect())
+    n_buckets = _BUCKETS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_rows, by_bits = sum(sizes.values()), defaultdict(list)
+    for date, size in sizes.items():
+        by_bits[(n_buckets * size // n_rows).bit_length()].append(date)
+    own_buckets = (F.when(F.col("search_date").isin(dates), 2**bits) for bits, dates in by_bits.items() if bits)
+    return F.pmod(F.xxhash64("search_terms"), F.coalesce(*own_buckets, F.lit(1)))
+
+
+def with_fence(candidates: DataFrame, skew: Skew | None = None, bucket: Column | None = None) -> DataFrame:
     """Add the ``fence_stats`` of each row's date and entry.
 
-    Given ``n_dates``, the fence's shuffle also arranges the rows for writing: it cuts each date into just
-    enough buckets of searches to keep the tasks busy, where otherwise every task would get every date.
+    Given a ``search_bucket``, the fence's shuffle also arranges the rows for writing. Without one, every task
+    gets some searches of every date.
     """
     skew = skew or Skew.measure(candidates, SEARCH_DAY)
-    if not n_dates:
+    if bucket is None:
         return with_group_stats(candidates, FENCE_KEY, fence_stats(), skew)
-    n_tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64("search_terms"), F.lit(math.ceil(_BUCKETS_PER_TASK * n_tasks / n_dates)))
     bucketed = candidates.withColumn("bucket", bucket)
     return with_group_stats(bucketed, FENCE_KEY, fence_stats(), skew, ["search_date", "bucket"]).drop("bucket")
 
@@ -127,10 +136,10 @@ def drop_price_outliers(
     candidates: DataFrame,
     width: float = DEFAULT_RULES.fence_width,
     skew: Skew | None = None,
-    n_dates: int | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Drop, in one pass, prices beyond their date and entry's median ± ``width`` deviations."""
-    return with_fence(candidates, skew, n_dates).where(~is_outside_fence(width)).select(*candidates.columns)
+    return with_fence(candidates, skew, bucket).where(~is_outside_fence(width)).select(*candidates.columns)
 
 
 def candidate_listings(
@@ -159,6 +168,6 @@ def clean_listings(
     If ``arranged``, they can be written to a table without another shuffle.
     """
     skew = skew or pair_skew(listings, watchlist)
-    n_dates = listings.select("search_date").distinct().count() if arranged else None
+    bucket = search_bucket(listings) if arranged else None
     candidates = candidate_listings(listings, watchlist, rules, skew)
-    return shape_products(drop_price_outliers(candidates, rules.fence_width, skew, n_dates))
+    return shape_products(drop_price_outliers(candidates, rules.fence_width, skew, bucket))

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.operators.cleaning import DEFAULT_RULES, CleaningRules, candidate_listings, is_outside_fence, with_fence
+from pricetide.operators.cleaning import (
+    DEFAULT_RULES,
+    CleaningRules,
+    candidate_listings,
+    is_outside_fence,
+    search_bucket,
+    with_fence,
+)
 from pricetide.operators.listings import flatten_listings, shape_products
 from pricetide.operators.skew import Skew
 from pricetide.operators.summary import summarise_prices
@@ -28,7 +35,7 @@ def apply_candidates(batch: DataFrame, warehouse: Warehouse, rules: CleaningRule
     fresh = unseen_rows(batch, earlier, [*LISTING_KEY, "entry_id"])
     affected = earlier.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
     skew = Skew.measure(affected, SEARCH_DAY)
-    fenced = checkpoint(with_fence(affected, skew, search_days.select("search_date").distinct().count()))
+    fenced = checkpoint(with_fence(affected, skew, search_bucket(search_days)))
     survivors = fenced.where(~is_outside_fence(rules.fence_width))
     together(
         batch.sparkSession,

@@ -1,16 +1,18 @@
-"""How often the jobs shuffle their heaviest columns, counted in the plans of everything they store."""
+"""How often the jobs shuffle their heaviest columns, and how the shuffled rows come to lie."""
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from pricetide.jobs.fetch import fetch_search_pages
-from pricetide.operators.cleaning import candidate_listings
+from pricetide.operators.cleaning import candidate_listings, search_bucket
 from pricetide.operators.listings import shape_products
 from pricetide.plans import prices
 from pricetide.schemas import PAGE_KEY
 from pricetide.sources.transports import ReplayTransport
 from pricetide.streaming.price_history import apply_candidates
 from tests.builders import day, entry, listings, page, raw, response, responses, result, watchlist
+from tests.settings import shuffled_joins
 
 
 @pytest.fixture
@@ -64,3 +66,24 @@ def test_a_replay_picks_its_answers_once_however_many_instalments_ask(warehouse,
     landed = fetch_search_pages(watchlist(*map(entry, searches)), [day(0)], warehouse, replay, "S")
     assert landed.where("status = 200").count() == 20
     assert ["GreaterThanOrEqual(slot" in plan for plan in shuffles("body")] == [False] + [True] * 4
+
+
+def test_a_date_gets_buckets_by_its_share_of_the_rows(spark):
+    rows = spark.range(30_000).selectExpr(f"date_add('{day(0)}', int(if(id % 3 = 0, 0, id % 100))) AS search_date")
+    rows = rows.withColumn("search_terms", F.monotonically_increasing_id().cast("string"))
+    buckets = dict(rows.groupBy("search_date").agg(F.count_distinct(search_bucket(rows))).collect())
+    assert buckets.pop(day(0)) == 16 and set(buckets.values()) == {1}
+
+
+def test_a_late_row_leaves_the_other_buckets_of_its_date_alone(spark, warehouse):
+    searches = [f"search {n}" for n in range(60)]
+    entries = watchlist(*map(entry, searches))
+
+    def deliver(*results: dict) -> set[str]:
+        apply_candidates(shape_products(candidate_listings(listings(*results), entries)), warehouse)
+        return set(warehouse["products"].read().inputFiles())
+
+    with shuffled_joins(spark):
+        before = deliver(*(result(search_terms=terms) for terms in searches))
+    after = deliver(result(search_terms="search 7", pos=999))
+    assert len(before) >= 6 and len(before - after) == 1 and warehouse["products"].read().count() == 61
