@@ -1,8 +1,27 @@
+from functools import partial
+
 import pytest
 
 from pricetide.cli import main
+from pricetide.schemas import TICKER
 from pricetide.sinks.database import embedded_database
-from tests.builders import bar, day, page, payload, payloads, raw, response, responses, result, values, watchlist_file
+from pricetide.sources.transports import HttpTransport
+from tests.builders import (
+    bar,
+    day,
+    frame,
+    page,
+    payload,
+    payloads,
+    product,
+    products,
+    raw,
+    response,
+    responses,
+    result,
+    values,
+    watchlist_file,
+)
 
 
 def test_daily_job_takes_dates_and_threshold(warehouse, tmp_path):
@@ -46,3 +65,33 @@ def test_price_stream_reads_the_watchlist_file(warehouse, tmp_path):
     inputs = ["--watchlist", watchlist_file(tmp_path, "lamp"), "--source", f"{tmp_path}/inbox"]
     main(["stream-prices", "--warehouse", warehouse.root, *inputs])
     assert values(warehouse["products"].read(), "price") == [100]
+
+
+def test_relabelling_retires_files_that_are_listed_once_they_are_old_enough(warehouse, tmp_path, capsys):
+    warehouse["products"].append(products(product()))
+    main(["relabel", "--warehouse", warehouse.root, "--watchlist", watchlist_file(tmp_path, "lamp")])
+    assert values(warehouse["products"].read(), "product_name") == ["Lamp"] and "Lamp" in capsys.readouterr().out
+    for days, n_paths in ("7", 0), ("0", 1):
+        main(["retired", "products", "--warehouse", warehouse.root, "--unused-days", days])
+        assert len(capsys.readouterr().out.splitlines()) == n_paths
+
+
+def test_prices_and_bars_go_from_their_services_to_a_database(spark, warehouse, tmp_path, monkeypatch):
+    answers = {"/sites/": page(1, [result(70)]), "/query": payload(1, {"2025-03-03": bar("3")})["body"]}
+
+    def service(url, headers, timeout):
+        return next((200, body) for path, body in answers.items() if path in url)
+
+    monkeypatch.setattr("pricetide.cli.HttpTransport", partial(HttpTransport, get=service))
+    frame(TICKER, [{"symbol": "ACME"}]).write.parquet(f"{tmp_path}/tickers")
+    run = ["--warehouse", warehouse.root, "--date", "2025-03-03", "--base-url", "https://x.invalid"]
+    run += ["--connections", "1"]
+    with embedded_database(spark) as database:
+        watched = ["--watchlist", watchlist_file(tmp_path, "lamp"), "--site", "S"]
+        main(["fetch-and-load", *run, *watched, "--target-jdbc-url", database.url])
+        main(["bars-to-database", *run, "--tickers", f"{tmp_path}/tickers", "--jdbc-url", database.url])
+        assert values(spark.read.jdbc(database.url, "price_analysis"), "median") == [70]
+        assert values(spark.read.jdbc(database.url, "daily_bars"), "close_price") == [3]
+
+    main(["export-searches", "--warehouse", warehouse.root, "--folder", f"{tmp_path}/files"])
+    assert len(list((tmp_path / "files").iterdir())) == 3
