@@ -124,7 +124,7 @@ def _content(pattern: Pattern, parent: str = "", in_article: bool = False) -> It
         is_menu = parent not in _PROSE_TAGS and slot.link_chars > _MAX_LINK_SHARE * slot.chars
         if slot.blocks and not is_fixed and not is_menu:
             yield slot
-    elif not pattern.is_furniture:
+    else:
         tag = pattern.tag
         for child in pattern.children:
             yield from _content(child, tag, in_article or tag == "article")

@@ -74,7 +74,7 @@ def from_json(text: str) -> Pattern:
 
 
 def page_pattern(root: Element, blocks: list[Block]) -> Pattern:
-    """The expression of one page, with its own repetitions folded."""
+    """The expression of one page, with its own repetitions folded. Furniture keeps its place but not its inside."""
     # Copies of a page count as one, even where their adverts differ.
     page = (xxhash.xxh32_intdigest(max((block.text for block in blocks), key=len, default="").encode()),)
 
@@ -83,13 +83,14 @@ def page_pattern(root: Element, blocks: list[Block]) -> Pattern:
             texts = (xxhash.xxh32_intdigest(node.text.encode()),)
             slot = Slot(texts, page, len(node.text), node.link_chars, (node.number,))
             return Pattern(TEXT, TEXT, slot=slot)
-        children = _fold([child for child in map(convert, node.children) if child.slot or child.children])
         # A form or a "with-sidebar" layout may well enclose the article itself.
-        is_furniture = node.is_furniture and not (node.has_headline and 2 * node.prose_chars > root.prose_chars)
+        if node.is_furniture and not (node.has_headline and 2 * node.prose_chars > root.prose_chars):
+            return Pattern(node.label, f"{node.label}!", is_furniture=True)
+        parts = map(convert, node.children)
+        children = _fold([part for part in parts if part.slot or part.children or part.is_furniture])
         # Containers without a name are told apart by how they begin.
         opening = children[0].tag if node.label in CONTAINERS and children else ""
-        key = f"{node.label}>{opening}{'!' * is_furniture}"
-        return Pattern(node.label, key, is_furniture, children=children)
+        return Pattern(node.label, f"{node.label}>{opening}", children=children)
 
     return convert(root)
 
