@@ -46,10 +46,11 @@ def unpack(batch: pa.RecordBatch, dtype: np.dtype, kind: int = 0) -> np.ndarray:
 
 def shard_count(spark: SparkSession, records: float) -> int:
     """Equally many shards for every task, and enough to keep each at about ``RECORDS_IN_MEMORY`` or fewer."""
-    return _task_count(spark) * max(math.ceil(records / RECORDS_IN_MEMORY / _task_count(spark)), 1)
+    return task_count(spark) * max(math.ceil(records / RECORDS_IN_MEMORY / task_count(spark)), 1)
 
 
-def _task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks behind a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -69,7 +70,7 @@ def for_each_shard(packed: DataFrame, consume: Callable, schema: str) -> DataFra
     def consume_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return chain.from_iterable(map(consume, groups(batches, "shard")))
 
-    n_tasks = _task_count(packed.sparkSession)
+    n_tasks = task_count(packed.sparkSession)
     dealt = packed.repartitionById(n_tasks, F.col("shard") % n_tasks)
     return dealt.sortWithinPartitions("shard", "kind").mapInArrow(consume_all, schema)
 

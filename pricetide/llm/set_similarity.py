@@ -6,16 +6,16 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.llm.packing import groups
+from pricetide.llm.packing import groups, task_count
 from pricetide.llm.steps import Save
 from pricetide.operators.components import connected_components
 
 _LINKS_PER_TASK = 1_000_000
-# The size of a tile in members, each set counting for a few more than it has.
-_TILE_SIZE, _SET_OVERHEAD = 2**21, 64
+# The least and greatest size of a tile in members, each set counting for a few more than it has.
+_MIN_TILE_SIZE, _TILE_SIZE, _SET_OVERHEAD = 2**14, 2**21, 64
 _WORDS_PER_STEP = 2**18
 _TRAITS = ("node", "root", "is_main", "size", "left")
 
@@ -51,11 +51,12 @@ def possible_bridges(sets: DataFrame, percent: int, save: Save) -> DataFrame:
     at_points = early.join(save(early.groupBy("member").agg(point).dropna()), "member")
     entries = save(at_points.groupBy("point", "node", "root", "size").agg(F.max("left").alias("left")))
 
+    n_tasks = task_count(sets.sparkSession)
     by_root = entries.groupBy("point", "root").agg(F.sum(F.col("size") + _SET_OVERHEAD).alias("n"))
     points = by_root.groupBy("point").agg(
         F.max(F.struct("n", "root"))["root"].alias("main_root"),
-        F.ceil((F.sum("n") - F.max("n")) / _TILE_SIZE).alias("tiles_a"),
-        F.ceil(F.sum("n") / _TILE_SIZE).alias("tiles_b"),
+        _tile_count(F.sum("n") - F.max("n"), n_tasks).alias("tiles_a"),
+        _tile_count(F.sum("n"), n_tasks).alias("tiles_b"),
     )
     entries = entries.join(save(points), "point").join(sets.select("node", "parities"), "node")
     entries = save(entries.withColumn("is_main", F.col("root") == F.col("main_root")))
@@ -76,6 +77,12 @@ def possible_bridges(sets: DataFrame, percent: int, save: Save) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(screen_cells, "a long, b long")
 
 
+def _tile_count(size: Column, n_tasks: int) -> Column:
+    """Enough tiles for their pairs to occupy all tasks, unless that makes them too small or too large."""
+    worthwhile = F.least(F.ceil(size / _MIN_TILE_SIZE), F.lit(math.isqrt(n_tasks) + 1))
+    return F.greatest(F.ceil(size / _TILE_SIZE), worthwhile)
+
+
 def _screen(cell: pa.RecordBatch, percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs between a cell's two tiles that neither their sizes nor their parities rule out."""
     nodes, roots, is_main, sizes, left = (cell[name].to_numpy(zero_copy_only=False) for name in _TRAITS)
