@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pricetide.llm.arrays import spread
 
 _BITS = 48
+# Fewer queries than this take less time than building the forest that they ask.
+_MIN_BLOCK_ROWS = 200
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -108,7 +110,8 @@ def nearest_neighbours(
     """
     vectors, queries = _usable(vectors), _usable(queries)
     n_shards = max(math.ceil(vectors.count() / settings.shard_rows), 1)
-    n_blocks = max(math.ceil(queries.count() / settings.block_rows), 1)
+    n_queries, idle_cores = queries.count(), vectors.sparkSession.sparkContext.defaultParallelism // n_shards
+    n_blocks = max(math.ceil(n_queries / settings.block_rows), min(idle_cores, n_queries // _MIN_BLOCK_ROWS), 1)
 
     def one_of(n: int) -> Column:
         return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n)).cast("int")

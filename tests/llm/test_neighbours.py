@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from pricetide.llm import queries
+from pricetide.llm.arrays import spread
 from pricetide.llm.neighbours import ForestSettings, PrefixForest, nearest_neighbours
 from tests.llm.corpora import read_rows
 
@@ -43,10 +44,15 @@ def test_recall_holds_across_shards_and_blocks_when_a_third_of_the_rows_are_equa
 def test_clustered_vectors_are_found_without_leaving_their_part_of_the_trees(monkeypatch):
     rng = np.random.default_rng(2)
     vectors = np.repeat(rng.normal(size=(200, 32)), 10, axis=0) + rng.normal(scale=0.1, size=(2000, 32))
-    forest, scored, einsum = PrefixForest(np.arange(2000), vectors, ForestSettings()), [], np.einsum
-    monkeypatch.setattr(np, "einsum", lambda rule, rows, query: scored.append(len(rows)) or einsum(rule, rows, query))
+    forest, visited = PrefixForest(np.arange(2000), vectors, ForestSettings()), set()
+
+    def watched_spread(*ranges):
+        visited.update(forest.rows[spread(*ranges)])
+        return spread(*ranges)
+
+    monkeypatch.setattr("pricetide.llm.neighbours.spread", watched_spread)
     ids, _ = forest.nearest(0, vectors[0], forest.hash_strings(vectors[:1])[:, 0], 5)
-    assert set(ids) < set(range(1, 10)) and 5 <= sum(scored) < 50
+    assert set(ids) < set(range(1, 10)) and 5 <= len(visited) < 50
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
