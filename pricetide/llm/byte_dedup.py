@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricetide.llm import spans
 from pricetide.llm.arrays import run_heads, spread
 from pricetide.llm.corpus import KEY, keyed, restored, with_computed
-from pricetide.llm.packing import as_rows, records_of
+from pricetide.llm.packing import as_rows, records_of, task_count
 from pricetide.llm.run_length_index import long_matches
 from pricetide.llm.steps import Save, save_result, total, working_tables
 from pricetide.llm.text import blocks, utf8
@@ -31,13 +31,13 @@ _PASSAGE_WINDOWS = 8192
 _MIN_INDEX_BYTES = 2**16
 
 
-def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, tile_bytes: int = 2**20) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, tile_bytes: int = _MIN_INDEX_BYTES) -> DataFrame:
     """Remove every UTF-8 byte within ``min_length`` bytes that also occur anywhere else, first copy included.
 
     Adds ``kept_bytes``, ``n_bytes``, ``n_removed`` and ``removed``, the maximal removed byte ranges. ``text``
     becomes the kept bytes without characters that were cut in two. Matches never cross documents and may
     overlap themselves. A null text becomes empty, and repeated rows are copies of each other. ``tile_bytes``,
-    at most its default, is the expected size of the largest index and never changes the result.
+    at most a mebibyte, is the size beyond which a home is divided, and never changes the result.
     """
     rows = keyed(docs)
     with working_tables(docs.sparkSession) as save:
@@ -145,7 +145,9 @@ def _match_within_tiles(tiles: DataFrame, width: int) -> DataFrame:
             found = records_of(spans.SPAN, start=starts, stop=stops, **spans.keys_of(tile, rows))
             yield as_rows(spans.merge_records(found))
 
-    return tiles.drop("n_tiles").repartition("tile").sortWithinPartitions("tile").mapInArrow(match, spans.SPAN_ROWS)
+    # Indexing costs much per byte, so the tasks are not left to be merged by size.
+    dealt = tiles.drop("n_tiles").repartition(task_count(tiles.sparkSession), "tile")
+    return dealt.sortWithinPartitions("tile").mapInArrow(match, spans.SPAN_ROWS)
 
 
 def _match_across_tiles(tiles: DataFrame, width: int) -> DataFrame:
