@@ -6,7 +6,7 @@ independent of how the pages are partitioned. Each page is then aligned with its
 keeps the slots of the part in which the host's pages carry their varying prose.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 from itertools import groupby
 
@@ -28,6 +28,8 @@ _LAYOUTS = "host string, bucket long, expression string, wrapper string"
 
 # Elements whose text belongs to the article even if all of it is a link.
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+# Elements that introduce the text after them, and so belong to a marked article even if every page repeats them.
+_LABEL_TAGS = frozenset("caption dt h2 h3 h4 h5 h6 th".split())
 # The share of a slot that may be links, and the shares of the prose that make a part the article.
 _MAX_LINK_SHARE = 0.8
 _MARKED_SHARE = 0.1
@@ -54,7 +56,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         layouts = {}
         for block in blocks(batches, "html"):
             for host, page in zip(block["host"].to_pylist(), strings(block["html"])):
-                pattern = page_pattern(*read_page(page))
+                pattern = page_pattern(read_page(page)[0])
                 layouts.setdefault((host, pattern.expression()), []).append(pattern)
             if sum(map(len, layouts.values())) >= _LAYOUTS_PER_TASK:
                 yield _pooled(layouts)
@@ -90,9 +92,13 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 def article_text(page: str, wrapper: Pattern | None = None) -> str:
     """The article of one page."""
     root, texts = read_page(page)
-    pattern = page_pattern(root, texts)
+    pattern = page_pattern(root)
     article = _find_article(generalise([wrapper, pattern]) if wrapper else pattern)
-    return "\n".join(texts[number].text for number in sorted(n for slot in _content(article) for n in slot.blocks))
+    kept = {number for slot in _content(article) for number in slot.blocks}
+    if kept and article.tag == "article":
+        last = max(kept)
+        kept.update(number for slot in _slots_in(article, _LABEL_TAGS) for number in slot.blocks if number < last)
+    return "\n".join(texts[number].text for number in sorted(kept))
 
 
 def _layout_row(host: str, bucket: int, pattern: Pattern) -> dict:
@@ -130,6 +136,19 @@ def _content(pattern: Pattern, parent: str = "", in_article: bool = False) -> It
             yield from _content(child, tag, in_article or tag == "article")
 
 
+def _slots_in(pattern: Pattern, tags: Collection[str]) -> Iterator[Slot]:
+    """The slots of the page at hand that lie directly in elements of these tags."""
+    for child in pattern.children:
+        if not child.slot:
+            yield from _slots_in(child, tags)
+        elif child.slot.blocks and pattern.tag in tags:
+            yield child.slot
+
+
+def _has_headline(pattern: Pattern) -> bool:
+    return any(slot.is_varied for slot in _slots_in(pattern, ["h1"]))
+
+
 def _parts(pattern: Pattern) -> Iterator[Pattern]:
     for child in pattern.children:
         if child.label == GROUP:
@@ -159,5 +178,8 @@ def _find_article(pattern: Pattern) -> Pattern:
         inner = [part for part in inner if part[1] > prose * (_MARKED_SHARE if part[0] else _UNMARKED_SHARE)]
         if not inner:
             break
-        pattern = max(inner, key=lambda part: part[:2])[2]
+        heaviest = max(inner, key=lambda part: part[:2])[2]
+        if pattern.tag != "page" and _has_headline(pattern) and not _has_headline(heaviest):
+            break
+        pattern = heaviest
     return pattern

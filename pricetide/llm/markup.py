@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import NamedTuple
 
 _MAX_DEPTH = 48
@@ -21,8 +22,10 @@ _BLOCKS = CONTAINERS | frozenset(
 # Elements whose content is never text of the page.
 _UNREAD = {
     tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE)
-    for tag in "button iframe noscript script select style svg template textarea title".split()
+    for tag in "audio button canvas iframe noscript script select style svg template textarea title video".split()
 }
+# Elements within a block that may be hidden or hold an advert.
+_PHRASES = frozenset("a b em i ins small span strong".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"tr", "td", "th"}
@@ -33,11 +36,16 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice popup "
     "promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
+# Words after which a name says what an element has or is about, not what it is, as in "has-comments".
+_QUALIFIERS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
+# Letters with more than one digit are taken for a generated code.
+_NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]+)\d?(?![a-z0-9])")
 
 
 class Block(NamedTuple):
@@ -84,12 +92,13 @@ def _unescaped(text: str) -> str:
 
 
 def _element(tag: str, attributes: str, in_article: bool) -> Element:
-    words, is_hidden = set(), False
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name in ("class", "id", "role"):
-            words.update(word for word in re.findall(r"[a-z0-9]+", value) if word.isalpha())
-        is_hidden |= name == "hidden" or name == "style" and "display:none" in value.replace(" ", "")
-    marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+    words, marks, is_hidden = set(), {tag} & _FURNITURE_TAGS, False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        if (name := name.lower()) in ("class", "id", "role"):
+            for own_words in map(_NAME_WORD.findall, _HUMP.sub("-", value).lower().split()):
+                words.update(own_words)
+                marks |= _FURNITURE_WORDS.intersection(takewhile(lambda word: word not in _QUALIFIERS, own_words))
+        is_hidden |= name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", "")
     if in_article:
         marks.discard("header")
     return Element(tag, ".".join([tag, *sorted(words)] + ["hidden"] * is_hidden), is_hidden or bool(marks))
@@ -100,6 +109,7 @@ class _Reader:
         self.root, self.blocks = Element("page", "page"), []
         self._open, self._open_tags = [self.root], Counter()
         self._parts, self._link_chars, self._in_link, self._muted = [], 0, False, []
+        self._has_article_begun = False
 
     def read(self, page: str) -> None:
         for text, tag, attributes in _tokens(page):
@@ -126,8 +136,10 @@ class _Reader:
         if attributes is None:
             if tag in self._muted[-1:]:
                 self._muted.pop()
-        elif tag in ("a", "ins", "small", "span") and (self._muted or _element(tag, attributes, True).is_furniture):
-            self._muted.append(tag)
+        # In a listing, classes such as "comment" only colour the code.
+        elif tag in _PHRASES and not self._open_tags["pre"]:
+            if self._muted or attributes and _element(tag, attributes, True).is_furniture:
+                self._muted.append(tag)
 
     def _end_block(self) -> None:
         if self._parts and (text := b" ".join("".join(self._parts).encode().split()).decode().strip()):
@@ -140,8 +152,12 @@ class _Reader:
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
             self._pop()
-        element = _element(tag, attributes, self._open_tags["article"] > 0)
+        in_article = self._open_tags["article"] > 0
+        element = _element(tag, attributes, in_article or self._open_tags["main"] > 0)
         element.has_headline = tag in ("h1", "main")
+        # An article that follows the paragraphs of the one around it is a comment on them.
+        self._has_article_begun = in_article and (self._has_article_begun or tag == "p")
+        element.is_furniture |= tag == "article" and self._has_article_begun
         if len(self._open) < _MAX_DEPTH:
             self._open[-1].children.append(element)
         elif not element.is_furniture:

@@ -36,6 +36,11 @@ class Slot(NamedTuple):
         """Whether a few texts recur over clearly more different pages."""
         return len(self.pages) >= 2 * len(self.texts) + 2
 
+    @property
+    def is_varied(self) -> bool:
+        """Whether different pages were seen to have different texts here."""
+        return min(len(self.pages), len(self.texts)) > 1 and not self.is_fixed
+
 
 class Pattern(NamedTuple):
     """An element, a group or a text slot. Patterns of equal ``key`` can be aligned."""
@@ -73,18 +78,27 @@ def from_json(text: str) -> Pattern:
     return typed(json.loads(text))
 
 
-def page_pattern(root: Element, blocks: list[Block]) -> Pattern:
+def page_pattern(root: Element) -> Pattern:
     """The expression of one page, with its own repetitions folded. Furniture keeps its place but not its inside."""
+
+    def is_furniture(node: Element) -> bool:
+        # A form or a "sidebar-left" layout may well enclose the article itself.
+        return node.is_furniture and not (node.has_headline and 2 * node.prose_chars > root.prose_chars)
+
+    def longest_text(node: Element | Block) -> str:
+        if isinstance(node, Block):
+            return node.text
+        return "" if is_furniture(node) else max(map(longest_text, node.children), key=len, default="")
+
     # Copies of a page count as one, even where their adverts differ.
-    page = (xxhash.xxh32_intdigest(max((block.text for block in blocks), key=len, default="").encode()),)
+    page = (xxhash.xxh32_intdigest(longest_text(root).encode()),)
 
     def convert(node: Element | Block) -> Pattern:
         if isinstance(node, Block):
             texts = (xxhash.xxh32_intdigest(node.text.encode()),)
             slot = Slot(texts, page, len(node.text), node.link_chars, (node.number,))
             return Pattern(TEXT, TEXT, slot=slot)
-        # A form or a "with-sidebar" layout may well enclose the article itself.
-        if node.is_furniture and not (node.has_headline and 2 * node.prose_chars > root.prose_chars):
+        if is_furniture(node):
             return Pattern(node.label, f"{node.label}!", is_furniture=True)
         parts = map(convert, node.children)
         children = _fold([part for part in parts if part.slot or part.children or part.is_furniture])

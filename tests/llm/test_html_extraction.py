@@ -16,7 +16,7 @@ PAGES = "page_id long, url string, html string"
 
 
 def expression(*pages: str) -> str:
-    return generalise([page_pattern(*read_page(page)) for page in pages]).expression()
+    return generalise([page_pattern(read_page(page)[0]) for page in pages]).expression()
 
 
 def test_mismatches_become_optional_and_repeated_parts():
@@ -42,8 +42,16 @@ def test_mismatches_become_optional_and_repeated_parts():
         ("<nav><a href=/>Home</a></nav>", ""),
         ("<p>See<p><a href=/x>the source</a><ul><li><a href=/>Home</a></ul>", "See\nthe source"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
+        ("<article class='post has-comments tag-social'><p>Body</article><div class=comments>Long remark", "Body"),
+        ("<div class='layout withSidebar'><p>Body<aside>Side</aside></div><footer>A far longer footer", "Body"),
+        ("<article><p>Body<div class=commentList>No</div><div class=adSlot>No</div><div id=ad1>No", "Body"),
+        ("<article><p id=x-ad12-f>One<p class=xAdQz>Two", "One\nTwo"),
+        ("<article><h1>Title</h1><p>Body<section><article><p>A reader's remark</article></section>", "Title\nBody"),
+        ("<article><h1>Title</h1><article><p>Body</article></article>", "Title\nBody"),
+        ("<p>One <video>No player</video><b hidden>no</b><img class=ad>two", "One two"),
+        ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
     ],
-    ids=range(13),
+    ids=range(21),
 )
 def test_single_pages(page, text):
     assert article_text(page) == text
@@ -79,6 +87,43 @@ def test_wrappers_find_what_the_markup_does_not_name(spark, monkeypatch, broadca
     assert in_order(extracted) == in_order((page_id, url, text) for page_id, url, _, text in cases)
 
 
+# Per host, the form of its pages and of their articles. Every page fills the fields with other words.
+SITES = {
+    "copies": ("<div class=ad>{body}</div><article><h1>Same</h1><p>Short</article>", "Same\nShort"),
+    "recipes": (
+        "<article><h1>{title}</h1><h2>Needs</h2><p>{lead}<div>Sign up</div><h2>Steps</h2><p>{body}<h3>Like us</h3>",
+        "{title}\nNeeds\n{lead}\nSteps\n{body}",
+    ),
+    "tables": (
+        "<article><p>{body}<table><tr><th>Name<th>Open<tr><td>{title}<td>yes</table></article>",
+        "{body}\nName\nOpen\n{title}\nyes",
+    ),
+    "remarks": (
+        "<article><h1>{title}</h1><p>{lead}<section><h3>Readers say</h3><article><p>{body}</article></section>",
+        "{title}\n{lead}",
+    ),
+    "headed": ("<main><header><h1>{title}</h1></header><div><p>{body}</div></main>", "{title}\n{body}"),
+    "boxed": (
+        "<div><h1>Boxed News</h1></div><div class=post><div class=top><h1>{title}</h1></div>"
+        "<div class=lead>{lead}</div><div class=text><p>{body}</div></div>",
+        "{title}\n{lead}\n{body}",
+    ),
+    "branded": ("<div id=all><div><h1>Brand</h1></div><div><p>{body}</div><div><h3>{title}</h3></div></div>", "{body}"),
+}
+
+
+def test_wrappers_keep_whole_articles_of_many_layouts(spark):
+    rng, cases = random.Random(2), []
+    for host, forms in SITES.items():
+        for _ in range(12):
+            fields = {name: " ".join(prose(rng, size)) for name, size in (("title", 4), ("lead", 8), ("body", 60))}
+            cases.append((len(cases), f"https://{host}.example/", *(form.format(**fields) for form in forms)))
+    pages = spark.createDataFrame([case[:3] for case in cases], PAGES)
+    extracted = extract_articles(pages, learn_wrappers(pages)).collect()
+    assert len(extracted) == len(cases)
+    assert {url for page_id, url, text in extracted if text != cases[page_id][3]} == set()
+
+
 def test_no_pages_give_no_rows(spark):
     pages = spark.createDataFrame([], PAGES)
     assert extract_articles(pages, learn_wrappers(pages)).collect() == []
