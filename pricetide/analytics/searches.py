@@ -10,6 +10,7 @@ from pricetide.functions.evaluation import once
 from pricetide.functions.text import distinct_words, is_valid_regex, normalised_search
 from pricetide.operators.components import connected_components
 from pricetide.operators.constraints import PRODUCT_CONTRACT
+from pricetide.operators.skew import join_spread
 from pricetide.schemas import LABELS
 from pricetide.session import checkpoint
 
@@ -72,7 +73,7 @@ def _memberships(listings: DataFrame) -> DataFrame:
 def _shared_listings(memberships: DataFrame) -> DataFrame:
     """The memberships of listings found by several searches, with ``n_searches`` and the ``first_search``."""
     reach = memberships.groupBy("id").agg(F.count("*").alias("n_searches"), F.min("search_terms").alias("first_search"))
-    return memberships.join(checkpoint(reach.where("n_searches > 1")), "id")
+    return join_spread(memberships, reach.where("n_searches > 1"), ["id"], F.xxhash64("search_terms"))
 
 
 def search_overlap(listings: DataFrame, block_size: int = SEARCHES_PER_BLOCK) -> DataFrame:
@@ -118,12 +119,8 @@ def product_groups(listings: DataFrame) -> DataFrame:
     # Linking a listing's searches to the first of them connects them all, without forming pairs.
     links = _shared_listings(checkpoint(_memberships(listings))).selectExpr("search_terms AS a", "first_search AS b")
     roots = connected_components(links).toDF("search_terms", "group_name")
-    sizes = checkpoint(roots.groupBy("group_name").agg((F.count("*") + 1).alias("group_size")))
-    return (
-        listings.select("search_terms")
-        .distinct()
-        .join(roots, "search_terms", "left")
-        .withColumn("group_name", F.coalesce("group_name", "search_terms"))
-        .join(sizes, "group_name", "left")
-        .select("search_terms", "group_name", F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    grouped = listings.select("search_terms").distinct().join(roots, "search_terms", "left")
+    grouped = checkpoint(grouped.withColumn("group_name", F.coalesce("group_name", "search_terms")))
+    sizes = grouped.groupBy("group_name").agg(F.count("*").alias("group_size"))
+    sized = join_spread(grouped, sizes, ["group_name"], F.xxhash64("search_terms"), "left")
+    return sized.select("search_terms", "group_name", F.coalesce("group_size", F.lit(1)).alias("group_size"))

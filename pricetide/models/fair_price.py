@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pricetide.functions.text import title_tokens
 from pricetide.models.store import ModelFolder
 from pricetide.operators.group_stats import aggregate, median
+from pricetide.operators.skew import Skew
 from pricetide.schemas import LISTING_KEY
 from pricetide.session import checkpoint
 
 _TRAITS = ("condition", "shipping_free", "interest_free", "seller_id")
+_SEARCH, _CURRENCY = ["search_terms"], ["currency_id"]
 
 
 def _described(listings: DataFrame) -> DataFrame:
@@ -46,21 +48,21 @@ def train_fair_prices(
     ever less, so that placeholder prices such as 1 or 1111111 cannot bend the fit.
     """
     priced = _described(listings.where("price > 0"))
-    searches = aggregate(priced.select("search_terms", "price"), ["search_terms"], {"search_median": median("price")})
+    by_search = Skew.measure(priced, _SEARCH)
+    searches = aggregate(priced.select(*_SEARCH, "price"), _SEARCH, {"search_median": median("price")}, by_search)
     folder.save_table("searches", searches)
 
     # An offer is seen day after day; pooling its sightings shrinks what the regression iterates over.
-    offers = checkpoint(
-        priced.groupBy("search_terms", "title", "currency_id", *_TRAITS)
-        .agg(F.avg(F.log("price")).alias("log_price"), F.sqrt(F.count("*")).alias("weight"))
-        .join(folder.load_table("searches"), "search_terms")
-        .withColumn("excess", F.col("log_price") - F.log("search_median"))
-    )
-    currencies = aggregate(offers.select("currency_id", "excess"), ["currency_id"], {"offset": median("excess")})
+    offer = (*_SEARCH, "title", *_CURRENCY, *_TRAITS)
+    offers = priced.groupBy(*offer).agg(F.avg(F.log("price")).alias("log_price"), F.sqrt(F.count("*")).alias("weight"))
+    offers = by_search.join(offers, folder.load_table("searches"), _SEARCH, F.xxhash64(*offer))
+    offers = checkpoint(offers.withColumn("excess", F.col("log_price") - F.log("search_median")))
+    by_currency = Skew.measure(offers, _CURRENCY)
+    currencies = aggregate(offers.select(*_CURRENCY, "excess"), _CURRENCY, {"offset": median("excess")}, by_currency)
     folder.save_table("currencies", currencies)
 
     examples = (
-        offers.join(folder.load_table("currencies"), "currency_id")
+        by_currency.join(offers, folder.load_table("currencies"), _CURRENCY, F.xxhash64(*offer))
         .select(_terms().alias("terms"), "weight", (F.col("excess") - F.col("offset")).alias("label"))
         .withColumn("weight", F.col("weight") / (1 + F.pow(F.col("label") / math.log(doubtful_ratio), 6)))
     )
@@ -73,12 +75,11 @@ def train_fair_prices(
 
 def predict_fair_prices(listings: DataFrame, folder: ModelFolder) -> DataFrame:
     """Add ``predicted_price`` and the baseline ``search_median`` to the listings of searches the saved model knows."""
-    known = (
-        # Scoring costs far more than reading, and recent dates tend to lie in few files.
-        _described(listings.hint("rebalance"))
-        .join(folder.load_table("searches"), "search_terms")
-        .join(folder.load_table("currencies"), "currency_id", "left")
-    )
+    described, salt = _described(listings), F.xxhash64(*LISTING_KEY)
+    # Scoring costs far more than reading, and recent dates tend to lie in few files.
+    known = described.hint("rebalance")
+    known = Skew.measure(described, _SEARCH).join(known, folder.load_table("searches"), _SEARCH, salt)
+    known = Skew.measure(described, _CURRENCY).join(known, folder.load_table("currencies"), _CURRENCY, salt, "left")
     predicted = F.col("search_median") * F.exp(F.coalesce("offset", F.lit(0.0)) + F.col("prediction"))
     scored = folder.load_pipeline().transform(known.withColumn("terms", _terms()))
     return scored.select(*listings.columns, "search_median", predicted.alias("predicted_price"))

@@ -15,9 +15,9 @@ from pricetide.functions.text import title_tokens
 from pricetide.operators.cleaning import keep_new
 from pricetide.operators.group_stats import aggregate
 from pricetide.operators.keys import union_all
-from pricetide.operators.skew import Skew
+from pricetide.operators.skew import Skew, join_spread
 from pricetide.operators.summary import price_stats
-from pricetide.schemas import SEARCH_DAY
+from pricetide.schemas import LISTING_KEY, SEARCH_DAY
 from pricetide.session import checkpoint
 
 # The attribute ids that identify a product, and the part of its identity that each states.
@@ -47,23 +47,25 @@ def _stated_values(listings: DataFrame, attributes: Mapping[str, str]) -> DataFr
     )
 
 
-def _title_phrases(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Every run of title words that is as long as some value in the search's vocabulary."""
+def _titled_values(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each listing with the values of its search's vocabulary that are a run of its title's words."""
+    skew, salt, phrase_key = Skew.measure(titles, ["search_terms"]), F.xxhash64("listing"), ["search_terms", "value"]
     lengths = vocabulary.select("search_terms", F.size(F.split("value", " ")).alias("length")).distinct()
 
     def phrase(_: Column, start: Column) -> Column:
         return F.array_join(F.slice("words", start + 1, "length"), " ")
 
-    worded = titles.withColumn("words", title_tokens("title")).join(lengths, "search_terms")
-    return worded.select(*_LISTING, F.explode(F.transform("words", phrase)).alias("value"))
+    worded = skew.join(titles.withColumn("words", title_tokens("title")), lengths, ["search_terms"], salt)
+    phrases = worded.select(*_LISTING, F.explode(F.transform("words", phrase)).alias("value"))
+    return skew.refine(phrases, phrase_key).join(phrases, vocabulary, phrase_key, salt)
 
 
 def _complete(listings: DataFrame, known: str, missing: str) -> DataFrame:
     """Fill in one part where the other occurs with just one value of it in the search."""
     options = listings.groupBy("search_terms", known).agg(F.min(missing).alias("only"), F.max(missing).alias("last"))
-    certain = checkpoint(options.where("only = last").drop("last"))
-    informed = listings.join(certain, ["search_terms", known], "left")
-    return informed.withColumn(missing, F.coalesce(missing, "only")).drop("only")
+    certain = options.where("only = last").drop("last")
+    informed = join_spread(listings, certain, ["search_terms", known], F.xxhash64("listing"), "left")
+    return checkpoint(informed.withColumn(missing, F.coalesce(missing, "only")).drop("only"))
 
 
 def _distinctive_words(titles: DataFrame, unknown: DataFrame) -> DataFrame:
@@ -76,8 +78,8 @@ def _distinctive_words(titles: DataFrame, unknown: DataFrame) -> DataFrame:
     words = titles.select(*_LISTING, F.explode(beyond_search).alias("word"))
     limit = max(_MIN_COMMON_SEARCHES, _COMMON_SHARE * titles.select("search_terms").distinct().count())
     spread = words.groupBy("word").agg(F.count_distinct("search_terms").alias("n_searches"))
-    common = checkpoint(spread.where(F.col("n_searches") > limit))
-    own = words.join(unknown, _LISTING).join(common, "word", "anti").where("NOT word RLIKE '^x[0-9]+$'")
+    own = checkpoint(words.join(unknown, _LISTING).where("NOT word RLIKE '^x[0-9]+$'"))
+    own = join_spread(own, spread.where(F.col("n_searches") > limit), ["word"], F.xxhash64(*_LISTING), "anti")
     own = own.where(~F.array_contains(F.split(F.coalesce("maker", F.lit("")), " "), F.col("word")))
     is_code = F.col("word").rlike(r"\p{L}") & F.col("word").rlike(r"\p{N}")
 
@@ -98,7 +100,7 @@ def listing_variants(results: DataFrame, attributes: Mapping[str, str] = IDENTIF
     titles = checkpoint(listings.select(*_LISTING, "title").distinct())
     stated = checkpoint(_stated_values(listings, attributes))
     vocabulary = checkpoint(stated.groupBy(*_VALUE).agg(F.count("*").alias("popularity")))
-    titled = _title_phrases(titles, vocabulary).join(vocabulary, ["search_terms", "value"])
+    titled = _titled_values(titles, vocabulary)
     evidence = titled.withColumn("titled", F.lit(True)), stated.withColumn("stated", F.lit(True))
     candidates = (
         union_all(*evidence, titles.select(*_LISTING))
@@ -108,14 +110,15 @@ def listing_variants(results: DataFrame, attributes: Mapping[str, str] = IDENTIF
     merit = F.struct("titled", "stated", F.size(F.split("value", " ")), "popularity", "value")
     best = (F.max(F.when(F.col("part") == part, merit))["value"].alias(part) for part in ("maker", "model"))
     identified = checkpoint(candidates.groupBy(*_LISTING).agg(*best))
-    completed = checkpoint(_complete(_complete(identified, "model", "maker"), "maker", "model"))
+    completed = _complete(_complete(identified, "model", "maker"), "maker", "model")
     named = completed.join(_distinctive_words(titles, completed.where("model IS NULL")), _LISTING, "left")
     return named.select(*_LISTING, "maker", F.coalesce("model", "named").alias("model"))
 
 
 def variant_price_history(results: DataFrame, attributes: Mapping[str, str] = IDENTIFYING_ATTRIBUTES) -> DataFrame:
     """The daily price summary of new goods per search, maker and model."""
-    sightings = _with_listing(keep_new(results)).join(checkpoint(listing_variants(results, attributes)), _LISTING)
+    variants = checkpoint(listing_variants(results, attributes))
+    sightings = join_spread(_with_listing(keep_new(results)), variants, _LISTING, F.xxhash64(*LISTING_KEY))
     keys = ["search_terms", "maker", "model", "search_date"]
     stats = {"n_rows": F.count("*")} | price_stats()
     return aggregate(sightings.select(*keys, "price"), keys, stats, Skew.measure(results, SEARCH_DAY))

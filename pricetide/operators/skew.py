@@ -94,19 +94,21 @@ class Skew:
         ordinary = steps(self.ordinary_rows(rows).repartition(*self.keys))
         return ordinary if self.is_even else ordinary.unionByName(steps(self.hot_rows(rows)))
 
-    def join(self, rows: DataFrame, per_key: DataFrame, on: Iterable[str], salt: Column | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, per_key: DataFrame, on: Iterable[str], salt: Column | None = None, how: str = "inner"
+    ) -> DataFrame:
         """Join ``rows`` to a table with few rows per key, without bringing a hot key's rows together.
 
         The table is broadcast if a count shows it to be small. Otherwise the hot keys are salted. By
         default the salt is the row's input partition, which also tells exact copies apart and is
-        the same when a task is recomputed.
+        the same when a task is recomputed. ``how`` is 'inner', 'left' or 'anti'.
         """
         on = list(on)
         if self.is_even:
-            return rows.join(per_key, on)
+            return rows.join(per_key, on, how)
         per_key = checkpoint(per_key)
         if per_key.count() <= MAX_BROADCAST_ROWS:
-            return rows.join(F.broadcast(per_key), on)
+            return rows.join(F.broadcast(per_key), on, how)
 
         shared = [key for key in self.keys if key in on]
         salts_needed = F.ceil(F.sum("_key_rows") * _SALTS_PER_TASK / self.limit)
@@ -116,7 +118,7 @@ class Skew:
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
         spread = join_null_safe(rows, hot, shared, "left").withColumn("_salt", own_salt).drop("_salts")
         copies = join_null_safe(per_key, hot, shared, "left").withColumn("_salt", every_salt).drop("_salts")
-        return spread.join(copies, [*on, "_salt"]).drop("_salt")
+        return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
     @cached_property
     def _may_be_hot(self) -> Column:
@@ -125,3 +127,8 @@ class Skew:
         if len(few) > _MAX_PUSHED_KEYS:
             return F.lit(True)
         return reduce(or_, (reduce(and_, (F.col(key).eqNullSafe(row[key]) for key in self.keys)) for row in few))
+
+
+def join_spread(rows: DataFrame, per_key: DataFrame, on: list[str], salt: Column, how: str = "inner") -> DataFrame:
+    """``Skew.join`` for rows that are cheap to read twice, and so can be measured on the spot."""
+    return Skew.measure(rows, on).join(rows, per_key, on, salt, how)
