@@ -23,7 +23,7 @@ from pricetide.llm.wrappers import GROUP, Pattern, Slot, from_json, generalise,
 MAX_BROADCAST_BYTES = 2**24
 _MAX_EXPRESSION_CHARS = 4_000
 _LAYOUTS_PER_TASK = 1_000
-_BUCKETS = 64
+_SALTS, _BUCKETS = 1_024, 64
 _LAYOUTS = "host string, bucket long, expression string, wrapper string"
 
 # Elements whose text belongs to the article even if all of it is a link.
@@ -65,7 +65,9 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
             yield _pooled(layouts)
 
     layouts = _hosted(pages).where("host != ''").select("host", "html").mapInArrow(pool_layouts, _LAYOUTS)
-    for bucket in F.pmod(F.xxhash64("expression"), F.lit(_BUCKETS)), F.lit(0).cast("long"):
+    # Every task sends a large host's commonest layout, so its copies are first pooled in many groups.
+    salted = F.xxhash64("expression", F.spark_partition_id() % _SALTS)
+    for bucket in salted, F.pmod(F.xxhash64("expression"), F.lit(_BUCKETS)), F.lit(0).cast("long"):
         dealt = layouts.withColumn("bucket", bucket).repartition("host", "bucket")
         layouts = dealt.sortWithinPartitions(layouts.columns).mapInArrow(_align_layouts, _LAYOUTS)
     return save_result(layouts.drop("bucket"))
