@@ -2,7 +2,7 @@
 
 Each line that occurs more than once gets an id, and a line that does not ends the sequence it is in. A
 suffix array over these sequences gives, for every line, the longest run from there that occurred before.
-Judging whole runs spares short lines such as a closing brace, unless their neighbours were copied too.
+Every such run goes, however short, unless the caller asks for a least size.
 """
 
 import numpy as np
@@ -20,9 +20,12 @@ from pricetide.llm.text import strings
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50, depth: int = 16) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, depth: int = 16) -> DataFrame:
     """Delete each run of lines that occurred earlier and has ``min_lines`` lines or ``min_chars`` characters.
 
+    By default that is every later copy of a line. For source code, ``min_lines=2`` spares short lines such as
+    a closing brace, unless their neighbours were copied too.
+
     Earlier means in a document of smaller id, null coming last, or further up in the same one. Runs are
     judged on the input. Lines without a word are skipped over, and go only from inside a deleted run.
 

@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order, read_rows, rows_of,
 from tests.settings import session_settings, shuffled_joins
 
 
-def search_all_earlier_lines(rows: list[tuple], min_lines: int = 2, min_chars: int = 50) -> list[tuple]:
+def search_all_earlier_lines(rows: list[tuple], min_lines: int = 1, min_chars: int = 50) -> list[tuple]:
     earlier, results = {}, {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         lines = (text or "").split("\n")
@@ -33,17 +33,29 @@ def cut(docs, **options) -> list[tuple]:
     return rows_of(remove_repeated_lines(docs, **options), "doc_id", "text", "n_lines", "n_removed", "removed")
 
 
-def test_the_first_copy_stays_and_so_does_a_short_line_on_its_own(spark):
+def test_the_first_copy_stays_and_a_short_line_on_its_own_only_on_request(spark):
     notice = "All rights reserved by the owners of this made-up site."
     rows = [(1, f"a\nb\n}}\n{notice}"), (2, "new\na\n\nb\n\nend\n}"), (3, f"{notice}\nb\na")]
     assert cut(documents(spark, rows)) == [
+        (1, rows[0][1], 4, 0, []),
+        (2, "new\n\nend", 5, 3, [(1, 3), (4, 5)]),
+        (3, "", 3, 3, [(0, 3)]),
+    ]
+    assert cut(documents(spark, rows), min_lines=2) == [
         (1, rows[0][1], 4, 0, []),
         (2, "new\n\nend\n}", 5, 2, [(1, 3)]),
         (3, "b\na", 3, 1, [(0, 1)]),
     ]
 
 
-@pytest.mark.parametrize("min_lines, depth", [(4, 4), (7, 16)])
+def test_a_short_line_that_many_documents_share_stays_only_in_the_first(spark):
+    # Made-up documents, in which no neighbour of the shared line repeats.
+    rows = [(n, f"opening {n}\nRead more\nending {n}") for n in range(40)]
+    later = [(n, f"opening {n}\nending {n}", 3, 1, [(1, 2)]) for n in range(1, 40)]
+    assert cut(documents(spark, rows)) == in_order([(0, rows[0][1], 3, 0, []), *later])
+
+
+@pytest.mark.parametrize("min_lines, depth", [(1, 16), (4, 4), (7, 16)])
 def test_deleted_runs_are_those_of_searching_all_earlier_lines(spark, min_lines, depth):
     rng = random.Random(min_lines)
     lines = ["a", "a", "b", "", " ", "a line of some twenty-five", "c" * 60]
