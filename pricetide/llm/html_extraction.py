@@ -4,6 +4,9 @@ Tasks pool the pages that have the same expression, so a host of any size sends
 layouts. These are aligned in sorted order, first in buckets and then per host, which makes a wrapper
 independent of how the pages are partitioned. Each page is then aligned with its host's wrapper, and
 keeps the slots of the part in which the host's pages carry their varying prose.
+
+Aligning takes time in proportion to a wrapper's length, so a layout that does not fit starts another
+wrapper. A host's wrappers share what their slots have seen, and each page is aligned with its own.
 """
 
 from collections.abc import Collection, Iterator
@@ -16,15 +19,30 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.corpus import with_computed
 from pricetide.llm.markup import CONTAINERS, read_page
-from pricetide.llm.steps import save_result, total
+from pricetide.llm.steps import Save, save_result, total, working_tables
 from pricetide.llm.text import blocks, strings
-from pricetide.llm.wrappers import GROUP, Pattern, Slot, from_json, generalise, page_pattern, to_json
+from pricetide.llm.wrappers import (
+    GROUP,
+    PAGES_KEPT,
+    TEXTS_KEPT,
+    Pattern,
+    Slot,
+    from_json,
+    generalise,
+    map_slots,
+    name_id,
+    page_pattern,
+    to_json,
+)
 
 MAX_BROADCAST_BYTES = 2**24
 _MAX_EXPRESSION_CHARS = 4_000
 _LAYOUTS_PER_TASK = 1_000
 _SALTS, _BUCKETS = 1_024, 64
-_LAYOUTS = "host string, bucket long, expression string, wrapper string"
+_LAYOUTS = "host string, bucket long, expression string, wrapper string, layouts array<long>, is_full boolean"
+_SLOTS = "slots array<struct<place: long, texts: array<long>, pages: array<long>>>"
+# The cluster of the layouts that no other wrapper of the host lists.
+_MAIN = -1
 
 # Elements whose text belongs to the article even if all of it is a link.
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
@@ -47,9 +65,9 @@ def _hosted(pages: DataFrame) -> DataFrame:
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """Each ``host`` with its ``wrapper`` and that wrapper's readable ``expression``, from all of its pages.
+    """For each ``host`` and ``cluster`` of its layouts, a ``wrapper`` and its readable ``expression``.
 
-    A layout that would make a wrapper unduly long stays out of it, and is aligned when its pages are read.
+    Every page of a host goes into one wrapper. All but the host's main wrapper list the ids of their ``layouts``.
     """
 
     def pool_layouts(batches):
@@ -67,27 +85,41 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     layouts = _hosted(pages).where("host != ''").select("host", "html").mapInArrow(pool_layouts, _LAYOUTS)
     # Every task sends a large host's commonest layout, so its copies are first pooled in many groups.
     salted = F.xxhash64("expression", F.spark_partition_id() % _SALTS)
-    for bucket in salted, F.pmod(F.xxhash64("expression"), F.lit(_BUCKETS)), F.lit(0).cast("long"):
+    # A bucket's last wrapper goes on to meet those of the other buckets. Full ones stay spread over the tasks.
+    last = F.when(F.col("is_full"), F.array_min("layouts")).otherwise(_MAIN)
+    for bucket in salted, F.pmod(F.xxhash64("expression"), F.lit(_BUCKETS)), last:
         dealt = layouts.withColumn("bucket", bucket).repartition("host", "bucket")
-        layouts = dealt.sortWithinPartitions(layouts.columns).mapInArrow(_align_layouts, _LAYOUTS)
-    return save_result(layouts.drop("bucket"))
+        in_order = dealt.sortWithinPartitions("host", "bucket", "expression", "wrapper")
+        layouts = in_order.mapInArrow(_align_layouts, _LAYOUTS)
+
+    with working_tables(pages.sparkSession) as save:
+        wrappers = save(layouts.withColumn("cluster", F.array_min("layouts")))
+        if wrappers.where("is_full").isEmpty():
+            wrappers = wrappers.withColumn("main", F.col("cluster"))
+        else:
+            widest = F.max_by("cluster", F.struct(F.size("layouts"), "cluster")).alias("main")
+            hosts = save(wrappers.groupBy("host").agg(widest, F.max("is_full").alias("is_split")))
+            wrappers = _with_shared_slots(save(wrappers.join(hosts, "host")), save)
+        is_main = F.col("cluster") == F.col("main")
+        cluster = F.when(is_main, _MAIN).otherwise(F.col("cluster")).alias("cluster")
+        listed = F.when(is_main, F.array()).otherwise(F.col("layouts")).alias("layouts")
+        return save_result(wrappers.select("host", cluster, "expression", "wrapper", listed))
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text``: the blocks of each row's article, one to a line.
 
     Null or empty ``html`` gives an empty text. A page whose host is unknown or has no wrapper is its own
-    wrapper. Repeated rows get the same text, and other columns are ignored.
+    wrapper, and a layout that was not learnt gets its host's main one. Repeated rows get the same text, and
+    other columns are ignored.
     """
-    wrappers = wrappers.select("host", "wrapper")
-    if total(wrappers, F.length("wrapper") + F.length("host")) <= MAX_BROADCAST_BYTES:
-        wrappers = F.broadcast(wrappers)
 
     def extract(block: pa.RecordBatch) -> dict:
         known = {text: from_json(text) for text in block["wrapper"].unique().drop_null().to_pylist()}
         return {"text": list(map(article_text, strings(block["html"]), map(known.get, block["wrapper"].to_pylist())))}
 
-    wrapped = _hosted(pages).join(wrappers, "host", "left")
+    lookup = _broadcast_if_small(wrappers.select("host", "cluster", "wrapper"), F.length("wrapper") + F.length("host"))
+    wrapped = _with_cluster(_hosted(pages), wrappers).join(lookup, ["host", "cluster"], "left")
     return with_computed(wrapped, extract, "text string", ["page_id", "url"], sized_by="html")
 
 
@@ -103,26 +135,92 @@ def article_text(page: str, wrapper: Pattern | None = None) -> str:
     return "\n".join(texts[number].text for number in sorted(kept))
 
 
-def _layout_row(host: str, bucket: int, pattern: Pattern) -> dict:
-    return {"host": host, "bucket": bucket, "expression": pattern.expression(), "wrapper": to_json(pattern)}
+def _broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    return F.broadcast(rows) if total(rows, row_bytes) <= MAX_BROADCAST_BYTES else rows
+
+
+def _with_cluster(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the ``cluster`` of each page's wrapper. Only the pages of hosts with several are read for that."""
+    further = wrappers.where(F.col("cluster") != _MAIN)
+    if further.isEmpty():
+        return pages.withColumn("cluster", F.lit(_MAIN).cast("long"))
+
+    def layout_of(page: str, is_split: bool | None) -> int | None:
+        return name_id(page_pattern(read_page(page)[0]).expression()) if is_split else None
+
+    def identify(block: pa.RecordBatch) -> dict:
+        return {"layout": list(map(layout_of, strings(block["html"]), block["is_split"].to_pylist()))}
+
+    hosts = save_result(further.select("host", F.lit(True).alias("is_split")).distinct())
+    listed = further.select("host", F.explode("layouts").alias("layout"), "cluster")
+    hosts, listed = (_broadcast_if_small(rows, F.length("host") + 16) for rows in (hosts, listed))
+    identified = with_computed(pages.join(hosts, "host", "left"), identify, "layout long", pages.columns, "html")
+    return identified.join(listed, ["host", "layout"], "left").fillna({"cluster": _MAIN})
+
+
+def _layout_row(host: str, bucket: int, pattern: Pattern, layouts: Collection[int], is_full: bool = False) -> dict:
+    row = {"host": host, "bucket": bucket, "expression": pattern.expression(), "wrapper": to_json(pattern)}
+    return row | {"layouts": sorted(layouts), "is_full": is_full}
 
 
 def _pooled(layouts: dict[tuple[str, str], list[Pattern]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([_layout_row(host, 0, generalise(same)) for (host, _), same in layouts.items()])
+    return pa.RecordBatch.from_pylist(
+        [_layout_row(host, 0, generalise(same), [name_id(expression)]) for (host, expression), same in layouts.items()]
+    )
 
 
 def _align_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each host and bucket of sorted layouts to one."""
+    """Reduce each host and bucket of sorted layouts to wrappers, of which all but the last are full."""
     rows = (row for block in blocks(batches, "wrapper") for row in block.to_pylist())
     for (host, bucket), own in groupby(rows, lambda row: (row["host"], row["bucket"])):
-        wrapper = None
-        for _, same in groupby(own, lambda row: row["expression"]):
-            layout = reduce(lambda *pair: generalise(pair), (from_json(row["wrapper"]) for row in same))
-            wider = generalise([wrapper, layout]) if wrapper else layout
-            if len(wider.expression()) <= _MAX_EXPRESSION_CHARS:
+        wrapper, members, room = None, set(), 0
+        for expression, same in groupby(own, lambda row: row["expression"]):
+            copies = ((from_json(row["wrapper"]), set(row["layouts"])) for row in same)
+            layout, ids = reduce(lambda left, right: (generalise([left[0], right[0]]), left[1] | right[1]), copies)
+            if wrapper and len((wider := generalise([wrapper, layout])).expression()) <= room:
                 wrapper = wider
-        if wrapper:
-            yield pa.RecordBatch.from_pylist([_layout_row(host, bucket, wrapper)])
+                members |= ids
+                continue
+            if wrapper:
+                yield pa.RecordBatch.from_pylist([_layout_row(host, bucket, wrapper, members, is_full=True)])
+            # A layout that is long by itself still needs room for its variants.
+            wrapper, members, room = layout, ids, max(_MAX_EXPRESSION_CHARS, 2 * len(expression))
+        yield pa.RecordBatch.from_pylist([_layout_row(host, bucket, wrapper, members)])
+
+
+def _with_shared_slots(wrappers: DataFrame, save: Save) -> DataFrame:
+    """Tell each slot what its place holds in all of the host's wrappers, since one may have too few pages to judge."""
+
+    def slots_of(wrapper: str) -> list[tuple]:
+        slots = {}
+        map_slots(from_json(wrapper), slots.setdefault)
+        return [(place, slot.texts, slot.pages) for place, slot in slots.items()]
+
+    def list_slots(block: pa.RecordBatch) -> dict:
+        return {"slots": list(map(slots_of, block["wrapper"].to_pylist()))}
+
+    def informed(wrapper: str, places: list[dict] | None) -> str:
+        if not places:
+            return wrapper
+        seen = {row["place"]: (row["texts"], row["pages"]) for row in places}
+        return to_json(map_slots(from_json(wrapper), lambda place, slot: slot.informed(*seen[place])))
+
+    def inform(block: pa.RecordBatch) -> dict:
+        return {"wrapper": list(map(informed, block["wrapper"].to_pylist(), block["places"].to_pylist()))}
+
+    slots = with_computed(wrappers.where("is_split"), list_slots, _SLOTS, ["host", "cluster"], "wrapper")
+    slots = save(slots.select("host", "cluster", F.inline("slots")))
+    pooled = slots.withColumn("salt", F.col("cluster") % _SALTS)
+    gathered = [F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("texts", "pages")]
+    # Two copies of a text are enough to show that it recurs.
+    twice = F.filter("texts", lambda text, at: ~text.eqNullSafe(F.get("texts", at - 2)))
+    least = {"texts": F.slice(twice, 1, 2 * TEXTS_KEPT), "pages": F.slice(F.array_distinct("pages"), 1, PAGES_KEPT)}
+    for keys in ("host", "place", "salt"), ("host", "place"):
+        pooled = pooled.groupBy(*keys).agg(*gathered).withColumns(least)
+    places = slots.select("host", "cluster", "place").join(save(pooled), ["host", "place"])
+    places = places.groupBy("host", "cluster").agg(F.collect_list(F.struct("place", "texts", "pages")).alias("places"))
+    rest = wrappers.drop("wrapper").columns
+    return with_computed(wrappers.join(places, ["host", "cluster"], "left"), inform, "wrapper string", rest, "wrapper")
 
 
 def _content(pattern: Pattern, parent: str = "", in_article: bool = False) -> Iterator[Slot]:

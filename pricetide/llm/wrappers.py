@@ -6,7 +6,8 @@ has becomes optional. Slots keep enough about their texts to tell a site's fixed
 """
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain, groupby
 from typing import NamedTuple
@@ -18,8 +19,8 @@ from pricetide.llm.markup import CONTAINERS, Block, Element
 TEXT, GROUP = "#text", ""
 _MAX_PERIOD = 4
 _LOOKAHEAD = 64
-_TEXTS_KEPT = 8
-_PAGES_KEPT = 2 * _TEXTS_KEPT
+TEXTS_KEPT = 8
+PAGES_KEPT = 2 * TEXTS_KEPT
 
 
 class Slot(NamedTuple):
@@ -41,6 +42,16 @@ class Slot(NamedTuple):
         """Whether different pages were seen to have different texts here."""
         return min(len(self.pages), len(self.texts)) > 1 and not self.is_fixed
 
+    def informed(self, texts: Sequence[int], pages: Sequence[int]) -> "Slot":
+        """This slot with what several wrappers saw in its place. ``texts`` repeats those that more than one saw.
+
+        Templates may use one place differently. So fixed wording stays fixed, and texts that no other
+        wrapper has do not become so.
+        """
+        pooled = self._replace(texts=sorted(set(texts))[:TEXTS_KEPT], pages=pages)
+        recurs = any(texts.count(text) > 1 for text in self.texts)
+        return self if self.is_fixed or pooled.is_fixed and not recurs else pooled
+
 
 class Pattern(NamedTuple):
     """An element, a group or a text slot. Patterns of equal ``key`` can be aligned."""
@@ -125,9 +136,29 @@ def generalise(patterns: Sequence[Pattern]) -> Pattern:
     return Pattern(*first[:3], is_optional, is_repeated, None, children)
 
 
+def map_slots(pattern: Pattern, change: Callable[[int, Slot], Slot]) -> Pattern:
+    """Replace each slot by ``change(place, slot)``. A place names the way from the root, alike in all wrappers."""
+
+    def visit(part: Pattern, parent: int, siblings: Counter) -> Pattern:
+        if part.label == GROUP:
+            return part._replace(children=[visit(child, parent, siblings) for child in part.children])
+        siblings[part.key] += 1
+        place, inner = name_id(f"{parent} {siblings[part.key]} {part.key}"), Counter()
+        if part.slot:
+            return part._replace(slot=change(place, part.slot))
+        return part._replace(children=[visit(child, place, inner) for child in part.children])
+
+    return visit(pattern, 0, Counter())
+
+
+def name_id(name: str) -> int:
+    """A hash that fits a signed long and is never negative."""
+    return xxhash.xxh64_intdigest(name.encode()) >> 1
+
+
 def _pool(slots: Iterable[Slot]) -> Slot:
     texts, pages, chars, link_chars, blocks = zip(*slots)
-    texts, pages = sorted(set(chain(*texts)))[:_TEXTS_KEPT], sorted(set(chain(*pages)))[:_PAGES_KEPT]
+    texts, pages = sorted(set(chain(*texts)))[:TEXTS_KEPT], sorted(set(chain(*pages)))[:PAGES_KEPT]
     return Slot(texts, pages, sum(chars), sum(link_chars), list(chain(*blocks)))
 
 

@@ -9,7 +9,7 @@ import pytest
 from pricetide.llm import html_extraction, queries
 from pricetide.llm.html_extraction import article_text, extract_articles, learn_wrappers
 from pricetide.llm.markup import read_page
-from pricetide.llm.wrappers import generalise, page_pattern
+from pricetide.llm.wrappers import Slot, from_json, generalise, page_pattern
 from tests.llm.corpora import in_order, prose, read_rows
 
 PAGES = "page_id long, url string, html string"
@@ -124,6 +124,49 @@ def test_wrappers_keep_whole_articles_of_many_layouts(spark):
     assert {url for page_id, url, text in extracted if text != cases[page_id][3]} == set()
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**24, 0])
+def test_hosts_whose_layouts_outgrow_one_wrapper_still_lose_their_fixed_wording(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rng, site = random.Random(3), unmarked_site(60)
+
+    def menu(n_words: int) -> str:
+        names = " ".join("".join(rng.choices("bcdfghklm", k=9)) for _ in range(n_words))
+        return f"<nav class='{names}'></nav>"
+
+    menus = {
+        "one-long": [menu(450)] * 12,
+        "each-long": [menu(1200) for _ in range(12)],
+        "many-short": [menu(40) for _ in range(60)],
+        "common-and-rare": [menu(300)] * 20 + [menu(2000)],
+        "plain": [""] * 12,
+    }
+    cases = [
+        (n, f"https://{host}.example/", nav + page, text)
+        for host, navs in menus.items()
+        for n, (nav, (page, text)) in enumerate(zip(navs, site))
+    ]
+    pages = spark.createDataFrame([case[:3] for case in cases], PAGES)
+    wrappers = learn_wrappers(pages)
+    assert sorted(extract_articles(pages, wrappers).collect()) == sorted((n, url, text) for n, url, _, text in cases)
+
+    def chars(pattern) -> int:
+        return pattern.slot.chars if pattern.slot else sum(map(chars, pattern.children))
+
+    learnt = sorted(wrappers.collect())
+    assert len(learnt) > len(menus)
+    given = sum(chars(page_pattern(read_page(page)[0])) for _, _, page, _ in cases)
+    assert sum(chars(from_json(row.wrapper)) for row in learnt) == given
+    if broadcast_bytes:
+        assert learnt == sorted(learn_wrappers(pages.coalesce(1)).collect())
+
+
+def test_a_place_may_hold_a_notice_in_one_wrapper_and_content_in_another():
+    notice, content, pages = Slot([1], [1], 9, 0, ()), Slot([2], [2], 9, 0, ()), list(range(16))
+    assert notice.informed([1, 1, 2], pages).is_fixed
+    assert not content.informed([1, 1, 2], pages).is_fixed
+    assert notice._replace(pages=pages).informed(list(range(16)), pages).is_fixed
+
+
 def test_no_pages_give_no_rows(spark):
     pages = spark.createDataFrame([], PAGES)
     assert extract_articles(pages, learn_wrappers(pages)).collect() == []
