@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from pricetide.jobs.exports import export_filtered_files
 from pricetide.jobs.fetch import fetch_search_pages
 from pricetide.operators.cleaning import candidate_listings, search_bucket
 from pricetide.operators.listings import shape_products
@@ -87,3 +88,9 @@ def test_a_late_row_leaves_the_other_buckets_of_its_date_alone(spark, warehouse)
         before = deliver(*(result(search_terms=terms) for terms in searches))
     after = deliver(result(search_terms="search 7", pos=999))
     assert len(before) >= 6 and len(before - after) == 1 and warehouse["products"].read().count() == 61
+
+
+def test_short_documents_are_exported_behind_one_shuffle_of_their_rows(spark, tmp_path, shuffles):
+    with shuffled_joins(spark):
+        assert export_filtered_files(listings(result(), result(search_date=day(1))), watchlist(), str(tmp_path)) == 2
+    assert len(shuffles("title")) == 1 and not any("to_json" in plan or "title" in plan for plan in shuffles("text"))
