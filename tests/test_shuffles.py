@@ -4,16 +4,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from pricetide.jobs import product_table
 from pricetide.jobs.exports import export_filtered_files
 from pricetide.jobs.fetch import fetch_search_pages
 from pricetide.operators.cleaning import candidate_listings, search_bucket
 from pricetide.operators.listings import shape_products
+from pricetide.operators.skew import TASK_ROWS_SETTING
 from pricetide.plans import prices
 from pricetide.schemas import PAGE_KEY
 from pricetide.sources.transports import ReplayTransport
 from pricetide.streaming.price_history import apply_candidates
-from tests.builders import day, entry, listings, page, raw, response, responses, result, watchlist
-from tests.settings import shuffled_joins
+from tests.builders import day, entry, listings, page, product, products, raw, response, responses, result, watchlist
+from tests.settings import session_settings, shuffled_joins
 
 
 @pytest.fixture
@@ -94,3 +96,18 @@ def test_short_documents_are_exported_behind_one_shuffle_of_their_rows(spark, tm
     with shuffled_joins(spark):
         assert export_filtered_files(listings(result(), result(search_date=day(1))), watchlist(), str(tmp_path)) == 2
     assert len(shuffles("title")) == 1 and not any("to_json" in plan or "title" in plan for plan in shuffles("text"))
+
+
+def test_repair_compares_whole_rows_only_in_tasks_of_bounded_size(spark, warehouse, shuffles):
+    with session_settings(spark, {TASK_ROWS_SETTING: "20"}):
+        product_table.repair_double_loads(products(*(product(n % 200) for n in range(400))), warehouse)
+    files = warehouse["products"].read().select(F.input_file_name().alias("file"))
+    sizes = [n_rows for _, n_rows in files.groupBy("file").count().collect()]
+    (plan,) = shuffles("title")
+    assert sum(sizes) == 200 and max(sizes) <= 20 and "Aggregate" not in plan
+
+
+def test_repair_thins_out_a_row_with_very_many_copies(warehouse, hot_above):
+    hot_above(3)
+    doubled = products(*[product(1)] * 9, product(2), product(2), product(0.0), product(-0.0))
+    assert product_table.repair_double_loads(doubled, warehouse).collect() == [(day(0), "lamp", 13, 3, 1, 1)]
