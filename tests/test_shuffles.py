@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from pricetide.analytics.sellers import seller_concentration
 from pricetide.jobs import product_table
 from pricetide.jobs.exports import export_filtered_files
 from pricetide.jobs.fetch import fetch_search_pages
@@ -111,3 +112,10 @@ def test_repair_thins_out_a_row_with_very_many_copies(warehouse, hot_above):
     hot_above(3)
     doubled = products(*[product(1)] * 9, product(2), product(2), product(0.0), product(-0.0))
     assert product_table.repair_double_loads(doubled, warehouse).collect() == [(day(0), "lamp", 13, 3, 1, 1)]
+
+
+def test_concentration_takes_more_tasks_for_more_rows(spark):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    with session_settings(spark, {TASK_ROWS_SETTING: "10"}):
+        report = seller_concentration(products(*(product(search_terms=str(n)) for n in range(5 * tasks))))
+    assert report.rdd.getNumPartitions() == tasks and report.where("hhi = 1").count() == 5 * tasks
