@@ -11,11 +11,24 @@ from pricetide.jobs.fetch import fetch_search_pages
 from pricetide.operators.cleaning import candidate_listings, search_bucket
 from pricetide.operators.listings import shape_products
 from pricetide.operators.skew import TASK_ROWS_SETTING
-from pricetide.plans import prices
+from pricetide.plans import loads, prices
 from pricetide.schemas import PAGE_KEY
 from pricetide.sources.transports import ReplayTransport
 from pricetide.streaming.price_history import apply_candidates
-from tests.builders import day, entry, listings, page, product, products, raw, response, responses, result, watchlist
+from tests.builders import (
+    day,
+    entry,
+    listings,
+    page,
+    product,
+    products,
+    raw,
+    response,
+    responses,
+    result,
+    values,
+    watchlist,
+)
 from tests.settings import session_settings, shuffled_joins
 
 
@@ -119,3 +132,18 @@ def test_concentration_takes_more_tasks_for_more_rows(spark):
     with session_settings(spark, {TASK_ROWS_SETTING: "10"}):
         report = seller_concentration(products(*(product(search_terms=str(n)) for n in range(5 * tasks))))
     assert report.rdd.getNumPartitions() == tasks and report.where("hhi = 1").count() == 5 * tasks
+
+
+@pytest.mark.parametrize(("n_dates", "n_shuffles"), [(2, 0), (20, 1)])
+def test_stored_products_are_shuffled_only_to_avoid_tiny_files(spark, tmp_path, shuffles, n_dates, n_shuffles):
+    stored = products(*(product(n, search_date=day(n % n_dates)) for n in range(5_000)))
+    stored.coalesce(1).write.parquet(f"{tmp_path}/stored_products.parquet")
+    assert values(loads.stored_warehouse(spark, str(tmp_path))["products"].read(), "*") == values(stored, "*")
+    assert len(shuffles("title")) == n_shuffles
+
+
+def test_replacing_days_does_not_shuffle_the_survivors_again(warehouse, shuffles):
+    warehouse["products"].append(products(product(1), product(2, search_terms="other")).coalesce(1), arranged=True)
+    product_table.replace_search_days(listings(result(3)), watchlist(), warehouse)
+    assert values(warehouse["products"].read(), "price") == [2, 3]
+    assert ["Union" in plan for plan in shuffles("title")] == [False, False]
