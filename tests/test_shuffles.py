@@ -147,3 +147,15 @@ def test_replacing_days_does_not_shuffle_the_survivors_again(warehouse, shuffles
     product_table.replace_search_days(listings(result(3)), watchlist(), warehouse)
     assert values(warehouse["products"].read(), "price") == [2, 3]
     assert ["Union" in plan for plan in shuffles("title")] == [False, False]
+
+
+def test_loading_by_key_leaves_the_rows_of_new_dates_where_they_lie(spark, warehouse):
+    warehouse["products"].append(products(product(1)))
+    new_date = [product(n, id=name, search_date=day(1)) for n, name in [(4, "L1"), (5, "L1"), (6, None)]]
+    parts = products(product(2), product(3, id="new"), new_date[0]), products(*new_date[1:])
+    offered = spark.createDataFrame(parts[0].rdd.coalesce(1) + parts[1].rdd.coalesce(1), parts[0].schema)
+
+    report = product_table.load_new_keys(offered, warehouse, arranged=True)
+    assert values(report, "*") == [(day(0), "lamp", 2, 0, 1, 1, 2), (day(1), "lamp", 3, 1, 0, 2, 2)]
+    assert values(warehouse["products"].read(), "price") == [1, 3, 4, 5]
+    assert len(warehouse["products"].read([str(day(1))]).inputFiles()) == 2
