@@ -82,18 +82,18 @@ def backfill_price_history(
     if last_date:
         listings = listings.where(F.col("search_date") <= last_date)
     skew = pair_skew(listings, watchlist)
-    products = checkpoint(clean_listings(listings, watchlist, rules, skew))
+    products = checkpoint(clean_listings(listings, watchlist, rules, skew, arranged=True))
     reports = together(
         warehouse.spark,
-        lambda: _offer_by_date(warehouse, "products", products),
+        lambda: _offer_by_date(warehouse, "products", products, arranged=True),
         lambda: _offer_by_date(warehouse, "summary", checkpoint(summarise_prices(products, skew))),
     )
     return union_all(*reports)
 
 
-def _offer_by_date(warehouse: Warehouse, target: str, rows: DataFrame) -> DataFrame:
+def _offer_by_date(warehouse: Warehouse, target: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
     table = warehouse[target]
-    batches = guarded_append(table, rows).withColumnRenamed("batch", "search_date")
+    batches = guarded_append(table, rows, arranged=arranged).withColumnRenamed("batch", "search_date")
     held = table.read().groupBy("search_date").agg(F.count("*").alias("table_rows"))
     return batches.join(held, "search_date").select(
         F.lit(target).alias("target"), "search_date", "batch_rows", "outcome", "table_rows"

@@ -8,6 +8,7 @@ from pricetide.analytics.sellers import seller_concentration
 from pricetide.jobs import product_table
 from pricetide.jobs.exports import export_filtered_files
 from pricetide.jobs.fetch import fetch_search_pages
+from pricetide.jobs.price_history import backfill_price_history
 from pricetide.operators.cleaning import candidate_listings, search_bucket
 from pricetide.operators.listings import shape_products
 from pricetide.operators.skew import TASK_ROWS_SETTING
@@ -159,3 +160,8 @@ def test_loading_by_key_leaves_the_rows_of_new_dates_where_they_lie(spark, wareh
     assert values(report, "*") == [(day(0), "lamp", 2, 0, 1, 1, 2), (day(1), "lamp", 3, 1, 0, 2, 2)]
     assert values(warehouse["products"].read(), "price") == [1, 3, 4, 5]
     assert len(warehouse["products"].read([str(day(1))]).inputFiles()) == 2
+
+
+def test_a_backfill_shuffles_whole_rows_once(warehouse, shuffles):
+    backfill_price_history(listings(result(), result(search_date=day(1))), watchlist(), warehouse)
+    assert warehouse["products"].read().count() == 2 and len(shuffles("title")) == 1
