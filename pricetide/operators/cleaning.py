@@ -16,7 +16,7 @@ from pricetide.functions.listing_fields import is_outlier
 from pricetide.functions.text import distinct_keywords, must_match_alone, title_matches
 from pricetide.operators.group_stats import Stats, median, with_group_stats, with_window_stats
 from pricetide.operators.listings import shape_products, with_product_fields
-from pricetide.operators.skew import Skew, tasks_for
+from pricetide.operators.skew import MAX_BROADCAST_ROWS, Skew, as_lookup, tasks_for
 from pricetide.schemas import CLEANED_LISTING, SEARCH_DAY
 
 FENCE_KEY = (*SEARCH_DAY, "entry_id")
@@ -178,6 +178,18 @@ def clean_listings(
         fenced = with_window_stats(candidates, FENCE_KEY, fence_stats())
         return fenced.where(~is_outside_fence(rules.fence_width)).select(*CLEANED_LISTING)
     skew = skew or pair_skew(listings, watchlist)
-    bucket = search_bucket(listings) if arranged else None
-    candidates = candidate_listings(listings, watchlist, rules, skew)
-    return shape_products(drop_price_outliers(candidates, rules.fence_width, skew, bucket))
+
+    def by_date(rows: DataFrame, entries: DataFrame) -> DataFrame:
+        candidates = shape_products(candidate_listings(rows, entries, rules, skew))
+        return drop_price_outliers(candidates, rules.fence_width, skew, search_bucket(rows) if arranged else None)
+
+    if not arranged:
+        return by_date(listings, watchlist)
+    if watchlist.count() <= MAX_BROADCAST_ROWS:
+        return by_date(listings, F.broadcast(watchlist))
+    # Joining this watchlist takes a shuffle by search, so only the few large searches are dealt by date.
+    searches = pair_skew(listings, watchlist, ["search_terms"])
+    cleaned = clean_listings(searches.ordinary_rows(listings), watchlist, rules, by_search=True)
+    if searches.is_even:
+        return cleaned
+    return cleaned.unionByName(by_date(searches.hot_rows(listings), as_lookup(searches.hot_rows(watchlist))))

@@ -9,11 +9,12 @@ from pricetide.jobs import product_table
 from pricetide.jobs.exports import export_filtered_files
 from pricetide.jobs.fetch import fetch_search_pages
 from pricetide.jobs.price_history import backfill_price_history
-from pricetide.operators.cleaning import candidate_listings, search_bucket
+from pricetide.operators.cleaning import candidate_listings, clean_listings, search_bucket
 from pricetide.operators.listings import shape_products
 from pricetide.operators.skew import TASK_ROWS_SETTING
 from pricetide.plans import loads, prices
 from pricetide.schemas import PAGE_KEY
+from pricetide.session import checkpoint
 from pricetide.sources.transports import ReplayTransport
 from pricetide.streaming.price_history import apply_candidates
 from tests.builders import (
@@ -165,3 +166,18 @@ def test_loading_by_key_leaves_the_rows_of_new_dates_where_they_lie(spark, wareh
 def test_a_backfill_shuffles_whole_rows_once(warehouse, shuffles):
     backfill_price_history(listings(result(), result(search_date=day(1))), watchlist(), warehouse)
     assert warehouse["products"].read().count() == 2 and len(shuffles("title")) == 1
+
+
+@pytest.mark.parametrize(("hot_rows", "n_branches"), [(100, 1), (10, 2), (5, 2)])
+def test_a_watchlist_too_large_to_broadcast_adds_no_shuffle(
+    spark, shuffles, monkeypatch, hot_above, hot_rows, n_branches
+):
+    lamps = [result(price, search_date=day(n)) for price in (9, 10, 10, 10, 11, 500) for n in (0, 1)]
+    rows = listings(*lamps, result(search_terms="bulb"), result(search_terms="unwatched"))
+    entries = watchlist(entry(), entry("bulb"), entry("bulb", ["pack"]))
+    monkeypatch.setattr("pricetide.operators.cleaning.MAX_BROADCAST_ROWS", 2)
+    hot_above(hot_rows)
+    with shuffled_joins(spark):
+        cleaned = checkpoint(clean_listings(rows, entries, arranged=True))
+    assert cleaned.count() == 12 and values(cleaned, "*") == values(clean_listings(rows, entries), "*")
+    assert len(shuffles("title")) == n_branches
