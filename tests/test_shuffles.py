@@ -10,6 +10,7 @@ from pricetide.jobs.exports import export_filtered_files
 from pricetide.jobs.fetch import fetch_search_pages
 from pricetide.jobs.price_history import backfill_price_history
 from pricetide.operators.cleaning import candidate_listings, clean_listings, search_bucket
+from pricetide.operators.keys import latest_per_key
 from pricetide.operators.listings import shape_products
 from pricetide.operators.skew import TASK_ROWS_SETTING
 from pricetide.plans import loads, prices
@@ -181,3 +182,10 @@ def test_a_watchlist_too_large_to_broadcast_adds_no_shuffle(
         cleaned = checkpoint(clean_listings(rows, entries, arranged=True))
     assert cleaned.count() == 12 and values(cleaned, "*") == values(clean_listings(rows, entries), "*")
     assert len(shuffles("title")) == n_branches
+
+
+def test_cleaning_by_search_keeps_its_tasks_beside_entries_that_are_dealt_already(spark):
+    rows = listings(*[result()] * 200)
+    entries = latest_per_key(watchlist(entry(), entry()), ["search_terms"], "entry_id")
+    with shuffled_joins(spark), session_settings(spark, {TASK_ROWS_SETTING: "5"}):
+        assert clean_listings(rows, entries, by_search=True).rdd.getNumPartitions() >= 40
